@@ -3,26 +3,31 @@
 import os
 from pathlib import Path
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
 
 from tests import awkward
-from tests.support import write_tables
+from tests.support import arrow_table
+from troyline.session import create_session
 from troyline.sources.store import Store
+from troyline.sources.tables import SCHEMAS
+
+# Moves the ids of the regular tables clear of the awkward ones.
+REGULAR_IDS_FROM = 1_000_000
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .getOrCreate()
+    session = create_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        }
     )
     session.sparkContext.setLogLevel("FATAL")
     yield session
@@ -35,15 +40,21 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def regular_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def small_tables():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
 @pytest.fixture(scope="session")
-def awkward_tables(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=1))
-
-
-@pytest.fixture(scope="session", params=["regular", "awkward"])
-def any_tables(request):
-    return request.getfixturevalue(f"{request.param}_tables")
+def tables(tmp_path_factory):
+    """A folder in which each input table has one file of regular rows and one of awkward rows."""
+    folder = tmp_path_factory.mktemp("tables")
+    for name, rows in awkward.tables(seed=1).items():
+        regular = pq.read_table(Path(os.environ["TEST_DATA_DIR"], "sf0.01", f"{name}.parquet"))
+        for position, column in enumerate(regular.column_names):
+            if column.endswith("_id") and column != "batch_id":
+                regular = regular.set_column(position, column, pc.add(regular[column], REGULAR_IDS_FROM))
+        table = folder / f"{name}.parquet"
+        table.mkdir()
+        pq.write_table(regular, table / "regular.parquet")
+        pq.write_table(arrow_table(SCHEMAS[name], rows), table / "awkward.parquet")
+    return str(folder)

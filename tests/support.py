@@ -1,16 +1,20 @@
 """Helpers for building input and comparing results."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from troyline.sources.store import StoredTable
 from troyline.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -89,3 +93,33 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_array_equal(ours.drop_null(), theirs.drop_null(), err_msg=name)
         else:
             np.testing.assert_allclose(ours.drop_null(), theirs.drop_null(), 1e-12, 1e-9, False, name)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def stopped_during_write(table: str, label: str | None = None) -> Iterator[None]:
+    """Expect the block to stop after writing the files of ``table``, but before they are marked as finished."""
+    write_with = StoredTable.write_with
+
+    def interrupted(self, writer, own_label=None):
+        def write_and_stop(folder):
+            writer(folder)
+            raise InterruptedError("stopped for the test")
+
+        stops = self.path.endswith(f"/{table}") and label in (None, own_label)
+        return write_with(self, write_and_stop if stops else writer, own_label)
+
+    with patch.object(StoredTable, "write_with", interrupted), pytest.raises(Exception, match="stopped for the test"):
+        yield

@@ -1,54 +1,49 @@
-"""Sets of days as bit masks, one bigint per block of 64 days.
+"""Sets of days as bit masks, one bigint per block of days.
 
 Questions about which days a series holds need neither its values nor a deduplication: ``bit_or`` absorbs
-repeated dates before the shuffle, and leaves one row where there were 64.
+repeated dates before the shuffle, and leaves one row per block.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BLOCK_BITS = 6
-_BLOCK_DAYS = 1 << _BLOCK_BITS
-
-
-def block_of(day: Column | str) -> Column:
-    """The number of the block that ``day`` falls into."""
-    return F.shiftright(F.unix_date(day), _BLOCK_BITS)
-
-
-def collect_days(day: Column | str) -> Column:
-    """Aggregate: the mask of a group's days, which must all fall into one block."""
-    return F.bit_or(_shifted(1, _offset(day)))
-
-
-def days_in(block: Column, mask: Column) -> Column:
-    """The dates in ``mask``, ascending."""
-    offsets = F.sequence(F.lit(0), F.lit(_BLOCK_DAYS - 1))
-    held = F.filter(offsets, lambda offset: F.bit_get(mask, offset) == 1)
-    return F.transform(held, lambda offset: _date_at(block, offset))
 
+@dataclass(frozen=True)
+class DayBlocks:
+    """The calendar cut into blocks of ``size`` days, at most 64."""
 
-def first_day_in(block: Column, mask: Column) -> Column:
-    """The earliest date in ``mask``."""
-    return F.get(days_in(block, mask), 0)
+    size: int = 64
 
+    def number(self, day: Column | str) -> Column:
+        """The number of the block that ``day`` falls into."""
+        return F.floor(F.unix_date(day) / self.size).cast("int")
 
-def count_before(block: Column, mask: Column, day: Column) -> Column:
-    """How many dates in ``mask`` precede ``day``, which may lie in any block."""
-    earlier = F.bitwise_not(_shifted(-1, _offset(day)))
-    return (
-        F.when(block == block_of(day), F.bit_count(mask.bitwiseAND(earlier)))
-        .when(block < block_of(day), F.bit_count(mask))
-        .otherwise(0)
-    )
+    def offset(self, day: Column | str) -> Column:
+        """The position of ``day`` in its block, which is its bit in a mask."""
+        return F.pmod(F.unix_date(day), F.lit(self.size))
 
+    def date_at(self, block: Column, offset: Column) -> Column:
+        """The inverse of ``number`` and ``offset``."""
+        return F.date_from_unix_date(block * self.size + offset)
 
-def _offset(day: Column | str) -> Column:
-    return F.unix_date(day).bitwiseAND(_BLOCK_DAYS - 1)
+    def collect_mask(self, day: Column | str) -> Column:
+        """Aggregate: the mask of a group's days, which must all fall into one block."""
+        return F.bit_or(_shifted(1, self.offset(day)))
 
+    def offsets_in(self, mask: Column) -> Column:
+        """The offsets of the days in ``mask``, ascending."""
+        return F.filter(F.sequence(F.lit(0), F.lit(self.size - 1)), lambda offset: F.bit_get(mask, offset) == 1)
 
-def _date_at(block: Column, offset: Column) -> Column:
-    return F.date_from_unix_date(block * _BLOCK_DAYS + offset)
+    def count_before(self, block: Column, mask: Column, day: Column) -> Column:
+        """How many days in ``mask`` precede ``day``, which may lie in any block."""
+        earlier = F.bitwise_not(_shifted(-1, self.offset(day)))
+        return (
+            F.when(block == self.number(day), F.bit_count(mask.bitwiseAND(earlier)))
+            .when(block < self.number(day), F.bit_count(mask))
+            .otherwise(0)
+        )
 
 
 def _shifted(bits: int, places: Column) -> Column:

@@ -1,91 +1,130 @@
-"""Boosting the rows of one dataset inside one task."""
+"""Boosting several small models at once inside one task."""
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 
 from troyline.models.settings import Settings
-from troyline.models.trees import Nodes, draw_features, grow
+from troyline.models.trees import LEAF, Nodes, draw_features, grow
 
 # Splits are sought at up to this many quantiles of each feature.
 BINS = 64
 
 
+class Fit(NamedTuple):
+    """A model to be fitted. Of its rows, in date order, it learns from the first ``train_rows``."""
+
+    features: np.ndarray
+    labels: np.ndarray
+    train_rows: int
+    settings: Settings
+
+    def keeps_step_with(self, other: "Fit") -> bool:
+        """Whether the settings differ at most in the learning rate."""
+        return replace(self.settings, learning_rate=other.settings.learning_rate) == other.settings
+
+
 class Booster:
-    """One model per fold, boosted in lockstep: a dataset is small, so its folds share each array operation.
+    """Fits that keep step with each other, boosted together so that they share the cost of each array operation.
 
-    Rows are in date order. The model of a fold trains on the rows with a lower ``row_folds`` and holds out those
-    with an equal one. ``model``, ``row``, ``held_out`` and ``estimates`` have one entry per model and such row.
-    A model depends on neither its held-out rows nor on which other folds are boosted beside it.
+    A model depends neither on its held-out rows nor on the models beside it.
     """
 
-    def __init__(
-        self,
-        features: np.ndarray,
-        labels: np.ndarray,
-        row_folds: np.ndarray,
-        folds: Sequence[int],
-        settings: Settings,
-        bins: int = BINS,
-    ) -> None:
-        folds = np.asarray(folds)
-        self.settings, self.trees_grown = settings, 0
-        self.model, self.row = np.nonzero(row_folds <= folds[:, None])
-        self.held_out = row_folds[self.row] == folds[self.model]
-        self.estimates = np.array([labels[row_folds < fold].mean() for fold in folds])[self.model]
-        self.cuts = [[_cuts(column, bins) for column in features[row_folds < fold].T] for fold in folds]
-
-        self._labels = labels[self.row]
-        self._bins = np.vstack([to_bins(features[row_folds <= fold], cuts) for fold, cuts in zip(folds, self.cuts)])
-        self._width = 1 + max(1, *(len(column) for cuts in self.cuts for column in cuts))
-        self._cells = np.nan_to_num(self._bins, nan=self._width - 1).astype(np.intp).T.copy()
+    def __init__(self, fits: Sequence[Fit], bins: int | None = BINS) -> None:
+        """With ``bins=None``, every training value is tried as a split."""
+        # Freeing one large block makes the C allocator keep its pages, rather than return them after every level.
+        np.empty(30 * 2**20, np.uint8)
+        sizes = [len(fit.labels) for fit in fits]
+        self._settings, self._trees_grown = fits[0].settings, 0
+        self._rates = np.array([fit.settings.learning_rate for fit in fits])
+        self._means = np.array([fit.labels[: fit.train_rows].mean() for fit in fits])
+        self._cuts = [_cuts(fit.features[: fit.train_rows], bins or fit.train_rows) for fit in fits]
+        self._width = 1 + max(1, *(len(column) for cuts in self._cuts for column in cuts))
+
+        # One entry per model and row.
+        self._model = np.repeat(np.arange(len(fits)), sizes)
+        self._position = np.concatenate([np.arange(size) for size in sizes])
+        self._held_out = self._position >= np.repeat([fit.train_rows for fit in fits], sizes)
+        self._labels = np.concatenate([fit.labels for fit in fits])
+        self._estimates = self._means[self._model]
+        self._bins = np.vstack([to_bins(fit.features, cuts) for fit, cuts in zip(fits, self._cuts)])
+        self._cells = np.nan_to_num(self._bins, nan=self._width - 1).astype(np.min_scalar_type(self._width)).T.copy()
 
     def add_tree(self) -> Nodes:
-        """Grow one more tree for every model, rooted at the model's number, and update the estimates."""
-        self.trees_grown += 1
-        random = np.random.default_rng(self.trees_grown)
-        levels = draw_features(len(self._cells), self.settings, random)
-        is_drawn = random.random(self.row.max() + 1) < self.settings.subsample
-        sample = np.flatnonzero(is_drawn[self.row] & ~self.held_out)
-        cells, residuals = self._cells.take(sample, axis=1), (self._labels - self.estimates)[sample]
-        reached = self.model
-
-        def histograms(nodes: Nodes, first_open: int, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Grow one more tree for every model, rooted at the model's number."""
+        self._trees_grown += 1
+        random = np.random.default_rng(self._trees_grown)
+        levels = draw_features(len(self._cells), self._settings, random)
+        is_drawn = random.random(self._position.max() + 1) < self._settings.subsample
+        sample = np.flatnonzero(is_drawn[self._position] & ~self._held_out)
+        cells, residuals = self._cells.take(sample, axis=1), (self._labels - self._estimates)[sample]
+        reached = self._model
+
+        def histograms(nodes: Nodes, first_open: int, features: np.ndarray) -> np.ndarray:
             nonlocal reached
             reached = nodes.descend(self._bins, reached)
-            # Slot 0 takes the rows whose leaf is closed.
-            slots = (reached[sample] - first_open + 1).clip(0)
-            shape = (len(nodes.value) - first_open + 1, len(features), self._width)
-            index = cells[features]
-            index += slots * (len(features) * self._width)
-            index += np.arange(len(features))[:, None] * self._width
-            sums = np.bincount(index.ravel(), residuals[None].repeat(len(features), axis=0).ravel(), math.prod(shape))
-            counts = np.bincount(index.ravel(), minlength=math.prod(shape))
-            return sums.astype(float, copy=False).reshape(shape)[1:], counts.reshape(shape)[1:]
-
-        nodes = grow(histograms, len(self.cuts), levels, self.settings)
-        self.estimates += nodes.value[nodes.descend(self._bins, reached)]
+            slots = reached[sample] - first_open
+            is_open = slots >= 0 if slots.min(initial=0) < 0 else slice(None)
+            shape = (self._width, 2, len(nodes.value) - first_open, len(features))
+            index = cells[features][:, is_open] * np.intp(math.prod(shape[1:]))
+            index += slots[is_open] * len(features)
+            index += np.arange(len(features))[:, None]
+            weights = np.tile(residuals[is_open], len(features))
+            summed = np.bincount(index.ravel(), weights, math.prod(shape)).astype(float, copy=False).reshape(shape)
+            summed[:, 1] = np.bincount(index.ravel(), minlength=summed.size).reshape(shape)[:, 0]
+            return summed
+
+        nodes = grow(histograms, len(self._means), levels, self._settings)
+        nodes.value[:] *= self._rates[nodes.root]
+        self._estimates += nodes.value[nodes.descend(self._bins, reached)]
         return nodes
 
+    def estimates(self) -> list[np.ndarray]:
+        """Each model's present estimates of its rows."""
+        return np.split(self._estimates, np.flatnonzero(self._position == 0)[1:])
+
     def rmse(self) -> np.ndarray:
-        """Each model's error on its training and on its held-out rows; NaN where it holds out none."""
-        side, size = 2 * self.model + self.held_out, 2 * len(self.cuts)
+        """Each model's present error on its training and on its held-out rows; NaN where it holds out none."""
+        side, size = 2 * self._model + self._held_out, 2 * len(self._means)
         rows = np.bincount(side, minlength=size)
-        squares = np.bincount(side, (self._labels - self.estimates) ** 2, size)
+        squares = np.bincount(side, (self._labels - self._estimates) ** 2, size)
         return np.sqrt(squares / np.where(rows, rows, np.nan)).reshape(-1, 2)
 
+    def forests(self, trees: Sequence[Nodes]) -> list[Nodes]:
+        """Each model's own nodes out of the results of ``add_tree``, with thresholds in the features' units.
+
+        Its first tree is a single leaf with the mean label.
+        """
+        trees = [Nodes.roots(self._means), *trees]
+        sizes = [len(tree.value) for tree in trees]
+        nodes, offsets = Nodes.joined(*trees), np.repeat(np.cumsum(sizes) - sizes, sizes)
+        by_model = np.split(np.argsort(nodes.root, kind="stable"), np.cumsum(np.bincount(nodes.root))[:-1])
+        forests = []
+        for own, cuts in zip(by_model, self._cuts):
+            forest = Nodes(*[field[own] for field in nodes])
+            for pointers in (forest.root, forest.left_child):
+                pointers[:] = np.searchsorted(own, pointers + offsets[own])
+            splits = forest.feature != LEAF
+            first_cut = np.cumsum([0, *map(len, cuts)])[forest.feature[splits]]
+            forest.threshold[splits] = np.concatenate(cuts)[first_cut + forest.threshold[splits].astype(int)]
+            forests.append(forest)
+        return forests
+
 
 def to_bins(features: np.ndarray, cuts: Sequence[np.ndarray]) -> np.ndarray:
     """For each value the number of the first of its feature's ``cuts`` that it doesn't exceed. NaN stays."""
-    bins = np.column_stack([np.searchsorted(own, column) for own, column in zip(cuts, features.T)])
+    bins = np.column_stack([own.searchsorted(column) for own, column in zip(cuts, features.T)])
     return np.where(np.isnan(features), np.nan, bins)
 
 
-def _cuts(column: np.ndarray, bins: int) -> np.ndarray:
-    """The upper end of each bin: all distinct values if they fit, else evenly ranked ones."""
-    values = np.sort(column[~np.isnan(column)])
-    distinct = np.unique(values)
-    if len(distinct) <= bins:
-        return distinct
-    return np.unique(values[np.arange(1, bins + 1) * len(values) // bins - 1])
+def _cuts(features: np.ndarray, bins: int) -> list[np.ndarray]:
+    """For each feature the upper ends of its bins: all distinct values if they fit, else evenly ranked ones."""
+    cuts = []
+    for column in np.sort(features.T):
+        values = column[~np.isnan(column)]
+        distinct = np.unique(values)
+        cuts.append(distinct if len(distinct) <= bins else values[np.arange(1, bins + 1) * len(values) // bins - 1])
+    return cuts

@@ -5,47 +5,49 @@ any price level. So each dataset gets a ridge regression of the price's distance
 features' distances from theirs. With little evidence it shrinks to the plain average.
 """
 
-from collections.abc import Mapping, Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from troyline.models.problem import Problem
-from troyline.models.training import matrix, per_group
+from troyline.models.vectors import matrix
 from troyline.operators.splits import is_train
 from troyline.operators.windows import with_ewma
 
 # The penalty counts like this many training rows in which no feature matters.
 _PRIOR_ROWS = 10.0
 
+# A constant feature differs from its average by rounding alone, which must not pass for a signal.
+_ROUNDING = 1e-9
+
 
 def with_lag_corrected_average(folded: DataFrame, problem: Problem, output: str) -> DataFrame:
     """Add ``output``, the fallback average plus its estimated lag, learned from the training rows only."""
-    inputs = [name for name in problem.features if name != problem.fallback]
-    averages = {f"_average_{name}": name for name in inputs}
-    lags = F.array(*[F.coalesce(F.col(name) - F.col(average), F.lit(0.0)) for average, name in averages.items()])
-    rows = with_ewma(folded, [problem.key], averages).withColumn("_lags", lags).drop(*averages)
-
-    label_lag = F.col(problem.label) - F.col(problem.fallback)
-    training = rows.where(is_train() & label_lag.isNotNull()).select(
-        problem.key, "obs_date", "_lags", F.array(*inputs).alias("levels"), label_lag.alias("label_lag")
+    averages = {f"_average_{i}": name for i, name in enumerate(problem.features) if name != problem.fallback}
+    lags = [
+        F.expr(f"if(abs(`{name}` - {average}) > {_ROUNDING} * abs({average}), `{name}` - {average}, 0)")
+        for average, name in averages.items()
+    ]
+    label_lag = F.when(is_train(), F.col(problem.label) - F.col(problem.fallback))
+    rows = with_ewma(folded, [problem.key], averages).select(
+        *folded.columns, F.array(*lags).alias("_lags"), label_lag.alias("_label_lag")
     )
-    weights = per_group(training, [problem.key], _ridge, "_weights array<double>")
-    correction = F.aggregate(F.zip_with("_lags", "_weights", lambda x, w: x * w), F.lit(0.0), lambda a, b: a + b)
     return (
-        rows.join(weights, problem.key, "left")
-        .withColumn(output, F.col(problem.fallback) + F.coalesce(correction, F.lit(0.0)))
-        .drop("_lags", "_weights")
+        rows.groupBy(problem.key)
+        .applyInArrow(_with_estimated_lag, StructType([*folded.schema]).add("_lag", "double"))
+        .withColumn(output, F.col(problem.fallback) + F.col("_lag"))
+        .drop("_lag")
     )
 
 
-def _ridge(rows: pa.Table) -> Mapping[str, Sequence]:
-    lags = matrix(rows["_lags"])
-    scale = np.sqrt((lags**2).mean(axis=0))
-    # The lag of a constant feature is rounding noise, which scaling must not blow up.
-    scale[scale <= 1e-9 * np.nan_to_num(np.abs(matrix(rows["levels"]))).max(axis=0)] = np.inf
-    scaled = lags / scale
-    gram = scaled.T @ scaled + _PRIOR_ROWS * np.eye(len(scale))
-    return {"_weights": [np.linalg.solve(gram, scaled.T @ rows["label_lag"].to_numpy()) / scale]}
+def _with_estimated_lag(dataset: pa.Table) -> pa.Table:
+    dataset = dataset.sort_by("obs_date")
+    lags, label_lag = matrix(dataset["_lags"]), dataset["_label_lag"].to_numpy()
+    known = ~np.isnan(label_lag)
+    scale = np.linalg.norm(lags[known], axis=0) / np.sqrt(max(known.sum(), 1))
+    scaled = lags / np.where(scale > 0, scale, np.inf)
+    gram = scaled[known].T @ scaled[known] + _PRIOR_ROWS * np.eye(len(scale))
+    weights = np.linalg.solve(gram, scaled[known].T @ label_lag[known])
+    return dataset.drop_columns(["_lags", "_label_lag"]).append_column("_lag", pa.array(scaled @ weights))

@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from troyline.models.boosting import to_bins
 from troyline.models.settings import Settings
-from troyline.models.training import matrix
 from troyline.models.trees import LEAF, Histograms, Nodes, draw_features, grow
+from troyline.models.vectors import matrix
 from troyline.runtime import shared_folder
 
 # Standardized features share one grid of split points, which thus needs no pass over the data.
-_CUTS = np.linspace(-2.25, 2.25, 31)
-_MISSING = len(_CUTS) + 1
+CUTS = np.linspace(-2.25, 2.25, 31)
+_MISSING = len(CUTS) + 1
 _WIDTH = _MISSING + 1
 
 # Residuals are rounded to this step. Their sums are then exact, whatever the order in which tasks finish.
@@ -69,7 +69,8 @@ def fit_pooled(examples: DataFrame, identity: Sequence[str], feature_count: int,
                     blocks.checkpoint()
             levels = draw_features(feature_count, settings, np.random.default_rng(tree_no))
             histograms = _histograms(blocks, trees[absorbed:], levels, settings.subsample, tree_no)
-            trees.append(grow(histograms, 1, levels, settings))
+            tree = grow(histograms, 1, levels, settings)
+            trees.append(tree._replace(value=tree.value * settings.learning_rate))
             while len(in_cache) > 1:
                 in_cache.pop(0).unpersist()
     finally:
@@ -90,11 +91,11 @@ def pooled_estimate(trees: Sequence[Nodes], features: Column) -> Column:
 
 def _binned(vectors: pa.Array) -> np.ndarray:
     features = matrix(vectors)
-    return to_bins(features, [_CUTS] * features.shape[1])
+    return to_bins(features, [CUTS] * features.shape[1])
 
 
 def _estimate(trees: Sequence[Nodes], bins: np.ndarray) -> np.ndarray:
-    return sum((tree.value[tree.descend(bins)] for tree in trees), np.zeros(len(bins)))
+    return sum((tree.estimate(bins) for tree in trees), np.zeros(len(bins)))
 
 
 def _to_blocks(rows: DataFrame, feature_count: int) -> RDD:
@@ -126,7 +127,7 @@ def _histograms(
     used = sorted({feature for features in levels for feature in features})
     parents = None
 
-    def histograms(nodes: Nodes, first_open: int, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def histograms(nodes: Nodes, first_open: int, features: np.ndarray) -> np.ndarray:
         nonlocal parents
 
         def of_partition(partition: Iterator[tuple]) -> Iterator[np.ndarray]:
@@ -144,7 +145,7 @@ def _histograms(
             parents = first_open, by_pair
         else:
             cells, parents = _children(nodes, *parents, features), None
-        return cells[0], cells[1]
+        return np.moveaxis(cells, -1, 0).copy()
 
     return histograms
 
@@ -156,7 +157,8 @@ def _merge_depth(blocks: RDD) -> int:
 
 def _add_pairs(total: np.ndarray, block: _Block, nodes: Nodes, first_open: int, used: Sequence[int]) -> None:
     # Slot 0 takes the rows whose leaf is closed.
-    slots = (nodes.descend(block.features()) - first_open + 1).clip(0) if first_open else 1
+    at_root = np.zeros(len(block.residuals), np.intp)
+    slots = np.maximum(nodes.descend(block.features(), at_root) - first_open + 1, 0) if first_open else 1
     bins, residuals = block.bins.astype(np.intp), np.round(block.residuals / _STEP) * _STEP
     leading = (bins + slots * _WIDTH) * _WIDTH
     for cells, (first, second) in zip(total, combinations_with_replacement(used, 2)):

@@ -1,12 +1,14 @@
 """Fitting and applying one model per dataset.
 
-``examples`` come from ``Problem.examples`` on folded rows, and carry their ``settings`` (see ``with_settings``).
-A group is one dataset under one setting. It has one row per date, so the calendar bounds its size, and the
-work spreads over the cluster by the number of groups.
+``examples`` are folded rows that went through ``Problem.examples``. Spark turns them into one row per fit, that
+is per dataset, setting and fold, and spreads the fits over the cluster. A dataset has one row per date, so the
+calendar bounds the size of a fit, and the work grows by their number.
+
+``settings`` is one ``Settings`` for all datasets, or a table with the key and a column per setting.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, replace
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
@@ -15,183 +17,182 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from troyline.models.boosting import BINS, Booster
+from troyline.models.boosting import BINS, Booster, Fit
 from troyline.models.problem import Problem
 from troyline.models.settings import SETTING_NAMES, Settings
 from troyline.models.trees import LEAF, Nodes
+from troyline.models.vectors import matrix
 from troyline.operators.splits import is_train
 from troyline.runtime import task_count
 
-_NODE_SCHEMA = (
-    "tree_no int, node_no int, feature int, threshold double, missing_right boolean, left_child int, value double"
-)
+# A task boosts fits side by side up to about this many rows and histogram bins.
+_LOT_SIZE = 48_000
 
+_FOREST_SCHEMA = (
+    "root array<int>, feature array<int>, threshold array<double>, missing_right array<boolean>, "
+    "left_child array<int>, value array<double>"
+)
 
-def with_settings(examples: DataFrame, settings: Settings | DataFrame, problem: Problem) -> DataFrame:
-    """Attach one ``Settings`` to all datasets, or to each its row of a table with a column per setting."""
-    if isinstance(settings, Settings):
-        literals = [F.lit(value).alias(name) for name, value in asdict(settings).items()]
-        return examples.withColumn("settings", F.struct(*literals))
-    return examples.join(settings.select(problem.key, F.struct(*SETTING_NAMES).alias("settings")), problem.key)
+# Given a booster and the number of trees to grow: for each result column, one array per model.
+_Outcome = Callable[[Booster, int], Mapping[str, Sequence[np.ndarray]]]
 
 
-def fit_models(examples: DataFrame, problem: Problem) -> DataFrame:
-    """Each dataset's model of all its training rows, as one row per tree node.
+def fit_models(examples: DataFrame, problem: Problem, settings: Settings | DataFrame) -> DataFrame:
+    """Each dataset's model of all its training rows, with an array for each field of ``Nodes``.
 
-    ``feature`` is a position in the feature vector, or -1 in a leaf. Tree 0 is a single leaf with the mean label,
-    and an estimate is the sum of the leaves reached. The same rows and settings always give the same model.
+    The same rows and settings always give the same model.
     """
-    holdout = problem.folds + 1
-
-    def fit(rows: pa.Table) -> Mapping[str, np.ndarray]:
-        booster = _booster(rows, [holdout])
-        trees = [Nodes.leaves(0, booster.estimates[:1].copy())]
-        trees += [booster.add_tree() for _ in range(booster.settings.n_estimators)]
-        nodes = Nodes(*map(np.concatenate, zip(*trees)))
-        for i in np.flatnonzero(nodes.feature != LEAF):
-            nodes.threshold[i] = booster.cuts[0][nodes.feature[i]][int(nodes.threshold[i])]
-        sizes = [len(tree.value) for tree in trees]
-        numbers = {"tree_no": np.repeat(range(len(trees)), sizes), "node_no": np.concatenate([*map(np.arange, sizes)])}
-        return {**numbers, **nodes._asdict()}
-
-    return per_group(_inputs(examples.where(is_train()), problem), [problem.key], fit, _NODE_SCHEMA)
 
+    def forests(booster: Booster, trees: int) -> Mapping[str, Sequence[np.ndarray]]:
+        return dict(zip(Nodes._fields, zip(*booster.forests([booster.add_tree() for _ in range(trees)]))))
 
-def apply_models(examples: DataFrame, models: DataFrame, problem: Problem) -> DataFrame:
-    """Replace ``features`` by the estimate ``predicted``. Rows of a dataset without a model are left out."""
-    schema = StructType([*examples.drop("features").schema]).add("predicted", "double")
+    fits = _fits(examples.where(is_train()), problem, settings, [problem.folds + 1])
+    return _boost(fits, [problem.key], forests, _FOREST_SCHEMA)
 
-    def predict(rows: pa.Table, model: pa.Table) -> pa.Table:
-        rows = rows if model.num_rows else rows.slice(0, 0)
-        predicted = np.zeros(rows.num_rows)
-        if rows.num_rows:
-            features = matrix(rows["features"])
-            model = model.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-            roots = np.flatnonzero(model["node_no"].to_numpy() == 0)
-            for columns in zip(*[np.split(model[name].to_numpy(), roots[1:]) for name in Nodes._fields]):
-                tree = Nodes(*columns)
-                predicted += tree.value[tree.descend(features)]
-        return rows.drop_columns("features").append_column("predicted", pa.array(predicted))
 
-    tasks = task_count(examples.sparkSession)
-    trees = models.withColumnRenamed(problem.key, "_owner").repartition(tasks, "_owner").groupBy("_owner")
-    return examples.repartition(tasks, problem.key).groupBy(problem.key).cogroup(trees).applyInArrow(predict, schema)
+def loss_curves(
+    examples: DataFrame, problem: Problem, settings: Settings | DataFrame, folds: Sequence[int], bins: int | None = BINS
+) -> DataFrame:
+    """Per dataset, ``settings`` and ``fold``, the arrays ``train_rmse`` and ``held_out_rmse`` by number of trees."""
 
+    def curves(booster: Booster, trees: int) -> Mapping[str, Sequence[np.ndarray]]:
+        errors = [booster.rmse()]
+        for _ in range(trees):
+            booster.add_tree()
+            errors.append(booster.rmse())
+        return dict(zip(["train_rmse", "held_out_rmse"], np.transpose(errors)))
 
-def fold_errors(examples: DataFrame, problem: Problem) -> DataFrame:
-    """The validation ``rmse`` per dataset, ``settings``, ``fold`` and ``n_estimators``.
+    fits, schema = _fits(examples, problem, settings, folds), "train_rmse array<double>, held_out_rmse array<double>"
+    return _boost(fits, [problem.key, "settings", "fold"], curves, schema, bins)
 
-    Here a dataset's rows may come once for each of several settings, and ``tree_counts`` lists the numbers of
-    trees to score. One fit serves them all, since a smaller model is the beginning of a larger one.
-    """
-    folds = np.arange(1, problem.folds + 1)
 
-    def validate(rows: pa.Table) -> Mapping[str, np.ndarray]:
-        booster, counts, errors = _booster(rows, folds), sorted(rows["tree_counts"][0].as_py()), []
-        for count in counts:
-            while booster.trees_grown < count:
-                booster.add_tree()
-            errors.append(booster.rmse()[:, 1])
-        return {"n_estimators": np.repeat(counts, len(folds)), "fold": np.tile(folds, len(counts)), "rmse": np.ravel(errors)}
+def fold_estimates(examples: DataFrame, problem: Problem, settings: Settings | DataFrame) -> DataFrame:
+    """For each fold, its model's estimate of every row it uses, with the ``phase`` ``train`` or ``validation``."""
 
-    inputs = _inputs(examples.where(is_train()), problem, "tree_counts")
-    # Fits differ widely in cost, and several small tasks per core even that out.
-    return per_group(inputs, [problem.key, "settings"], validate, "n_estimators int, fold int, rmse double", waves=4)
+    def estimates(booster: Booster, trees: int) -> Mapping[str, Sequence[np.ndarray]]:
+        for _ in range(trees):
+            booster.add_tree()
+        return {"estimates": booster.estimates()}
+
+    fits = _fits(examples.where(is_train()), problem, settings, range(1, problem.folds + 1))
+    fitted = _boost(fits, [problem.key, "fold", "train_rows", "dates", "labels"], estimates, "estimates array<double>")
+    return fitted.select("*", F.posexplode("estimates").alias("position", "predicted")).select(
+        problem.key,
+        "fold",
+        F.get("dates", "position").alias("obs_date"),
+        F.when(F.col("position") < F.col("train_rows"), "train").otherwise("validation").alias("phase"),
+        F.get("labels", "position").alias("label"),
+        "predicted",
+    )
 
 
-def fold_estimates(examples: DataFrame, problem: Problem) -> DataFrame:
-    """For each fold, its model's estimate of every row it uses, with the ``phase`` ``train`` or ``validation``."""
-    folds = np.arange(1, problem.folds + 1)
+def apply_models(examples: DataFrame, models: DataFrame, problem: Problem) -> DataFrame:
+    """Replace ``features`` by the estimate ``predicted``. Rows of a dataset without a model are left out."""
+    schema = StructType([*examples.drop("features").schema]).add("predicted", "double")
 
-    def estimate(rows: pa.Table) -> Mapping[str, np.ndarray]:
-        booster = _booster(rows, folds)
-        for _ in range(booster.settings.n_estimators):
-            booster.add_tree()
-        return {
-            "fold": folds[booster.model],
-            "obs_date": rows["obs_date"].to_numpy()[booster.row],
-            "phase": np.where(booster.held_out, "validation", "train"),
-            "label": rows["label"].to_numpy()[booster.row],
-            "predicted": booster.estimates,
-        }
+    def predict(rows: pa.Table, model: pa.Table) -> pa.Table:
+        if rows.num_rows and model.num_rows:
+            forest = Nodes(*[matrix(model[name])[0] for name in Nodes._fields])
+            predicted = forest.estimate(matrix(rows["features"]))
+        else:
+            rows, predicted = rows.slice(0, 0), np.zeros(0)
+        return rows.drop_columns("features").append_column("predicted", pa.array(predicted))
 
-    schema = "fold int, obs_date date, phase string, label double, predicted double"
-    return per_group(_inputs(examples.where(is_train()), problem), [problem.key], estimate, schema, waves=2)
+    tasks = task_count(examples.sparkSession)
+    forests = models.withColumnRenamed(problem.key, "_owner").repartition(tasks, "_owner").groupBy("_owner")
+    return examples.repartition(tasks, problem.key).groupBy(problem.key).cogroup(forests).applyInArrow(predict, schema)
 
 
-def stump_loss_curve(examples: DataFrame, problem: Problem, settings: Settings) -> DataFrame:
-    """Training and holdout error before and after each tree, for unpenalized one-split trees.
+def node_table(models: DataFrame, problem: Problem) -> DataFrame:
+    """The models spelled out, one row per node. An estimate sums the ``leaf_value`` reached from each ``root_no``.
 
-    Only the learning rate and tree count of ``settings`` apply. Every training value is tried as a split.
+    A row goes left if its ``feature`` is at most the ``threshold``, and to ``missing_no`` if it is null.
     """
-    holdout = problem.folds + 1
-    stumps = replace(
-        Settings(max_depth=1, reg_lambda=0.0), learning_rate=settings.learning_rate, n_estimators=settings.n_estimators
+    node = F.col("node")
+    is_split, left = node["feature"] != LEAF, node["left_child"]
+    of_split = {
+        "feature": F.get(F.lit(list(problem.features)), node["feature"]),
+        "threshold": node["threshold"],
+        "left_no": left,
+        "right_no": left + 1,
+        "missing_no": left + node["missing_right"].cast("int"),
+    }
+    return models.select(problem.key, F.posexplode(F.arrays_zip(*Nodes._fields)).alias("node_no", "node")).select(
+        problem.key,
+        "node_no",
+        node["root"].alias("root_no"),
+        *[F.when(is_split, value).alias(name) for name, value in of_split.items()],
+        F.when(~is_split, node["value"]).alias("leaf_value"),
     )
 
-    def trace(rows: pa.Table) -> Mapping[str, np.ndarray]:
-        booster = _booster(rows, [holdout], bins=rows.num_rows)
-        errors = [booster.rmse()]
-        for _ in range(booster.settings.n_estimators):
-            booster.add_tree()
-            errors.append(booster.rmse())
-        train, test = np.vstack(errors).T
-        return {"round_no": np.arange(len(errors)), "train_rmse": train, "test_rmse": test}
-
-    inputs = _inputs(with_settings(examples, stumps, problem), problem)
-    return per_group(inputs, [problem.key], trace, "round_no int, train_rmse double, test_rmse double")
-
 
 def split_counts(models: DataFrame, problem: Problem) -> DataFrame:
     """Each model's features, unused ones included, ranked by the number of splits on them and then by name."""
-    counts = [
-        F.struct(F.lit(name).alias("feature"), F.count_if(F.col("feature") == position).alias("split_count"))
-        for position, name in enumerate(problem.features)
-    ]
+    features = F.posexplode(F.lit(list(problem.features))).alias("position", "name")
+    uses = F.size("feature") - F.size(F.array_remove("feature", F.col("position")))
     ranking = Window.partitionBy(problem.key).orderBy(F.desc("split_count"), "feature")
     return (
-        models.groupBy(problem.key)
-        .agg(F.array(*counts).alias("counts"))
-        .select(problem.key, F.inline("counts"))
+        models.select(problem.key, "feature", features)
+        .select(problem.key, F.col("name").alias("feature"), uses.cast("bigint").alias("split_count"))
         .withColumn("importance_rank", F.row_number().over(ranking))
     )
 
 
-def per_group(
-    rows: DataFrame,
-    keys: Sequence[str],
-    compute: Callable[[pa.Table], Mapping[str, Sequence]],
-    schema: str,
-    waves: int = 1,
-) -> DataFrame:
-    """``keys``, and the columns of ``schema`` that ``compute`` derives from each group's rows in date order.
-
-    NaN becomes null. There are ``waves`` tasks for each one that can run at a time.
-    """
-    result = StructType([*rows.select(*keys).schema, *StructType.fromDDL(schema)])
-    arrow_schema = to_arrow_schema(result)
-
-    def apply(group: pa.Table) -> pa.Table:
-        columns = {
-            name: pa.array(values, arrow_schema.field(name).type, from_pandas=True)
-            for name, values in compute(group.sort_by("obs_date")).items()
-        }
-        first_row = np.zeros(max(map(len, columns.values())), int)
-        return pa.table({**{key: group[key].take(first_row) for key in keys}, **columns})
-
-    return rows.repartition(waves * task_count(rows.sparkSession), *keys).groupBy(*keys).applyInArrow(apply, result)
-
-
-def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long vectors as a matrix, with NaN for null."""
-    flat = (vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors).flatten()
-    return flat.to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
-
-
-def _inputs(examples: DataFrame, problem: Problem, *more: str) -> DataFrame:
-    return examples.select(problem.key, "settings", "obs_date", "fold", "features", "label", *more)
+def _fits(examples: DataFrame, problem: Problem, settings: Settings | DataFrame, folds: Sequence[int]) -> DataFrame:
+    """One row per dataset, setting and fold, holding its rows as arrays. In a partition, like fits are adjacent."""
+    key, fold = problem.key, F.col("fold")
+    in_date_order = F.sort_array(F.collect_list(F.struct("obs_date", "fold", "label", "features")))
+    datasets = examples.groupBy(key).agg(in_date_order.alias("rows"))
+    if isinstance(settings, Settings):
+        datasets = datasets.withColumns({name: F.lit(value) for name, value in asdict(settings).items()})
+    else:
+        datasets = datasets.join(settings.select(key, *SETTING_NAMES), key)
+    return (
+        datasets.select(key, F.struct(*SETTING_NAMES).alias("settings"), "rows")
+        .repartition(task_count(examples.sparkSession), key, "settings")
+        .sortWithinPartitions(F.col("settings").dropFields("learning_rate"), F.size("rows"))
+        .withColumn("fold", F.explode(F.lit(list(folds))))
+        .withColumn("rows", F.filter("rows", lambda row: row["fold"] <= fold))
+        .select(
+            key,
+            "settings",
+            fold,
+            F.size(F.array_remove("rows.fold", fold)).alias("train_rows"),
+            F.col("rows.obs_date").alias("dates"),
+            F.col("rows.label").alias("labels"),
+            F.col("rows.features").alias("features"),
+        )
+    )
 
 
-def _booster(rows: pa.Table, folds: Sequence[int], bins: int = BINS) -> Booster:
-    settings = Settings(**rows["settings"][0].as_py())
-    return Booster(matrix(rows["features"]), rows["label"].to_numpy(), rows["fold"].to_numpy(), folds, settings, bins)
+def _boost(fits: DataFrame, keep: Sequence[str], outcome: _Outcome, schema: str, bins: int | None = BINS) -> DataFrame:
+    """The columns ``keep`` of each fit, followed by those of ``schema`` that ``outcome`` gives. NaN becomes null."""
+    added = StructType.fromDDL(schema)
+    added_types = to_arrow_schema(added)
+
+    def boost_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, lot in _lots(batch, bins):
+                result = batch.select(keep).slice(start, len(lot))
+                arrays = outcome(Booster(lot, bins), lot[0].settings.n_estimators)
+                for field in added_types:
+                    result = result.append_column(field, pa.array(list(arrays[field.name]), field.type, from_pandas=True))
+                yield result
+
+    inputs = fits.select(*dict.fromkeys([*keep, "settings", "train_rows", "labels", "features"]))
+    return inputs.mapInArrow(boost_lots, StructType([*fits.select(*keep).schema, *added]))
+
+
+def _lots(batch: pa.RecordBatch, bins: int | None) -> Iterator[tuple[int, list[Fit]]]:
+    """Runs of adjacent fits that can be boosted together, each with the position of its first."""
+    start, lot = 0, []
+    for row in batch.to_struct_array():
+        labels, settings = row["labels"].values.to_numpy(), Settings(**row["settings"].as_py())
+        fit = Fit(matrix(row["features"].values), labels, row["train_rows"].as_py(), settings)
+        size = len(labels) + min(2**settings.max_depth, len(labels)) * (bins or len(labels))
+        if lot and (size * len(lot) >= _LOT_SIZE or not fit.keeps_step_with(lot[0])):
+            yield start, lot
+            start, lot = start + len(lot), []
+        lot.append(fit)
+    if lot:
+        yield start, lot

@@ -5,6 +5,7 @@ a cluster. The split rule is that of Chen and Guestrin (KDD 2016) for squared er
 """
 
 from collections.abc import Callable, Sequence
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,8 @@ from troyline.models.settings import Settings
 
 LEAF = -1
 
+_TREES_AT_ONCE = 32
+
 # Features whose scores are this close count as tied, so that the order of summation never picks one.
 _TIE = 1e-12
 _NO_GAIN = 1e-20
@@ -21,6 +24,7 @@ _NO_GAIN = 1e-20
 class Nodes(NamedTuple):
     """The nodes of one or more trees. A right child follows its left sibling, and a leaf is its own left child."""
 
+    root: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     missing_right: np.ndarray
@@ -28,24 +32,41 @@ class Nodes(NamedTuple):
     value: np.ndarray
 
     @classmethod
-    def leaves(cls, first: int, values: np.ndarray) -> "Nodes":
-        """Leaves with ``values``, numbered from ``first``."""
-        size = len(values)
-        return cls(np.full(size, LEAF), np.full(size, np.inf), np.zeros(size, bool), first + np.arange(size), values)
-
-    def descend(self, features: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
-        """The leaf that each row of ``features`` reaches from node 0, or its ``start``. NaN is a missing value."""
-        node = np.zeros(len(features), np.intp) if start is None else start
+    def leaves(cls, first: int, root: np.ndarray, value: np.ndarray) -> "Nodes":
+        """Leaves numbered from ``first``."""
+        size = len(value)
+        return cls(root, np.full(size, LEAF), np.full(size, np.inf), np.zeros(size, bool), first + np.arange(size), value)
+
+    @classmethod
+    def roots(cls, value: np.ndarray) -> "Nodes":
+        """Trees of one leaf each."""
+        return cls.leaves(0, np.arange(len(value)), value)
+
+    @classmethod
+    def joined(cls, *parts: "Nodes") -> "Nodes":
+        """``parts`` one after another, not renumbered."""
+        return cls(*map(np.concatenate, zip(*parts)))
+
+    def descend(self, features: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The leaf that each row of ``features`` reaches from its ``node``. NaN is a missing value."""
         row_starts = np.arange(0, features.size, features.shape[1])
         while (feature := self.feature[node]).max(initial=LEAF) != LEAF:
             x = features.ravel()[row_starts + feature]
             node = self.left_child[node] + ((x > self.threshold[node]) | (np.isnan(x) & self.missing_right[node]))
         return node
 
+    def estimate(self, features: np.ndarray) -> np.ndarray:
+        """For each row of ``features``, the sum of the leaves that it reaches in all the trees."""
+        total = np.zeros(len(features))
+        for roots in batched(np.unique(self.root), _TREES_AT_ONCE):
+            leaves = self.descend(features, np.repeat(np.array(roots)[:, None], len(features), axis=1))
+            total = sum(self.value[leaves], total)
+        return total
 
-# Given the nodes so far, the first one that is still open and some features: the sums of residuals and the
-# counts of rows, each by open node, feature and bin. The last bin holds the rows whose feature is missing.
-Histograms = Callable[[Nodes, int, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+# Given the nodes so far, the first one that is still open and some features: the sums of residuals and the counts
+# of rows, in the shape (bins, 2, open nodes, features). The last bin holds the rows whose feature is missing.
+Histograms = Callable[[Nodes, int, np.ndarray], np.ndarray]
 
 
 def draw_features(count: int, settings: Settings, random: np.random.Generator) -> list[np.ndarray]:
@@ -62,57 +83,74 @@ def draw_features(count: int, settings: Settings, random: np.random.Generator) -
 def grow(histograms: Histograms, roots: int, levels: Sequence[np.ndarray], settings: Settings) -> Nodes:
     """Grow a tree from each of the first ``roots`` nodes, level by level. Thresholds are bin numbers.
 
-    Ties go to the earlier feature, then the lower bin.
+    Ties go to the earlier feature, then the lower bin. Values are not yet shrunk by the learning rate.
     """
-    nodes, first_open = Nodes.leaves(0, np.zeros(roots)), 0
+    nodes, first_open = Nodes.roots(np.zeros(roots)), 0
     for features in levels:
-        sums, counts = histograms(nodes, first_open, features)
-        total, rows = sums[:, 0].sum(axis=1), counts[:, 0].sum(axis=1)
-        nodes.value[first_open:] = _leaf_value(total, rows, settings)
-
-        splits = _best_split_per_feature(sums, counts, settings)
-        top = splits[0].max(axis=1)
-        chosen = (splits[0] >= top[:, None] * (1 - _TIE)).argmax(axis=1)
-        worth_it = np.flatnonzero(top - _score(total, rows, settings) >= max(settings.gamma, _NO_GAIN))
-        if not len(worth_it):
+        split = _best_splits(histograms(nodes, first_open, features), settings)
+        nodes.value[first_open:] = _leaf_value(*split.whole, settings)
+        made = np.flatnonzero(split.gain >= max(settings.gamma, _NO_GAIN))
+        if not len(made):
             break
-        _, threshold, missing_right, left_total, left_rows = splits[:, worth_it, chosen[worth_it]]
-
-        parents, first_open = first_open + worth_it, len(nodes.value)
-        nodes.feature[parents] = features[chosen[worth_it]]
-        nodes.threshold[parents] = threshold
-        nodes.missing_right[parents] = missing_right
-        nodes.left_child[parents] = first_open + 2 * np.arange(len(parents))
-        sides = np.array([[left_total, total[worth_it] - left_total], [left_rows, rows[worth_it] - left_rows]])
-        children = Nodes.leaves(first_open, _leaf_value(*sides, settings).T.ravel())
-        nodes = Nodes(*map(np.concatenate, zip(nodes, children)))
+        parents, first_open = first_open + made, len(nodes.value)
+        nodes.feature[parents] = features[split.feature[made]]
+        nodes.threshold[parents] = split.last_left_bin[made]
+        nodes.missing_right[parents] = split.missing_right[made]
+        nodes.left_child[parents] = first_open + 2 * np.arange(len(made))
+        values = np.array([_leaf_value(*side[:, made], settings) for side in (split.left, split.whole - split.left)])
+        nodes = Nodes.joined(nodes, Nodes.leaves(first_open, nodes.root[parents].repeat(2), values.T.ravel()))
     return nodes
 
 
-def _best_split_per_feature(sums: np.ndarray, counts: np.ndarray, settings: Settings) -> np.ndarray:
-    """Five arrays by node and feature: the best score, its bin, whether nulls go right, and the left sum and count."""
-    shape = sums.shape[:2]
-    sums, counts = sums.reshape(-1, sums.shape[2]), counts.reshape(-1, counts.shape[2])
-    left, left_rows = sums.cumsum(axis=1), counts.cumsum(axis=1).astype(float)
-    total, rows = left[:, -1:], left_rows[:, -1:]
-    # A split has to divide the rows that have the feature, not merely set apart those that lack it.
-    divides = (left_rows > 0) & (left_rows < left_rows[:, -2:-1])
-
-    def best(pairs: np.ndarray | slice, left: np.ndarray, left_rows: np.ndarray, missing_right: bool) -> np.ndarray:
-        right_rows = rows[pairs] - left_rows
-        scores = _score(left, left_rows, settings)
-        scores += _score(total[pairs] - left, right_rows, settings)
-        scores *= divides[pairs] & (left_rows >= settings.min_child_weight) & (right_rows >= settings.min_child_weight)
-        at = np.arange(len(scores)), scores.argmax(axis=1)
-        return np.array([scores[at], at[1], np.full(len(scores), missing_right), left[at], left_rows[at]])
-
-    splits = best(slice(None), left, left_rows, True)
+class _Splits(NamedTuple):
+    """The best split of each open node. ``whole`` and ``left`` hold a sum of residuals and a count of rows."""
+
+    gain: np.ndarray
+    feature: np.ndarray
+    last_left_bin: np.ndarray
+    missing_right: np.ndarray
+    whole: np.ndarray
+    left: np.ndarray
+
+
+def _best_splits(cells: np.ndarray, settings: Settings) -> _Splits:
+    """Score every bin of every node and feature as the end of a left side. Overwrites ``cells``."""
+    node_count, feature_count = cells.shape[2:]
+    cells = cells.reshape(len(cells), 2, -1)
+    below, missing = cells[:-1], cells[-1]
+    # Many times faster than cumsum along this axis.
+    for lower, upper in pairwise(below):
+        upper += lower
+    whole = below[-1] + missing
+
+    # Nulls go right, unless there are some and they score better on the left.
+    scores = _scores(below, np.zeros_like(missing), whole, settings)
+    top, nulls_left = scores.max(axis=0), np.zeros(missing.shape[1], bool)
+    if len(gaps := np.flatnonzero(missing[1])):
+        mirrored = _scores(below.take(gaps, axis=2) + missing[:, gaps], missing[:, gaps], whole[:, gaps], settings)
+        is_better = (mirrored_top := mirrored.max(axis=0)) > top[gaps]
+        better = gaps[is_better]
+        scores[:, better], top[better], nulls_left[better] = mirrored[:, is_better], mirrored_top[is_better], True
+
+    by_node = top.reshape(node_count, feature_count)
+    feature = (by_node >= by_node.max(axis=1, keepdims=True) * (1 - _TIE)).argmax(axis=1)
+    best = np.arange(node_count) * feature_count + feature
+    last_left_bin = scores[:, best].argmax(axis=0)
+    left, whole = below[last_left_bin, :, best].T + missing[:, best] * nulls_left[best], whole[:, best]
     # Where training saw no null, those that come later join the larger side.
-    splits[2] = (counts[:, -1] > 0) | (2 * splits[4] < rows[:, 0])
-    if len(gaps := np.flatnonzero(counts[:, -1])):
-        nulls_left = best(gaps, left[gaps] + sums[gaps, -1:], left_rows[gaps] + counts[gaps, -1:], False)
-        splits[:, gaps] = np.where(nulls_left[0] > splits[0, gaps], nulls_left, splits[:, gaps])
-    return splits.reshape(-1, *shape)
+    missing_right = np.where(missing[1, best], ~nulls_left[best], 2 * left[1] < whole[1])
+    return _Splits(top[best] - _score(*whole, settings), feature, last_left_bin, missing_right, whole, left)
+
+
+def _scores(left: np.ndarray, left_nulls: np.ndarray, whole: np.ndarray, settings: Settings) -> np.ndarray:
+    """The score of each candidate ``left`` side, 0 unless both sides are large enough and have more than nulls."""
+    total, rows = left[:, 0], left[:, 1]
+    scores = _score(total, rows, settings)
+    scores += _score(whole[0] - total, whole[1] - rows, settings)
+    fewest = np.maximum(settings.min_child_weight, left_nulls[1] + 1)
+    most = np.minimum(whole[1] - settings.min_child_weight, rows[-1] - 1)
+    scores[(rows < fewest) | (rows > most)] = 0
+    return scores
 
 
 def _score(total: np.ndarray, rows: np.ndarray, settings: Settings) -> np.ndarray:
@@ -122,7 +160,7 @@ def _score(total: np.ndarray, rows: np.ndarray, settings: Settings) -> np.ndarra
 
 
 def _leaf_value(total: np.ndarray, rows: np.ndarray, settings: Settings) -> np.ndarray:
-    return settings.learning_rate * _after_l1(total, settings) / _after_l2(rows, settings)
+    return _after_l1(total, settings) / _after_l2(rows, settings)
 
 
 def _after_l1(total: np.ndarray, settings: Settings) -> np.ndarray:

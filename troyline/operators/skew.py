@@ -17,9 +17,9 @@ def with_group_summary(
     summary: Sequence[Column],
     having: Column,
     spread_by: str,
-    how: str = "inner",
+    how: str,
 ) -> DataFrame:
-    """Attach the aggregates ``summary`` to the rows of each group that satisfies ``having``.
+    """Join ``rows`` to the aggregates ``summary`` of their own groups, for the groups that satisfy ``having``.
 
     A window would send a whole group to one task, and so would a plain join back, which adaptive execution
     can't split while one side reuses the aggregate's partitioning. Here rows are salted by ``spread_by``, and a

@@ -1,14 +1,15 @@
 """Running computations along a series. Input has one row per key and date."""
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from troyline.domain import EMA_SPAN
 
-# Weights fall by e**-230, about 1e-100, across one block of the exponential mean.
-_LOG_DECAY_PER_BLOCK = -230.0
+# How far weights fall across one block of the exponential mean.
+_DECAY_PER_BLOCK = 1e-100
 
 
 def by_date(keys: Sequence[str]) -> WindowSpec:
@@ -55,44 +56,45 @@ def last_rows(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     )
 
 
-def with_ewma(
-    rows: DataFrame, keys: Sequence[str], columns: Mapping[str, str], span: Column | float = EMA_SPAN
-) -> DataFrame:
+def with_ewma(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, str], span: float = EMA_SPAN) -> DataFrame:
     """Add exponentially weighted means. ``columns`` maps each new name to the column it averages.
 
     The value ``i`` rows back weighs ``((span - 1) / (span + 1)) ** i``, and the weights in use are scaled to
-    sum to one. A null row ages the weights but leaves the mean as it was. ``span`` is at least 1, and may be
-    a column that is constant within a series.
+    sum to one. A null row ages the weights but leaves the mean as it was.
 
     The mean is a ratio of two running sums, whose weights would overflow on a long series. So the sums restart
     in blocks, each taking over the totals of the block before; what is older weighs under 1e-100.
     """
-    decay = (F.lit(span) - 1.0) / (F.lit(span) + 1.0)
-    block_rows = F.coalesce(F.ceil(_LOG_DECAY_PER_BLOCK / F.log(decay)), F.lit(1))
+    if span < 1:
+        raise ValueError(f"span must be at least 1, not {span}")
+    decay = (span - 1) / (span + 1)
+    block_rows = math.ceil(math.log(_DECAY_PER_BLOCK, decay)) if decay else 1
     position = F.col("_position")
     rows_left = block_rows - 1 - position % block_rows
-    weighted = rows.withColumn("_position", F.row_number().over(by_date(keys)) - 1).withColumns(
-        {"_block": F.floor(position / block_rows), "_weight": (1.0 - decay) * F.pow(decay, rows_left)}
-    )
+    layout = {
+        "_block": F.floor(position / block_rows),
+        "_ends_block": rows_left == 0,
+        "_weight": (1.0 - decay) * F.pow(decay, rows_left),
+        "_block_decay": F.lit(decay**block_rows),
+    }
+    weighted = rows.withColumn("_position", F.row_number().over(by_date(keys)) - 1).withColumns(layout)
 
-    # Both windows sort by block and date, so Spark sorts once for all that follows.
-    block = Window.partitionBy(*keys, "_block").orderBy("obs_date")
+    # All three frames sort by block and date, so Spark sorts once for them.
+    block_so_far = so_far(Window.partitionBy(*keys, "_block").orderBy("obs_date"))
     series = Window.partitionBy(*keys).orderBy("_block", "obs_date")
+    before, series_so_far = earlier(series), so_far(series)
 
     sums = {}
-    for name, source in columns.items():
-        sums[f"_total_{name}"] = F.col(source) * F.col("_weight")
-        sums[f"_weight_{name}"] = F.when(F.col(source).isNotNull(), F.col("_weight"))
-    in_block = {name: F.sum(F.coalesce(term, F.lit(0.0))).over(so_far(block)) for name, term in sums.items()}
-
-    def across_blocks(running: str) -> Column:
-        handed_over = F.last(F.when(rows_left == 0, F.col(running)), ignorenulls=True).over(earlier(series))
-        return F.col(running) + F.coalesce(handed_over, F.lit(0.0)) * F.pow(decay, block_rows)
-
+    for i, source in enumerate(columns.values()):
+        sums[f"_total_{i}"] = F.expr(f"sum(coalesce(`{source}` * _weight, 0))").over(block_so_far)
+        sums[f"_weight_{i}"] = F.expr(f"sum(if(`{source}` IS NULL, 0, _weight))").over(block_so_far)
+    handed_over = {f"_old{name}": F.expr(f"last(if(_ends_block, {name}, NULL), true)").over(before) for name in sums}
     means = {
-        name: F.when(F.col(source).isNotNull(), across_blocks(f"_total_{name}") / across_blocks(f"_weight_{name}"))
-        for name, source in columns.items()
+        name: F.expr(
+            f"last(if(`{source}` IS NULL, NULL, (_total_{i} + coalesce(_old_total_{i} * _block_decay, 0))"
+            f" / (_weight_{i} + coalesce(_old_weight_{i} * _block_decay, 0))), true)"
+        ).over(series_so_far)
+        for i, (name, source) in enumerate(columns.items())
     }
-    held = {name: F.last(name, ignorenulls=True).over(so_far(series)) for name in columns}
-    averaged = weighted.withColumns(in_block).withColumns(means).withColumns(held)
-    return averaged.drop("_position", "_block", "_weight", *sums)
+    averaged = weighted.withColumns(sums).withColumns(handed_over).withColumns(means)
+    return averaged.drop("_position", *layout, *sums, *handed_over)

@@ -104,18 +104,21 @@ def fallback_errors(folded: DataFrame, problem: Problem) -> DataFrame:
 
 def drift(split: DataFrame, problem: Problem) -> DataFrame:
     """Per feature, the share of test values outside its training range, and its mean's shift in training deviations."""
-    train, test = F.when(is_train(), F.col("value")), F.when(~is_train(), F.col("value"))
+    train, test = "FILTER (WHERE split = 'train')", "FILTER (WHERE split = 'test')"
+    # The collected test values number at most the holdout's length.
+    per_feature = [
+        F.expr(
+            f"struct(min(`{name}`) {train} AS train_min, max(`{name}`) {train} AS train_max, "
+            f"try_divide(avg(`{name}`) {test} - avg(`{name}`) {train}, stddev_pop(`{name}`) {train}) AS shift, "
+            f"collect_list(`{name}`) {test} AS test_values)"
+        ).withField("feature", F.lit(name))
+        for name in problem.features
+    ]
     low, high = F.col("train_min"), F.col("train_max")
     summary = (
-        feature_values(split.where(F.col("train_rows") > 0), [problem.key, "split"], problem.features)
-        .groupBy(problem.key, "feature")
-        .agg(
-            F.min(train).alias("train_min"),
-            F.max(train).alias("train_max"),
-            F.try_divide(F.avg(test) - F.avg(train), F.stddev_pop(train)).alias("shift"),
-            # At most the holdout's length.
-            F.collect_list(test).alias("test_values"),
-        )
+        split.groupBy(problem.key)
+        .agg(F.array(*per_feature).alias("per_feature"))
+        .select(problem.key, F.inline("per_feature"))
         .where(low.isNotNull() & (F.size("test_values") > 0))
     )
     strays = F.filter("test_values", lambda value: outside(value, low, high))

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from troyline.domain import BAR_COLUMNS, BARS, POINT
+from troyline.domain import BAR_COLUMNS, BARS
 from troyline.operators.dedupe import keep_last
 from troyline.runtime import cached, side_by_side
 from troyline.sources.csv_scan import faulty_lines, long_values, split_lines, staged_rows
@@ -32,5 +32,8 @@ def history_from_files(values: DataFrame, manifest: DataFrame) -> History:
     """
     named = staged_rows(values).select("series_name", "obs_date", "file_id", "obs_value", *BAR_COLUMNS)
     rows = keep_last(named, ["series_name", "obs_date"], ["file_id"]).join(manifest, "series_name")
-    is_bars = F.col("kind") == BARS
-    return History(rows.where(is_bars).select(*POINT, *BAR_COLUMNS), rows.where(~is_bars).select(*POINT, "obs_value"))
+    lines, is_bars = rows.withColumn("line_no", F.unix_date("obs_date").cast("bigint")), F.col("kind") == BARS
+    return History(
+        lines.where(is_bars).select("series_id", "line_no", "obs_date", *BAR_COLUMNS),
+        lines.where(~is_bars).select("series_id", "line_no", "obs_date", "obs_value"),
+    )

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from troyline.domain import BAR_COLUMNS, BARS, HISTORY_FLOOR, HOLDOUT_ROWS, POINT
 from troyline.functions.dates import is_weekend
-from troyline.functions.metrics import outside, rmse
+from troyline.functions.metrics import outside
 from troyline.operators.skew import with_group_summary
-from troyline.operators.windows import by_date, forward_fill, last_rows, with_ewma, with_previous, with_prior_range
+from troyline.operators.windows import by_date, forward_fill, last_rows, with_previous, with_prior_range
 from troyline.sources.history import History
 
 _SERIES = ["series_id"]
@@ -35,19 +35,32 @@ def duplicate_flags(lines: DataFrame) -> DataFrame:
     )
 
 
-def audit(manifest: DataFrame, bar_lines: DataFrame, value_lines: DataFrame, as_of: date) -> DataFrame:
+def audit(manifest: DataFrame, history: History, as_of: date) -> DataFrame:
     """Per manifest series, how far it is from holding exactly one filled row for each day through ``as_of``."""
-    bars = _line_counts(bar_lines, "open_price").withColumn("is_bars", F.lit(True))
-    values = _line_counts(value_lines, "obs_value").withColumn("is_bars", F.lit(False))
+    first_date, last_date = F.min("obs_date"), F.max("obs_date")
+    counts = (
+        history.lines()
+        .groupBy("source", *POINT)
+        .agg(F.count("*").alias("lines"), F.max_by("obs_value", "line_no").alias("obs_value"))
+        .groupBy("source", "series_id")
+        .agg(
+            F.sum("lines").alias("stored_rows"),
+            (F.sum("lines") - F.count("*")).alias("surplus_rows"),
+            first_date.alias("first_date"),
+            last_date.alias("last_date"),
+            (F.datediff(last_date, first_date) + 1 - F.count("*")).alias("missing_days"),
+            F.count_if(F.col("obs_value").isNull()).alias("null_dates"),
+        )
+    )
     faults = ["surplus_rows", "missing_days", "null_dates"]
     is_sound = (F.greatest(*faults) == 0) & (F.col("days_behind") <= 0)
     return (
-        manifest.select("series_id", (F.col("kind") == BARS).alias("is_bars"))
-        .join(bars.unionByName(values), ["series_id", "is_bars"], "left")
+        manifest.select("series_id", F.when(F.col("kind") == BARS, "bars").otherwise("values").alias("source"))
+        .join(counts, ["source", "series_id"], "left")
         .fillna(0, ["stored_rows", *faults])
         .withColumn("days_behind", F.datediff(F.lit(as_of), "last_date"))
         .withColumn("is_sound", F.coalesce(is_sound, F.lit(False)))
-        .drop("is_bars")
+        .drop("source")
     )
 
 
@@ -73,11 +86,12 @@ def gaps(values: DataFrame) -> DataFrame:
 def consolidated(history: History, manifest: DataFrame) -> DataFrame:
     """Bars and values from the floor on in one table, tagged by ``origin``, without rows that hold no number."""
     numbers = ["obs_value", *BAR_COLUMNS]
+    bars, values = history.bars.withColumn("origin", F.lit("bars")), history.values.withColumn("origin", F.lit("values"))
     return (
-        history.combined()
+        bars.unionByName(values, allowMissingColumns=True)
         .where((F.col("obs_date") >= HISTORY_FLOOR) & F.coalesce(*numbers).isNotNull())
         .join(manifest, "series_id", "left")
-        .select(F.col("source").alias("origin"), *POINT, "series_name", "kind", *numbers)
+        .select("origin", *POINT, "series_name", "kind", *numbers)
     )
 
 
@@ -101,27 +115,30 @@ def range_breaks(values: DataFrame) -> DataFrame:
 
 
 def span_errors(values: DataFrame, spans: Sequence[int] = (5, 10, 30, 60, 120)) -> DataFrame:
-    """Per series and span, the error of taking the exponential mean so far as the next weekday's value."""
-    keys = ["series_id", "span"]
-    per_span = values.withColumn("span", F.explode(F.lit(list(spans))))
-    averaged = with_ewma(per_span, keys, {"mean": "obs_value"}, F.col("span"))
-    error = F.col("obs_value") - F.col("mean")
-    return (
-        with_previous(averaged, keys, {"mean": "mean"})
-        .where(~is_weekend("obs_date") & error.isNotNull())
-        .groupBy(*keys)
-        .agg(F.count("*").alias("scored_rows"), rmse(error).alias("rmse"))
-    )
-
+    """Per series and span, the error of taking the exponential mean so far as the next weekday's value.
+
+    The mean is that of ``with_ewma``. Only totals are wanted here, so each series is sorted once and folded per
+    span, rather than multiplied by the spans and put through windows.
+    """
+    decay = (F.col("span") - 1) / (F.col("span") + 1)
+
+    def step(state: Column, day: Column) -> Column:
+        miss, weight = day["obs_value"] - state["mean"], state["weight"] * decay
+        error = F.when(~day["is_weekend"], miss)
+        return F.struct(
+            F.coalesce(state["mean"] + miss / (weight + 1), state["mean"], day["obs_value"]).alias("mean"),
+            (weight + day["obs_value"].isNotNull().cast("int")).alias("weight"),
+            (state["squares"] + F.coalesce(error * error, F.lit(0.0))).alias("squares"),
+            (state["scored_rows"] + error.isNotNull().cast("int")).alias("scored_rows"),
+        )
 
-def _line_counts(lines: DataFrame, value: str) -> DataFrame:
-    dates = lines.groupBy(*POINT).agg(F.count("*").alias("lines"), F.max_by(value, "line_no").alias("value"))
-    first_date, last_date = F.min("obs_date"), F.max("obs_date")
-    return dates.groupBy("series_id").agg(
-        F.sum("lines").alias("stored_rows"),
-        (F.sum("lines") - F.count("*")).alias("surplus_rows"),
-        first_date.alias("first_date"),
-        last_date.alias("last_date"),
-        (F.datediff(last_date, first_date) + 1 - F.count("*")).alias("missing_days"),
-        F.count_if(F.col("value").isNull()).alias("null_dates"),
+    start = F.expr("struct(double(NULL) AS mean, 0D AS weight, 0D AS squares, 0L AS scored_rows)")
+    days = F.collect_list(F.struct("obs_date", is_weekend("obs_date").alias("is_weekend"), "obs_value"))
+    return (
+        values.groupBy("series_id")
+        .agg(F.sort_array(days).alias("days"))
+        .withColumn("span", F.explode(F.lit(list(spans))))
+        .select("series_id", "span", F.inline(F.array(F.aggregate("days", start, step))))
+        .where(F.col("scored_rows") > 0)
+        .select("series_id", "span", "scored_rows", F.sqrt(F.col("squares") / F.col("scored_rows")).alias("rmse"))
     )

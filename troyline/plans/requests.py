@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from troyline.domain import BARS, HISTORY_FLOOR, INDICATOR, OBSERVATIONS, TARGET
-from troyline.functions.daysets import block_of, collect_days, days_in
+from troyline.functions.daysets import DayBlocks
 from troyline.operators.windows import so_far
 from troyline.sources.history import History
 
@@ -17,21 +17,29 @@ def with_fetch_span(series: DataFrame, stored: DataFrame, as_of: date) -> DataFr
     Providers revise recent values, so a refresh starts at the ``resume_date``, the ``lookback_rows``-th newest
     of the ``stored_dates``. Without such a date, and for indicators, it starts at the floor.
     """
-    lookback = F.col("lookback_rows")
+    calendar = DayBlocks()
     newest_first = Window.partitionBy("series_id").orderBy(F.desc("block"))
-    position_in_block = (F.col("dates_from_here") - lookback).cast("int")
-    holds_resume_date = position_in_block.between(0, F.bit_count("days") - 1)
-    resume_date = F.when(holds_resume_date, F.get(days_in(F.col("block"), F.col("days")), position_in_block))
-    blocks = stored.groupBy("series_id", block_of("obs_date").alias("block")).agg(collect_days("obs_date").alias("days"))
-    start_date = F.coalesce(F.when(F.col("kind") != INDICATOR, F.col("resume_date")), F.lit(HISTORY_FLOOR))
-    return (
-        series.join(blocks, "series_id", "left")
+    reaches_back = F.col("lookback_rows").between(1, F.col("dates_from_here"))
+    # Of the blocks that have enough dates from there on, the newest holds the resume date.
+    resume_block = F.when(reaches_back, F.col("block"))
+    summary = (
+        stored.groupBy("series_id", calendar.number("obs_date").alias("block"))
+        .agg(calendar.collect_mask("obs_date").alias("days"))
         .withColumn("dates_from_here", F.sum(F.bit_count("days")).over(so_far(newest_first)))
-        .groupBy(*series.columns)
+        .join(series.select("series_id", "lookback_rows"), "series_id")
+        .groupBy("series_id")
         .agg(
-            F.coalesce(F.max("dates_from_here"), F.lit(0)).alias("stored_dates"),
-            F.max(resume_date).alias("resume_date"),
+            F.max("dates_from_here").alias("stored_dates"),
+            F.max(resume_block).alias("block"),
+            F.max_by("days", resume_block).alias("days"),
+            F.max_by(F.col("dates_from_here") - F.col("lookback_rows"), resume_block).cast("int").alias("position"),
         )
+    )
+    resume_date = calendar.date_at(F.col("block"), F.get(calendar.offsets_in(F.col("days")), "position"))
+    start_date = F.coalesce(F.when(F.col("kind") != INDICATOR, F.col("resume_date")), F.lit(HISTORY_FLOOR))
+    return (
+        series.join(summary.select("series_id", "stored_dates", resume_date.alias("resume_date")), "series_id", "left")
+        .fillna(0, ["stored_dates"])
         .withColumns({"start_date": start_date, "end_date": F.lit(as_of)})
     )
 

@@ -19,11 +19,11 @@ from troyline.models.pooled import fit_pooled, pooled_estimate
 from troyline.models.problem import Problem
 from troyline.models.search import baseline_errors
 from troyline.models.settings import DEPLOYED, Settings
-from troyline.models.training import apply_models, fit_models, fold_estimates, with_settings
+from troyline.models.training import apply_models, fit_models, fold_estimates, loss_curves
 from troyline.operators.guard import guard, with_training_range
 from troyline.operators.scaling import fit_moments, standardize
 from troyline.operators.splits import is_train
-from troyline.plans.features import lag_features, training_moments
+from troyline.plans.features import complete_rows, lag_features, training_moments
 from troyline.runtime import cached, side_by_side
 from troyline.sources.store import Store
 
@@ -46,7 +46,7 @@ class Valuer(NamedTuple):
             partial(store.save, "scaler", training_moments(folded, problem)),
             partial(store.save, "training_ranges", ranges),
         )
-        models = fit_models(with_settings(problem.examples(folded, scaler), settings, problem), problem)
+        models = fit_models(problem.examples(folded, scaler), problem, settings)
         return cls(scaler, ranges, store.save("models", models))
 
     @classmethod
@@ -100,8 +100,7 @@ def run_backtest(
     """
     fold = [problem.key, "fold"]
     validates, error = F.col("phase") == "validation", F.col("label") - F.col("predicted")
-    examples = with_settings(problem.examples(folded), settings, problem)
-    estimates = store.save("backtest_estimates", fold_estimates(examples, problem))
+    estimates = store.save("backtest_estimates", fold_estimates(problem.examples(folded), problem, settings))
     errors = estimates.groupBy(*fold).agg(
         F.count_if(~validates).alias("train_rows"),
         F.count_if(validates).alias("validation_rows"),
@@ -124,28 +123,37 @@ def run_train_and_score(store: Store, rows: DataFrame, problem: Problem, setting
     return scored.results
 
 
-def fit_and_predict(folded: DataFrame, problem: Problem, settings: Settings = DEPLOYED) -> DataFrame:
-    """All rows with the uncorrected estimate, ``predicted``, of a model of their dataset's training rows."""
-    examples = problem.examples(folded)
-    return apply_models(examples, fit_models(with_settings(examples, settings, problem), problem), problem)
+def fit_and_predict(folded: DataFrame, rows: DataFrame, problem: Problem, settings: Settings = DEPLOYED) -> DataFrame:
+    """``rows`` with the uncorrected estimate, ``predicted``, of a model of their dataset's training rows."""
+    return apply_models(problem.examples(rows), fit_models(problem.examples(folded), problem, settings), problem)
+
+
+def stump_loss_curve(folded: DataFrame, problem: Problem, settings: Settings = DEPLOYED) -> DataFrame:
+    """Training and holdout error at the start and after each of a series of unpenalized one-split trees.
+
+    Only the learning rate and tree count of ``settings`` apply, and every training value is tried as a split.
+    """
+    stumps = Settings(max_depth=1, learning_rate=settings.learning_rate, n_estimators=settings.n_estimators, reg_lambda=0)
+    curves = loss_curves(problem.examples(complete_rows(folded, problem)), problem, stumps, [problem.folds + 1], bins=None)
+    return curves.select(problem.key, F.posexplode("train_rmse").alias("round_no", "train_rmse"), "held_out_rmse").select(
+        problem.key, "round_no", "train_rmse", F.get("held_out_rmse", "round_no").alias("test_rmse")
+    )
 
 
 def next_day_forecasts(folded: DataFrame, problem: Problem, settings: Settings = DEPLOYED) -> DataFrame:
     """The holdout with an ``estimate`` for which model, range test and fallback saw only the row before."""
     lagged = lag_features(with_training_range(folded, problem.key, problem.label, is_train()), problem)
-    holdout = fit_and_predict(lagged, problem, settings).where(~is_train())
+    holdout = fit_and_predict(lagged, lagged.where(~is_train()), problem, settings)
     return guard(holdout, problem.label, "predicted", problem.fallback, tested=f"previous_{problem.label}")
 
 
 def hybrid_estimates(folded: DataFrame, problem: Problem, settings: Settings = DEPLOYED) -> DataFrame:
     """The holdout with an ``estimate`` by the trees inside the training range, and by a linear model outside it."""
-    corrected = with_lag_corrected_average(folded, problem, "linear_estimate")
-    holdout = fit_and_predict(with_training_range(folded, problem.key, problem.label, is_train()), problem, settings)
-    both = holdout.where(~is_train()).join(
-        corrected.where(~is_train()).select(problem.key, "obs_date", "linear_estimate"), [problem.key, "obs_date"]
-    )
+    ranged = with_training_range(folded, problem.key, problem.label, is_train())
+    holdout = with_lag_corrected_average(ranged, problem, "linear_estimate").where(~is_train())
     # Without an average to correct, the trees' estimate is the only one.
-    both = both.withColumn("second_estimate", F.coalesce("linear_estimate", "predicted"))
+    second = F.coalesce("linear_estimate", "predicted")
+    both = fit_and_predict(folded, holdout, problem, settings).withColumn("second_estimate", second)
     return guard(both, problem.label, "predicted", "second_estimate")
 
 

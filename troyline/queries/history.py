@@ -16,8 +16,7 @@ def mark_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' surplus, missing and null days, and how far it is behind."""
-    tables = [read(spark, folder, name) for name in ("series_manifest", "staged_bars", "staged_values")]
-    return history_reports.audit(*tables, STAGED_THROUGH)
+    return history_reports.audit(read(spark, folder, "series_manifest"), stored_history(spark, folder), STAGED_THROUGH)
 
 
 def history_gaps(spark: SparkSession, folder: str) -> DataFrame:

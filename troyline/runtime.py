@@ -38,14 +38,30 @@ def task_count(spark: SparkSession) -> int:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Lineage is kept, so a lost executor costs only a recompute."""
+    """Cache ``rows`` for the length of a block. Lineage is kept, so a lost executor costs only a recompute.
+
+    The cache is filled at once, so that the plans in the block know its true size.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()
 
 
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Within a block, list folders in as many tasks as can run, where Spark would start one task per folder."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, task_count(spark))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, wait for all of them and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

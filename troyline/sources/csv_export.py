@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from troyline.domain import BAR_COLUMNS
 from troyline.operators.windows import by_date
-from troyline.runtime import task_count
+from troyline.runtime import batched_listing, task_count
 from troyline.sources.csv_scan import BAR_SUFFIXES
 from troyline.sources.store import StoredTable
 from troyline.sources.tables import doubles
@@ -44,8 +44,9 @@ def export_bars(bars: DataFrame, manifest: DataFrame, table: StoredTable) -> str
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """What an export holds: one row per series and data line, with the line's position from 0 in ``row_no``."""
     schema = f"date_text string, {doubles(*BAR_COLUMNS)}, series_id bigint, name string"
-    # In multi-line mode no file is split, so its lines get rising ids.
-    lines = spark.read.csv(folder, schema, header=True, multiLine=True, escape='"', mode="FAILFAST")
+    with batched_listing(spark):
+        # In multi-line mode no file is split, so its lines get rising ids.
+        lines = spark.read.csv(folder, schema, header=True, multiLine=True, escape='"', mode="FAILFAST")
     in_file_order = Window.partitionBy("series_id").orderBy("read_order")
     return lines.withColumn("read_order", F.monotonically_increasing_id()).select(
         "series_id",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from troyline.domain import BAR_COLUMNS
 from troyline.functions.parsing import is_integer, parse_date, parse_number
 from troyline.operators.dedupe import keep_last
-from troyline.runtime import task_count
+from troyline.runtime import batched_listing, task_count
 from troyline.sources.store import StoredTable
 
 # How a file's header names each bar column, after the series' name and a space.
@@ -26,7 +26,8 @@ _TYPES_NARROW_TO_WIDE = ["empty", "bigint", "double", "string"]
 def read_files(spark: SparkSession, *paths: str) -> DataFrame:
     """The files at or under ``paths``, each identified by its path. A path that doesn't exist is an error."""
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    texts = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
+    with batched_listing(spark):
+        texts = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
     return texts.select(path.alias("file_id"), path.alias("file_path"), F.col("value").alias("csv_text"))
 
 

@@ -1,7 +1,8 @@
 """The stored daily series, in the form that jobs take them."""
 
 from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,27 +15,43 @@ BARS_SCHEMA = f"series_id bigint, obs_date date, {doubles(*BAR_COLUMNS)}"
 VALUES_SCHEMA = "series_id bigint, obs_date date, obs_value double"
 
 
-class History(NamedTuple):
-    """Price bars and plain values, each with one row per series and date."""
+@dataclass(frozen=True)
+class History:
+    """Price bars and plain values. A table may repeat a date if it has ``line_no``, of which the highest counts."""
 
-    bars: DataFrame
-    values: DataFrame
+    bar_lines: DataFrame
+    value_lines: DataFrame
 
     @classmethod
     def load(cls, read: Callable[[str], DataFrame]) -> "History":
         """From the staged input tables. ``read`` decides whether an absent table is empty or an error."""
-        return cls(*[last_line_per_date(read(name), "series_id") for name in ("staged_bars", "staged_values")])
+        return cls(read("staged_bars"), read("staged_values"))
 
     @classmethod
     def empty(cls, spark: SparkSession) -> "History":
         """The history before the first run."""
         return cls(empty(spark, BARS_SCHEMA), empty(spark, VALUES_SCHEMA))
 
-    def combined(self) -> DataFrame:
-        """Both tables in one, told apart by ``source``. Columns that a source lacks are null."""
-        bars, values = [rows.withColumn("source", F.lit(source)) for source, rows in self._asdict().items()]
-        return values.unionByName(bars, allowMissingColumns=True)
+    @cached_property
+    def bars(self) -> DataFrame:
+        """The bars, one row per series and date."""
+        return _one_per_date(self.bar_lines)
 
-    def points(self) -> DataFrame:
-        """One ``obs_value`` per ``source``, series and date. That of a bar is its opening price."""
-        return self.combined().select("source", *POINT, F.coalesce("obs_value", "open_price").alias("obs_value"))
+    @cached_property
+    def values(self) -> DataFrame:
+        """The plain values, one row per series and date."""
+        return _one_per_date(self.value_lines)
+
+    def lines(self) -> DataFrame:
+        """The lines of both tables, told apart by ``source``. The ``obs_value`` of a bar is its opening price."""
+        return as_lines(self.bar_lines, "bars", "open_price").union(as_lines(self.value_lines, "values", "obs_value"))
+
+
+def as_lines(rows: DataFrame, source: str, value: str) -> DataFrame:
+    """One column of some series in the form of ``History.lines``."""
+    line_no = F.col("line_no") if "line_no" in rows.columns else F.lit(0).cast("bigint")
+    return rows.select(F.lit(source).alias("source"), *POINT, line_no.alias("line_no"), F.col(value).alias("obs_value"))
+
+
+def _one_per_date(rows: DataFrame) -> DataFrame:
+    return last_line_per_date(rows, "series_id") if "line_no" in rows.columns else rows

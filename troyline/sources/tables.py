@@ -104,6 +104,6 @@ class Tables:
         rows = self.read(name)
         if (files := len(rows.inputFiles())) >= batches:
             return self.stream(name, files_per_batch=math.ceil(files / batches))
-        spooled = Tables(self.spark, spool)
-        rows.repartitionByRange(batches, order).write.parquet(spooled.path(name))
-        return spooled.stream(name, files_per_batch=1)
+        spooled, files_per_batch = Tables(self.spark, spool), self.spark.sparkContext.defaultParallelism
+        rows.repartitionByRange(batches * files_per_batch, order).write.parquet(spooled.path(name))
+        return spooled.stream(name, files_per_batch)

@@ -2,10 +2,11 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troyline.domain import POINT
+from troyline.operators.panels import with_slot_count
 from troyline.operators.skew import join_shared
 from troyline.plans.panel_dataset import known_members
 from troyline.runtime import cached, side_by_side
@@ -65,7 +66,7 @@ def run_panel_readiness(store: Store, payloads: DataFrame, manifest: DataFrame,
 
     The table ``ready_panels`` gains one record when a panel's run becomes complete, to start its model from.
     """
-    members = known_members(panel_members).withColumn("members", F.count("*").over(Window.partitionBy("panel_id")))
+    members = with_slot_count(known_members(panel_members)).withColumnRenamed("slots", "members")
     verdicts = _verdict_table(store)
     readiness = UpsertTable(store, "panel_readiness", _READINESS_SCHEMA, _PANEL_RUN)
     signals = UpsertTable(store, "ready_panels", "panel_id bigint, batch_id bigint", _PANEL_RUN)

@@ -12,7 +12,7 @@ from troyline.operators.dedupe import keep_last
 from troyline.operators.merge import upsert_rows
 from troyline.operators.windows import by_date, forward_fill
 from troyline.plans.deliveries import RECENCY, dated, valued
-from troyline.runtime import side_by_side
+from troyline.runtime import cached, side_by_side
 from troyline.sources.history import VALUES_SCHEMA
 from troyline.sources.store import Store
 from troyline.streaming.sinks import UpsertTable, consume
@@ -41,21 +41,8 @@ def run_incremental_refresh(store: Store, deliveries: DataFrame, seed: DataFrame
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         arrived = delivered.upsert(keep_last(batch, POINT, RECENCY), batch_no)
-        # The anchor is the last stored day that the batch leaves as it is. The fill starts again from its value.
-        anchors = (
-            arrived.groupBy("series_id")
-            .agg(F.date_sub(F.min("obs_date"), 1).alias("untouched"))
-            .join(daily.all_versions().groupBy("series_id").agg(F.max("obs_date").alias("stored")), "series_id", "left")
-            .select("series_id", F.least("untouched", "stored").alias("anchor"))
-        )
-
-        def from_anchor(rows: DataFrame) -> DataFrame:
-            return rows.join(anchors, "series_id").where(F.col("obs_date") >= F.col("anchor"))
-
-        stands = ~F.col("is_filled") | (F.col("obs_date") == F.col("anchor"))
-        reopened = daily.read(from_anchor).select(*POINT, F.when(stands, F.col("obs_value")).alias("obs_value"), "is_filled")
-        revised = delivered.read(from_anchor).where("obs_date > anchor").withColumn("is_filled", F.lit(False))
-        daily.upsert(_filled_days(upsert_rows(reopened, revised, POINT), as_of), batch_no)
+        with cached(_anchors(arrived, daily.all_versions())) as anchors:
+            daily.upsert(_filled_days(_reopened(daily, delivered, anchors), as_of), batch_no)
 
     consume(dated(deliveries), store, apply)
     return daily.read().select(*POINT, "obs_value", "is_filled")
@@ -68,7 +55,14 @@ def run_current_values(store: Store, deliveries: DataFrame, manifest: DataFrame,
     """
     current = UpsertTable(store, "current_values", _DELIVERY_SCHEMA, _SERIES)
     latest = keep_last(valued(deliveries).where(F.col("obs_date") <= as_of), _SERIES, ["obs_date", *RECENCY])
-    consume(latest, store, current.upsert, mode="update")
+
+    def apply(changed: DataFrame, batch_no: int) -> None:
+        if current.holds(batch_no):
+            # The state advances only if the batch is computed, even one that was stored just before a stop.
+            changed.write.format("noop").mode("append").save()
+        current.upsert(changed, batch_no)
+
+    consume(latest, store, apply, mode="update")
     age = F.datediff(F.lit(as_of), "obs_date")
     return (
         current.read()
@@ -94,6 +88,29 @@ def run_averages_and_ranges(store: Store, deliveries: DataFrame, span: int = EMA
     return summaries.read()
 
 
+def _anchors(arrived: DataFrame, stored_days: DataFrame) -> DataFrame:
+    """For each series of a batch, the last stored day that the batch leaves as it is."""
+    last_days = stored_days.groupBy("series_id").agg(F.max("obs_date").alias("last_stored"))
+    return (
+        arrived.groupBy("series_id")
+        .agg(F.date_sub(F.min("obs_date"), 1).alias("last_untouched"))
+        .join(last_days, "series_id", "left")
+        .select("series_id", F.least("last_untouched", "last_stored").alias("anchor"))
+    )
+
+
+def _reopened(daily: UpsertTable, delivered: UpsertTable, anchors: DataFrame) -> DataFrame:
+    """Each anchor day as it is, to fill from. After it, the days' own values with the deliveries on top."""
+
+    def from_anchor(rows: DataFrame) -> DataFrame:
+        return rows.join(anchors, "series_id").where("obs_date >= anchor")
+
+    value = F.when(~F.col("is_filled") | (F.col("obs_date") == F.col("anchor")), F.col("obs_value"))
+    days = daily.read(from_anchor).select(*POINT, value.alias("obs_value"), "is_filled")
+    revised = delivered.read(from_anchor).where("obs_date > anchor").withColumn("is_filled", F.lit(False))
+    return upsert_rows(days, revised, POINT)
+
+
 def _filled_days(rows: DataFrame, as_of: date) -> DataFrame:
     has_own_value = F.col("obs_value").isNotNull() & ~F.col("is_filled")
     marked = rows.withColumn("own_date", F.when(has_own_value, F.col("obs_date")))

@@ -45,7 +45,7 @@ class UpsertTable:
         order: Sequence[str] = ("batch_no",),
         merge_every: int = 16,
     ) -> None:
-        self._log = store.table(name, f"{schema}, batch_no bigint")
+        self.name, self._log = name, store.table(name, f"{schema}, batch_no bigint")
         self._keys, self._order, self._merge_every = list(keys), order, merge_every
 
     def upsert(self, rows: DataFrame, batch_no: int) -> DataFrame:
@@ -56,6 +56,10 @@ class UpsertTable:
         version = self._log.append(rows.withColumn("batch_no", F.lit(batch_no).cast("bigint")), f"batch-{batch_no}")
         return self._log.read_versions([version]).drop("batch_no")
 
+    def holds(self, batch_no: int) -> bool:
+        """Whether a batch is already stored."""
+        return self._log.latest(f"batch-{batch_no}") is not None
+
     def insert_new(self, rows: DataFrame, batch_no: int) -> None:
         """Store only the rows whose key is new, so that each key is written once."""
         self.upsert(rows.join(self.all_versions(), self._keys, "left_anti"), batch_no)
