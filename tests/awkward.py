@@ -53,8 +53,9 @@ def _days(random: Random, first: date, count: int, kept: float = 0.85) -> list[d
 
 def _manifest(random: Random) -> list[tuple]:
     names = ["oil", "High Yield", "café", "a/b=c", "50%", 'say "x", y', " padded ", "007", ""]
+    lookbacks = [None, 0, 1, 10, 10, 80]
     return [
-        (i, random.choice(names), random.choice("pq"), f"S{i}", kind, random.choice([None, 0, 1, 10, 10, 80]), i % 3 == 0)
+        (i, random.choice(names), random.choice("pq"), f"S{i}", kind, random.choice(lookbacks), i % 3 == 0)
         for i, kind in enumerate(_KINDS, -1)
     ]
 
@@ -65,7 +66,8 @@ def _staged(random: Random, columns: int) -> list[tuple]:
         if series_id < 12:
             days = _days(random, april(-500), 526, kept=0.998)
         else:
-            starts = random.sample([_TURN_OF_CENTURY, date(1969, 12, 25), april(-70), april(10), april(27)], series_id % 4)
+            eras = [_TURN_OF_CENTURY, date(1969, 12, 25), april(-70), april(10), april(27)]
+            starts = random.sample(eras, series_id % 4)
             days = [day for start in starts for day in _days(random, start, random.choice([1, 8, 16, 70]))]
         line_numbers = random.sample(range(-5, 3 * len(days) + 5), len(days))
         rows += [(series_id, n, day, *[_value(random) for _ in range(columns)]) for n, day in zip(line_numbers, days)]
@@ -87,7 +89,8 @@ def _body(random: Random, kind: str) -> str | None:
     else:
         records = [{"date": day, "value": field(), "more": [1]} for day in dates]
         body = json.dumps({"data" if kind == "indicator" else "observations": records}, indent=random.choice([None, 2]))
-    broken = [None, "", " \r\n\t", "<html>", body[:-1], body + "}", body + body, f"[{body}]", "null", '{"Note": "later"}']
+    broken = [None, "", " \r\n\t", "<html>", body[:-1], body + "}", body + body]
+    broken += [f"[{body}]", "null", '{"Note": "later"}']
     return random.choice(broken) if random.random() < 0.2 else f" {body}\n"
 
 
@@ -103,22 +106,24 @@ def _payloads(random: Random) -> list[tuple]:
 
 
 def _observations(random: Random) -> list[tuple]:
+    fetches = [at(25), at(36), at(36, 1), at(140), datetime(2003, 4, 30, 23, 59), datetime(2003, 7, 1)]
     rows = []
     for obs_id in range(-5, 1500):
         series_id = random.choice([3, 3, 3, *range(8, 50, 2)])
         starts = [_TURN_OF_CENTURY, april(20), april(33), date(2003, 4, 27), date(2003, 6, 1)]
         day = random.choice(starts[series_id % 5 :]) + timedelta(random.randrange(8))
-        fetched_at = random.choice([at(25), at(36), at(36, 1), at(140), datetime(2003, 4, 30, 23, 59), datetime(2003, 7, 1)])
+        fetched_at = random.choice(fetches)
         rows.append((obs_id, series_id, 1, fetched_at, day if random.random() < 0.95 else None, _value(random)))
     return [*rows, (2000, 77, 1, at(40), None, 1.0), (2001, 78, 1, at(40), april(35), None)]
 
 
 def _files(random: Random) -> list[tuple]:
-    headers = ["date", "date,CPI", "date,a,a,", "date,x low,x open,x high-low", "Date,a", "date,cash_flow,High Yield", ""]
+    headers = ["date", "date,CPI", "date,a,a,", "date,x low,x open,x high-low", "Date,a", "date,cash_flow,High", ""]
     paths = ["staging/a/gold.old.csv", "staging/b/café 1.csv", "plain", "staging/.hidden", "a.b/c", "dir/"]
     rows = []
     for file_id in range(-1, 30):
-        header, cells = random.choice(headers), random.choice([["1", "-20", ""], _ODD_NUMBERS, [""], _NO_NUMBERS + ["2"]])
+        header = random.choice(headers)
+        cells = random.choice([["1", "-20", ""], _ODD_NUMBERS, [""], _NO_NUMBERS + ["2"]])
         lines = [header]
         for day in _days(random, april(1), random.choice([0, 3, 12])):
             first = day.isoformat() if random.random() < 0.9 else random.choice(_NO_DATES)

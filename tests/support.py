@@ -1,6 +1,6 @@
 """Helpers for building input and comparing results."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -95,19 +95,6 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(ours.drop_null(), theirs.drop_null(), 1e-12, 1e-9, False, name)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change some session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 @contextmanager
 def stopped_during_write(table: str, label: str | None = None) -> Iterator[None]:
     """Expect the block to stop after writing the files of ``table``, but before they are marked as finished."""

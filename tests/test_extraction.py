@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from tests import awkward
 from tests.support import april, at, frame, run_sql, stopped_during_write, tuples, write_tables
 from troyline.domain import HISTORY_FLOOR
-from troyline.plans.extraction import extraction_is_complete, run_extraction, run_refresh, staged_points
+from troyline.plans.extraction import completed_extractions, run_extraction, run_refresh, staged_points
 from troyline.plans.replay import run_replay
 from troyline.queries.inputs_sql import CHECKED_PAYLOADS, STORED_VALUES
 from troyline.sources.history import BARS_SCHEMA, VALUES_SCHEMA, History
@@ -22,7 +22,8 @@ def january(day):
 
 def body(kind, values):
     if kind in ("bars", "target"):
-        return json.dumps({"Time Series (Daily)": {str(january(day)): {"1. open": text} for day, text in values.items()}})
+        bars = {str(january(day)): {"1. open": text} for day, text in values.items()}
+        return json.dumps({"Time Series (Daily)": bars})
     records = [{"date": str(january(day)), "value": text} for day, text in values.items()]
     return json.dumps({"data" if kind == "indicator" else "observations": records})
 
@@ -36,8 +37,8 @@ def payloads(spark, *bodies):
 
 
 def staged(store):
-    values = defaultdict(dict)
-    for series_id, day, value in tuples(staged_points(store), "series_id", "obs_date", "obs_value"):
+    values, points = defaultdict(dict), staged_points(store, completed_extractions(store)[-1])
+    for series_id, day, value in tuples(points, "series_id", "obs_date", "obs_value"):
         values[series_id][(day - january(0)).days] = value
     return values
 
@@ -46,10 +47,10 @@ def test_a_full_load_a_stop_and_the_next_days_refresh(spark, store):
     first = payloads(spark, *[body(kind, {-1: "1", 2: "2"}) for kind in KINDS])
     with stopped_during_write("staging/target"):
         run_extraction(store, january(3), manifest(spark, KINDS), first)
-    assert not extraction_is_complete(store, january(3))
+    assert not completed_extractions(store)
 
     run_extraction(store, january(3), manifest(spark, KINDS), first)
-    assert extraction_is_complete(store, january(3))
+    assert completed_extractions(store) == [january(3)]
     assert len(store.table("staging/bars").versions()) == 1
     assert staged(store) == {
         0: {1: 1, 2: 2, 3: 2},
@@ -100,7 +101,8 @@ def replayed_by_hand(folder):
         for batch_id, fetched_on in batches:
             if (series_id, batch_id) not in fetched:
                 continue
-            batch = {day: x for day, x in fetched[series_id, batch_id].items() if kind == "target" or day >= HISTORY_FLOOR}
+            floor = date.min if kind == "target" else HISTORY_FLOOR
+            batch = {day: value for day, value in fetched[series_id, batch_id].items() if day >= floor}
             resume = sorted(history)[-lookback] if lookback and lookback <= len(history) else HISTORY_FLOOR
             calendar = {resume + timedelta(i) for i in range((min(fetched_on, april(30)) - resume).days + 1)}
             carried = None
@@ -115,8 +117,10 @@ def replayed_by_hand(folder):
 
 def test_a_replay_that_was_stopped_ends_like_one_done_by_hand(spark, store, tmp_path):
     tables = Tables(spark, write_tables(tmp_path / "tables", **awkward.tables(seed=2)))
-    inputs = (store, april(30), tables.read("series_manifest"), tables.read("payloads"), History.load(tables.read).values)
+    seed = History.load(tables.read).values
+    inputs = store, april(30), tables.read("series_manifest"), tables.read("payloads"), seed
     with stopped_during_write("replayed_values", "batch-7"):
         run_replay(*inputs)
     assert tuples(run_replay(*inputs)) == tuples(run_replay(*inputs)) == list(replayed_by_hand(tables.folder))
-    assert [version.label for version in store.table("replayed_values").versions()] == ["batch--3", "batch-7", "batch-10"]
+    labels = [version.label for version in store.table("replayed_values").versions()]
+    assert labels == ["batch--3", "batch-7", "batch-10"]

@@ -67,8 +67,7 @@ def test_boosting_equals_a_search_over_all_splits(settings):
     expected = np.full(len(labels), labels.mean())
     for _ in range(8):
         expected += settings.learning_rate * tree_by_hand(features, labels - expected, settings, settings.max_depth)
-    booster, [forest] = boosted(Fit(features, labels, len(labels), replace(settings, n_estimators=8)))
-    np.testing.assert_allclose(booster.estimates()[0], expected, atol=1e-9)
+    _, [forest] = boosted(Fit(features, labels, len(labels), replace(settings, n_estimators=8)))
     np.testing.assert_allclose(forest.estimate(features), expected, atol=1e-9)
 
 
@@ -78,7 +77,7 @@ def test_a_model_ignores_its_neighbours_and_its_held_out_rows():
     neighbour = Fit(*sample(2, rows=900), 800, replace(DEPLOYED, learning_rate=0.5))
     booster, [_, together] = boosted(neighbour, Fit(features, labels, 30, DEPLOYED))
     np.testing.assert_equal(tuple(together), tuple(alone))
-    np.testing.assert_array_equal(booster.estimates()[1], alone.estimate(features))
+    np.testing.assert_array_equal(booster.held_out_estimates()[1], alone.estimate(features[30:]))
 
 
 @pytest.mark.filterwarnings("error")
@@ -99,13 +98,13 @@ def test_a_tree_keeps_to_its_share_of_the_features():
 
 
 def test_a_tree_learns_from_its_share_of_the_rows():
-    labels = np.random.default_rng(4).normal(size=400)
+    features, labels = np.arange(400.0)[:, None], np.random.default_rng(4).normal(size=400)
     memorizing = Settings(max_depth=99, learning_rate=1, n_estimators=1, subsample=0.7, reg_lambda=0)
-    booster, _ = boosted(Fit(np.arange(400.0)[:, None], labels, 400, memorizing), bins=None)
-    assert np.isclose(booster.estimates()[0], labels).mean() == pytest.approx(0.7, abs=0.07)
+    _, [forest] = boosted(Fit(features, labels, 400, memorizing), bins=None)
+    assert np.isclose(forest.estimate(features), labels).mean() == pytest.approx(0.7, abs=0.07)
 
 
-@pytest.mark.parametrize("setting", [{"subsample": 0}, {"colsample_bylevel": 1.5}, {"reg_lambda": -1}, {"gamma": np.nan}])
+@pytest.mark.parametrize("setting", [{"subsample": 0}, {"subsample": 1.5}, {"max_depth": 0}, {"gamma": np.nan}])
 def test_a_setting_out_of_range_is_reported_by_name(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):
         Settings(**setting)
@@ -122,8 +121,9 @@ def test_training_across_partitions_equals_training_in_one_place(spark):
     features, labels = sample(5, rows=500)
     labels -= labels.mean()
     settings = Settings(max_depth=3, n_estimators=12, min_child_weight=8, reg_alpha=1.0, reg_lambda=2.0, gamma=4.0)
-    booster, _ = boosted(Fit(to_bins(features, [CUTS] * 4), labels, len(labels), settings))
-    np.testing.assert_allclose(pooled(spark, features, labels, settings, 3), booster.estimates()[0], atol=1e-4)
+    bins = to_bins(features, [CUTS] * 4)
+    _, [forest] = boosted(Fit(bins, labels, len(labels), settings))
+    np.testing.assert_allclose(pooled(spark, features, labels, settings, 3), forest.estimate(bins), atol=1e-4)
 
 
 def test_sampled_pooled_training_does_not_depend_on_the_partitioning(spark):

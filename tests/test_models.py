@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import run_sql
+from tests.support import frame, run_sql, tuples
 from troyline.domain import FEATURES
 from troyline.models.boosting import Booster, Fit
 from troyline.models.problem import PER_DATASET
@@ -15,7 +15,7 @@ from troyline.models.search import STAGES
 from troyline.models.settings import DEPLOYED, SETTING_NAMES, Settings
 from troyline.plans import scoring, tuning
 from troyline.queries import learning
-from troyline.queries.features_sql import SEARCH_CANDIDATES, SPLIT_BOUNDS, SPLIT_ROWS
+from troyline.queries.features_sql import FOLD_MEMBERSHIP, SEARCH_CANDIDATES, SPLIT_BOUNDS, SPLIT_ROWS
 from troyline.queries.inputs import datasets, read
 
 DAY = ["dataset_id", "obs_date"]
@@ -26,8 +26,8 @@ def indexed(rows, keys=DAY):
     return table.to_pandas().set_index(keys, verify_integrity=True).sort_index()
 
 
-def rms(errors):
-    return np.sqrt((errors**2).groupby("dataset_id").mean())
+def rms(errors, per="dataset_id"):
+    return np.sqrt((errors**2).groupby(per).mean())
 
 
 def assert_beats_the_mean(estimates, rows):
@@ -123,12 +123,10 @@ def test_the_deployed_job_guards_scales_validates_and_records(spark, tables, sto
     np.testing.assert_array_equal(results.gold_open_pred, expected)
     np.testing.assert_array_equal(results.error, holdout.gold_open - expected)
     assert_beats_the_mean(results.gold_open_pred[~holdout.outside], rows)
-    np.testing.assert_allclose(indexed(store.table("holdout_rmse").read(), "dataset_id").corrected_rmse, rms(results.error))
-
-    estimates = store.table("backtest_estimates").read().where("phase = 'validation'").toPandas()
-    per_fold = np.sqrt(((estimates.label - estimates.predicted) ** 2).groupby([estimates.dataset_id, estimates.fold]).mean())
-    summary = indexed(store.table("backtest_summary").read(), "dataset_id")
-    np.testing.assert_allclose(summary.mean_validation_rmse, per_fold.groupby("dataset_id").mean())
+    recorded = indexed(store.table("holdout_rmse").read(), "dataset_id")
+    np.testing.assert_allclose(recorded.corrected_rmse, rms(results.error))
+    validated = indexed(store.table("backtest_summary").read(), "dataset_id").mean_validation_rmse
+    assert validated[7] == pytest.approx(fold_errors_by_hand(rows.loc[7], DEPLOYED)[:, 1].mean())
 
 
 def test_the_backtest_refits_on_each_folds_training_side(spark, tables, rows):
@@ -141,6 +139,15 @@ def test_the_backtest_refits_on_each_folds_training_side(spark, tables, rows):
     assert errors.train_rmse.sum() < errors.validation_rmse.sum() < errors.baseline_rmse.sum()
 
 
+def test_the_backtests_estimates_are_dated_and_add_up_to_its_errors(spark, tables, rows):
+    keys = ["dataset_id", "fold", "obs_date"]
+    estimates = indexed(learning.backtest_estimates(spark, tables), keys)
+    validated = indexed(run_sql(f"FROM ({FOLD_MEMBERSHIP}) WHERE phase = 'validation'", tables), keys)
+    pd.testing.assert_series_equal(estimates.gold_open, validated.gold_open)
+    errors = rms((estimates.gold_open - estimates.gold_open_pred)[6], "fold")
+    np.testing.assert_allclose(errors, fold_errors_by_hand(rows.loc[6], DEPLOYED)[:, 1])
+
+
 def test_the_loss_curve_equals_plain_stump_boosting(spark, tables, rows):
     curves, expected = indexed(learning.boosting_loss_curve(spark, tables), ["dataset_id", "round_no"]), {}
     for dataset_id, dataset in rows.dropna(subset=FEATURES).groupby("dataset_id"):
@@ -170,9 +177,9 @@ def test_a_forecast_sees_only_the_row_before(spark, tables, rows, holdout):
     assert_beats_the_mean(forecasts.forecast[~outside], rows)
 
     dataset_id, day = forecasts.index[~outside][5]
-    later = F.col("obs_date") >= day
-    changed = datasets(spark, tables).where(F.col("dataset_id") == dataset_id)
-    changed = changed.withColumns({name: F.when(later, -F.col(name)).otherwise(F.col(name)) for name in [*FEATURES, "gold_open"]})
+    sign = F.when(F.col("obs_date") >= day, -1).otherwise(1)
+    dataset = datasets(spark, tables).where(F.col("dataset_id") == dataset_id)
+    changed = dataset.withColumns({name: sign * F.col(name) for name in [*FEATURES, "gold_open"]})
     again = indexed(scoring.next_day_forecasts(PER_DATASET.folded(changed), PER_DATASET))
     np.testing.assert_array_equal(again.estimate[dataset_id][:day], forecasts.forecast[dataset_id][:day])
 
@@ -217,18 +224,27 @@ def test_a_grid_search_is_the_first_stage_beside_a_baseline(spark, tables, store
     first_stage = staged_scores.xs(1, level="stage")[["mean_rmse", "is_best"]]
     # Dataset 5 has candidates for the first stage only.
     pd.testing.assert_frame_equal(scores.drop(index=5, level="dataset_id")[["mean_rmse", "is_best"]], first_stage)
-    np.testing.assert_allclose(scores.baseline_rmse[6], fold_errors_by_hand(rows.loc[6], Settings(n_estimators=0))[:, 2].mean())
+    baselines = fold_errors_by_hand(rows.loc[6], Settings(n_estimators=0))[:, 2]
+    np.testing.assert_allclose(scores.baseline_rmse[6], baselines.mean())
     winners = scores[scores.is_best]
     assert winners.mean_rmse.sum() < winners.baseline_rmse.sum()
     trees = indexed(store.table("models").read(), "dataset_id").root.map(lambda roots: len(set(roots)) - 1)
     assert list(trees) == list(winners.n_estimators)
 
 
+def test_a_setting_out_of_range_is_reported_and_stops_no_other_candidate(spark, tables, store):
+    grids = frame(spark, "search_grids", [(7, [0, 2], [0.3], [5], [1], [1.5, 1.0], [1.0], [1.0], [0.0], [1.0], [0.0])])
+    scores = tuning.run_staged_search(store, datasets(spark, tables), grids, PER_DATASET)
+    assert tuples(scores, "stage", "candidate_no", "is_best") == [(1, 2, True), (2, 2, True)]
+    assert tuples(store.table("unsupported_settings").read()) == [(7, "max_depth", 0), (7, "subsample", 1.5)]
+
+
 def test_tuning_reports_the_final_winner_and_its_holdout_errors(spark, tables, store, staged_scores, rows, holdout):
     inputs = datasets(spark, tables), read(spark, tables, "search_grids")
     summary = indexed(tuning.run_tuning(store, *inputs, PER_DATASET), "dataset_id")
     winners = staged_scores.xs(2, level="stage").query("is_best").droplevel("candidate_no")
-    np.testing.assert_array_equal(summary[[*SETTING_NAMES, "mean_validation_rmse"]], winners[[*SETTING_NAMES, "mean_rmse"]])
+    np.testing.assert_array_equal(summary[list(SETTING_NAMES)], winners[list(SETTING_NAMES)])
+    np.testing.assert_array_equal(summary.mean_validation_rmse, winners.mean_rmse)
 
     results, holdout = indexed(store.table("results").read()), holdout.loc[winners.index]
     corrected = holdout.gold_ema_30.where(holdout.outside, results.uncorrected)

@@ -14,7 +14,8 @@ RATES = '{"data": [{"date": "2002-04-02", "value": "1.5"}, {"date": "2002-04-01"
 
 
 def applied(spark, function, texts):
-    return dict(frame(spark, "text string", [(text,) for text in texts]).select("text", function(F.col("text"))).collect())
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    return dict(rows.select("text", function(F.col("text"))).collect())
 
 
 def checked(spark, *payloads):
@@ -26,13 +27,15 @@ def checked(spark, *payloads):
 
 def test_only_plain_finite_numbers_are_read(spark):
     expected = {"1000.0": 1000.0, " -1.5 ": -1.5, "+.5": 0.5, "2.": 2.0, "1E+3": 1000.0, "1e-999": 0.0}
-    expected |= dict.fromkeys(["", ".", "NaN", "Infinity", "1d", "1f", "n/a", "1,204.50", "1e999", "1\n", "\t1", "١", None])
+    expected |= dict.fromkeys(["", ".", "NaN", "Infinity", "1d", "1f", "n/a", "1,204.50", "1e999", None])
+    expected |= dict.fromkeys(["1\n", "\t1", "١"])
     assert applied(spark, parse_number, expected) == expected
 
 
 def test_only_real_days_in_iso_form_are_read(spark):
     expected = {"2000-02-29": date(2000, 2, 29), "0001-01-01": date.min, "9999-12-31": date.max}
-    expected |= dict.fromkeys(["1900-02-29", "2002-13-01", "2002-4-1", "2002-04-01 ", "2002-04-01\n", "0000-01-01", None])
+    expected |= dict.fromkeys(["1900-02-29", "2002-13-01", "0000-01-01", None])
+    expected |= dict.fromkeys(["2002-4-1", "2002-04-01 ", "2002-04-01\n"])
     assert applied(spark, parse_date, expected) == expected
 
 

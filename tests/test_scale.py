@@ -6,17 +6,18 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, session_settings, tuples
+from tests.support import frame, tuples
 from troyline.operators.skew import join_shared, value_changes, with_group_summary
 from troyline.queries import deliveries, evaluation, extraction, features, history, panels
-
-# As on tables that are too large to broadcast or to fit one task.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+from troyline.runtime import session_setting
 
 
 @pytest.fixture(autouse=True)
-def as_if_large(spark):
-    with session_settings(spark, AS_IF_LARGE):
+def as_if_too_large_to_broadcast_or_coalesce(spark):
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
         yield
 
 
@@ -35,7 +36,7 @@ def test_changes_are_found_across_the_cuts_of_a_hot_group(spark):
     rows = sorted((random.choice([5] * 30 + [*range(10)]), i // 50, i, random.randrange(2)) for i in range(2000))
     expected = [(*row, before[3]) for before, row in zip(rows, rows[1:]) if before[0] == row[0] and before[3] != row[3]]
     deliveries = frame(spark, "key int, time int, id int, value int", random.sample(rows, len(rows)))
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+    with session_setting(spark, "spark.sql.shuffle.partitions", 40):
         assert tuples(value_changes(deliveries, ["key"], ["time", "id"], "value")) == expected
 
 
@@ -49,7 +50,7 @@ def test_a_hot_groups_summary_is_joined_back_by_many_tasks(spark):
 def test_a_popular_series_is_handed_out_by_many_tasks(spark):
     users = spark.range(400).withColumn("key", F.least("id", F.lit(3)))
     shared = frame(spark, "key bigint, day int", [(key, day) for key in (1, 3, 9) for day in range(5)])
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+    with session_setting(spark, "spark.sql.shuffle.partitions", 32):
         joined = join_shared(users, shared, ["key"], "id", "left")
         assert tuples(joined) == tuples(users.join(shared, "key", "left"))
         assert largest_task_share(joined) < 0.3
@@ -91,10 +92,13 @@ def test_a_window_comes_after_an_aggregation_that_combines_before_the_shuffle(sp
 
 
 def test_scans_read_only_what_is_needed(spark, small_tables, capsys):
-    assert "high_price" not in plan_of(panels.align_panel(spark, small_tables), capsys)
+    def plan(query):
+        return plan_of(query(spark, small_tables), capsys)
+
+    assert "high_price" not in plan(panels.align_panel)
     dates_only = {"struct<series_id:bigint,obs_date:date>", "struct<panel_id:bigint,slot:string,series_id:bigint>"}
-    assert set(re.findall("ReadSchema: (.*)", plan_of(panels.panel_alignment_loss(spark, small_tables), capsys))) == dates_only
-    assert "GreaterThanOrEqual(obs_date,2002-05-01)" in plan_of(deliveries.approx_release_delay(spark, small_tables), capsys)
+    assert set(re.findall("ReadSchema: (.*)", plan(panels.panel_alignment_loss))) == dates_only
+    assert "GreaterThanOrEqual(obs_date,2002-05-01)" in plan(deliveries.approx_release_delay)
 
 
 def test_a_body_is_parsed_in_one_place(spark, small_tables, capsys):

@@ -25,7 +25,8 @@ def assert_quantiles(values, estimates):
 
 
 def test_feature_quantiles(spark, tables):
-    statement = f"SELECT feature, list(value) FROM {FEATURE_VALUES} WHERE split = 'train' AND value NOTNULL GROUP BY ALL"
+    statement = f"""
+        SELECT feature, list(value) FROM {FEATURE_VALUES} WHERE split = 'train' AND value NOTNULL GROUP BY ALL"""
     exact, result = groups(statement, tables), features.approx_feature_quantiles(spark, tables).toPandas()
     assert set(zip(result.feature)) == set(exact)
     for key, cuts in result.sort_values("cut_no").groupby(["feature"]):

@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import april, at, frame, stopped_during_write, tuples
 from troyline.plans.deliveries import run_upsert
-from troyline.runtime import fresh_root, shared_folder
+from troyline.runtime import fresh_root
 from troyline.sources.catalog import PublishError, publish_csv
 from troyline.sources.history import VALUES_SCHEMA
 from troyline.sources.store import Store
@@ -52,12 +52,11 @@ def test_only_an_absent_input_table_counts_as_empty(spark, tmp_path):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-
-    assert fresh_root(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "job").startswith("hdfs:///shared/troyline/")
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(cluster({}))
+        fresh_root(SimpleNamespace(conf={}, sparkContext=context))
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
+    assert fresh_root(configured).startswith("hdfs:///shared/troyline/")
 
 
 def test_publishing_keeps_every_digit_and_replaces_the_rows(spark, store):

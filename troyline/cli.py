@@ -1,185 +1,86 @@
-"""The command line: one subcommand per job, each taking a folder of input tables and a storage root."""
+"""The command line: one subcommand per entry point, with an option for each of its parameters."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from troyline.models.problem import PER_DATASET
-from troyline.plans.extraction import history_before_refresh, run_extraction
+from troyline.models.problem import PER_PANEL
 from troyline.plans.file_import import history_from_files, run_scan
-from troyline.plans.replay import run_replay
-from troyline.plans.requests import plan_requests
-from troyline.plans.scoring import run_train_and_score
 from troyline.plans.tuning import run_tuning
-from troyline.plans.valuation import run_daily, run_valuation
 from troyline.queries import deliveries, evaluation, extraction, features, files, history, learning, panels, streams
-from troyline.queries.inputs import datasets
+from troyline.queries.inputs import read, store_at
 from troyline.session import create_session
 from troyline.sources.csv_scan import read_files
-from troyline.sources.fetch import HttpTransport, as_payloads, land_responses
-from troyline.sources.history import History
-from troyline.sources.starter import ENDPOINTS, credentials_from_environment, starter_tables
-from troyline.sources.store import Store
+from troyline.sources.fetch import HttpTransport
+from troyline.sources.starter import ENDPOINTS, starter_tables
 from troyline.sources.tables import Tables
-from troyline.streaming import estimates, responses, series
 
 
-class Jobs:
-    """The jobs, bound to their inputs, storage root and date. Each public method is a subcommand."""
-
-    def __init__(self, tables: Tables, store: Store, as_of: date, fetch: bool) -> None:
-        self._tables, self._store, self._as_of, self._fetch = tables, store, as_of, fetch
-
-    def daily(self) -> DataFrame:
-        """Refresh all series, then rebuild, retrain, value and publish every panel."""
-        members = self._tables.read("panel_members")
-        return run_daily(self._store, self._as_of, self._manifest(), self._payloads(), members, self._seed())
-
-    def extract(self) -> DataFrame:
-        """Refresh all series."""
-        return run_extraction(self._store, self._as_of, self._manifest(), self._payloads(), self._seed())
-
-    def value(self) -> DataFrame:
-        """Rebuild, retrain, value and publish every panel from the series as they are."""
-        return run_valuation(self._store, self._tables.read("panel_members"), self._history())
-
-    def replay(self) -> DataFrame:
-        """Apply the batches of payloads that are still pending, one after another."""
-        payloads = self._tables.read("payloads")
-        return run_replay(self._store.area("replay"), self._as_of, self._manifest(), payloads, self._history().values)
-
-    def train(self) -> DataFrame:
-        """Validate, fit and score the deployed model for each dataset."""
-        return run_train_and_score(self._store.area("training"), self._datasets(), PER_DATASET)
-
-    def tune(self) -> DataFrame:
-        """Search, backtest and score the best settings for each dataset."""
-        return run_tuning(self._store.area("tuning"), self._datasets(), self._tables.read("search_grids"), PER_DATASET)
-
-    def stream_daily_series(self) -> DataFrame:
-        """Apply new deliveries to the filled daily series."""
-        store, stream = self._store.area("daily_series"), self._tables.stream("observations")
-        return series.run_incremental_refresh(store, stream, self._seed().values, self._as_of)
-
-    def stream_current_values(self) -> DataFrame:
-        """Apply new deliveries to each series' latest value."""
-        store, stream = self._store.area("current_values"), self._tables.stream("observations")
-        return series.run_current_values(store, stream, self._manifest(), self._as_of)
-
-    def stream_averages(self) -> DataFrame:
-        """Apply new deliveries to each series' exponential mean and range."""
-        return series.run_averages_and_ranges(self._store.area("averages"), self._tables.stream("observations"))
-
-    def stream_payloads(self) -> DataFrame:
-        """Parse new payloads into current values."""
-        store, stream = self._store.area("payload_ingest"), self._tables.stream("payloads")
-        return responses.run_payload_ingest(store, stream, self._manifest())
-
-    def stream_health(self) -> DataFrame:
-        """Count new payloads into each provider's daily failures."""
-        store, stream = self._store.area("source_health"), self._tables.stream("payloads")
-        return responses.run_source_health(store, stream, self._manifest())
-
-    def stream_readiness(self) -> DataFrame:
-        """Signal the panels whose series have now all arrived."""
-        store, stream = self._store.area("readiness"), self._tables.stream("payloads")
-        return responses.run_panel_readiness(store, stream, self._manifest(), self._tables.read("panel_members"))
-
-    def stream_scores(self) -> DataFrame:
-        """Value new dataset rows with the models that 'train' stored."""
-        store, stream = self._store.area("training"), self._tables.stream("dataset_rows")
-        return estimates.run_stream_scoring(store, stream, self._datasets(), PER_DATASET)
-
-    def stream_leaderboard(self) -> DataFrame:
-        """Rank each search's candidates by the validation estimates so far."""
-        return estimates.run_search_progress(self._store.area("leaderboard"), self._tables.stream("fold_predictions"))
-
-    def _manifest(self) -> DataFrame:
-        return self._tables.read("series_manifest")
-
-    def _seed(self) -> History:
-        return History.load(self._tables.read_or_empty)
-
-    def _history(self) -> History:
-        return history_before_refresh(self._store, self._manifest(), self._seed())
+def init(spark: SparkSession, folder: str, root: str | None = None, csv: Sequence[str] = ()) -> DataFrame:
+    """Create the input tables of a gold valuation from twelve public series. Existing tables are an error."""
+    created = starter_tables(spark)
+    if csv:
+        values = run_scan(store_at(spark, root, "files"), read_files(spark, *csv))
+        imported = history_from_files(values, created["series_manifest"])
+        created |= {"staged_bars": imported.bar_lines, "staged_values": imported.value_lines}
+    for name, rows in created.items():
+        rows.write.parquet(Tables(spark, folder).path(name))
+    return read(spark, folder, "series_manifest")
 
-    def _datasets(self) -> DataFrame:
-        """The table ``dataset_rows``, or without it the panels' datasets as the last valuation built them."""
-        if self._tables.read_or_empty("dataset_rows").isEmpty():
-            return self._store.table("model_dataset").read().withColumnRenamed("panel_id", "dataset_id")
-        return datasets(self._tables.spark, self._tables.folder)
 
-    def _payloads(self) -> DataFrame:
-        if not self._fetch:
-            return self._tables.read("payloads")
-        requests = plan_requests(self._manifest(), self._history(), self._as_of)
-        transport, credentials = HttpTransport(ENDPOINTS), credentials_from_environment()
-        return as_payloads(land_responses(self._store, self._as_of, requests, transport, credentials), self._as_of)
+def tune_panels(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The tuning run on the panels' own datasets, each with the search grid that has its id."""
+    grids = read(spark, folder, "search_grids").withColumnRenamed("dataset_id", PER_PANEL.key)
+    dataset = panels.model_dataset(spark, folder, root)
+    return run_tuning(store_at(spark, root, "panel_tuning"), dataset, grids, PER_PANEL)
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The functions of ``troyline.queries`` by name."""
-    modules = (extraction, files, history, deliveries, panels, features, evaluation, learning, streams)
-    return {name: query for module in modules for name, query in _own_functions(module).items()}
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of ``troyline.queries`` by name."""
+    return {
+        name: function
+        for module in (extraction, files, history, deliveries, panels, features, evaluation, learning, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one subcommand. A job's or query's result is shown, or written in full to ``--output``."""
-    options = _parser().parse_args(arguments)
-    spark = create_session()
-    tables = Tables(spark, options.tables)
-    if options.command == "init":
-        _initialize(tables, Store(spark, options.root), options.csv)
-        return
-    if options.command == "query":
-        result = named_queries()[options.name](spark, options.tables)
-    else:
-        result = options.job(Jobs(tables, Store(spark, options.root), options.as_of, options.fetch))
-    if options.output:
-        result.write.format(options.format).option("header", True).save(options.output)
+    """Run one subcommand, and show the first rows of its result or write all of them to ``--output``."""
+    options = vars(_parser().parse_args(arguments))
+    command, output, output_format = options.pop("command"), options.pop("output"), options.pop("format")
+    result = command(create_session(), **options)
+    if output:
+        result.write.format(output_format).option("header", True).save(output)
     else:
         result.show()
 
 
-def _initialize(tables: Tables, store: Store, csv_paths: Sequence[str]) -> None:
-    created = starter_tables(tables.spark)
-    if csv_paths:
-        imported = history_from_files(run_scan(store, read_files(tables.spark, *csv_paths)), created["series_manifest"])
-        created |= {"staged_bars": imported.bar_lines, "staged_values": imported.value_lines}
-    for name, rows in created.items():
-        rows.write.parquet(tables.path(name))
-
-
-def _own_functions(owner: ModuleType | type) -> dict[str, Callable]:
-    members = vars(owner).items()
-    return {
-        name: member
-        for name, member in members
-        if inspect.isfunction(member) and inspect.getmodule(member) is inspect.getmodule(owner) and name[0] != "_"
-    }
-
-
 def _parser() -> argparse.ArgumentParser:
-    reads, stores, shows = [argparse.ArgumentParser(add_help=False) for _ in range(3)]
-    reads.add_argument("--tables", required=True, help="folder of the input tables")
-    stores.add_argument("--root", required=True, help="storage root, kept between runs")
-    shows.add_argument("--output", help="new folder for the whole result")
-    shows.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of --output")
-
     parser = argparse.ArgumentParser(prog="troyline", description="Market and economic time series on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    init = commands.add_parser("init", parents=[reads, stores], help="Create the input tables of a gold valuation.")
-    init.add_argument("--csv", nargs="+", default=[], help="files or folders of staged CSV series to take over")
-    for name, job in _own_functions(Jobs).items():
-        command = commands.add_parser(name.replace("_", "-"), parents=[reads, stores, shows], help=job.__doc__)
-        command.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
-        command.set_defaults(job=job, fetch=False)
-        if job in (Jobs.daily, Jobs.extract):
-            command.add_argument("--fetch", action="store_true", help="ask the providers instead of reading 'payloads'")
-    query = commands.add_parser("query", parents=[reads, shows], help="Run one of the named queries.")
-    query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, function in {"init": init, **named_queries(), "tune_panels": tune_panels}.items():
+        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        command.set_defaults(command=function)
+        _add_options(command, inspect.signature(function).parameters)
     return parser
+
+
+def _add_options(command: argparse.ArgumentParser, parameters: Sequence[str]) -> None:
+    command.add_argument("--tables", dest="folder", required=True, help="folder of the input tables")
+    if "root" in parameters:
+        command.add_argument("--root", help="storage root to keep between runs (default: a new one)")
+    if "start" in parameters:
+        command.add_argument("--start", type=date.fromisoformat, required=True, help="first day of the delivery log")
+    if "as_of" in parameters:
+        command.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="last day (default: today)")
+    if "transport" in parameters:
+        live = {"dest": "transport", "action": "store_const", "const": HttpTransport(ENDPOINTS)}
+        command.add_argument("--fetch", **live, help="ask the providers instead of reading the table 'payloads'")
+    if "csv" in parameters:
+        command.add_argument("--csv", nargs="+", default=(), help="files or folders of staged CSV series to take over")
+    command.add_argument("--output", help="new folder for the whole result")
+    command.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of --output")

@@ -82,9 +82,10 @@ class Booster:
         self._estimates += nodes.value[nodes.descend(self._bins, reached)]
         return nodes
 
-    def estimates(self) -> list[np.ndarray]:
-        """Each model's present estimates of its rows."""
-        return np.split(self._estimates, np.flatnonzero(self._position == 0)[1:])
+    def held_out_estimates(self) -> list[np.ndarray]:
+        """Each model's present estimates of the rows that it holds out."""
+        sizes = np.bincount(self._model[self._held_out], minlength=len(self._means))
+        return np.split(self._estimates[self._held_out], np.cumsum(sizes)[:-1])
 
     def rmse(self) -> np.ndarray:
         """Each model's present error on its training and on its held-out rows; NaN where it holds out none."""

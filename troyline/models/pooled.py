@@ -5,6 +5,7 @@ histograms, Spark adds these up in a tree, and the sum, whose size doesn't depen
 The loop runs on an RDD, because a hundred passes over NumPy blocks have no use for query planning.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import combinations_with_replacement
 from operator import add
@@ -34,9 +35,12 @@ _STEP = 2.0**-16
 _TREES_PER_UPDATE = 10
 _TREES_PER_CHECKPOINT = 50
 
+_MIN_ROWS_PER_TASK = 10_000
+_MAX_ROWS_PER_TASK = 20_000_000
+
 
 class _Block(NamedTuple):
-    """Some rows: their bins by feature, what is left of their labels, and a hash of their identity."""
+    """Some rows: their bins by feature, their residuals and a hash of their identity. Cached as a plain tuple."""
 
     bins: np.ndarray
     residuals: np.ndarray
@@ -58,7 +62,8 @@ class _Block(NamedTuple):
 def fit_pooled(examples: DataFrame, identity: Sequence[str], feature_count: int, settings: Settings) -> list[Nodes]:
     """Trees for the standardized ``features`` and ``label`` of ``examples``, whose rows differ in ``identity``."""
     shared_folder(examples.sparkSession)
-    blocks = _to_blocks(examples.select("features", "label", F.xxhash64(*identity).alias("row_hash")), feature_count)
+    rows = examples.select("features", "label", F.xxhash64(*identity).alias("row_hash"))
+    blocks = _to_blocks(rows.repartition(_partition_count(examples), "row_hash"), feature_count)
     in_cache, trees, absorbed = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], [], 0
     try:
         for tree_no in range(settings.n_estimators):
@@ -98,6 +103,13 @@ def _estimate(trees: Sequence[Nodes], bins: np.ndarray) -> np.ndarray:
     return sum((tree.estimate(bins) for tree in trees), np.zeros(len(bins)))
 
 
+def _partition_count(examples: DataFrame) -> int:
+    """One partition per core if their size allows, since each task's start is paid for in every pass."""
+    count = examples.count()
+    most, fewest = math.ceil(count / _MIN_ROWS_PER_TASK), math.ceil(count / _MAX_ROWS_PER_TASK)
+    return max(1, fewest, min(most, examples.sparkSession.sparkContext.defaultParallelism))
+
+
 def _to_blocks(rows: DataFrame, feature_count: int) -> RDD:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,15 +117,15 @@ def _to_blocks(rows: DataFrame, feature_count: int) -> RDD:
             arrays = [bins, batch["label"].to_numpy(), batch["row_hash"].to_numpy()]
             yield pa.record_batch([[array.tobytes()] for array in arrays], names=_Block._fields)
 
-    def unpack(row: Sequence[bytes]) -> _Block:
+    def unpack(row: Sequence[bytes]) -> tuple:
         bins, residuals, row_hashes = map(np.frombuffer, row, (np.uint8, np.float64, np.uint64))
-        return _Block(bins.reshape(feature_count, -1), residuals, row_hashes)
+        return bins.reshape(feature_count, -1), residuals, row_hashes
 
-    return rows.mapInArrow(pack, "bins binary, residuals binary, row_hashes binary").rdd.map(lambda row: (*unpack(row),))
+    return rows.mapInArrow(pack, "bins binary, residuals binary, row_hashes binary").rdd.map(unpack)
 
 
 def _absorb(blocks: RDD, trees: Sequence[Nodes]) -> RDD:
-    return blocks.map(lambda block: (*_Block(*block).after(trees),))
+    return blocks.map(lambda block: tuple(_Block(*block).after(trees)))
 
 
 def _histograms(
@@ -152,7 +164,7 @@ def _histograms(
 
 def _merge_depth(blocks: RDD) -> int:
     """Levels of merging such that no step takes in much more than 64 histograms."""
-    return max(1, int(np.ceil(np.log(max(blocks.getNumPartitions(), 1)) / np.log(64))))
+    return max(1, math.ceil(math.log(max(blocks.getNumPartitions(), 1), 64)))
 
 
 def _add_pairs(total: np.ndarray, block: _Block, nodes: Nodes, first_open: int, used: Sequence[int]) -> None:

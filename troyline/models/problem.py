@@ -21,6 +21,16 @@ class Problem:
     holdout_rows: int = HOLDOUT_ROWS
     folds: int = FOLDS
 
+    @property
+    def validation_folds(self) -> range:
+        """The numbers of the folds that validate on training rows."""
+        return range(1, self.holdout_fold)
+
+    @property
+    def holdout_fold(self) -> int:
+        """The number of the fold that trains on all training rows."""
+        return self.folds + 1
+
     def labelled(self, rows: DataFrame) -> DataFrame:
         """Of one row per key and date, those with a label."""
         return rows.where(F.col(self.label).isNotNull())

@@ -2,6 +2,15 @@
 
 from dataclasses import dataclass, fields
 
+from pyspark.sql import Column
+
+
+def is_legal(name: str, value: float | Column) -> bool | Column:
+    """Whether the learner can honor ``value``, a number or a column of them, for the setting ``name``."""
+    if "sample" in name:
+        return (value > 0) & (value <= 1)
+    return (value >= (1 if name == "max_depth" else 0)) & (value < float("inf"))
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -25,8 +34,7 @@ class Settings:
 
     def __post_init__(self) -> None:
         for name, value in vars(self).items():
-            is_legal = 0 < value <= 1 if "sample" in name else 0 <= value < float("inf")
-            if not is_legal:
+            if not is_legal(name, value):
                 raise ValueError(f"the learner can't honor {name}={value}")
 
 

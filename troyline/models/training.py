@@ -22,7 +22,6 @@ from troyline.models.problem import Problem
 from troyline.models.settings import SETTING_NAMES, Settings
 from troyline.models.trees import LEAF, Nodes
 from troyline.models.vectors import matrix
-from troyline.operators.splits import is_train
 from troyline.runtime import task_count
 
 # A task boosts fits side by side up to about this many rows and histogram bins.
@@ -32,6 +31,7 @@ _FOREST_SCHEMA = (
     "root array<int>, feature array<int>, threshold array<double>, missing_right array<boolean>, "
     "left_child array<int>, value array<double>"
 )
+_FOLD_SCHEMA = "train_curve array<double>, held_out_curve array<double>, estimates array<double>"
 
 # Given a booster and the number of trees to grow: for each result column, one array per model.
 _Outcome = Callable[[Booster, int], Mapping[str, Sequence[np.ndarray]]]
@@ -46,44 +46,30 @@ def fit_models(examples: DataFrame, problem: Problem, settings: Settings | DataF
     def forests(booster: Booster, trees: int) -> Mapping[str, Sequence[np.ndarray]]:
         return dict(zip(Nodes._fields, zip(*booster.forests([booster.add_tree() for _ in range(trees)]))))
 
-    fits = _fits(examples.where(is_train()), problem, settings, [problem.folds + 1])
-    return _boost(fits, [problem.key], forests, _FOREST_SCHEMA)
+    return _boost(_fits(examples, problem, settings, [problem.holdout_fold]), [problem.key], forests, _FOREST_SCHEMA)
 
 
-def loss_curves(
+def fit_folds(
     examples: DataFrame, problem: Problem, settings: Settings | DataFrame, folds: Sequence[int], bins: int | None = BINS
 ) -> DataFrame:
-    """Per dataset, ``settings`` and ``fold``, the arrays ``train_rmse`` and ``held_out_rmse`` by number of trees."""
+    """Fit each of ``folds`` and try it on the rows that it holds out. One row per dataset, ``settings`` and ``fold``.
 
-    def curves(booster: Booster, trees: int) -> Mapping[str, Sequence[np.ndarray]]:
+    ``train_curve`` and ``held_out_curve`` hold the errors by number of trees, starting with those of guessing the
+    training side's mean. ``held_out`` lists each such row's ``obs_date``, ``label`` and final ``predicted`` value.
+    """
+
+    def validate(booster: Booster, trees: int) -> Mapping[str, Sequence[np.ndarray]]:
         errors = [booster.rmse()]
         for _ in range(trees):
             booster.add_tree()
             errors.append(booster.rmse())
-        return dict(zip(["train_rmse", "held_out_rmse"], np.transpose(errors)))
-
-    fits, schema = _fits(examples, problem, settings, folds), "train_rmse array<double>, held_out_rmse array<double>"
-    return _boost(fits, [problem.key, "settings", "fold"], curves, schema, bins)
-
-
-def fold_estimates(examples: DataFrame, problem: Problem, settings: Settings | DataFrame) -> DataFrame:
-    """For each fold, its model's estimate of every row it uses, with the ``phase`` ``train`` or ``validation``."""
+        train, held_out = np.transpose(errors)
+        return {"train_curve": train, "held_out_curve": held_out, "estimates": booster.held_out_estimates()}
 
-    def estimates(booster: Booster, trees: int) -> Mapping[str, Sequence[np.ndarray]]:
-        for _ in range(trees):
-            booster.add_tree()
-        return {"estimates": booster.estimates()}
-
-    fits = _fits(examples.where(is_train()), problem, settings, range(1, problem.folds + 1))
-    fitted = _boost(fits, [problem.key, "fold", "train_rows", "dates", "labels"], estimates, "estimates array<double>")
-    return fitted.select("*", F.posexplode("estimates").alias("position", "predicted")).select(
-        problem.key,
-        "fold",
-        F.get("dates", "position").alias("obs_date"),
-        F.when(F.col("position") < F.col("train_rows"), "train").otherwise("validation").alias("phase"),
-        F.get("labels", "position").alias("label"),
-        "predicted",
-    )
+    fits = _fits(examples, problem, settings, folds)
+    fitted = _boost(fits, [problem.key, "settings", "fold", "train_rows", "held_out"], validate, _FOLD_SCHEMA, bins)
+    with_estimates = F.zip_with("held_out", "estimates", lambda row, estimate: row.withField("predicted", estimate))
+    return fitted.withColumn("held_out", with_estimates).drop("estimates")
 
 
 def apply_models(examples: DataFrame, models: DataFrame, problem: Problem) -> DataFrame:
@@ -142,11 +128,12 @@ def _fits(examples: DataFrame, problem: Problem, settings: Settings | DataFrame,
     """One row per dataset, setting and fold, holding its rows as arrays. In a partition, like fits are adjacent."""
     key, fold = problem.key, F.col("fold")
     in_date_order = F.sort_array(F.collect_list(F.struct("obs_date", "fold", "label", "features")))
-    datasets = examples.groupBy(key).agg(in_date_order.alias("rows"))
+    datasets = examples.where(fold <= max(folds)).groupBy(key).agg(in_date_order.alias("rows"))
     if isinstance(settings, Settings):
         datasets = datasets.withColumns({name: F.lit(value) for name, value in asdict(settings).items()})
     else:
         datasets = datasets.join(settings.select(key, *SETTING_NAMES), key)
+    held_out = F.filter("rows", lambda row: row["fold"] == fold)
     return (
         datasets.select(key, F.struct(*SETTING_NAMES).alias("settings"), "rows")
         .repartition(task_count(examples.sparkSession), key, "settings")
@@ -158,7 +145,7 @@ def _fits(examples: DataFrame, problem: Problem, settings: Settings | DataFrame,
             "settings",
             fold,
             F.size(F.array_remove("rows.fold", fold)).alias("train_rows"),
-            F.col("rows.obs_date").alias("dates"),
+            F.transform(held_out, lambda row: row.dropFields("fold", "features")).alias("held_out"),
             F.col("rows.label").alias("labels"),
             F.col("rows.features").alias("features"),
         )
@@ -176,7 +163,8 @@ def _boost(fits: DataFrame, keep: Sequence[str], outcome: _Outcome, schema: str,
                 result = batch.select(keep).slice(start, len(lot))
                 arrays = outcome(Booster(lot, bins), lot[0].settings.n_estimators)
                 for field in added_types:
-                    result = result.append_column(field, pa.array(list(arrays[field.name]), field.type, from_pandas=True))
+                    column = pa.array(list(arrays[field.name]), field.type, from_pandas=True)
+                    result = result.append_column(field, column)
                 yield result
 
     inputs = fits.select(*dict.fromkeys([*keep, "settings", "train_rows", "labels", "features"]))

@@ -34,8 +34,8 @@ class Nodes(NamedTuple):
     @classmethod
     def leaves(cls, first: int, root: np.ndarray, value: np.ndarray) -> "Nodes":
         """Leaves numbered from ``first``."""
-        size = len(value)
-        return cls(root, np.full(size, LEAF), np.full(size, np.inf), np.zeros(size, bool), first + np.arange(size), value)
+        size, numbers = len(value), first + np.arange(len(value))
+        return cls(root, np.full(size, LEAF), np.full(size, np.inf), np.zeros(size, bool), numbers, value)
 
     @classmethod
     def roots(cls, value: np.ndarray) -> "Nodes":

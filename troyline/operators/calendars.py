@@ -13,10 +13,12 @@ from troyline.operators.windows import by_date
 def join_calendar(rows: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add an empty row for every day of a series' span that has none. Rows outside the span stay.
 
-    ``spans`` has one row per series, with ``start_date`` and ``end_date``.
+    ``spans`` has one row per series, with ``start_date`` and ``end_date``. This full outer join is done as a union,
+    so that its one shuffle is by series and serves any window that follows.
     """
-    days = F.explode(days_through(F.col("start_date"), F.col("end_date")))
-    return rows.join(spans.select(*keys, days.alias("obs_date")), [*keys, "obs_date"], "full")
+    days = spans.select(*keys, F.explode(days_through(F.col("start_date"), F.col("end_date"))).alias("obs_date"))
+    values = [F.max(name).alias(name) for name in rows.columns if name not in days.columns]
+    return rows.unionByName(days, allowMissingColumns=True).repartition(*keys).groupBy(*days.columns).agg(*values)
 
 
 def repeat_daily(

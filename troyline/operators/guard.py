@@ -14,7 +14,8 @@ def with_training_range(rows: DataFrame, key: str, label: str, is_train: Column)
     """Add ``min_range`` and ``max_range``, the extremes of ``label`` over the training rows, to every row."""
     trained_on = F.when(is_train, F.col(label))
     dataset = Window.partitionBy(key)
-    return rows.withColumns({"min_range": F.min(trained_on).over(dataset), "max_range": F.max(trained_on).over(dataset)})
+    limits = {"min_range": F.min(trained_on).over(dataset), "max_range": F.max(trained_on).over(dataset)}
+    return rows.withColumns(limits)
 
 
 def guard(rows: DataFrame, label: str, predicted: str, fallback: str, tested: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from troyline.runtime import task_count
+from troyline.runtime import shuffle_partitions
 
 # The salts that occur in a group are recorded in one bigint.
 _GROUP_SALTS = 64
@@ -44,7 +44,7 @@ def join_shared(
     Such a join is skewed in its output, which adaptive execution doesn't see. Users are salted by
     ``spread_by``, and a shared row is copied once per salt that asks for it, so a rare key is not multiplied.
     """
-    salted = users.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(task_count(users.sparkSession))))
+    salted = users.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(users.sparkSession))))
     copies = shared.join(salted.select(*keys, "_salt").distinct(), list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 

@@ -1,4 +1,4 @@
-"""Judging logged estimates: those of final models on their holdout, and those of searches on their folds."""
+"""Scoring logged estimates: those of final models on their holdout, and those of searches on their folds."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,7 +88,7 @@ def fold_scores(estimates: DataFrame) -> DataFrame:
 
 
 def candidate_scores(folds: DataFrame) -> DataFrame:
-    """From ``fold_scores``: the plain mean of a candidate's fold errors, the error of all its rows, and its worst fold."""
+    """From ``fold_scores``: each candidate's mean fold error, the error of all its rows, and its worst fold."""
     squares = F.sum(F.col("rmse") * F.col("rmse") * F.col("scored_rows"))
     return folds.groupBy(*CANDIDATE).agg(
         F.sum("scored_rows").alias("scored_rows"),

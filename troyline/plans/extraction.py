@@ -2,6 +2,7 @@
 
 Under the storage root they keep
 
+- ``landing/<date>``: the providers' answers as they came,
 - ``staging/<kind>``: the daily series of each kind in the manifest,
 - ``quarantine``: the unusable payloads of each run, with their verdicts,
 - ``extraction_status``: what each run did to each series,
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 
 from troyline.domain import BARS, INDICATOR, KINDS, OBSERVATIONS, POINT, TARGET
 from troyline.plans.refresh import merge_bars, merge_values, rebuild_indicators
+from troyline.plans.requests import plan_requests
 from troyline.runtime import cached, side_by_side
+from troyline.sources.fetch import Transport, as_payloads, land_responses
 from troyline.sources.history import BARS_SCHEMA, VALUES_SCHEMA, History
 from troyline.sources.payloads import check_payloads, check_payloads_of, is_usable, rejected
 from troyline.sources.store import Store, StoredTable
@@ -28,6 +31,20 @@ from troyline.sources.store import Store, StoredTable
 _RULES = {BARS: merge_bars, TARGET: merge_values, OBSERVATIONS: merge_values, INDICATOR: rebuild_indicators}
 
 
+def run_fetch(
+    store: Store,
+    as_of: date,
+    manifest: DataFrame,
+    transport: Transport,
+    credentials: Mapping[str, str],
+    seed: History | None = None,
+) -> DataFrame:
+    """Ask the providers for what the staged series lack, and return the landed answers as payloads."""
+    history = _as_history({kind: _starting_rows(store, kind, manifest, seed) for kind in KINDS})
+    requests = plan_requests(manifest, history, as_of)
+    return as_payloads(land_responses(store, as_of, requests, transport, credentials), as_of)
+
+
 def run_extraction(
     store: Store, as_of: date, manifest: DataFrame, payloads: DataFrame, seed: History | None = None
 ) -> DataFrame:
@@ -63,25 +80,18 @@ def run_refresh(
     return stored
 
 
-def extraction_is_complete(store: Store, as_of: date) -> bool:
-    """Whether the run for ``as_of`` has left its completion record."""
-    return store.table("completed/extraction").latest(as_of.isoformat()) is not None
-
+def completed_extractions(store: Store) -> list[date]:
+    """The as-of dates of the runs that have left their completion record, in the order in which they did."""
+    return [date.fromisoformat(version.label) for version in store.table("completed/extraction").versions()]
 
-def staged_history(store: Store, as_of: date | None = None) -> History:
-    """The staged series as the run for ``as_of`` left them, by default as they are now."""
-    rows = _staged(store, as_of)
-    return History(rows[BARS], reduce(DataFrame.unionByName, [rows[kind] for kind in KINDS if kind != BARS]))
 
+def staged_history(store: Store, as_of: date) -> History:
+    """The staged series as the run for ``as_of`` left them."""
+    return _as_history(_staged(store, as_of))
 
-def history_before_refresh(store: Store, manifest: DataFrame, seed: History | None = None) -> History:
-    """What the next refresh starts from: the staged series, or ``seed`` for a kind that was never staged."""
-    rows = {kind: _starting_rows(store, kind, manifest.where(F.col("kind") == kind), seed) for kind in KINDS}
-    return History(rows.pop(BARS), reduce(DataFrame.unionByName, rows.values()))
 
-
-def staged_points(store: Store, as_of: date | None = None) -> DataFrame:
-    """All staged rows with their series' ``kind`` and one ``obs_value``, which for bars is the opening price."""
+def staged_points(store: Store, as_of: date) -> DataFrame:
+    """A run's staged rows with their series' ``kind`` and one ``obs_value``, which for bars is the opening price."""
     points = [
         rows.select(*POINT, F.lit(kind).alias("kind"), F.col("open_price" if kind == BARS else "obs_value"))
         for kind, rows in _staged(store, as_of).items()
@@ -93,22 +103,25 @@ def _staging_table(store: Store, kind: str) -> StoredTable:
     return store.table(f"staging/{kind}", BARS_SCHEMA if kind == BARS else VALUES_SCHEMA)
 
 
-def _staged(store: Store, as_of: date | None) -> Mapping[str, DataFrame]:
-    return {kind: _staging_table(store, kind).read(as_of and as_of.isoformat()) for kind in KINDS}
+def _staged(store: Store, as_of: date) -> Mapping[str, DataFrame]:
+    return {kind: _staging_table(store, kind).read(as_of.isoformat()) for kind in KINDS}
+
+
+def _as_history(by_kind: Mapping[str, DataFrame]) -> History:
+    return History(by_kind[BARS], reduce(DataFrame.unionByName, [by_kind[kind] for kind in KINDS if kind != BARS]))
 
 
-def _starting_rows(store: Store, kind: str, series: DataFrame, seed: History | None) -> DataFrame:
+def _starting_rows(store: Store, kind: str, manifest: DataFrame, seed: History | None) -> DataFrame:
+    """What a refresh of ``kind`` starts from. A series that left the manifest lives on only in earlier writes."""
     seed = seed or History.empty(store.spark)
     rows = _staging_table(store, kind).read_or(seed.bars if kind == BARS else seed.values)
-    return rows.join(series, "series_id", "left_semi")
+    return rows.join(manifest.where(F.col("kind") == kind), "series_id", "left_semi")
 
 
 def _refresh(
     store: Store, as_of: date, kind: str, manifest: DataFrame, responses: DataFrame, seed: History | None
 ) -> DataFrame:
-    of_kind = F.col("kind") == kind
-    series = manifest.where(of_kind)
-    refreshed = _RULES[kind](_starting_rows(store, kind, series, seed), responses.where(of_kind), series, as_of)
+    refreshed = _RULES[kind](_starting_rows(store, kind, manifest, seed), responses.where(F.col("kind") == kind), as_of)
     return _staging_table(store, kind).replace(refreshed, as_of.isoformat())
 
 

@@ -3,8 +3,6 @@
 ``split`` and ``folded`` come from the methods of ``Problem`` with those names.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from troyline.models.problem import Problem
 from troyline.operators.scaling import feature_values, fit_moments, standardize
 from troyline.operators.splits import is_train, training_side
 from troyline.operators.windows import with_previous
-from troyline.runtime import side_by_side
+from troyline.runtime import cached
 from troyline.sources.store import Store
 
 
@@ -24,20 +22,21 @@ def is_complete(problem: Problem) -> Column:
 
 
 def complete_rows(folded: DataFrame, problem: Problem) -> DataFrame:
-    """The rows that have all their features, of the datasets that are still long enough to train on without the rest."""
+    """The rows that have all their features, in the datasets that are long enough to train on without the rest."""
     remaining = F.count_if(is_train()).over(Window.partitionBy(problem.key))
-    return folded.where(is_complete(problem)).withColumn("train_rows", remaining).where(F.col("train_rows") > problem.folds)
+    complete = folded.where(is_complete(problem)).withColumn("train_rows", remaining)
+    return complete.where(F.col("train_rows") > problem.folds)
 
 
 def run_vectorize(store: Store, split: DataFrame, problem: Problem) -> DataFrame:
     """Store a feature vector and label for each complete row, and return them. The rest go to ``incomplete_rows``."""
-    vectors = problem.examples(split.where(is_complete(problem)))
-    stored, _ = side_by_side(
-        store.spark,
-        partial(store.save, "examples", vectors.select(problem.key, "obs_date", "row_no", "split", "features", "label")),
-        partial(store.save, "incomplete_rows", split.where(~is_complete(problem))),
-    )
-    return stored
+    with cached(split):
+        vectors = problem.examples(split.where(is_complete(problem)))
+        examples, _ = store.save_all(
+            examples=vectors.select(problem.key, "obs_date", "row_no", "split", "features", "label"),
+            incomplete_rows=split.where(~is_complete(problem)),
+        )
+    return examples
 
 
 def training_moments(split: DataFrame, problem: Problem) -> DataFrame:

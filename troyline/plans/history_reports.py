@@ -86,7 +86,8 @@ def gaps(values: DataFrame) -> DataFrame:
 def consolidated(history: History, manifest: DataFrame) -> DataFrame:
     """Bars and values from the floor on in one table, tagged by ``origin``, without rows that hold no number."""
     numbers = ["obs_value", *BAR_COLUMNS]
-    bars, values = history.bars.withColumn("origin", F.lit("bars")), history.values.withColumn("origin", F.lit("values"))
+    bars = history.bars.withColumn("origin", F.lit("bars"))
+    values = history.values.withColumn("origin", F.lit("values"))
     return (
         bars.unionByName(values, allowMissingColumns=True)
         .where((F.col("obs_date") >= HISTORY_FLOOR) & F.coalesce(*numbers).isNotNull())

@@ -24,7 +24,8 @@ def run_publishing(store: Store, datasets: DataFrame, guarded: DataFrame) -> Dat
 
     Returns an inventory by dataset and run that is queried from those tables, as a reporting tool would see them.
     """
-    published = {"model_dataset": datasets, "results": guarded.select("run_id", "obs_date", "actual", "estimate", "error")}
+    results = guarded.select("run_id", "obs_date", "actual", "estimate", "error")
+    published = {"model_dataset": datasets, "results": results}
     side_by_side(
         store.spark,
         *[partial(publish_csv, rows, store.table(f"published/{name}"), name) for name, rows in published.items()],

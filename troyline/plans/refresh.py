@@ -1,7 +1,7 @@
 """The rules by which checked responses bring each kind of stored series up to date.
 
-Every rule takes the ``stored`` rows, the ``responses`` and the manifest rows (``series``) of its kind, and
-returns the new stored rows. A series without a usable response passes through unchanged.
+Every rule takes the ``stored`` rows and the ``responses`` of its kind, and returns the new stored rows.
+A series without a usable response passes through unchanged.
 """
 
 from collections.abc import Sequence
@@ -19,13 +19,13 @@ from troyline.plans.requests import with_fetch_span
 from troyline.sources.payloads import RECENCY, is_usable, newest_entries, typed_entries
 
 
-def merge_bars(stored: DataFrame, responses: DataFrame, series: DataFrame, as_of: date) -> DataFrame:
+def merge_bars(stored: DataFrame, responses: DataFrame, as_of: date) -> DataFrame:
     """Fill fetched bars to a daily calendar and merge them in.
 
     The spread is taken first and then carried like any other column. The floor is applied last, so that an
     earlier bar can still fill the first days after it.
     """
-    delivered = series.join(_delivered(responses), "series_id", "left_semi")
+    delivered = _delivered(responses)
     batch = _filled(newest_entries(responses, *BAR_COLUMNS), with_fetch_span(delivered, stored, as_of), BAR_COLUMNS)
     drops_unlisted_days = F.col("drop_leading_nulls")
     is_dropped = (F.col("obs_date") < HISTORY_FLOOR) | (drops_unlisted_days & F.col("open_price").isNull())
@@ -37,7 +37,7 @@ def merge_bars(stored: DataFrame, responses: DataFrame, series: DataFrame, as_of
     )
 
 
-def value_batch(stored: DataFrame, responses: DataFrame, series: DataFrame, as_of: date) -> DataFrame:
+def value_batch(stored: DataFrame, responses: DataFrame, as_of: date) -> DataFrame:
     """The daily rows that responses give to observation and target series, in any mix.
 
     Observations before the floor are dropped and fill nothing. A target keeps its whole past, but has no rows
@@ -45,17 +45,17 @@ def value_batch(stored: DataFrame, responses: DataFrame, series: DataFrame, as_o
     """
     is_target = F.col("kind") == TARGET
     entries = newest_entries(responses, "kind", "obs_value").where(is_target | (F.col("obs_date") >= HISTORY_FLOOR))
-    spans = with_fetch_span(series.join(_delivered(responses), "series_id", "left_semi"), stored, as_of)
+    spans = with_fetch_span(_delivered(responses), stored, as_of)
     batch = _filled(entries, spans, ["obs_value"], keys=["series_id", "kind"])
     return batch.where(~is_target | F.col("obs_value").isNotNull()).drop("kind")
 
 
-def merge_values(stored: DataFrame, responses: DataFrame, series: DataFrame, as_of: date) -> DataFrame:
+def merge_values(stored: DataFrame, responses: DataFrame, as_of: date) -> DataFrame:
     """Merge in ``value_batch``. A fetch may open on a closed day, so its nulls never erase stored values."""
-    return upsert_cells(stored, value_batch(stored, responses, series, as_of), POINT)
+    return upsert_cells(stored, value_batch(stored, responses, as_of), POINT)
 
 
-def rebuild_indicators(stored: DataFrame, responses: DataFrame, series: DataFrame, as_of: date) -> DataFrame:
+def rebuild_indicators(stored: DataFrame, responses: DataFrame, as_of: date) -> DataFrame:
     """Replace each indicator whole by its newest usable response, filled from the floor on."""
     usable = responses.where(is_usable()).select("series_id", *RECENCY, "kind", "entries")
     entries = typed_entries(keep_last(usable, ["series_id"], RECENCY)).where(F.col("obs_date") >= HISTORY_FLOOR)
@@ -65,11 +65,12 @@ def rebuild_indicators(stored: DataFrame, responses: DataFrame, series: DataFram
 
 
 def _delivered(responses: DataFrame) -> DataFrame:
-    return responses.where(is_usable()).select("series_id").distinct()
+    """The series that have a usable response, with their settings."""
+    return responses.where(is_usable()).select("series_id", "kind", "lookback_rows", "drop_leading_nulls").distinct()
 
 
 def _filled(
     entries: DataFrame, spans: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("series_id",)
 ) -> DataFrame:
     days = join_calendar(entries.select(*keys, "obs_date", *columns), spans, keys)
-    return forward_fill(days, ["series_id"], columns)
+    return forward_fill(days, keys, columns)

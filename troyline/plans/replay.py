@@ -31,7 +31,7 @@ def run_replay(store: Store, as_of: date, manifest: DataFrame, payloads: DataFra
         return stored
     with cached(check_payloads_of(payloads.where(F.col("batch_id") >= pending[0][0]), series)) as responses:
         for batch_id, fetched_on in pending:
-            batch = value_batch(stored, responses.where(F.col("batch_id") == batch_id), series, min(fetched_on, as_of))
+            batch = value_batch(stored, responses.where(F.col("batch_id") == batch_id), min(fetched_on, as_of))
             given_by = F.when(F.col("obs_value").isNotNull(), F.lit(batch_id).cast("bigint"))
             merged = upsert_cells(stored, batch.withColumn("last_batch_id", given_by), POINT)
             stored = table.replace(merged, _label(batch_id))

@@ -22,24 +22,19 @@ def with_fetch_span(series: DataFrame, stored: DataFrame, as_of: date) -> DataFr
     reaches_back = F.col("lookback_rows").between(1, F.col("dates_from_here"))
     # Of the blocks that have enough dates from there on, the newest holds the resume date.
     resume_block = F.when(reaches_back, F.col("block"))
-    summary = (
+    position = F.max_by(F.col("dates_from_here") - F.col("lookback_rows"), resume_block).cast("int")
+    offset = F.get(calendar.offsets_in(F.max_by("days", resume_block)), position)
+    start_date = F.coalesce(F.when(F.col("kind") != INDICATOR, F.col("resume_date")), F.lit(HISTORY_FLOOR))
+    return (
         stored.groupBy("series_id", calendar.number("obs_date").alias("block"))
         .agg(calendar.collect_mask("obs_date").alias("days"))
         .withColumn("dates_from_here", F.sum(F.bit_count("days")).over(so_far(newest_first)))
-        .join(series.select("series_id", "lookback_rows"), "series_id")
-        .groupBy("series_id")
+        .join(series, "series_id", "right")
+        .groupBy(*series.columns)
         .agg(
-            F.max("dates_from_here").alias("stored_dates"),
-            F.max(resume_block).alias("block"),
-            F.max_by("days", resume_block).alias("days"),
-            F.max_by(F.col("dates_from_here") - F.col("lookback_rows"), resume_block).cast("int").alias("position"),
+            F.coalesce(F.max("dates_from_here"), F.lit(0)).alias("stored_dates"),
+            calendar.date_at(F.max(resume_block), offset).alias("resume_date"),
         )
-    )
-    resume_date = calendar.date_at(F.col("block"), F.get(calendar.offsets_in(F.col("days")), "position"))
-    start_date = F.coalesce(F.when(F.col("kind") != INDICATOR, F.col("resume_date")), F.lit(HISTORY_FLOOR))
-    return (
-        series.join(summary.select("series_id", "stored_dates", resume_date.alias("resume_date")), "series_id", "left")
-        .fillna(0, ["stored_dates"])
         .withColumns({"start_date": start_date, "end_date": F.lit(as_of)})
     )
 
@@ -47,8 +42,8 @@ def with_fetch_span(series: DataFrame, stored: DataFrame, as_of: date) -> DataFr
 def plan_requests(manifest: DataFrame, history: History, as_of: date) -> DataFrame:
     """One request per series, whose ``fetch_mode`` asks for as little as its provider allows."""
     kind = F.col("kind")
-    spans = with_fetch_span(manifest.where(kind == BARS), history.bars, as_of).unionByName(
-        with_fetch_span(manifest.where(kind != BARS), history.values, as_of)
+    spans = with_fetch_span(manifest.where(kind == BARS), history.bar_lines, as_of).unionByName(
+        with_fetch_span(manifest.where(kind != BARS), history.value_lines, as_of)
     )
     mode = (
         F.when(kind == OBSERVATIONS, "range")

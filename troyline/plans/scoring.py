@@ -17,9 +17,8 @@ from troyline.functions.metrics import rmse
 from troyline.models.hybrid import with_lag_corrected_average
 from troyline.models.pooled import fit_pooled, pooled_estimate
 from troyline.models.problem import Problem
-from troyline.models.search import baseline_errors
 from troyline.models.settings import DEPLOYED, Settings
-from troyline.models.training import apply_models, fit_models, fold_estimates, loss_curves
+from troyline.models.training import apply_models, fit_folds, fit_models
 from troyline.operators.guard import guard, with_training_range
 from troyline.operators.scaling import fit_moments, standardize
 from troyline.operators.splits import is_train
@@ -41,11 +40,7 @@ class Valuer(NamedTuple):
         label = F.col(problem.label)
         limits = [F.min(label).alias("min_range"), F.max(label).alias("max_range")]
         ranges = folded.where(is_train()).groupBy(problem.key).agg(*limits, F.max("obs_date").alias("trained_through"))
-        scaler, ranges = side_by_side(
-            store.spark,
-            partial(store.save, "scaler", training_moments(folded, problem)),
-            partial(store.save, "training_ranges", ranges),
-        )
+        scaler, ranges = store.save_all(scaler=training_moments(folded, problem), training_ranges=ranges)
         models = fit_models(problem.examples(folded, scaler), problem, settings)
         return cls(scaler, ranges, store.save("models", models))
 
@@ -91,25 +86,34 @@ def run_scoring(store: Store, folded: DataFrame, problem: Problem, settings: Set
     return Scored(valuer, results, store.save("holdout_rmse", errors))
 
 
+class Backtest(NamedTuple):
+    """What ``run_backtest`` stored: dated validation estimates, errors by fold, and their mean by dataset."""
+
+    estimates: DataFrame
+    folds: DataFrame
+    summary: DataFrame
+
+
 def run_backtest(
     store: Store, folded: DataFrame, problem: Problem, settings: Settings | DataFrame = DEPLOYED
-) -> DataFrame:
-    """Refit on each fold's training side, and return the stored errors of both sides beside a baseline.
+) -> Backtest:
+    """Refit on each fold's training side, and score both its sides beside the guess of the training mean.
 
     Trees only compare values, so scaling would change nothing here and is skipped.
     """
-    fold = [problem.key, "fold"]
-    validates, error = F.col("phase") == "validation", F.col("label") - F.col("predicted")
-    estimates = store.save("backtest_estimates", fold_estimates(problem.examples(folded), problem, settings))
-    errors = estimates.groupBy(*fold).agg(
-        F.count_if(~validates).alias("train_rows"),
-        F.count_if(validates).alias("validation_rows"),
-        rmse(error, ~validates).alias("train_rmse"),
-        rmse(error, validates).alias("validation_rmse"),
-    )
-    folds = store.save("backtest_folds", errors.join(baseline_errors(folded, problem), fold))
-    store.save("backtest_summary", folds.groupBy(problem.key).agg(F.avg("validation_rmse").alias("mean_validation_rmse")))
-    return folds
+    with cached(fit_folds(problem.examples(folded), problem, settings, problem.validation_folds)) as fitted:
+        folds = fitted.select(
+            problem.key,
+            "fold",
+            F.col("train_rows").cast("bigint"),
+            F.size("held_out").cast("bigint").alias("validation_rows"),
+            F.element_at("train_curve", -1).alias("train_rmse"),
+            F.element_at("held_out_curve", -1).alias("validation_rmse"),
+            F.element_at("held_out_curve", 1).alias("baseline_rmse"),
+        )
+        summary = folds.groupBy(problem.key).agg(F.avg("validation_rmse").alias("mean_validation_rmse"))
+        estimates = fitted.select(problem.key, "fold", F.inline("held_out"))
+        return Backtest(*store.save_all(backtest_estimates=estimates, backtest_folds=folds, backtest_summary=summary))
 
 
 def run_train_and_score(store: Store, rows: DataFrame, problem: Problem, settings: Settings = DEPLOYED) -> DataFrame:
@@ -128,15 +132,17 @@ def fit_and_predict(folded: DataFrame, rows: DataFrame, problem: Problem, settin
     return apply_models(problem.examples(rows), fit_models(problem.examples(folded), problem, settings), problem)
 
 
-def stump_loss_curve(folded: DataFrame, problem: Problem, settings: Settings = DEPLOYED) -> DataFrame:
+def stump_loss_curve(folded: DataFrame, problem: Problem, learning_rate: float = 0.1, trees: int = 100) -> DataFrame:
     """Training and holdout error at the start and after each of a series of unpenalized one-split trees.
 
-    Only the learning rate and tree count of ``settings`` apply, and every training value is tried as a split.
+    Only rows with all their features count, and every training value is tried as a split.
     """
-    stumps = Settings(max_depth=1, learning_rate=settings.learning_rate, n_estimators=settings.n_estimators, reg_lambda=0)
-    curves = loss_curves(problem.examples(complete_rows(folded, problem)), problem, stumps, [problem.folds + 1], bins=None)
-    return curves.select(problem.key, F.posexplode("train_rmse").alias("round_no", "train_rmse"), "held_out_rmse").select(
-        problem.key, "round_no", "train_rmse", F.get("held_out_rmse", "round_no").alias("test_rmse")
+    stumps = Settings(max_depth=1, learning_rate=learning_rate, n_estimators=trees, reg_lambda=0.0)
+    examples = problem.examples(complete_rows(folded, problem))
+    return (
+        fit_folds(examples, problem, stumps, [problem.holdout_fold], bins=None)
+        .select("*", F.posexplode("train_curve").alias("round_no", "train_rmse"))
+        .select(problem.key, "round_no", "train_rmse", F.get("held_out_curve", "round_no").alias("test_rmse"))
     )
 
 

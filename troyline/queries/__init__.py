@@ -1,6 +1,6 @@
-"""Every job and report as a function of a session and a folder of input tables.
+"""The entry points: every job and report as a function of a session and a folder of input tables.
 
-A query that stores something does so under a new root inside ``spark.checkpoint.dir``. To keep a root between
-runs, call the ``run_*`` function behind it or use the command line. Each ``*_sql`` module states the results
-of its neighbour in DuckDB's SQL, for the tests to compare with.
+Those that store something also take a storage ``root``. Pass the same one again to replace, resume or continue
+what they stored; one root can serve them all. Without it they start afresh inside ``spark.checkpoint.dir``.
+Each ``*_sql`` module states the results of its neighbour in DuckDB's SQL, for the tests to compare with.
 """

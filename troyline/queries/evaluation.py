@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from troyline.plans import evaluation
 from troyline.plans.publishing import run_publishing
-from troyline.queries.inputs import datasets, logged_runs, new_store, read
+from troyline.queries.inputs import datasets, logged_runs, read, store_at
 
 
 def extrapolation_guard(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,9 +39,9 @@ def approx_error_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.relative_error_quantiles(logged_runs(spark, folder))
 
 
-def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
+def publish_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """An inventory of datasets and corrected results, queried by SQL after publishing both as CSV tables."""
-    return run_publishing(new_store(spark, "publishing"), datasets(spark, folder), _guarded(spark, folder))
+    return run_publishing(store_at(spark, root, "publishing"), datasets(spark, folder), _guarded(spark, folder))
 
 
 def fold_rmse(spark: SparkSession, folder: str) -> DataFrame:

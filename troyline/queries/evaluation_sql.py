@@ -17,7 +17,9 @@ _GUARDED = f"""(
 _ESTIMATES = f"""(
     SELECT DISTINCT search_id, candidate_no, fold, obs_date, {finite("actual", "predicted")} FROM fold_predictions)"""
 
-GUARDED_HOLDOUT = f"SELECT run_id, obs_date, actual, min_range, max_range, outside_range, estimate, error FROM {_GUARDED}"
+GUARDED_HOLDOUT = f"""
+SELECT run_id, obs_date, actual, min_range, max_range, outside_range, estimate, error FROM {_GUARDED}
+"""
 
 GUARDED_FORECASTS = f"""
 SELECT run_id, obs_date, actual, previous_actual,
@@ -67,7 +69,8 @@ FROM {_ESTIMATES} GROUP BY search_id, candidate_no, fold
 """
 
 CANDIDATE_ERRORS = f"""
-SELECT search_id, candidate_no, count(rmse) AS scored_folds, avg(rmse) AS mean_rmse, pooled_rmse, max(rmse) AS worst_rmse
+SELECT search_id, candidate_no, count(rmse) AS scored_folds, avg(rmse) AS mean_rmse,
+       pooled_rmse, max(rmse) AS worst_rmse
 FROM ({FOLD_ERRORS}) JOIN (
     SELECT search_id, candidate_no, sqrt(avg((actual - predicted) ** 2)) AS pooled_rmse FROM {_ESTIMATES} GROUP BY ALL
 ) USING (search_id, candidate_no) GROUP BY ALL
@@ -75,7 +78,8 @@ FROM ({FOLD_ERRORS}) JOIN (
 
 SEARCH_WINNERS = f"""
 SELECT search_id, count(*) AS candidates, count(*) FILTER (scored_folds = folds) AS complete_candidates,
-       first(candidate_no ORDER BY round(mean_rmse, 9), candidate_no) FILTER (scored_folds = folds) AS best_candidate_no,
+       first(candidate_no ORDER BY round(mean_rmse, 9), candidate_no) FILTER (scored_folds = folds)
+           AS best_candidate_no,
        first(mean_rmse ORDER BY round(mean_rmse, 9), candidate_no) FILTER (scored_folds = folds) AS best_rmse
 FROM ({CANDIDATE_ERRORS})
 JOIN (SELECT search_id, count(DISTINCT fold) AS folds FROM fold_predictions GROUP BY ALL) USING (search_id)

@@ -1,5 +1,7 @@
 """Fetching, checking and parsing provider responses, and refreshing the stored series from them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,29 +11,39 @@ from troyline.plans.extraction import run_extraction, run_refresh, staged_points
 from troyline.plans.payload_reports import restatements, run_validation, status_by_run
 from troyline.plans.replay import run_replay
 from troyline.plans.requests import plan_requests
-from troyline.queries.inputs import FETCHED_THROUGH, history_if_any, new_store, read, stored_history
-from troyline.sources.fetch import RecordedTransport, land_responses
+from troyline.queries.inputs import (
+    DESK,
+    FETCHED_THROUGH,
+    history_if_any,
+    payloads_of_run,
+    read,
+    store_at,
+    stored_history,
+)
+from troyline.sources.fetch import RecordedTransport, Transport, land_responses
 from troyline.sources.payloads import check_payloads, check_payloads_of, typed_entries
 from troyline.sources.starter import credentials_from_environment
 
 
-def source_requests(spark: SparkSession, folder: str) -> DataFrame:
+def source_requests(spark: SparkSession, folder: str, as_of: date = FETCHED_THROUGH) -> DataFrame:
     """The next fetch of every series: where it resumes, and whether it asks for recent data or everything."""
-    return plan_requests(read(spark, folder, "series_manifest"), history_if_any(spark, folder), FETCHED_THROUGH)
+    return plan_requests(read(spark, folder, "series_manifest"), history_if_any(spark, folder), as_of)
 
 
-def fetch_payloads(spark: SparkSession, folder: str) -> DataFrame:
+def fetch_payloads(
+    spark: SparkSession, folder: str, root: str | None = None, as_of: date = FETCHED_THROUGH
+) -> DataFrame:
     """One landed answer per manifest series, fetched from a stand-in that repeats the recorded payloads."""
     manifest, payloads = _feeds(spark, folder)
-    store = new_store(spark, "fetch")
-    landed = land_responses(store, FETCHED_THROUGH, manifest, RecordedTransport(payloads), credentials_from_environment())
+    store, credentials = store_at(spark, root, "recorded"), credentials_from_environment()
+    landed = land_responses(store, as_of, manifest, RecordedTransport(payloads), credentials)
     return landed.drop("fetched_at").withColumn("body_bytes", F.octet_length("body").cast("bigint"))
 
 
-def validate_payloads(spark: SparkSession, folder: str) -> DataFrame:
+def validate_payloads(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """A verdict on every payload. The unusable ones are also written to a quarantine table."""
     manifest, payloads = _feeds(spark, folder)
-    return run_validation(new_store(spark, "validation"), check_payloads(payloads, manifest))
+    return run_validation(store_at(spark, root, "validation"), check_payloads(payloads, manifest))
 
 
 def refresh_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,43 +76,58 @@ def bar_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return restatements(stored_history(spark, folder).bars, _responses(spark, folder, BARS))
 
 
-def refresh_bars(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_bars(spark: SparkSession, folder: str, root: str | None = None, as_of: date = FETCHED_THROUGH) -> DataFrame:
     """The stored price bars after merging in the fetched ones, filled to a daily calendar."""
-    return _refresh(spark, folder, BARS)
+    return _refresh(spark, folder, root, as_of, BARS)
 
 
-def refresh_observations(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_observations(
+    spark: SparkSession, folder: str, root: str | None = None, as_of: date = FETCHED_THROUGH
+) -> DataFrame:
     """The stored macro-economic and exchange-rate series after merging in their revisions."""
-    return _refresh(spark, folder, OBSERVATIONS)
+    return _refresh(spark, folder, root, as_of, OBSERVATIONS)
 
 
-def refresh_target(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_target(
+    spark: SparkSession, folder: str, root: str | None = None, as_of: date = FETCHED_THROUGH
+) -> DataFrame:
     """The stored opening prices of the valuation targets after a refresh, however far back they go."""
-    return _refresh(spark, folder, TARGET)
+    return _refresh(spark, folder, root, as_of, TARGET)
 
 
-def refresh_indicator(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_indicator(
+    spark: SparkSession, folder: str, root: str | None = None, as_of: date = FETCHED_THROUGH
+) -> DataFrame:
     """The stored interest-rate series, each rebuilt whole from its newest usable payload."""
-    return _refresh(spark, folder, INDICATOR)
+    return _refresh(spark, folder, root, as_of, INDICATOR)
 
 
-def extraction_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The status of every series after a whole weekday extraction."""
-    store = new_store(spark, "extraction")
-    return run_extraction(store, FETCHED_THROUGH, *_feeds(spark, folder), history_if_any(spark, folder))
+def extraction_run(
+    spark: SparkSession,
+    folder: str,
+    root: str | None = None,
+    as_of: date = FETCHED_THROUGH,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """The status of every series after a whole weekday extraction, from live providers if given a ``transport``."""
+    store, manifest = store_at(spark, root, DESK), read(spark, folder, "series_manifest")
+    payloads = payloads_of_run(store, folder, as_of, transport)
+    return run_extraction(store, as_of, manifest, payloads, history_if_any(spark, folder))
 
 
-def initial_load(spark: SparkSession, folder: str) -> DataFrame:
+def initial_load(spark: SparkSession, folder: str, root: str | None = None, as_of: date = FETCHED_THROUGH) -> DataFrame:
     """All rows that an extraction stages when no series has any history."""
-    store = new_store(spark, "initial-load")
-    run_extraction(store, FETCHED_THROUGH, *_feeds(spark, folder))
-    return staged_points(store)
+    store = store_at(spark, root, DESK)
+    run_extraction(store, as_of, *_feeds(spark, folder))
+    return staged_points(store, as_of)
 
 
-def replay_weekday_runs(spark: SparkSession, folder: str) -> DataFrame:
+def replay_weekday_runs(
+    spark: SparkSession, folder: str, root: str | None = None, as_of: date = FETCHED_THROUGH
+) -> DataFrame:
     """The target and observation series after applying the weekday runs one after another."""
-    store = new_store(spark, "replay")
-    return run_replay(store, FETCHED_THROUGH, *_feeds(spark, folder), history_if_any(spark, folder).values)
+    store = store_at(spark, root, "replay")
+    return run_replay(store, as_of, *_feeds(spark, folder), history_if_any(spark, folder).values)
 
 
 def _feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -112,6 +139,5 @@ def _responses(spark: SparkSession, folder: str, *kinds: str) -> DataFrame:
     return check_payloads_of(payloads, manifest.where(F.col("kind").isin(*kinds)))
 
 
-def _refresh(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    store = new_store(spark, f"refresh-{kind}")
-    return run_refresh(store, FETCHED_THROUGH, kind, *_feeds(spark, folder), history_if_any(spark, folder))
+def _refresh(spark: SparkSession, folder: str, root: str | None, as_of: date, kind: str) -> DataFrame:
+    return run_refresh(store_at(spark, root, DESK), as_of, kind, *_feeds(spark, folder), history_if_any(spark, folder))

@@ -5,7 +5,8 @@ from troyline.queries.inputs_sql import CHECKED_PAYLOADS, IS_NEWEST_ENTRY, STORE
 
 SOURCE_REQUESTS = """
 WITH stored AS (
-    SELECT series_id, true AS is_bars, obs_date FROM staged_bars UNION SELECT series_id, false, obs_date FROM staged_values),
+    SELECT series_id, true AS is_bars, obs_date FROM staged_bars
+    UNION SELECT series_id, false, obs_date FROM staged_values),
 listed AS (SELECT series_id, is_bars, list(obs_date ORDER BY obs_date DESC) AS dates FROM stored GROUP BY ALL),
 resumed AS (
     SELECT m.*, dates, CASE WHEN lookback_rows > 0 AND kind <> 'indicator' THEN dates[lookback_rows] END AS resume_date
@@ -86,7 +87,8 @@ def _merged(kind: str, stored: str, columns: tuple[str, ...], entry_filter: str,
     winners = ", ".join(f"coalesce(b.{name}, h.{name}) AS {name}" for name in columns)
     return f"""(
     WITH history AS (SELECT h.* FROM {stored} h JOIN series_manifest USING (series_id) WHERE kind = '{kind}'),
-    ranked AS (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY obs_date DESC) AS lookback_rows FROM history),
+    ranked AS (
+        SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY obs_date DESC) AS lookback_rows FROM history),
     calendar AS (
         SELECT series_id, {days("coalesce(obs_date, DATE '2000-01-01')", "DATE '2002-04-30'")} AS obs_date
         FROM series_manifest LEFT JOIN ranked USING (series_id, lookback_rows)

@@ -7,17 +7,18 @@ from troyline.models.problem import PER_DATASET
 from troyline.models.search import expand_grids
 from troyline.operators.splits import expand_folds
 from troyline.plans import features
-from troyline.queries.inputs import datasets, new_store, read
+from troyline.queries.inputs import datasets, read, store_at
 
 
-def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
+def holdout_split(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """A feature vector, label and split for each complete row. Incomplete rows are written to a side table."""
-    return features.run_vectorize(new_store(spark, "split"), _split(spark, folder), PER_DATASET)
+    return features.run_vectorize(store_at(spark, root, "features"), _split(spark, folder), PER_DATASET)
 
 
-def feature_moments(spark: SparkSession, folder: str) -> DataFrame:
+def feature_moments(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The stored scaler: each feature's mean and population deviation over its dataset's training rows."""
-    return new_store(spark, "moments").save("scaler", features.training_moments(_split(spark, folder), PER_DATASET))
+    moments = features.training_moments(_split(spark, folder), PER_DATASET)
+    return store_at(spark, root, "features").save("scaler", moments)
 
 
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:

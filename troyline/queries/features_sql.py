@@ -52,7 +52,8 @@ train AS (
     FROM known WHERE split = 'train' GROUP BY ALL)
 SELECT dataset_id, feature, train_min, train_max, avg((value <= train_min OR value >= train_max)::INT) AS outside_share,
        CASE WHEN train_min < train_max THEN favg((value - mean) / deviation) END AS mean_shift
-FROM known JOIN train USING (dataset_id, feature) WHERE split = 'test' GROUP BY dataset_id, feature, train_min, train_max
+FROM known JOIN train USING (dataset_id, feature) WHERE split = 'test'
+GROUP BY dataset_id, feature, train_min, train_max
 """
 
 LAGGED_FEATURES = f"""
@@ -82,9 +83,11 @@ WITH errors AS (
            gold_open - lag(gold_open) OVER w AS no_change
     FROM {_FOLD_ROWS} WHERE fold <= 11 WINDOW w AS (PARTITION BY dataset_id, fold ORDER BY obs_date))
 SELECT dataset_id, fold, count(*) FILTER (is_scored) AS scored_rows,
-       sqrt(avg(same_day ** 2) FILTER (is_scored)) AS ema_rmse, sqrt(avg(lagged ** 2) FILTER (is_scored)) AS lagged_ema_rmse,
+       sqrt(avg(same_day ** 2) FILTER (is_scored)) AS ema_rmse,
+       sqrt(avg(lagged ** 2) FILTER (is_scored)) AS lagged_ema_rmse,
        sqrt(avg(no_change ** 2) FILTER (is_scored)) AS no_change_rmse
-FROM (SELECT *, same_day + lagged + no_change IS NOT NULL AS is_scored FROM errors WHERE phase = 'validation') GROUP BY ALL
+FROM (SELECT *, same_day + lagged + no_change IS NOT NULL AS is_scored FROM errors WHERE phase = 'validation')
+GROUP BY ALL
 """
 
 
@@ -92,9 +95,9 @@ def _candidates(stage: int, *lists: str) -> str:
     """One stage's candidates, each picking its elements by the digits of its number."""
     known = ", ".join(f"[x FOR x IN {name} IF x IS NOT NULL] AS {name}" for name in lists)
     strides = [" * ".join(["1", *(f"len({name})" for name in lists[start:])]) for start in range(len(lists) + 1)]
-    picks = ", ".join(f"{name}[1 + i // ({stride}) % len({name})] AS {name}" for name, stride in zip(lists, strides[1:]))
+    picks = [f"{name}[1 + i // ({stride}) % len({name})] AS {name}" for name, stride in zip(lists, strides[1:])]
     return f"""
-    SELECT dataset_id, {stage} AS stage, i + 1 AS candidate_no, {picks}
+    SELECT dataset_id, {stage} AS stage, i + 1 AS candidate_no, {", ".join(picks)}
     FROM (SELECT *, unnest(range({strides[0]})) AS i FROM (SELECT dataset_id, {known} FROM search_grids))"""
 
 

@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from troyline.plans.file_import import run_scan
-from troyline.queries.inputs import new_store, read, stored_history
+from troyline.queries.inputs import read, store_at, stored_history
 from troyline.sources.csv_export import export_bars, read_export
 from troyline.sources.csv_scan import column_catalog, lay_out, long_values, read_listed, split_lines, staged_rows
 
 
-def scan_staged_files(spark: SparkSession, folder: str) -> DataFrame:
+def scan_staged_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The values of all staged CSV files in one long table, read from a folder in which they are first laid out."""
-    store, files = new_store(spark, "scan"), read(spark, folder, "staged_files")
-    return run_scan(store, read_listed(files, lay_out(files, store.table("files"))))
+    store, files = store_at(spark, root, "files"), read(spark, folder, "staged_files")
+    return run_scan(store, read_listed(files, lay_out(files, store.table("laid_out"))))
 
 
-def crawl_file_schemas(spark: SparkSession, folder: str) -> DataFrame:
+def crawl_file_schemas(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """A stored catalog of the files' columns: their inferred types, and whether a model dataset would keep them."""
-    return new_store(spark, "crawl").save("column_catalog", column_catalog(split_lines(read(spark, folder, "staged_files"))))
+    catalog = column_catalog(split_lines(read(spark, folder, "staged_files")))
+    return store_at(spark, root, "files").save("column_catalog", catalog)
 
 
 def import_staged_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +25,7 @@ def import_staged_files(spark: SparkSession, folder: str) -> DataFrame:
     return staged_rows(long_values(split_lines(read(spark, folder, "staged_files"))))
 
 
-def export_staged_csv(spark: SparkSession, folder: str) -> DataFrame:
+def export_staged_csv(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """What the files hold after writing each price series as a sorted, headed CSV of its own."""
-    table = new_store(spark, "export").table("csv")
-    return read_export(spark, export_bars(stored_history(spark, folder).bars, read(spark, folder, "series_manifest"), table))
+    bars, manifest = stored_history(spark, folder).bars, read(spark, folder, "series_manifest")
+    return read_export(spark, export_bars(bars, manifest, store_at(spark, root, "files").table("export")))

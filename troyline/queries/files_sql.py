@@ -37,10 +37,12 @@ FROM ({FILE_VALUES}) GROUP BY ALL
 
 COLUMN_CATALOG = f"""
 WITH {_CELLS},
-headers AS (SELECT file_id, generate_subscripts(header, 1)::INT AS column_no, unnest(header) AS column_name FROM readable),
+headers AS (
+    SELECT file_id, generate_subscripts(header, 1)::INT AS column_no, unnest(header) AS column_name FROM readable),
 counted AS (
     SELECT file_id, column_no, column_name, count(cell) AS cells, count(*) FILTER (cell = '') AS empty_cells,
-           count(*) FILTER (regexp_full_match(cell, '[+-]?[0-9]{{1,18}}')) AS integers, count({number("cell")}) AS numbers
+           count(*) FILTER (regexp_full_match(cell, '[+-]?[0-9]{{1,18}}')) AS integers,
+           count({number("cell")}) AS numbers
     FROM headers LEFT JOIN cells USING (file_id, column_no, column_name) GROUP BY ALL)
 SELECT file_id, column_no, column_name,
        CASE WHEN column_no = 1 THEN 'date' WHEN empty_cells = cells THEN 'empty'

@@ -1,12 +1,14 @@
 """Checks and running statistics of the stored daily series."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from troyline.domain import TARGET
 from troyline.operators.windows import with_ewma
 from troyline.plans import history_reports
-from troyline.queries.inputs import STAGED_THROUGH, new_store, read, stored_history
+from troyline.queries.inputs import STAGED_THROUGH, read, store_at, stored_history
 
 
 def mark_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,9 +16,9 @@ def mark_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return history_reports.duplicate_flags(read(spark, folder, "staged_values"))
 
 
-def audit_history(spark: SparkSession, folder: str) -> DataFrame:
+def audit_history(spark: SparkSession, folder: str, as_of: date = STAGED_THROUGH) -> DataFrame:
     """Each series' surplus, missing and null days, and how far it is behind."""
-    return history_reports.audit(read(spark, folder, "series_manifest"), stored_history(spark, folder), STAGED_THROUGH)
+    return history_reports.audit(read(spark, folder, "series_manifest"), stored_history(spark, folder), as_of)
 
 
 def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,10 +26,10 @@ def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return history_reports.gaps(stored_history(spark, folder).values)
 
 
-def consolidate_staging(spark: SparkSession, folder: str) -> DataFrame:
+def consolidate_staging(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Price and value series as one stored, tagged table without repeated dates."""
     rows = history_reports.consolidated(stored_history(spark, folder), read(spark, folder, "series_manifest"))
-    return new_store(spark, "consolidation").save("consolidated", rows)
+    return store_at(spark, root, "consolidation").save("consolidated", rows)
 
 
 def forward_fill_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,7 +72,8 @@ DAILY_EWMA = f"SELECT series_id, obs_date, obs_value, ema AS ema_30 FROM {with_e
 PRIOR_RANGE = f"""
 SELECT *, (min_range < obs_value AND obs_value < max_range) IS NOT TRUE AS outside_range
 FROM (
-    SELECT *, lag(obs_value) OVER w AS previous_value, min(obs_value) OVER w AS min_range, max(obs_value) OVER w AS max_range
+    SELECT *, lag(obs_value) OVER w AS previous_value,
+           min(obs_value) OVER w AS min_range, max(obs_value) OVER w AS max_range
     FROM {STORED_VALUES}
     WINDOW w AS (PARTITION BY series_id ORDER BY obs_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
 """
@@ -84,7 +85,8 @@ _MEANS_BY_SPAN = " UNION ALL ".join(
 SPAN_ERRORS = f"""
 WITH targets AS (SELECT v.* FROM {STORED_VALUES} v JOIN series_manifest USING (series_id) WHERE kind = 'target'),
 errors AS (
-    SELECT *, obs_value - lag(ema) OVER (PARTITION BY series_id, span ORDER BY obs_date) AS error FROM ({_MEANS_BY_SPAN}))
+    SELECT *, obs_value - lag(ema) OVER (PARTITION BY series_id, span ORDER BY obs_date) AS error
+    FROM ({_MEANS_BY_SPAN}))
 SELECT series_id, span, count(*) AS scored_rows, sqrt(avg(error * error)) AS rmse
 FROM errors WHERE isodow(obs_date) <= 5 AND error IS NOT NULL GROUP BY ALL
 """

@@ -1,12 +1,15 @@
-"""What the queries share: the dates that the input tables cover, and their most used readings."""
+"""What the queries share: their default dates, and the most used readings of the input tables."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from troyline.operators.dedupe import last_line_per_date
+from troyline.plans.extraction import run_fetch
 from troyline.runtime import fresh_root
+from troyline.sources.fetch import Transport
 from troyline.sources.history import History
+from troyline.sources.starter import credentials_from_environment
 from troyline.sources.store import Store
 from troyline.sources.tables import Tables
 
@@ -16,6 +19,9 @@ FETCHED_THROUGH = date(2002, 4, 30)
 LOG_START = date(2002, 5, 1)
 LOG_END = date(2003, 4, 30)
 
+# The area of a root in which extraction and valuation hand their tables on to each other.
+DESK = "desk"
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table."""
@@ -32,6 +38,14 @@ def history_if_any(spark: SparkSession, folder: str) -> History:
     return History.load(Tables(spark, folder).read_or_empty)
 
 
+def payloads_of_run(store: Store, folder: str, as_of: date, transport: Transport | None) -> DataFrame:
+    """What a run refreshes from: the answers that ``transport`` fetches, or without one the table ``payloads``."""
+    if transport is None:
+        return read(store.spark, folder, "payloads")
+    manifest, seed = read(store.spark, folder, "series_manifest"), history_if_any(store.spark, folder)
+    return run_fetch(store, as_of, manifest, transport, credentials_from_environment(), seed)
+
+
 def datasets(spark: SparkSession, folder: str) -> DataFrame:
     """The training data, one row per dataset and date."""
     return last_line_per_date(read(spark, folder, "dataset_rows"), "dataset_id")
@@ -42,6 +56,6 @@ def logged_runs(spark: SparkSession, folder: str) -> DataFrame:
     return last_line_per_date(read(spark, folder, "run_predictions"), "run_id")
 
 
-def new_store(spark: SparkSession, purpose: str) -> Store:
-    """An empty storage root in the shared folder."""
-    return Store(spark, fresh_root(spark, purpose))
+def store_at(spark: SparkSession, root: str | None, area: str) -> Store:
+    """One job's, or one chain of jobs', part of ``root`` or of a new root."""
+    return Store(spark, root or fresh_root(spark)).area(area)

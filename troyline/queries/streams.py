@@ -1,59 +1,63 @@
 """The streaming jobs, each run over its whole input table and read once that is worked off."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from troyline.models.problem import PER_DATASET
-from troyline.queries.inputs import LOG_END, datasets, history_if_any, new_store
+from troyline.queries.inputs import LOG_END, datasets, history_if_any, store_at
 from troyline.sources.tables import Tables
 from troyline.streaming import estimates, responses, series
+from troyline.streaming.backlog import stream_in_batches
 
 _REFRESH_BATCHES = 3
 
 
-def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_refresh(spark: SparkSession, folder: str, root: str | None = None, as_of: date = LOG_END) -> DataFrame:
     """The stored daily series after all deliveries have streamed in, revisions of any age included."""
-    store = new_store(spark, "incremental-refresh")
-    deliveries = Tables(spark, folder).stream_in_batches("observations", _REFRESH_BATCHES, "obs_id", f"{store.root}/spool")
-    return series.run_incremental_refresh(store, deliveries, history_if_any(spark, folder).values, LOG_END)
+    tables, store = Tables(spark, folder), store_at(spark, root, "daily_series")
+    deliveries = stream_in_batches(tables, "observations", _REFRESH_BATCHES, "obs_id", store.table("spool"))
+    return series.run_incremental_refresh(store, deliveries, history_if_any(spark, folder).values, as_of)
 
 
-def stream_current_value(spark: SparkSession, folder: str) -> DataFrame:
+def stream_current_value(spark: SparkSession, folder: str, root: str | None = None, as_of: date = LOG_END) -> DataFrame:
     """Each series' most recent value, and whether it has gone stale."""
-    tables, store = Tables(spark, folder), new_store(spark, "current-value")
-    return series.run_current_values(store, tables.stream("observations"), tables.read("series_manifest"), LOG_END)
+    tables, store = Tables(spark, folder), store_at(spark, root, "current_value")
+    return series.run_current_values(store, tables.stream("observations"), tables.read("series_manifest"), as_of)
 
 
-def stream_ewma_range(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ewma_range(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Each series' 30-day exponential mean and value range, kept current under late and revised deliveries."""
-    return series.run_averages_and_ranges(new_store(spark, "ewma-range"), Tables(spark, folder).stream("observations"))
+    tables, store = Tables(spark, folder), store_at(spark, root, "ewma_range")
+    return series.run_averages_and_ranges(store, tables.stream("observations"))
 
 
-def stream_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_payload_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """One current typed value per series and date, parsed from payloads of all kinds as they land."""
-    tables, store = Tables(spark, folder), new_store(spark, "payload-ingest")
+    tables, store = Tables(spark, folder), store_at(spark, root, "payload_ingest")
     return responses.run_payload_ingest(store, tables.stream("payloads"), tables.read("series_manifest"))
 
 
-def stream_source_health(spark: SparkSession, folder: str) -> DataFrame:
+def stream_source_health(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Each provider's failed requests, bad bodies and undelivered series per day."""
-    tables, store = Tables(spark, folder), new_store(spark, "source-health")
+    tables, store = Tables(spark, folder), store_at(spark, root, "source_health")
     return responses.run_source_health(store, tables.stream("payloads"), tables.read("series_manifest"))
 
 
-def stream_panel_readiness(spark: SparkSession, folder: str) -> DataFrame:
+def stream_panel_readiness(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """For each panel and weekday run, whether and when all its series had arrived."""
-    tables, store = Tables(spark, folder), new_store(spark, "panel-readiness")
+    tables, store = Tables(spark, folder), store_at(spark, root, "panel_readiness")
     manifest, members = tables.read("series_manifest"), tables.read("panel_members")
     return responses.run_panel_readiness(store, tables.stream("payloads"), manifest, members)
 
 
-def stream_search_progress(spark: SparkSession, folder: str) -> DataFrame:
+def stream_search_progress(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The leaderboard of every search, kept while its validation estimates arrive."""
-    store = new_store(spark, "search-progress")
+    store = store_at(spark, root, "search_progress")
     return estimates.run_search_progress(store, Tables(spark, folder).stream("fold_predictions"))
 
 
-def stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def stream_scoring(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The holdout rows, valued as they stream in by stored models under the guard."""
-    lines = Tables(spark, folder).stream("dataset_rows")
-    return estimates.run_stream_scoring(new_store(spark, "stream-scoring"), lines, datasets(spark, folder), PER_DATASET)
+    tables, store = Tables(spark, folder), store_at(spark, root, "scoring")
+    return estimates.run_stream_scoring(store, tables.stream("dataset_rows"), datasets(spark, folder), PER_DATASET)

@@ -50,7 +50,8 @@ SELECT series_id, obs_date, obs_value, payload_id, fetched_at FROM entries QUALI
 SOURCE_HEALTH = f"""
 WITH {CHECKED_PAYLOADS}
 SELECT provider, fetched_at::DATE AS fetch_date, count(*) AS payloads, count(fetch_error) AS request_errors,
-       count(*) FILTER (fetch_error IS NULL AND verdict <> 'ok') AS bad_bodies, count(DISTINCT series_id) AS series_asked,
+       count(*) FILTER (fetch_error IS NULL AND verdict <> 'ok') AS bad_bodies,
+       count(DISTINCT series_id) AS series_asked,
        count(DISTINCT series_id) - count(DISTINCT series_id) FILTER (verdict = 'ok') AS series_failed
 FROM checked WHERE provider IS NOT NULL GROUP BY ALL
 """

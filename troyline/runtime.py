@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,32 +17,56 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="troyline-"))
     return context.getCheckpointDir()
 
 
-def fresh_root(spark: SparkSession, purpose: str) -> str:
+def fresh_root(spark: SparkSession) -> str:
     """An unused storage root inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/troyline/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark).rstrip('/')}/troyline/{uuid.uuid4().hex}"
 
 
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose cost lies in computing or opening files rather than in bytes.
 
-    Adaptive execution sizes tasks by bytes and would pack such a stage into too few of them.
+    Adaptive execution sizes tasks by bytes and would pack such a stage into too few of them. One machine has no
+    use for more tasks than cores, while a cluster may grow and has to redo the tasks of a lost executor.
     """
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, shuffle_partitions(spark))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
+    """Change one setting of the session for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, list folders in as many tasks as can run, where Spark would start one task per folder."""
+    return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark))
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lineage is kept, so a lost executor costs only a recompute.
 
-    The cache is filled at once, so that the plans in the block know its true size.
+    The cache is partitioned by size and filled at once, so that the plans in the block know what they read.
     """
-    rows.persist()
+    with session_setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True):
+        rows.persist()
     try:
         rows.count()
         yield rows
@@ -50,20 +74,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """Within a block, list folders in as many tasks as can run, where Spark would start one task per folder."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, task_count(spark))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, wait for all of them and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

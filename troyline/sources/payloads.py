@@ -31,7 +31,7 @@ def is_usable() -> Column:
 
 
 def check_payloads(payloads: DataFrame, manifest: DataFrame) -> DataFrame:
-    """One row per payload with its series' ``kind`` and ``provider``, a ``verdict`` and its ``entries``.
+    """One row per payload with its series' settings from the manifest, a ``verdict`` and its ``entries``.
 
     A usable payload has the verdict ``ok`` and its entries sorted by date, of a repeated date the last; its
     ``body`` is dropped. Any other keeps its body, has no entries, and its verdict names the first fault.
@@ -52,7 +52,7 @@ def check_payloads(payloads: DataFrame, manifest: DataFrame) -> DataFrame:
     )
     last_per_date = F.filter(entries, lambda entry, i: ~entry["obs_date"].eqNullSafe(F.get(entries, i + 1)["obs_date"]))
     return (
-        payloads.join(manifest.select("series_id", "kind", "provider"), "series_id", "left")
+        payloads.join(manifest.drop("series_name", "symbol"), "series_id", "left")
         # Besides removing copies, this spreads the bodies of a much-fetched series over all tasks.
         .dropDuplicates(["payload_id"])
         .select("*", parsed_once)

@@ -10,10 +10,12 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from troyline.runtime import side_by_side
 from troyline.sources.tables import empty
 
 _MARKER = "_FINISHED"
@@ -120,6 +122,10 @@ class Store:
         """Replace the table ``name`` by ``rows``, and return them as stored."""
         return self.table(name).replace(rows, label)
 
+    def save_all(self, **tables: DataFrame) -> list[DataFrame]:
+        """``save`` several tables side by side."""
+        return side_by_side(self.spark, *[partial(self.save, name, rows) for name, rows in tables.items()])
+
     def area(self, name: str) -> "Store":
         """A root of its own inside this one."""
         return Store(self.spark, f"{self.root}/{name}")

@@ -1,6 +1,5 @@
 """The input tables and their declared schemas. NaN and the infinities become null on the way in."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -94,16 +93,3 @@ class Tables:
         # A file stream accepts a single file only when it is named by a pattern.
         pattern = f"{self.folder}/{{{name}.parquet}}"
         return without_non_finite(self.spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(pattern))
-
-    def stream_in_batches(self, name: str, batches: int, order: str, spool: str) -> DataFrame:
-        """The table ``name`` as a stream of several micro-batches.
-
-        A stream can't divide a file. A table of fewer files than ``batches`` is therefore first copied to the
-        new folder ``spool``, divided by ranges of ``order``.
-        """
-        rows = self.read(name)
-        if (files := len(rows.inputFiles())) >= batches:
-            return self.stream(name, files_per_batch=math.ceil(files / batches))
-        spooled, files_per_batch = Tables(self.spark, spool), self.spark.sparkContext.defaultParallelism
-        rows.repartitionByRange(batches * files_per_batch, order).write.parquet(spooled.path(name))
-        return spooled.stream(name, files_per_batch)

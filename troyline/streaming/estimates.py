@@ -31,12 +31,13 @@ def run_stream_scoring(store: Store, lines: DataFrame, training: DataFrame, prob
             valuer = Valuer.fit(store, folded, problem, DEPLOYED)
 
     day, label, estimate = [problem.key, "obs_date"], problem.label, f"{problem.label}_pred"
-    schema = f"{problem.key} bigint, obs_date date, line_no bigint, {label} double, outside_range boolean, {estimate} double"
+    result_columns = f"{label} double, outside_range boolean, {estimate} double"
+    schema = f"{problem.key} bigint, obs_date date, line_no bigint, {result_columns}"
     results = UpsertTable(store, "streamed_results", schema, day, ["line_no"])
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        valued = valuer.value(keep_last(batch, day, ["line_no"]), problem)
-        results.upsert(valued.select(*day, "line_no", label, "outside_range", F.col("estimate").alias(estimate)), batch_no)
+        valued = valuer.value(keep_last(batch, day, ["line_no"]), problem).withColumnRenamed("estimate", estimate)
+        results.upsert(valued.select(*day, "line_no", label, "outside_range", estimate), batch_no)
 
     consume(lines, store, apply)
     return problem.labelled(results.read()).drop("line_no")
@@ -52,7 +53,8 @@ def run_search_progress(store: Store, estimates: DataFrame) -> DataFrame:
     def apply(batch: DataFrame, batch_no: int) -> None:
         arrived = scored.upsert(batch.distinct(), batch_no)
         candidates = candidate_scores(fold_scores(scored.read_matching(arrived, "search_id")))
-        leaderboard.upsert(candidates.drop("pooled_rmse", "worst_rmse").withColumn("place", F.row_number().over(ranking)), batch_no)
+        placed = candidates.withColumn("place", F.row_number().over(ranking))
+        leaderboard.upsert(placed.drop("pooled_rmse", "worst_rmse"), batch_no)
 
     consume(estimates.dropna(subset=["actual", "predicted"]), store, apply)
     return leaderboard.read()

@@ -87,7 +87,8 @@ def _verdict_table(store: Store) -> UpsertTable:
 def _verdicts(payloads: DataFrame, manifest: DataFrame) -> DataFrame:
     responses = check_payloads(payloads, manifest).where(F.col("provider").isNotNull())
     derived = {"fetch_date": F.to_date("fetched_at"), "request_failed": F.col("fetch_error").isNotNull()}
-    return responses.withColumns(derived).drop("kind", "body", "fetch_error", "entries")
+    kept = ["payload_id", "series_id", "provider", "batch_id", "fetched_at", "verdict"]
+    return responses.withColumns(derived).select(*kept, *derived)
 
 
 def _health(verdicts: DataFrame) -> DataFrame:
@@ -111,5 +112,9 @@ def _readiness(members: DataFrame, usable: DataFrame) -> DataFrame:
     return (
         join_shared(members, arrivals, ["series_id"], "panel_id")
         .groupBy(*_PANEL_RUN, "members")
-        .agg(F.count("*").alias("arrived"), is_ready.alias("is_ready"), F.when(is_ready, F.max("arrived_at")).alias("ready_at"))
+        .agg(
+            F.count("*").alias("arrived"),
+            is_ready.alias("is_ready"),
+            F.when(is_ready, F.max("arrived_at")).alias("ready_at"),
+        )
     )

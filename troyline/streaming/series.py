@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from troyline.domain import EMA_SPAN, POINT
 from troyline.operators.calendars import repeat_daily
 from troyline.operators.dedupe import keep_last
-from troyline.operators.merge import upsert_rows
 from troyline.operators.windows import by_date, forward_fill
 from troyline.plans.deliveries import RECENCY, dated, valued
 from troyline.runtime import cached, side_by_side
@@ -41,8 +40,9 @@ def run_incremental_refresh(store: Store, deliveries: DataFrame, seed: DataFrame
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         arrived = delivered.upsert(keep_last(batch, POINT, RECENCY), batch_no)
-        with cached(_anchors(arrived, daily.all_versions())) as anchors:
-            daily.upsert(_filled_days(_reopened(daily, delivered, anchors), as_of), batch_no)
+        days = daily.all_versions()
+        with cached(_anchors(arrived, days)) as anchors:
+            daily.upsert(_filled_days(_reopened(days, delivered.all_versions(), anchors), as_of), batch_no)
 
     consume(dated(deliveries), store, apply)
     return daily.read().select(*POINT, "obs_value", "is_filled")
@@ -63,11 +63,12 @@ def run_current_values(store: Store, deliveries: DataFrame, manifest: DataFrame,
         current.upsert(changed, batch_no)
 
     consume(latest, store, apply, mode="update")
-    age = F.datediff(F.lit(as_of), "obs_date")
     return (
         current.read()
         .join(manifest, "series_id", "left")
-        .select(*POINT, "obs_value", "fetched_at", age.alias("age_days"), (age > F.col("lookback_rows")).alias("is_stale"))
+        .withColumn("age_days", F.datediff(F.lit(as_of), "obs_date"))
+        .withColumn("is_stale", F.col("age_days") > F.col("lookback_rows"))
+        .select(*POINT, "obs_value", "fetched_at", "age_days", "is_stale")
     )
 
 
@@ -99,16 +100,20 @@ def _anchors(arrived: DataFrame, stored_days: DataFrame) -> DataFrame:
     )
 
 
-def _reopened(daily: UpsertTable, delivered: UpsertTable, anchors: DataFrame) -> DataFrame:
+def _reopened(days: DataFrame, deliveries: DataFrame, anchors: DataFrame) -> DataFrame:
     """Each anchor day as it is, to fill from. After it, the days' own values with the deliveries on top."""
-
-    def from_anchor(rows: DataFrame) -> DataFrame:
-        return rows.join(anchors, "series_id").where("obs_date >= anchor")
-
-    value = F.when(~F.col("is_filled") | (F.col("obs_date") == F.col("anchor")), F.col("obs_value"))
-    days = daily.read(from_anchor).select(*POINT, value.alias("obs_value"), "is_filled")
-    revised = delivered.read(from_anchor).where("obs_date > anchor").withColumn("is_filled", F.lit(False))
-    return upsert_rows(days, revised, POINT)
+    is_anchor = F.col("obs_date") == F.col("anchor")
+    on_top = deliveries.withColumns({"is_filled": F.lit(False), "is_delivery": F.lit(True)})
+    versions = (
+        on_top.unionByName(days.withColumn("is_delivery", F.lit(False)), allowMissingColumns=True)
+        .join(anchors, "series_id")
+        .where((F.col("obs_date") > F.col("anchor")) | (is_anchor & ~F.col("is_delivery")))
+        # A day has only a few versions, so one shuffle by series can serve both picking and filling.
+        .repartition("series_id")
+    )
+    current = keep_last(versions, POINT, ["is_delivery", *RECENCY, "batch_no"])
+    value = F.when(is_anchor | ~F.col("is_filled"), F.col("obs_value"))
+    return current.select(*POINT, value.alias("obs_value"), "is_filled")
 
 
 def _filled_days(rows: DataFrame, as_of: date) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troyline.operators.dedupe import keep_last
+from troyline.runtime import session_setting, task_count
 from troyline.sources.store import Store, Version
 
 _MERGED = "merged"
@@ -16,13 +17,10 @@ def consume(stream: DataFrame, store: Store, handle: Callable[[DataFrame, int],
 
     After a stop the last batch may come again under its old number.
     """
-    query = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{store.root}/progress")
-        .foreachBatch(handle)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
+    # A stream's partitions are never coalesced, and each keeps state files of its own.
+    with session_setting(store.spark, "spark.sql.shuffle.partitions", task_count(store.spark)):
+        query = writer.start(checkpointLocation=f"{store.root}/progress")
     try:
         query.awaitTermination()
     finally:
@@ -64,28 +62,30 @@ class UpsertTable:
         """Store only the rows whose key is new, so that each key is written once."""
         self.upsert(rows.join(self.all_versions(), self._keys, "left_anti"), batch_no)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``narrow`` may pick some keys, and runs first so that only those are shuffled."""
-        live = self._live_versions()
-        rows = narrow(self._log.read_versions(live))
-        return (self._resolved(rows) if len(live) > 1 else rows).drop("batch_no")
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self.all_versions())
 
     def read_matching(self, batch: DataFrame, column: str) -> DataFrame:
         """The current rows whose ``column``, which must not change within a key, occurs in ``batch``.
 
-        The batch's range is pushed down as well, and lets the scan skip the files of other days or runs.
+        Only those are shuffled, and the batch's range lets the scan skip the files of other days or runs.
         """
         low, high = batch.agg(F.min(column), F.max(column)).first()
-        wanted = batch.select(column).distinct()
-        return self.read(lambda rows: rows.where(F.col(column).between(low, high)).join(wanted, column, "left_semi"))
+        in_range = self.all_versions().where(F.col(column).between(low, high))
+        return self._current(in_range.join(batch.select(column).distinct(), column, "left_semi"))
 
     def all_versions(self) -> DataFrame:
-        """The current rows and some that they replaced. Where only keys matter, this saves the shuffle of ``read``."""
-        return self._log.read_versions(self._live_versions()).drop("batch_no")
+        """The current rows and up to ``merge_every`` that each replaced, with their ``batch_no``. Takes no shuffle."""
+        return self._log.read_versions(self._live_versions())
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return (self._resolved(rows) if len(self._live_versions()) > 1 else rows).drop("batch_no")
 
     def _resolved(self, rows: DataFrame) -> DataFrame:
         return keep_last(rows, self._keys, self._order)
 
     def _live_versions(self) -> list[Version]:
         versions = self._log.versions()
-        return versions[max((i for i, version in enumerate(versions) if version.label.startswith(_MERGED)), default=0) :]
+        merges = [position for position, version in enumerate(versions) if version.label.startswith(_MERGED)]
+        return versions[max(merges, default=0) :]
