@@ -62,8 +62,8 @@ def test_repeating_rows_is_a_backward_as_of_join(spark, values, start, end):
 def test_upserts_differ_in_whether_a_null_wins_and_are_idempotent(spark):
     stored, batch = series(spark, [1, 2, 3]), series(spark, {2: None, 3: 30, 4: 40})
     for upsert, second in ((upsert_rows, None), (upsert_cells, 2)):
-        once = upsert(stored, batch, DAY)
-        assert by_day(once) == by_day(upsert(once, batch, DAY)) == {1: 1, 2: second, 3: 30, 4: 40}
+        once = upsert(stored, batch, KEYS).select(stored.columns)
+        assert by_day(once) == by_day(upsert(once, batch, KEYS)) == {1: 1, 2: second, 3: 30, 4: 40}
 
 
 @pytest.mark.parametrize("length", [1, 2, 30, 120])

@@ -13,7 +13,8 @@ KINDS = (BARS, TARGET, OBSERVATIONS, INDICATOR)
 # The first day of a full load.
 HISTORY_FLOOR = date(2000, 1, 1)
 
-# A point is one series on one day.
+# The key of a series, and that of a point, which is one series on one day.
+SERIES = ["series_id"]
 POINT = ["series_id", "obs_date"]
 
 BAR_COLUMNS = ("open_price", "high_price", "low_price", "close_price", "volume", "high_low")

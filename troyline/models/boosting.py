@@ -1,14 +1,12 @@
 """Boosting several small models at once inside one task."""
 
-import math
 from collections.abc import Sequence
-from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
 
 from troyline.models.settings import Settings
-from troyline.models.trees import LEAF, Nodes, draw_features, grow
+from troyline.models.trees import LEAF, Nodes, Penalties, draw_features, grow
 
 # Splits are sought at up to this many quantiles of each feature.
 BINS = 64
@@ -23,8 +21,9 @@ class Fit(NamedTuple):
     settings: Settings
 
     def keeps_step_with(self, other: "Fit") -> bool:
-        """Whether the settings differ at most in the learning rate."""
-        return replace(self.settings, learning_rate=other.settings.learning_rate) == other.settings
+        """Whether both grow as many trees of the same depth."""
+        ours, theirs = self.settings, other.settings
+        return (ours.n_estimators, ours.max_depth) == (theirs.n_estimators, theirs.max_depth)
 
 
 class Booster:
@@ -38,7 +37,8 @@ class Booster:
         # Freeing one large block makes the C allocator keep its pages, rather than return them after every level.
         np.empty(30 * 2**20, np.uint8)
         sizes = [len(fit.labels) for fit in fits]
-        self._settings, self._trees_grown = fits[0].settings, 0
+        self._settings, self._trees_grown = [fit.settings for fit in fits], 0
+        self._penalties = Penalties.of(self._settings)
         self._rates = np.array([fit.settings.learning_rate for fit in fits])
         self._means = np.array([fit.labels[: fit.train_rows].mean() for fit in fits])
         self._cuts = [_cuts(fit.features[: fit.train_rows], bins or fit.train_rows) for fit in fits]
@@ -48,36 +48,27 @@ class Booster:
         self._model = np.repeat(np.arange(len(fits)), sizes)
         self._position = np.concatenate([np.arange(size) for size in sizes])
         self._held_out = self._position >= np.repeat([fit.train_rows for fit in fits], sizes)
+        self._subsample = np.repeat([fit.settings.subsample for fit in fits], sizes)
         self._labels = np.concatenate([fit.labels for fit in fits])
         self._estimates = self._means[self._model]
         self._bins = np.vstack([to_bins(fit.features, cuts) for fit, cuts in zip(fits, self._cuts)])
-        self._cells = np.nan_to_num(self._bins, nan=self._width - 1).astype(np.min_scalar_type(self._width)).T.copy()
+        self._cells = np.nan_to_num(self._bins, nan=self._width - 1).astype(np.min_scalar_type(self._width)).ravel()
 
     def add_tree(self) -> Nodes:
         """Grow one more tree for every model, rooted at the model's number."""
         self._trees_grown += 1
         random = np.random.default_rng(self._trees_grown)
-        levels = draw_features(len(self._cells), self._settings, random)
-        is_drawn = random.random(self._position.max() + 1) < self._settings.subsample
-        sample = np.flatnonzero(is_drawn[self._position] & ~self._held_out)
-        cells, residuals = self._cells.take(sample, axis=1), (self._labels - self._estimates)[sample]
-        reached = self._model
+        levels = draw_features(self._bins.shape[1], self._settings, random)
+        is_drawn = random.random(self._position.max() + 1)[self._position] < self._subsample
+        sample, reached = np.flatnonzero(is_drawn & ~self._held_out), self._model
 
         def histograms(nodes: Nodes, first_open: int, features: np.ndarray) -> np.ndarray:
             nonlocal reached
             reached = nodes.descend(self._bins, reached)
-            slots = reached[sample] - first_open
-            is_open = slots >= 0 if slots.min(initial=0) < 0 else slice(None)
-            shape = (self._width, 2, len(nodes.value) - first_open, len(features))
-            index = cells[features][:, is_open] * np.intp(math.prod(shape[1:]))
-            index += slots[is_open] * len(features)
-            index += np.arange(len(features))[:, None]
-            weights = np.tile(residuals[is_open], len(features))
-            summed = np.bincount(index.ravel(), weights, math.prod(shape)).astype(float, copy=False).reshape(shape)
-            summed[:, 1] = np.bincount(index.ravel(), minlength=summed.size).reshape(shape)[:, 0]
-            return summed
-
-        nodes = grow(histograms, len(self._means), levels, self._settings)
+            rows = sample[reached[sample] >= first_open]
+            return self._histograms(rows, reached[rows] - first_open, len(nodes.value) - first_open, features)
+
+        nodes = grow(histograms, levels, self._penalties)
         nodes.value[:] *= self._rates[nodes.root]
         self._estimates += nodes.value[nodes.descend(self._bins, reached)]
         return nodes
@@ -114,6 +105,16 @@ class Booster:
             forests.append(forest)
         return forests
 
+    def _histograms(self, rows: np.ndarray, node: np.ndarray, node_count: int, features: np.ndarray) -> np.ndarray:
+        residuals, row_starts = self._labels[rows] - self._estimates[rows], rows * self._bins.shape[1]
+        rows_per_model = np.bincount(self._model[rows], minlength=len(features))
+        cells = np.empty((self._width, 2, features.shape[1], node_count))
+        for i, feature in enumerate(features.T):
+            cell = self._cells[row_starts + feature.repeat(rows_per_model)] * np.intp(node_count) + node
+            for statistic, weights in enumerate((residuals, None)):
+                cells[:, statistic, i] = np.bincount(cell, weights, self._width * node_count).reshape(self._width, -1)
+        return cells
+
 
 def to_bins(features: np.ndarray, cuts: Sequence[np.ndarray]) -> np.ndarray:
     """For each value the number of the first of its feature's ``cuts`` that it doesn't exceed. NaN stays."""

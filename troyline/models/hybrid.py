@@ -1,8 +1,8 @@
 """A second model for prices that have left the range the trees know.
 
 The moving average lags a trending price. Where the price follows some features, that lag follows theirs, at
-any price level. So each dataset gets a ridge regression of the price's distance from its average on the
-features' distances from theirs. With little evidence it shrinks to the plain average.
+any price level. So each dataset gets a ridge regression of the price's relative distance from its average on
+the features' relative distances from theirs. With little evidence it shrinks to the plain average.
 """
 
 import numpy as np
@@ -16,28 +16,26 @@ from troyline.models.vectors import matrix
 from troyline.operators.splits import is_train
 from troyline.operators.windows import with_ewma
 
-# The penalty counts like this many training rows in which no feature matters.
+# The penalty counts like this many rows in which a feature moved as much as the price does, to no effect. Being
+# the same for all features, it keeps one that hardly moved in training from running wild once it does.
 _PRIOR_ROWS = 10.0
 
-# A constant feature differs from its average by rounding alone, which must not pass for a signal.
-_ROUNDING = 1e-9
-
 
 def with_lag_corrected_average(folded: DataFrame, problem: Problem, output: str) -> DataFrame:
     """Add ``output``, the fallback average plus its estimated lag, learned from the training rows only."""
     averages = {f"_average_{i}": name for i, name in enumerate(problem.features) if name != problem.fallback}
     lags = [
-        F.expr(f"if(abs(`{name}` - {average}) > {_ROUNDING} * abs({average}), `{name}` - {average}, 0)")
+        F.expr(f"coalesce(try_divide(2 * (`{name}` - {average}), abs(`{name}`) + abs({average})), 0)")
         for average, name in averages.items()
     ]
-    label_lag = F.when(is_train(), F.col(problem.label) - F.col(problem.fallback))
-    rows = with_ewma(folded, [problem.key], averages).select(
-        *folded.columns, F.array(*lags).alias("_lags"), label_lag.alias("_label_lag")
-    )
+    fallback = F.col(problem.fallback)
+    label_lag = F.when(is_train(), F.try_divide(F.col(problem.label) - fallback, F.abs(fallback)))
     return (
-        rows.groupBy(problem.key)
+        with_ewma(folded, [problem.key], averages)
+        .select(*folded.columns, F.array(*lags).alias("_lags"), label_lag.alias("_label_lag"))
+        .groupBy(problem.key)
         .applyInArrow(_with_estimated_lag, StructType([*folded.schema]).add("_lag", "double"))
-        .withColumn(output, F.col(problem.fallback) + F.col("_lag"))
+        .withColumn(output, fallback + F.abs(fallback) * F.col("_lag"))
         .drop("_lag")
     )
 
@@ -46,8 +44,7 @@ def _with_estimated_lag(dataset: pa.Table) -> pa.Table:
     dataset = dataset.sort_by("obs_date")
     lags, label_lag = matrix(dataset["_lags"]), dataset["_label_lag"].to_numpy()
     known = ~np.isnan(label_lag)
-    scale = np.linalg.norm(lags[known], axis=0) / np.sqrt(max(known.sum(), 1))
-    scaled = lags / np.where(scale > 0, scale, np.inf)
-    gram = scaled[known].T @ scaled[known] + _PRIOR_ROWS * np.eye(len(scale))
-    weights = np.linalg.solve(gram, scaled[known].T @ label_lag[known])
-    return dataset.drop_columns(["_lags", "_label_lag"]).append_column("_lag", pa.array(scaled @ weights))
+    x, y = lags[known], label_lag[known]
+    penalty = _PRIOR_ROWS * (y @ y) / max(len(y), 1)
+    weights, *_ = np.linalg.lstsq(x.T @ x + penalty * np.eye(x.shape[1]), x.T @ y, rcond=None)
+    return dataset.drop_columns(["_lags", "_label_lag"]).append_column("_lag", pa.array(lags @ weights))

@@ -7,6 +7,7 @@ The loop runs on an RDD, because a hundred passes over NumPy blocks have no use
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import combinations_with_replacement
 from operator import add
 from typing import NamedTuple
@@ -14,12 +15,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from troyline.models.boosting import to_bins
 from troyline.models.settings import Settings
-from troyline.models.trees import LEAF, Histograms, Nodes, draw_features, grow
+from troyline.models.trees import LEAF, Nodes, Penalties, draw_features, grow
 from troyline.models.vectors import matrix
 from troyline.runtime import shared_folder
 
@@ -37,6 +38,7 @@ _TREES_PER_CHECKPOINT = 50
 
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 20_000_000
+_SUMS_PER_MERGE = 64
 
 
 class _Block(NamedTuple):
@@ -47,23 +49,32 @@ class _Block(NamedTuple):
     row_hashes: np.ndarray
 
     def features(self) -> np.ndarray:
+        """The bins by row, in the form that trees descend."""
         return np.where(self.bins == _MISSING, np.float32("nan"), self.bins).T.copy()
 
     def after(self, trees: Sequence[Nodes]) -> "_Block":
+        """The block with what ``trees`` explain taken off its residuals."""
         return self._replace(residuals=self.residuals - _estimate(trees, self.features())) if trees else self
 
+    def take(self, rows: np.ndarray) -> "_Block":
+        """The rows at the positions ``rows``."""
+        return _Block(*[values.take(rows, axis=-1) for values in self])
+
     def sample(self, share: float, tree_no: int) -> "_Block":
         """The rows that a tree draws. It depends on their identity only, so a recomputed block agrees."""
         odd_multiplier = np.random.default_rng(tree_no).integers(2**64, dtype=np.uint64) | np.uint64(1)
-        drawn = np.flatnonzero((self.row_hashes * odd_multiplier) >> np.uint64(11) < share * 2**53)
-        return _Block(self.bins.take(drawn, axis=1), self.residuals[drawn], self.row_hashes[drawn])
+        return self.take(np.flatnonzero(self.row_hashes * odd_multiplier <= share * 2.0**64))
 
 
 def fit_pooled(examples: DataFrame, identity: Sequence[str], feature_count: int, settings: Settings) -> list[Nodes]:
     """Trees for the standardized ``features`` and ``label`` of ``examples``, whose rows differ in ``identity``."""
-    shared_folder(examples.sparkSession)
+    spark, row_count = examples.sparkSession, examples.count()
+    if not row_count:
+        return []
+    # Fails now, rather than at the first checkpoint, if the cluster names no folder for it.
+    shared_folder(spark)
     rows = examples.select("features", "label", F.xxhash64(*identity).alias("row_hash"))
-    blocks = _to_blocks(rows.repartition(_partition_count(examples), "row_hash"), feature_count)
+    blocks = _to_blocks(rows.repartition(_partition_count(spark, row_count), "row_hash"), feature_count)
     in_cache, trees, absorbed = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], [], 0
     try:
         for tree_no in range(settings.n_estimators):
@@ -72,9 +83,9 @@ def fit_pooled(examples: DataFrame, identity: Sequence[str], feature_count: int,
                 in_cache.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
                 if tree_no % _TREES_PER_CHECKPOINT == 0:
                     blocks.checkpoint()
-            levels = draw_features(feature_count, settings, np.random.default_rng(tree_no))
-            histograms = _histograms(blocks, trees[absorbed:], levels, settings.subsample, tree_no)
-            tree = grow(histograms, 1, levels, settings)
+            levels = draw_features(feature_count, [settings], np.random.default_rng(tree_no))
+            histograms = _PairHistograms(_drawn(blocks, settings.subsample, tree_no, trees[absorbed:]), levels)
+            tree = grow(histograms, levels, Penalties.of([settings]))
             trees.append(tree._replace(value=tree.value * settings.learning_rate))
             while len(in_cache) > 1:
                 in_cache.pop(0).unpersist()
@@ -103,11 +114,10 @@ def _estimate(trees: Sequence[Nodes], bins: np.ndarray) -> np.ndarray:
     return sum((tree.estimate(bins) for tree in trees), np.zeros(len(bins)))
 
 
-def _partition_count(examples: DataFrame) -> int:
+def _partition_count(spark: SparkSession, rows: int) -> int:
     """One partition per core if their size allows, since each task's start is paid for in every pass."""
-    count = examples.count()
-    most, fewest = math.ceil(count / _MIN_ROWS_PER_TASK), math.ceil(count / _MAX_ROWS_PER_TASK)
-    return max(1, fewest, min(most, examples.sparkSession.sparkContext.defaultParallelism))
+    most, fewest = math.ceil(rows / _MIN_ROWS_PER_TASK), math.ceil(rows / _MAX_ROWS_PER_TASK)
+    return max(1, fewest, min(most, spark.sparkContext.defaultParallelism))
 
 
 def _to_blocks(rows: DataFrame, feature_count: int) -> RDD:
@@ -128,62 +138,66 @@ def _absorb(blocks: RDD, trees: Sequence[Nodes]) -> RDD:
     return blocks.map(lambda block: tuple(_Block(*block).after(trees)))
 
 
-def _histograms(
-    blocks: RDD, pending: Sequence[Nodes], levels: Sequence[np.ndarray], share: float, tree_no: int
-) -> Histograms:
-    """Histograms for one tree, at one pass over the blocks for every two levels.
-
-    A pass counts by pairs of features. Whichever feature a node then splits on, its children's histograms are
-    among the pairs.
-    """
-    used = sorted({feature for features in levels for feature in features})
-    parents = None
-
-    def histograms(nodes: Nodes, first_open: int, features: np.ndarray) -> np.ndarray:
-        nonlocal parents
-
-        def of_partition(partition: Iterator[tuple]) -> Iterator[np.ndarray]:
-            pairs = len(used) * (len(used) + 1) // 2
-            total = np.zeros((pairs, 2, len(nodes.value) - first_open, _WIDTH, _WIDTH))
-            for block in partition:
-                _add_pairs(total, _Block(*block).sample(share, tree_no).after(pending), nodes, first_open, used)
-            yield total
-
-        if parents is None:
-            summed = blocks.mapPartitions(of_partition).treeReduce(add, _merge_depth(blocks))
-            by_pair = dict(zip(combinations_with_replacement(used, 2), summed))
-            by_pair.update({(second, first): cells.swapaxes(2, 3) for (first, second), cells in by_pair.items()})
-            cells = np.stack([by_pair[feature, feature].sum(axis=2) for feature in features], axis=2)
-            parents = first_open, by_pair
-        else:
-            cells, parents = _children(nodes, *parents, features), None
-        return np.moveaxis(cells, -1, 0).copy()
-
-    return histograms
-
+def _drawn(blocks: RDD, share: float, tree_no: int, unabsorbed: Sequence[Nodes]) -> RDD:
+    """The rows that one tree learns from, with their residuals up to date."""
+    return blocks.map(lambda block: _Block(*block).sample(share, tree_no).after(unabsorbed))
 
-def _merge_depth(blocks: RDD) -> int:
-    """Levels of merging such that no step takes in much more than 64 histograms."""
-    return max(1, math.ceil(math.log(max(blocks.getNumPartitions(), 1), 64)))
 
+class _PairHistograms:
+    """The histograms of one tree, at one pass over the blocks for every two levels.
 
-def _add_pairs(total: np.ndarray, block: _Block, nodes: Nodes, first_open: int, used: Sequence[int]) -> None:
-    # Slot 0 takes the rows whose leaf is closed.
-    at_root = np.zeros(len(block.residuals), np.intp)
-    slots = np.maximum(nodes.descend(block.features(), at_root) - first_open + 1, 0) if first_open else 1
-    bins, residuals = block.bins.astype(np.intp), np.round(block.residuals / _STEP) * _STEP
-    leading = (bins + slots * _WIDTH) * _WIDTH
-    for cells, (first, second) in zip(total, combinations_with_replacement(used, 2)):
-        index = leading[first] + bins[second]
-        for statistic, weights in zip(cells, (residuals, None)):
-            statistic += np.bincount(index, weights, statistic.size + _WIDTH**2).reshape(-1, _WIDTH, _WIDTH)[1:]
+    A pass sums by pairs of features. Whichever feature a node then splits on, its children's histograms follow
+    from the pairs with that feature. A pair's cells have the shape (first bins, second bins, 2, open nodes).
+    """
 
+    def __init__(self, blocks: RDD, levels: Sequence[np.ndarray]) -> None:
+        self._blocks = blocks
+        self._pairs = list(combinations_with_replacement(np.unique(levels), 2))
+        self._cells: dict[tuple[int, int], np.ndarray] = {}
+        self._first_parent = 0
 
-def _children(nodes: Nodes, first_parent: int, by_pair: dict, features: np.ndarray) -> np.ndarray:
-    sides = []
-    for parent in first_parent + np.flatnonzero(nodes.feature[first_parent:] != LEAF):
-        goes_right = np.arange(_WIDTH) > nodes.threshold[parent]
-        goes_right[_MISSING] = nodes.missing_right[parent]
-        pairs = np.stack([by_pair[nodes.feature[parent], feature][:, parent - first_parent] for feature in features], 1)
-        sides += [pairs[:, :, ~goes_right].sum(axis=2), pairs[:, :, goes_right].sum(axis=2)]
-    return np.stack(sides, axis=1)
+    def __call__(self, nodes: Nodes, first_open: int, features: np.ndarray) -> np.ndarray:
+        if self._cells:
+            by_feature = [self._of_children(nodes, feature) for feature in features[0]]
+            self._cells = {}
+        else:
+            self._sum_pairs(nodes, first_open)
+            by_feature = [self._cells[feature, feature].sum(axis=0) for feature in features[0]]
+        return np.stack(by_feature, axis=2)
+
+    def _sum_pairs(self, nodes: Nodes, first_open: int) -> None:
+        partial_sums = self._blocks.mapPartitions(partial(_pair_sums, self._pairs, nodes, first_open))
+        merge_levels = max(1, math.ceil(math.log(partial_sums.getNumPartitions(), _SUMS_PER_MERGE)))
+        for (first, second), cells in zip(self._pairs, partial_sums.treeReduce(add, merge_levels)):
+            self._cells[first, second], self._cells[second, first] = cells, cells.swapaxes(0, 1)
+        self._first_parent = first_open
+
+    def _of_children(self, nodes: Nodes, feature: int) -> np.ndarray:
+        sides = []
+        for slot in np.flatnonzero(nodes.feature[self._first_parent :] != LEAF):
+            parent = self._first_parent + slot
+            goes_right = np.append(np.arange(_MISSING) > nodes.threshold[parent], nodes.missing_right[parent])
+            cells = self._cells[nodes.feature[parent], feature][..., slot]
+            sides += [cells[~goes_right].sum(axis=0), cells[goes_right].sum(axis=0)]
+        return np.stack(sides, axis=-1)
+
+
+def _pair_sums(
+    pairs: Sequence[tuple[int, int]], nodes: Nodes, first_open: int, blocks: Iterator[_Block]
+) -> Iterator[np.ndarray]:
+    """One partition's cells for each pair of features."""
+    shape = (_WIDTH, _WIDTH, len(nodes.value) - first_open)
+    sums = np.zeros((len(pairs), 2, math.prod(shape)))
+    for block in blocks:
+        slots = np.zeros(len(block.residuals), np.intp)
+        if first_open:
+            slots = nodes.descend(block.features(), slots) - first_open
+            block, slots = block.take(np.flatnonzero(slots >= 0)), slots[slots >= 0]
+        residuals = np.round(block.residuals / _STEP) * _STEP
+        as_second = block.bins * np.intp(shape[2])
+        as_first = as_second * _WIDTH + slots
+        for (totals, counts), (first, second) in zip(sums, pairs):
+            cell = as_first[first] + as_second[second]
+            totals += np.bincount(cell, residuals, len(totals))
+            counts += np.bincount(cell, minlength=len(counts))
+    yield np.moveaxis(sums.reshape(len(pairs), 2, *shape), 1, 3)

@@ -25,7 +25,7 @@ from troyline.models.vectors import matrix
 from troyline.runtime import task_count
 
 # A task boosts fits side by side up to about this many rows and histogram bins.
-_LOT_SIZE = 48_000
+_LOT_SIZE = 80_000
 
 _FOREST_SCHEMA = (
     "root array<int>, feature array<int>, threshold array<double>, missing_right array<boolean>, "
@@ -126,20 +126,22 @@ def split_counts(models: DataFrame, problem: Problem) -> DataFrame:
 
 def _fits(examples: DataFrame, problem: Problem, settings: Settings | DataFrame, folds: Sequence[int]) -> DataFrame:
     """One row per dataset, setting and fold, holding its rows as arrays. In a partition, like fits are adjacent."""
-    key, fold = problem.key, F.col("fold")
+    key, fold, tasks = problem.key, F.col("fold"), task_count(examples.sparkSession)
     in_date_order = F.sort_array(F.collect_list(F.struct("obs_date", "fold", "label", "features")))
     datasets = examples.where(fold <= max(folds)).groupBy(key).agg(in_date_order.alias("rows"))
     if isinstance(settings, Settings):
         datasets = datasets.withColumns({name: F.lit(value) for name, value in asdict(settings).items()})
     else:
-        datasets = datasets.join(settings.select(key, *SETTING_NAMES), key)
+        # A dataset may have thousands of settings, which are spread out before the folds multiply them.
+        datasets = datasets.join(settings.select(key, *SETTING_NAMES), key).repartition(tasks, key, *SETTING_NAMES)
+    feature_share = F.col("settings.colsample_bytree") * F.col("settings.colsample_bylevel")
     held_out = F.filter("rows", lambda row: row["fold"] == fold)
     return (
         datasets.select(key, F.struct(*SETTING_NAMES).alias("settings"), "rows")
-        .repartition(task_count(examples.sparkSession), key, "settings")
-        .sortWithinPartitions(F.col("settings").dropFields("learning_rate"), F.size("rows"))
         .withColumn("fold", F.explode(F.lit(list(folds))))
         .withColumn("rows", F.filter("rows", lambda row: row["fold"] <= fold))
+        .repartition(tasks, key, "settings", fold)
+        .sortWithinPartitions("settings.n_estimators", "settings.max_depth", feature_share, F.size("rows"))
         .select(
             key,
             "settings",

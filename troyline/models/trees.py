@@ -14,11 +14,14 @@ from troyline.models.settings import Settings
 
 LEAF = -1
 
+# Sizes at which intermediate arrays still fit the processor's cache.
 _TREES_AT_ONCE = 32
+_CELLS_AT_ONCE = 12_000
 
 # Features whose scores are this close count as tied, so that the order of summation never picks one.
 _TIE = 1e-12
-_NO_GAIN = 1e-20
+
+_TINY = 1e-20
 
 
 class Nodes(NamedTuple):
@@ -64,41 +67,73 @@ class Nodes(NamedTuple):
         return total
 
 
-# Given the nodes so far, the first one that is still open and some features: the sums of residuals and the counts
-# of rows, in the shape (bins, 2, open nodes, features). The last bin holds the rows whose feature is missing.
-Histograms = Callable[[Nodes, int, np.ndarray], np.ndarray]
+class Penalties(NamedTuple):
+    """The settings that restrain splits and leaves, with one entry per tree or per node."""
+
+    min_child_weight: np.ndarray
+    reg_alpha: np.ndarray
+    reg_lambda: np.ndarray
+    gamma: np.ndarray
+
+    @classmethod
+    def of(cls, settings: Sequence[Settings]) -> "Penalties":
+        """Those of ``settings``. Where they are 0, a tiny value rules out empty divisions and splits without gain."""
+        own = cls(*[np.array([getattr(one, name) for one in settings], float) for name in cls._fields])
+        return own._replace(reg_lambda=own.reg_lambda.clip(_TINY), gamma=own.gamma.clip(_TINY))
+
+    def take(self, index: np.ndarray) -> "Penalties":
+        """The entries at ``index``."""
+        return Penalties(*[values[index] for values in self])
+
+    def leaf_value(self, total: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The best value for a leaf with ``rows`` residuals that sum to ``total``."""
+        return self._after_l1(total) / (rows + self.reg_lambda)
+
+    def score(self, total: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """By how much that value lowers the penalized squared error."""
+        return np.square(self._after_l1(total)) / (rows + self.reg_lambda)
+
+    def _after_l1(self, total: np.ndarray) -> np.ndarray:
+        alpha = self.reg_alpha
+        return total - np.minimum(np.maximum(total, -alpha), alpha) if np.count_nonzero(alpha) else total
 
 
-def draw_features(count: int, settings: Settings, random: np.random.Generator) -> list[np.ndarray]:
-    """For each level of one tree, the features it may split on."""
+# Given the nodes so far, the first one that is still open and some features for each tree: the sums of residuals and
+# the counts of rows, in the shape (bins, 2, features, open nodes). The last bin holds the rows whose feature is null.
+Histograms = Callable[[Nodes, int, np.ndarray], np.ndarray]
 
-    def draw(features: np.ndarray, share: float) -> np.ndarray:
-        size = max(1, int(share * len(features)))
-        return features if size == len(features) else np.sort(random.permutation(features)[:size])
 
-    for_tree = draw(np.arange(count), settings.colsample_bytree)
-    return [draw(for_tree, settings.colsample_bylevel) for _ in range(settings.max_depth)]
+def draw_features(count: int, settings: Sequence[Settings], random: np.random.Generator) -> list[np.ndarray]:
+    """For each level, a row per tree of the features that it may split on. Short rows repeat a feature."""
+    by_tree, by_level = np.array([[[one.colsample_bytree], [one.colsample_bylevel]] for one in settings]).swapaxes(0, 1)
+    per_tree = np.maximum(count * by_tree, 1).astype(int)
+    per_level = np.maximum(per_tree * by_level, 1).astype(int)
+    is_left_out = random.permutation(count) >= per_tree
+    places = np.arange(len(settings))[:, None], np.minimum(np.arange(per_level.max()), per_level - 1)
+    return [np.sort((random.random(count) + is_left_out).argsort()[places]) for _ in range(settings[0].max_depth)]
 
 
-def grow(histograms: Histograms, roots: int, levels: Sequence[np.ndarray], settings: Settings) -> Nodes:
-    """Grow a tree from each of the first ``roots`` nodes, level by level. Thresholds are bin numbers.
+def grow(histograms: Histograms, levels: Sequence[np.ndarray], penalties: Penalties) -> Nodes:
+    """Grow a tree for each entry of ``penalties``, level by level. The first nodes are their roots.
 
-    Ties go to the earlier feature, then the lower bin. Values are not yet shrunk by the learning rate.
+    Ties go to the earlier feature, then the lower bin. Thresholds are bin numbers, and values are not yet shrunk
+    by the learning rate.
     """
-    nodes, first_open = Nodes.roots(np.zeros(roots)), 0
+    nodes, first_open = Nodes.roots(np.zeros(len(penalties.gamma))), 0
     for features in levels:
-        split = _best_splits(histograms(nodes, first_open, features), settings)
-        nodes.value[first_open:] = _leaf_value(*split.whole, settings)
-        made = np.flatnonzero(split.gain >= max(settings.gamma, _NO_GAIN))
+        own = penalties.take(nodes.root[first_open:])
+        split = _best_splits(histograms(nodes, first_open, features), own)
+        values = own.leaf_value(*np.stack([split.whole, split.left, split.whole - split.left], axis=1))
+        nodes.value[first_open:] = values[0]
+        made = np.flatnonzero(split.gain >= own.gamma)
         if not len(made):
             break
         parents, first_open = first_open + made, len(nodes.value)
-        nodes.feature[parents] = features[split.feature[made]]
+        nodes.feature[parents] = features[nodes.root[parents], split.feature[made]]
         nodes.threshold[parents] = split.last_left_bin[made]
         nodes.missing_right[parents] = split.missing_right[made]
         nodes.left_child[parents] = first_open + 2 * np.arange(len(made))
-        values = np.array([_leaf_value(*side[:, made], settings) for side in (split.left, split.whole - split.left)])
-        nodes = Nodes.joined(nodes, Nodes.leaves(first_open, nodes.root[parents].repeat(2), values.T.ravel()))
+        nodes = Nodes.joined(nodes, Nodes.leaves(first_open, nodes.root[parents].repeat(2), values[1:, made].T.ravel()))
     return nodes
 
 
@@ -113,60 +148,43 @@ class _Splits(NamedTuple):
     left: np.ndarray
 
 
-def _best_splits(cells: np.ndarray, settings: Settings) -> _Splits:
-    """Score every bin of every node and feature as the end of a left side. Overwrites ``cells``."""
-    node_count, feature_count = cells.shape[2:]
+def _best_splits(cells: np.ndarray, penalties: Penalties) -> _Splits:
+    """Score every bin of every feature and node as the end of a left side. Overwrites ``cells``."""
+    node_count = cells.shape[3]
     cells = cells.reshape(len(cells), 2, -1)
     below, missing = cells[:-1], cells[-1]
     # Many times faster than cumsum along this axis.
     for lower, upper in pairwise(below):
         upper += lower
-    whole = below[-1] + missing
+    whole, node = below[-1] + missing, np.arange(cells.shape[2]) % node_count
 
     # Nulls go right, unless there are some and they score better on the left.
-    scores = _scores(below, np.zeros_like(missing), whole, settings)
-    top, nulls_left = scores.max(axis=0), np.zeros(missing.shape[1], bool)
+    scores = _scores(below, 0, whole, penalties.take(node))
+    top, nulls_left = scores.max(axis=0), np.zeros(len(node), bool)
     if len(gaps := np.flatnonzero(missing[1])):
-        mirrored = _scores(below.take(gaps, axis=2) + missing[:, gaps], missing[:, gaps], whole[:, gaps], settings)
+        with_nulls = below.take(gaps, axis=2) + missing[:, gaps]
+        mirrored = _scores(with_nulls, missing[1, gaps], whole[:, gaps], penalties.take(node[gaps]))
         is_better = (mirrored_top := mirrored.max(axis=0)) > top[gaps]
         better = gaps[is_better]
         scores[:, better], top[better], nulls_left[better] = mirrored[:, is_better], mirrored_top[is_better], True
 
-    by_node = top.reshape(node_count, feature_count)
-    feature = (by_node >= by_node.max(axis=1, keepdims=True) * (1 - _TIE)).argmax(axis=1)
-    best = np.arange(node_count) * feature_count + feature
+    by_feature = top.reshape(-1, node_count)
+    feature = (by_feature >= by_feature.max(axis=0) * (1 - _TIE)).argmax(axis=0)
+    best = feature * node_count + np.arange(node_count)
     last_left_bin = scores[:, best].argmax(axis=0)
     left, whole = below[last_left_bin, :, best].T + missing[:, best] * nulls_left[best], whole[:, best]
     # Where training saw no null, those that come later join the larger side.
     missing_right = np.where(missing[1, best], ~nulls_left[best], 2 * left[1] < whole[1])
-    return _Splits(top[best] - _score(*whole, settings), feature, last_left_bin, missing_right, whole, left)
+    return _Splits(top[best] - penalties.score(*whole), feature, last_left_bin, missing_right, whole, left)
 
 
-def _scores(left: np.ndarray, left_nulls: np.ndarray, whole: np.ndarray, settings: Settings) -> np.ndarray:
+def _scores(left: np.ndarray, left_nulls: np.ndarray | int, whole: np.ndarray, penalties: Penalties) -> np.ndarray:
     """The score of each candidate ``left`` side, 0 unless both sides are large enough and have more than nulls."""
-    total, rows = left[:, 0], left[:, 1]
-    scores = _score(total, rows, settings)
-    scores += _score(whole[0] - total, whole[1] - rows, settings)
-    fewest = np.maximum(settings.min_child_weight, left_nulls[1] + 1)
-    most = np.minimum(whole[1] - settings.min_child_weight, rows[-1] - 1)
-    scores[(rows < fewest) | (rows > most)] = 0
+    fewest = np.maximum(penalties.min_child_weight, left_nulls + 1)
+    most = np.minimum(whole[1] - penalties.min_child_weight, left[-1, 1] - 1)
+    scores, step = np.empty((len(left), len(most))), 1 + _CELLS_AT_ONCE // len(most)
+    for start in range(0, len(left), step):
+        total, rows = left[start : start + step].swapaxes(0, 1)
+        both = penalties.score(total, rows) + penalties.score(whole[0] - total, whole[1] - rows)
+        np.multiply(both, (rows >= fewest) & (rows <= most), out=scores[start : start + step])
     return scores
-
-
-def _score(total: np.ndarray, rows: np.ndarray, settings: Settings) -> np.ndarray:
-    score = np.square(_after_l1(total, settings))
-    score /= _after_l2(rows, settings)
-    return score
-
-
-def _leaf_value(total: np.ndarray, rows: np.ndarray, settings: Settings) -> np.ndarray:
-    return _after_l1(total, settings) / _after_l2(rows, settings)
-
-
-def _after_l1(total: np.ndarray, settings: Settings) -> np.ndarray:
-    return total - total.clip(-settings.reg_alpha, settings.reg_alpha) if settings.reg_alpha else total
-
-
-def _after_l2(rows: np.ndarray, settings: Settings) -> np.ndarray:
-    """Never zero: without a penalty, an addend too small to change any count keeps an empty side finite."""
-    return rows + (settings.reg_lambda or 1e-20)

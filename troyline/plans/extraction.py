@@ -111,18 +111,22 @@ def _as_history(by_kind: Mapping[str, DataFrame]) -> History:
     return History(by_kind[BARS], reduce(DataFrame.unionByName, [by_kind[kind] for kind in KINDS if kind != BARS]))
 
 
+def _of_kind(rows: DataFrame, kind: str, manifest: DataFrame) -> DataFrame:
+    return rows.join(manifest.where(F.col("kind") == kind), "series_id", "left_semi")
+
+
 def _starting_rows(store: Store, kind: str, manifest: DataFrame, seed: History | None) -> DataFrame:
-    """What a refresh of ``kind`` starts from. A series that left the manifest lives on only in earlier writes."""
     seed = seed or History.empty(store.spark)
-    rows = _staging_table(store, kind).read_or(seed.bars if kind == BARS else seed.values)
-    return rows.join(manifest.where(F.col("kind") == kind), "series_id", "left_semi")
+    return _staging_table(store, kind).read_or(_of_kind(seed.bars if kind == BARS else seed.values, kind, manifest))
 
 
 def _refresh(
     store: Store, as_of: date, kind: str, manifest: DataFrame, responses: DataFrame, seed: History | None
 ) -> DataFrame:
     refreshed = _RULES[kind](_starting_rows(store, kind, manifest, seed), responses.where(F.col("kind") == kind), as_of)
-    return _staging_table(store, kind).replace(refreshed, as_of.isoformat())
+    # A series that has left the manifest lives on only in earlier writes.
+    listed = _of_kind(refreshed, kind, manifest).sortWithinPartitions(POINT)
+    return _staging_table(store, kind).replace(listed, as_of.isoformat())
 
 
 def _status(manifest: DataFrame, responses: DataFrame, points: DataFrame) -> DataFrame:

@@ -9,15 +9,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from troyline.domain import BAR_COLUMNS, BARS, HISTORY_FLOOR, HOLDOUT_ROWS, POINT
+from troyline.domain import BAR_COLUMNS, BARS, HISTORY_FLOOR, HOLDOUT_ROWS, POINT, SERIES
 from troyline.functions.dates import is_weekend
 from troyline.functions.metrics import outside
 from troyline.operators.skew import with_group_summary
 from troyline.operators.windows import by_date, forward_fill, last_rows, with_previous, with_prior_range
 from troyline.sources.history import History
 
-_SERIES = ["series_id"]
-
 
 def duplicate_flags(lines: DataFrame) -> DataFrame:
     """Every line, with whether its date is repeated, whether it is the one kept, and whether the copies disagree."""
@@ -66,10 +64,10 @@ def audit(manifest: DataFrame, history: History, as_of: date) -> DataFrame:
 
 def gaps(values: DataFrame) -> DataFrame:
     """Each run of days without a value that lies between two days with one. ``null_days`` of them have a row."""
-    good_days = values.withColumn("position", F.row_number().over(by_date(_SERIES))).where("obs_value IS NOT NULL")
+    good_days = values.withColumn("position", F.row_number().over(by_date(SERIES))).where("obs_value IS NOT NULL")
     before = {"date_before": "obs_date", "value_before": "obs_value", "position_before": "position"}
     return (
-        with_previous(good_days, _SERIES, before)
+        with_previous(good_days, SERIES, before)
         .select(
             "series_id",
             F.date_add("date_before", 1).alias("gap_start"),
@@ -99,19 +97,19 @@ def consolidated(history: History, manifest: DataFrame) -> DataFrame:
 def repaired_bars(bars: DataFrame) -> DataFrame:
     """Bars with each null cell taken from the last day that had one, and the number of ``filled_cells``."""
     known_cells: Column = sum(F.col(name).isNotNull().cast("int") for name in BAR_COLUMNS)
-    filled = forward_fill(bars.withColumn("own_cells", known_cells), _SERIES, BAR_COLUMNS)
+    filled = forward_fill(bars.withColumn("own_cells", known_cells), SERIES, BAR_COLUMNS)
     return filled.withColumn("filled_cells", known_cells - F.col("own_cells")).drop("own_cells")
 
 
 def recent_weekday_bars(bars: DataFrame, count: int = HOLDOUT_ROWS) -> DataFrame:
     """Each series' latest ``count`` Monday-to-Friday bars that have an opening price."""
     traded = bars.where(~is_weekend("obs_date") & F.col("open_price").isNotNull())
-    return last_rows(traded, _SERIES, count).select(*POINT, "row_no", *BAR_COLUMNS)
+    return last_rows(traded, SERIES, count).select(*POINT, "row_no", *BAR_COLUMNS)
 
 
 def range_breaks(values: DataFrame) -> DataFrame:
     """Every day beside the value before it and the range of all earlier ones, flagged if it isn't strictly inside."""
-    ranged = with_prior_range(with_previous(values, _SERIES, {"previous_value": "obs_value"}), _SERIES, "obs_value")
+    ranged = with_prior_range(with_previous(values, SERIES, {"previous_value": "obs_value"}), SERIES, "obs_value")
     return ranged.withColumn("outside_range", outside(F.col("obs_value"), F.col("min_range"), F.col("max_range")))
 
 

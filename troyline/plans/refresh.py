@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from troyline.domain import BAR_COLUMNS, HISTORY_FLOOR, POINT, TARGET
+from troyline.domain import BAR_COLUMNS, HISTORY_FLOOR, SERIES, TARGET
 from troyline.operators.calendars import join_calendar
 from troyline.operators.dedupe import keep_last
 from troyline.operators.merge import upsert_cells
@@ -30,7 +30,7 @@ def merge_bars(stored: DataFrame, responses: DataFrame, as_of: date) -> DataFram
     drops_unlisted_days = F.col("drop_leading_nulls")
     is_dropped = (F.col("obs_date") < HISTORY_FLOOR) | (drops_unlisted_days & F.col("open_price").isNull())
     return (
-        upsert_cells(stored, batch, POINT)
+        upsert_cells(stored, batch, SERIES)
         .join(delivered.select("series_id", drops_unlisted_days), "series_id", "left")
         .where(drops_unlisted_days.isNull() | ~is_dropped)
         .drop("drop_leading_nulls")
@@ -52,7 +52,7 @@ def value_batch(stored: DataFrame, responses: DataFrame, as_of: date) -> DataFra
 
 def merge_values(stored: DataFrame, responses: DataFrame, as_of: date) -> DataFrame:
     """Merge in ``value_batch``. A fetch may open on a closed day, so its nulls never erase stored values."""
-    return upsert_cells(stored, value_batch(stored, responses, as_of), POINT)
+    return upsert_cells(stored, value_batch(stored, responses, as_of), SERIES)
 
 
 def rebuild_indicators(stored: DataFrame, responses: DataFrame, as_of: date) -> DataFrame:
@@ -69,8 +69,6 @@ def _delivered(responses: DataFrame) -> DataFrame:
     return responses.where(is_usable()).select("series_id", "kind", "lookback_rows", "drop_leading_nulls").distinct()
 
 
-def _filled(
-    entries: DataFrame, spans: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("series_id",)
-) -> DataFrame:
+def _filled(entries: DataFrame, spans: DataFrame, columns: Sequence[str], keys: Sequence[str] = SERIES) -> DataFrame:
     days = join_calendar(entries.select(*keys, "obs_date", *columns), spans, keys)
     return forward_fill(days, keys, columns)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from troyline.domain import OBSERVATIONS, POINT, TARGET
+from troyline.domain import OBSERVATIONS, POINT, SERIES, TARGET
 from troyline.operators.merge import upsert_cells
 from troyline.plans.refresh import value_batch
 from troyline.runtime import cached
@@ -33,8 +33,8 @@ def run_replay(store: Store, as_of: date, manifest: DataFrame, payloads: DataFra
         for batch_id, fetched_on in pending:
             batch = value_batch(stored, responses.where(F.col("batch_id") == batch_id), min(fetched_on, as_of))
             given_by = F.when(F.col("obs_value").isNotNull(), F.lit(batch_id).cast("bigint"))
-            merged = upsert_cells(stored, batch.withColumn("last_batch_id", given_by), POINT)
-            stored = table.replace(merged, _label(batch_id))
+            merged = upsert_cells(stored, batch.withColumn("last_batch_id", given_by), SERIES)
+            stored = table.replace(merged.sortWithinPartitions(POINT), _label(batch_id))
     return stored
 
 

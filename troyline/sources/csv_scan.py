@@ -45,6 +45,8 @@ def read_listed(listing: DataFrame, folder: str) -> DataFrame:
     missing = F.raise_error(F.concat(F.lit("listed file is missing: "), "file_path"))
     return (
         listing.select("file_id", "file_path")
+        # Even few texts should be spread over the tasks, not broadcast.
+        .hint("shuffle_hash")
         .join(found, "file_id", "left")
         .withColumn("csv_text", F.coalesce("csv_text", missing))
     )

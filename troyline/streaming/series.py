@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from troyline.domain import EMA_SPAN, POINT
+from troyline.domain import EMA_SPAN, POINT, SERIES
 from troyline.operators.calendars import repeat_daily
 from troyline.operators.dedupe import keep_last
 from troyline.operators.windows import by_date, forward_fill
@@ -16,7 +16,6 @@ from troyline.sources.history import VALUES_SCHEMA
 from troyline.sources.store import Store
 from troyline.streaming.sinks import UpsertTable, consume
 
-_SERIES = ["series_id"]
 _DELIVERY_SCHEMA = f"{VALUES_SCHEMA}, fetched_at timestamp_ntz, obs_id bigint"
 _SEED_BATCH = -1
 
@@ -53,8 +52,8 @@ def run_current_values(store: Store, deliveries: DataFrame, manifest: DataFrame,
 
     The state is one delivery per series, so it lives in a streaming aggregation.
     """
-    current = UpsertTable(store, "current_values", _DELIVERY_SCHEMA, _SERIES)
-    latest = keep_last(valued(deliveries).where(F.col("obs_date") <= as_of), _SERIES, ["obs_date", *RECENCY])
+    current = UpsertTable(store, "current_values", _DELIVERY_SCHEMA, SERIES)
+    latest = keep_last(valued(deliveries).where(F.col("obs_date") <= as_of), SERIES, ["obs_date", *RECENCY])
 
     def apply(changed: DataFrame, batch_no: int) -> None:
         if current.holds(batch_no):
@@ -79,7 +78,7 @@ def run_averages_and_ranges(store: Store, deliveries: DataFrame, span: int = EMA
     """
     values = UpsertTable(store, "values", _DELIVERY_SCHEMA, POINT, RECENCY)
     schema = f"series_id bigint, first_date date, last_date date, ema_{span} double, min_range double, max_range double"
-    summaries = UpsertTable(store, "summaries", schema, _SERIES)
+    summaries = UpsertTable(store, "summaries", schema, SERIES)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         arrived = values.upsert(keep_last(batch, POINT, RECENCY), batch_no)
@@ -119,7 +118,7 @@ def _reopened(days: DataFrame, deliveries: DataFrame, anchors: DataFrame) -> Dat
 def _filled_days(rows: DataFrame, as_of: date) -> DataFrame:
     has_own_value = F.col("obs_value").isNotNull() & ~F.col("is_filled")
     marked = rows.withColumn("own_date", F.when(has_own_value, F.col("obs_date")))
-    days = repeat_daily(forward_fill(marked, _SERIES, ["obs_value"]), _SERIES, as_of, extend_last=False)
+    days = repeat_daily(forward_fill(marked, SERIES, ["obs_value"]), SERIES, as_of, extend_last=False)
     is_filled = F.col("obs_value").isNotNull() & ~F.col("own_date").eqNullSafe(F.col("obs_date"))
     return days.select(*POINT, "obs_value", is_filled.alias("is_filled"))
 
@@ -128,7 +127,7 @@ def _summarize(values: DataFrame, span: int) -> DataFrame:
     # A value stands until the next one. The weights of those days are a geometric series, so no day is made.
     decay = F.lit((span - 1) / (span + 1))
     end = F.date_add(F.max("obs_date").over(Window.partitionBy("series_id")), 1)
-    replaced_on = F.coalesce(F.lead("obs_date").over(by_date(_SERIES)), end)
+    replaced_on = F.coalesce(F.lead("obs_date").over(by_date(SERIES)), end)
     weight = F.pow(decay, F.datediff(end, replaced_on)) - F.pow(decay, F.datediff(end, "obs_date"))
     return (
         values.withColumn("weight", weight)
