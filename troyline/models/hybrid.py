@@ -7,7 +7,7 @@ the features' relative distances from theirs. With little evidence it shrinks to
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,12 +24,8 @@ _PRIOR_ROWS = 10.0
 def with_lag_corrected_average(folded: DataFrame, problem: Problem, output: str) -> DataFrame:
     """Add ``output``, the fallback average plus its estimated lag, learned from the training rows only."""
     averages = {f"_average_{i}": name for i, name in enumerate(problem.features) if name != problem.fallback}
-    lags = [
-        F.expr(f"coalesce(try_divide(2 * (`{name}` - {average}), abs(`{name}`) + abs({average})), 0)")
-        for average, name in averages.items()
-    ]
-    fallback = F.col(problem.fallback)
-    label_lag = F.when(is_train(), F.try_divide(F.col(problem.label) - fallback, F.abs(fallback)))
+    lags = [F.coalesce(_relative_lag(name, average), F.lit(0.0)) for average, name in averages.items()]
+    label_lag, fallback = F.when(is_train(), _relative_lag(problem.label, problem.fallback)), F.col(problem.fallback)
     return (
         with_ewma(folded, [problem.key], averages)
         .select(*folded.columns, F.array(*lags).alias("_lags"), label_lag.alias("_label_lag"))
@@ -40,6 +36,11 @@ def with_lag_corrected_average(folded: DataFrame, problem: Problem, output: str)
     )
 
 
+def _relative_lag(value: str, average: str) -> Column:
+    """The difference as a share of the two's mean size, which stays within 2 even next to zero."""
+    return F.expr(f"2 * try_divide(`{value}` - `{average}`, abs(`{value}`) + abs(`{average}`))")
+
+
 def _with_estimated_lag(dataset: pa.Table) -> pa.Table:
     dataset = dataset.sort_by("obs_date")
     lags, label_lag = matrix(dataset["_lags"]), dataset["_label_lag"].to_numpy()

@@ -16,6 +16,9 @@ from troyline.operators.skew import with_group_summary
 from troyline.operators.windows import by_date, forward_fill, last_rows, with_previous, with_prior_range
 from troyline.sources.history import History
 
+# The share of the price by which a stored spread may be off through rounding alone.
+_SPREAD_TOLERANCE = 1e-9
+
 
 def duplicate_flags(lines: DataFrame) -> DataFrame:
     """Every line, with whether its date is repeated, whether it is the one kept, and whether the copies disagree."""
@@ -101,6 +104,28 @@ def repaired_bars(bars: DataFrame) -> DataFrame:
     return filled.withColumn("filled_cells", known_cells - F.col("own_cells")).drop("own_cells")
 
 
+def bar_contradictions(bars: DataFrame) -> DataFrame:
+    """Per series and ``fault``, how many bars contradict themselves that way, and when.
+
+    Filling carries each column on its own, so a filled bar may mix the numbers of different days.
+    """
+    high, low = F.col("high_price"), F.col("low_price")
+    faults = {
+        "high_below_low": high < low,
+        "open_outside_range": ~F.col("open_price").between(low, high),
+        "close_outside_range": ~F.col("close_price").between(low, high),
+        "spread_differs": F.abs(high - low - F.col("high_low")) > _SPREAD_TOLERANCE * F.abs(high),
+        "negative_volume": F.col("volume") < 0,
+    }
+    found = F.array(*[F.when(applies, fault) for fault, applies in faults.items()])
+    return (
+        bars.select(*POINT, F.explode(found).alias("fault"))
+        .where(F.col("fault").isNotNull())
+        .groupBy("series_id", "fault")
+        .agg(F.count("*").alias("bars"), F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date"))
+    )
+
+
 def recent_weekday_bars(bars: DataFrame, count: int = HOLDOUT_ROWS) -> DataFrame:
     """Each series' latest ``count`` Monday-to-Friday bars that have an opening price."""
     traded = bars.where(~is_weekend("obs_date") & F.col("open_price").isNotNull())

@@ -1,5 +1,6 @@
 """The exact results of ``deliveries``, stated in DuckDB's SQL."""
 
+from troyline.domain import SLOTS
 from troyline.queries.inputs_sql import DELIVERIES, NEWEST_DELIVERIES, STORED_VALUES, VALUED_DELIVERIES, days
 
 _LOG_CALENDAR = f"""(
@@ -37,6 +38,12 @@ SELECT series_id, lookback_rows, count(obs_id) AS revisions, count(DISTINCT obs_
 FROM series_manifest LEFT JOIN ({REVISIONS}) USING (series_id) WHERE lookback_rows IS NOT NULL GROUP BY ALL
 """
 
+REVISION_IMPACT = f"""
+SELECT panel_id, fetched_at::DATE AS revised_on, count(DISTINCT slot) AS revised_slots, count(*) AS revisions,
+       min(obs_date) AS rebuild_from
+FROM panel_members JOIN ({REVISIONS}) USING (series_id) WHERE slot IN {SLOTS} GROUP BY ALL
+"""
+
 VALUES_ON_CALENDAR = f"""
 SELECT series_id, obs_date, obs_value, c.series_id IS NOT NULL AS in_calendar, obs_id IS NOT NULL AS observed,
        (isodow(obs_date) - 1)::INT AS weekday_no, isodow(obs_date) > 5 AS is_weekend

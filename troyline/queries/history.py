@@ -21,6 +21,11 @@ def audit_history(spark: SparkSession, folder: str, as_of: date = STAGED_THROUGH
     return history_reports.audit(read(spark, folder, "series_manifest"), stored_history(spark, folder), as_of)
 
 
+def audit_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The ways in which each series' stored bars contradict themselves, such as an open above the day's high."""
+    return history_reports.bar_contradictions(stored_history(spark, folder).bars)
+
+
 def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The holes inside the stored value series, as date ranges to fetch again."""
     return history_reports.gaps(stored_history(spark, folder).values)

@@ -23,6 +23,12 @@ SELECT panel_id, count(*) AS members, count(*) - count(first_date) AS empty_memb
 FROM spans GROUP BY panel_id
 """
 
+TRIMMED_MEMBERS = f"""
+WITH {_MEMBER_ROWS}
+SELECT panel_id, slot, obs_date, series_id, value AS obs_value FROM member_rows r
+WHERE NOT EXISTS (SELECT 1 FROM spans s WHERE s.panel_id = r.panel_id AND s.first_date > r.obs_date)
+"""
+
 ALIGNED_PANELS = f"""
 WITH {_MEMBER_ROWS}
 SELECT panel_id, obs_date, list(value ORDER BY slot) AS slot_values, (count(*) - count(value))::INT AS null_slots
