@@ -52,7 +52,7 @@ def _days(random: Random, first: date, count: int, kept: float = 0.85) -> list[d
 
 
 def _manifest(random: Random) -> list[tuple]:
-    names = ["oil", "High Yield", "café", "a/b=c", "50%", 'say "x", y', " padded ", "007", ""]
+    names = ["oil", "High Yield", "café", "a/b=c", "50%", 'say "x", y', " padded ", "007", "", "two\nlines", "金" * 300]
     lookbacks = [None, 0, 1, 10, 10, 80]
     return [
         (i, random.choice(names), random.choice("pq"), f"S{i}", kind, random.choice(lookbacks), i % 3 == 0)

@@ -18,7 +18,7 @@ def test_an_export_has_one_sorted_headed_file_per_series_and_replaces_the_last(s
     for rows in (bars, bars[:2]):
         export_bars(frame(spark, BARS_SCHEMA, rows), frame(spark, "series_manifest", MANIFEST), store.table("csv"))
     [file] = Path(store.table("csv").latest().folder).rglob("*.csv")
-    assert file.parts[-3:-1] == ("series_id=1", "name=caf%25C3%25A9+oil%252B")
+    assert file.parts[-3:-1] == ("series_id=1", "name=caf__oil_")
     assert file.read_text("utf-8").splitlines() == [
         "date,café oil+ open,café oil+ high,café oil+ low,café oil+ close,café oil+ volume,café oil+ high-low",
         "2002-04-01,,,,,,",

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, run_sql, tuples
+from tests.support import frame, run_sql, stopped_during_write, tuples
 from troyline.domain import FEATURES
 from troyline.models.boosting import Booster, Fit
 from troyline.models.problem import PER_DATASET
@@ -129,6 +129,14 @@ def test_the_deployed_job_guards_scales_validates_and_records(spark, tables, sto
     assert validated[7] == pytest.approx(fold_errors_by_hand(rows.loc[7], DEPLOYED)[:, 1].mean())
 
 
+def test_a_stopped_refit_leaves_the_stored_scaler_and_models_matched(spark, tables, store):
+    folded = PER_DATASET.folded(datasets(spark, tables).where("dataset_id = 7"))
+    fitted = scoring.Valuer.fit(store, folded, PER_DATASET, Settings(n_estimators=1))
+    with stopped_during_write("models"):
+        scoring.Valuer.fit(store, folded.withColumn("cpi", F.lit(1.0)), PER_DATASET, Settings(n_estimators=1))
+    assert tuples(scoring.Valuer.load(store).scaler) == tuples(fitted.scaler)
+
+
 def test_the_backtest_refits_on_each_folds_training_side(spark, tables, rows):
     folds = indexed(learning.walk_forward_backtest(spark, tables), ["dataset_id", "fold"])
     bounds = indexed(run_sql(f"FROM ({SPLIT_BOUNDS}) WHERE fold <= 11", tables), ["dataset_id", "fold"])

@@ -63,6 +63,9 @@ def test_a_verdict_names_the_first_fault(spark):
         ("indicator", None, ""): "fetch_error",
         ("indicator", " \r\n\t", None): "empty_body",
         ("indicator", RATES + " and more", None): "not_json",
+        ("indicator", "[" * 100_000, None): "not_json",
+        ("indicator", "\0\0" + RATES, None): "not_json",
+        ("indicator", RATES.replace("null", '"\\ud800", 1e99999999999'), None): "ok",
         ("observations", RATES, None): "no_entries",
         ("indicator", '{"data": {"date": "2002-04-01", "value": "1"}}', None): "no_entries",
         ("bars", '{"Time Series (Daily)": [{"1. open": "1"}]}', None): "no_entries",

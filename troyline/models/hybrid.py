@@ -7,9 +7,8 @@ the features' relative distances from theirs. With little evidence it shrinks to
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from troyline.models.problem import Problem
 from troyline.models.vectors import matrix
@@ -23,29 +22,36 @@ _PRIOR_ROWS = 10.0
 
 def with_lag_corrected_average(folded: DataFrame, problem: Problem, output: str) -> DataFrame:
     """Add ``output``, the fallback average plus its estimated lag, learned from the training rows only."""
+    dataset = Window.partitionBy(problem.key)
+
+    def usual_size(value: str, average: str) -> Column:
+        return F.avg(F.when(is_train(), F.expr(f"(abs(`{value}`) + abs(`{average}`)) / 2"))).over(dataset)
+
+    def lag(value: str, average: str) -> Column:
+        # Dividing by the day's own size instead would blow it up next to zero.
+        return F.try_divide(F.expr(f"`{value}` - `{average}`"), usual_size(value, average))
+
     averages = {f"_average_{i}": name for i, name in enumerate(problem.features) if name != problem.fallback}
-    lags = [F.coalesce(_relative_lag(name, average), F.lit(0.0)) for average, name in averages.items()]
-    label_lag, fallback = F.when(is_train(), _relative_lag(problem.label, problem.fallback)), F.col(problem.fallback)
+    inputs = {
+        "_lags": F.array(*[F.coalesce(lag(name, average), F.lit(0.0)) for average, name in averages.items()]),
+        "_label_lag": F.when(is_train(), lag(problem.label, problem.fallback)),
+        "_label_size": F.coalesce(usual_size(problem.label, problem.fallback), F.lit(0.0)),
+    }
+    rows = with_ewma(folded, [problem.key], averages).withColumns(inputs).drop(*averages)
     return (
-        with_ewma(folded, [problem.key], averages)
-        .select(*folded.columns, F.array(*lags).alias("_lags"), label_lag.alias("_label_lag"))
-        .groupBy(problem.key)
-        .applyInArrow(_with_estimated_lag, StructType([*folded.schema]).add("_lag", "double"))
-        .withColumn(output, fallback + F.abs(fallback) * F.col("_lag"))
-        .drop("_lag")
+        rows.groupBy(problem.key)
+        .applyInArrow(_with_estimated_lag, rows.drop("_lags").schema)
+        .withColumn(output, F.col(problem.fallback) + F.col("_label_size") * F.col("_label_lag"))
+        .drop(*inputs)
     )
 
 
-def _relative_lag(value: str, average: str) -> Column:
-    """The difference as a share of the two's mean size, which stays within 2 even next to zero."""
-    return F.expr(f"2 * try_divide(`{value}` - `{average}`, abs(`{value}`) + abs(`{average}`))")
-
-
 def _with_estimated_lag(dataset: pa.Table) -> pa.Table:
+    """Replace the label's lag, known on training rows only, by its estimate on all rows."""
     dataset = dataset.sort_by("obs_date")
     lags, label_lag = matrix(dataset["_lags"]), dataset["_label_lag"].to_numpy()
     known = ~np.isnan(label_lag)
     x, y = lags[known], label_lag[known]
     penalty = _PRIOR_ROWS * (y @ y) / max(len(y), 1)
     weights, *_ = np.linalg.lstsq(x.T @ x + penalty * np.eye(x.shape[1]), x.T @ y, rcond=None)
-    return dataset.drop_columns(["_lags", "_label_lag"]).append_column("_lag", pa.array(lags @ weights))
+    return dataset.drop_columns(["_lags", "_label_lag"]).append_column("_label_lag", pa.array(lags @ weights))

@@ -7,6 +7,7 @@
 - ``backtest_estimates``, ``backtest_folds`` and ``backtest_summary``: the walk-forward validation.
 """
 
+import uuid
 from functools import partial
 from typing import NamedTuple
 
@@ -36,18 +37,26 @@ class Valuer(NamedTuple):
 
     @classmethod
     def fit(cls, store: Store, folded: DataFrame, problem: Problem, settings: Settings | DataFrame) -> "Valuer":
-        """Learn all three from the training rows and store them, the models last."""
-        label = F.col(problem.label)
-        limits = [F.min(label).alias("min_range"), F.max(label).alias("max_range")]
-        ranges = folded.where(is_train()).groupBy(problem.key).agg(*limits, F.max("obs_date").alias("trained_through"))
-        scaler, ranges = store.save_all(scaler=training_moments(folded, problem), training_ranges=ranges)
+        """Learn all three from the training rows, and store them under one label with the models last."""
+        ranges = (
+            folded.where(is_train())
+            .groupBy(problem.key)
+            .agg(
+                F.min(problem.label).alias("min_range"),
+                F.max(problem.label).alias("max_range"),
+                F.max("obs_date").alias("trained_through"),
+            )
+        )
+        fit_label = f"fit-{uuid.uuid4().hex}"
+        scaler, ranges = store.save_all(fit_label, scaler=training_moments(folded, problem), training_ranges=ranges)
         models = fit_models(problem.examples(folded, scaler), problem, settings)
-        return cls(scaler, ranges, store.save("models", models))
+        return cls(scaler, ranges, store.save("models", models, fit_label))
 
     @classmethod
     def load(cls, store: Store) -> "Valuer | None":
-        """What ``fit`` stored, if it ever finished."""
-        return cls(*[store.table(name).read() for name in cls._fields]) if store.table("models").latest() else None
+        """What the last ``fit`` that finished stored, never mixed with parts of one that was stopped."""
+        models = store.table("models").latest()
+        return models and cls(*[store.table(name).read(models.label) for name in cls._fields])
 
     def value(self, rows: DataFrame, problem: Problem) -> DataFrame:
         """The rows later than their model's training, with its ``predicted`` value and the guarded ``estimate``."""

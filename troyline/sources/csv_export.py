@@ -8,18 +8,20 @@ from troyline.operators.windows import by_date
 from troyline.runtime import batched_listing, task_count
 from troyline.sources.csv_scan import BAR_SUFFIXES
 from troyline.sources.store import StoredTable
-from troyline.sources.tables import doubles
 
 _LOCATION = ["series_id", "name"]
+_MAX_FOLDER_NAME = 200
+_DIALECT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False}
 
 
 def export_bars(bars: DataFrame, manifest: DataFrame, table: StoredTable) -> str:
     """Replace ``table`` by one date-sorted file per manifest series, and return the export's folder.
 
-    A series lies in ``series_id=<id>/name=<its name, URL-encoded>/``. Its header starts with ``date`` and
-    prefixes the other columns with the name. Spark writes one header for all files, so these go in as rows.
+    A series lies in ``series_id=<id>/name=<its name, made safe for a path>/``. Its header starts with ``date``
+    and prefixes the other columns with the name. Spark writes one header for all files, so these go in as rows.
     """
     name = F.col("series_name")
+    folder_name = F.substring(F.regexp_replace(name, r"[^\w.-]", "_"), 1, _MAX_FOLDER_NAME)
     header = F.struct(
         F.lit("date").alias("date"),
         *[F.concat(name, F.lit(f" {suffix}")).alias(column) for column, suffix in BAR_SUFFIXES.items()],
@@ -31,27 +33,29 @@ def export_bars(bars: DataFrame, manifest: DataFrame, table: StoredTable) -> str
     with_header = F.when(F.col("row_no") == 1, F.array(header, line)).otherwise(F.array(line))
     lines = (
         bars.repartition(task_count(table.spark), "series_id")
-        .join(manifest.select("series_id", name, F.url_encode(name).alias("name")), "series_id")
+        .join(manifest.select("series_id", name, folder_name.alias("name")), "series_id")
         .withColumn("row_no", F.row_number().over(by_date(["series_id"])))
         .select(*_LOCATION, "row_no", F.posexplode(with_header).alias("position", "cells"))
         .sortWithinPartitions(*_LOCATION, "row_no", "position")
         .select(*_LOCATION, "cells.*")
     )
-    writer = lines.write.partitionBy(*_LOCATION).options(escape='"', ignoreLeadingWhiteSpace=False, maxRecordsPerFile=0)
+    writer = lines.write.partitionBy(*_LOCATION).options(**_DIALECT, maxRecordsPerFile=0)
     return table.write_with(writer.csv).folder
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """What an export holds: one row per series and data line, with the line's position from 0 in ``row_no``."""
-    schema = f"date_text string, {doubles(*BAR_COLUMNS)}, series_id bigint, name string"
+    cells = ", ".join(f"{name} string" for name in ("date_text", *BAR_COLUMNS))
     with batched_listing(spark):
         # In multi-line mode no file is split, so its lines get rising ids.
-        lines = spark.read.csv(folder, schema, header=True, multiLine=True, escape='"', mode="FAILFAST")
+        lines = spark.read.csv(folder, f"{cells}, series_id bigint, name string", multiLine=True, **_DIALECT)
     in_file_order = Window.partitionBy("series_id").orderBy("read_order")
-    return lines.withColumn("read_order", F.monotonically_increasing_id()).select(
-        "series_id",
-        (F.row_number().over(in_file_order).cast("bigint") - 1).alias("row_no"),
-        F.coalesce(F.url_decode("name"), F.lit("")).alias("series_name"),
-        "date_text",
-        *BAR_COLUMNS,
+    name_in_header = F.regexp_replace(F.first("volume").over(in_file_order), rf" {BAR_SUFFIXES['volume']}\z", "")
+    row_no = F.row_number().over(in_file_order).cast("bigint") - 2
+    return (
+        lines.withColumn("read_order", F.monotonically_increasing_id())
+        .withColumns({"row_no": row_no, "series_name": name_in_header})
+        .where(F.col("row_no") >= 0)
+        .withColumns({name: F.col(name).cast("double") for name in BAR_COLUMNS})
+        .select("series_id", "row_no", "series_name", "date_text", *BAR_COLUMNS)
     )

@@ -36,35 +36,12 @@ def check_payloads(payloads: DataFrame, manifest: DataFrame) -> DataFrame:
     A usable payload has the verdict ``ok`` and its entries sorted by date, of a repeated date the last; its
     ``body`` is dropped. Any other keeps its body, has no entries, and its verdict names the first fault.
     """
-    body, entries = F.col("body"), F.col("entries")
-    # Passing the parse through a generator stops the optimizer from repeating it inside later filters.
-    parsed_once = F.inline(F.array(F.struct(is_json(body).alias("is_json"), _sorted_entries(body).alias("entries"))))
-    has_bad_value = F.exists(entries, lambda entry: parse_number(entry["value"]).isNull())
-    verdict = (
-        F.when(F.col("kind").isNull() | ~F.col("kind").isin(*KINDS), "unknown_series")
-        .when(F.col("fetch_error").isNotNull(), "fetch_error")
-        .when(is_blank(body), "empty_body")
-        .when(~F.col("is_json"), "not_json")
-        .when(F.get(entries, 0).isNull(), "no_entries")
-        .when(F.get(entries, 0)["obs_date"].isNull(), "bad_date")
-        .when((F.col("kind") == INDICATOR) & has_bad_value, "bad_value")
-        .otherwise("ok")
-    )
-    last_per_date = F.filter(entries, lambda entry, i: ~entry["obs_date"].eqNullSafe(F.get(entries, i + 1)["obs_date"]))
-    return (
-        payloads.join(manifest.drop("series_name", "symbol"), "series_id", "left")
-        # Besides removing copies, this spreads the bodies of a much-fetched series over all tasks.
-        .dropDuplicates(["payload_id"])
-        .select("*", parsed_once)
-        .withColumn("verdict", verdict)
-        .withColumns({"entries": F.when(is_usable(), last_per_date), "body": F.when(~is_usable(), body)})
-        .drop("is_json")
-    )
+    return _checked(payloads.join(manifest, "series_id", "left"))
 
 
 def check_payloads_of(payloads: DataFrame, manifest: DataFrame) -> DataFrame:
     """Like ``check_payloads``, for a part of the manifest: payloads of other series are left alone."""
-    return check_payloads(payloads.join(manifest, "series_id", "left_semi"), manifest)
+    return _checked(payloads.join(manifest, "series_id"))
 
 
 def rejected(responses: DataFrame) -> DataFrame:
@@ -105,6 +82,33 @@ def newest_entries(responses: DataFrame, *columns: str) -> DataFrame:
     return keep_last(typed_entries(responses).select(*POINT, *RECENCY, *columns), POINT, RECENCY)
 
 
+def _checked(payloads: DataFrame) -> DataFrame:
+    body, entries = F.col("body"), F.col("entries")
+    # Passing the parse through a generator stops the optimizer from repeating it inside later filters.
+    parsed_once = F.inline(F.array(F.struct(is_json(body).alias("is_json"), _sorted_entries(body).alias("entries"))))
+    has_bad_value = F.exists(entries, lambda entry: parse_number(entry["value"]).isNull())
+    verdict = (
+        F.when(F.col("kind").isNull() | ~F.col("kind").isin(*KINDS), "unknown_series")
+        .when(F.col("fetch_error").isNotNull(), "fetch_error")
+        .when(is_blank(body), "empty_body")
+        .when(~F.col("is_json"), "not_json")
+        .when(F.get(entries, 0).isNull(), "no_entries")
+        .when(F.get(entries, 0)["obs_date"].isNull(), "bad_date")
+        .when((F.col("kind") == INDICATOR) & has_bad_value, "bad_value")
+        .otherwise("ok")
+    )
+    last_per_date = F.filter(entries, lambda entry, i: ~entry["obs_date"].eqNullSafe(F.get(entries, i + 1)["obs_date"]))
+    return (
+        payloads.drop("series_name", "symbol")
+        # Besides removing copies, this spreads the bodies of a much-fetched series over all tasks.
+        .dropDuplicates(["payload_id"])
+        .select("*", parsed_once)
+        .withColumn("verdict", verdict)
+        .withColumns({"entries": F.when(is_usable(), last_per_date), "body": F.when(~is_usable(), body)})
+        .drop("is_json")
+    )
+
+
 def _sorted_entries(body: Column) -> Column:
     """A body's entries by date, then position. Those without a readable date come first."""
     kind = F.col("kind")

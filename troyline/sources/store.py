@@ -122,9 +122,9 @@ class Store:
         """Replace the table ``name`` by ``rows``, and return them as stored."""
         return self.table(name).replace(rows, label)
 
-    def save_all(self, **tables: DataFrame) -> list[DataFrame]:
+    def save_all(self, label: str | None = None, **tables: DataFrame) -> list[DataFrame]:
         """``save`` several tables side by side."""
-        return side_by_side(self.spark, *[partial(self.save, name, rows) for name, rows in tables.items()])
+        return side_by_side(self.spark, *[partial(self.save, name, rows, label) for name, rows in tables.items()])
 
     def area(self, name: str) -> "Store":
         """A root of its own inside this one."""

@@ -1,5 +1,6 @@
 """Keeping series current from a stream of typed deliveries."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -7,9 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from troyline.domain import EMA_SPAN, POINT, SERIES
+from troyline.functions.dates import month_start
 from troyline.operators.calendars import repeat_daily
 from troyline.operators.dedupe import keep_last
-from troyline.operators.windows import by_date, forward_fill
+from troyline.operators.windows import forward_fill
 from troyline.plans.deliveries import RECENCY, dated, valued
 from troyline.runtime import cached, side_by_side
 from troyline.sources.history import VALUES_SCHEMA
@@ -19,6 +21,12 @@ from troyline.streaming.sinks import UpsertTable, consume
 _DELIVERY_SCHEMA = f"{VALUES_SCHEMA}, fetched_at timestamp_ntz, obs_id bigint"
 _SEED_BATCH = -1
 
+# A stretch of a series. In its sum, the day i days before the last weighs (1 - decay) * decay ** i.
+_STRETCH_SCHEMA = (
+    "series_id bigint, first_date date, last_date date, last_value double, weighted_sum double, "
+    "min_range double, max_range double"
+)
+
 
 def run_incremental_refresh(store: Store, deliveries: DataFrame, seed: DataFrame, as_of: date) -> DataFrame:
     """Maintain one row per series and day, from its first date through its last but not after ``as_of``.
@@ -74,18 +82,24 @@ def run_current_values(store: Store, deliveries: DataFrame, manifest: DataFrame,
 def run_averages_and_ranges(store: Store, deliveries: DataFrame, span: int = EMA_SPAN) -> DataFrame:
     """Maintain each series' exponential mean over its filled days, and the range of its current values.
 
-    A revision can take back an extreme, so a touched series is summarized anew from its stored values.
+    A revision can take back an extreme, so nothing is kept as a running total. A batch summarizes the months that
+    it touches anew from their values, and then its series from their months.
     """
-    values = UpsertTable(store, "values", _DELIVERY_SCHEMA, POINT, RECENCY)
-    schema = f"series_id bigint, first_date date, last_date date, ema_{span} double, min_range double, max_range double"
-    summaries = UpsertTable(store, "summaries", schema, SERIES)
+    decay, month = (span - 1) / (span + 1), ["month_start", "series_id"]
+    values = UpsertTable(store, "values", f"{_DELIVERY_SCHEMA}, month_start date", POINT, RECENCY)
+    months = UpsertTable(store, "months", f"{_STRETCH_SCHEMA}, month_start date", month)
+    summaries = UpsertTable(store, "summaries", _STRETCH_SCHEMA, SERIES)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        arrived = values.upsert(keep_last(batch, POINT, RECENCY), batch_no)
-        summaries.upsert(_summarize(values.read_matching(arrived, "series_id"), span), batch_no)
+        newest = keep_last(batch, POINT, RECENCY).withColumn("month_start", month_start("obs_date"))
+        days = _one_day_stretches(values.read_matching(values.upsert(newest, batch_no), *month), decay)
+        changed = months.upsert(_join_stretches(days, month, decay), batch_no)
+        summaries.upsert(_join_stretches(months.read_matching(changed, "series_id"), SERIES, decay), batch_no)
 
     consume(valued(deliveries), store, apply)
-    return summaries.read()
+    mean = F.col("weighted_sum") / (1 - F.pow(decay, F.datediff("last_date", "first_date") + 1))
+    columns = ["series_id", "first_date", "last_date", mean.alias(f"ema_{span}"), "min_range", "max_range"]
+    return summaries.read().select(*columns)
 
 
 def _anchors(arrived: DataFrame, stored_days: DataFrame) -> DataFrame:
@@ -123,20 +137,33 @@ def _filled_days(rows: DataFrame, as_of: date) -> DataFrame:
     return days.select(*POINT, "obs_value", is_filled.alias("is_filled"))
 
 
-def _summarize(values: DataFrame, span: int) -> DataFrame:
-    # A value stands until the next one. The weights of those days are a geometric series, so no day is made.
-    decay = F.lit((span - 1) / (span + 1))
-    end = F.date_add(F.max("obs_date").over(Window.partitionBy("series_id")), 1)
-    replaced_on = F.coalesce(F.lead("obs_date").over(by_date(SERIES)), end)
-    weight = F.pow(decay, F.datediff(end, replaced_on)) - F.pow(decay, F.datediff(end, "obs_date"))
+def _one_day_stretches(values: DataFrame, decay: float) -> DataFrame:
+    day, value = F.col("obs_date"), F.col("obs_value")
+    return values.withColumns(
+        dict.fromkeys(["first_date", "last_date"], day)
+        | dict.fromkeys(["last_value", "min_range", "max_range"], value)
+        | {"weighted_sum": (1 - decay) * value}
+    )
+
+
+def _join_stretches(stretches: DataFrame, keys: Sequence[str], decay: float) -> DataFrame:
+    """Each group's stretches as one, with the days between two of them filled by the earlier one's last value.
+
+    The weights of those days are a geometric series, so the days themselves are never made.
+    """
+    end = F.max("last_date").over(Window.partitionBy(*keys))
+    next_start = F.lead("first_date").over(Window.partitionBy(*keys).orderBy("first_date"))
+    aging = F.pow(decay, F.datediff(end, "last_date"))
+    gap_weight = F.coalesce(F.pow(decay, F.datediff(end, next_start) + 1) - aging, F.lit(0.0))
     return (
-        values.withColumn("weight", weight)
-        .groupBy("series_id")
+        stretches.withColumn("share", aging * F.col("weighted_sum") + gap_weight * F.col("last_value"))
+        .groupBy(*keys)
         .agg(
-            F.min("obs_date").alias("first_date"),
-            F.max("obs_date").alias("last_date"),
-            (F.sum(F.col("weight") * F.col("obs_value")) / F.sum("weight")).alias(f"ema_{span}"),
-            F.min("obs_value").alias("min_range"),
-            F.max("obs_value").alias("max_range"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.max_by("last_value", "last_date").alias("last_value"),
+            F.sum("share").alias("weighted_sum"),
+            F.min("min_range").alias("min_range"),
+            F.max("max_range").alias("max_range"),
         )
     )

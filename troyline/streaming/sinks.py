@@ -66,14 +66,14 @@ class UpsertTable:
         """The current rows."""
         return self._current(self.all_versions())
 
-    def read_matching(self, batch: DataFrame, column: str) -> DataFrame:
-        """The current rows whose ``column``, which must not change within a key, occurs in ``batch``.
+    def read_matching(self, batch: DataFrame, *columns: str) -> DataFrame:
+        """The current rows whose ``columns``, which must not change within a key, occur in ``batch``.
 
-        Only those are shuffled, and the batch's range lets the scan skip the files of other days or runs.
+        Only those are resolved. The batch's range in the first column lets the scan skip other days' or runs' files.
         """
-        low, high = batch.agg(F.min(column), F.max(column)).first()
-        in_range = self.all_versions().where(F.col(column).between(low, high))
-        return self._current(in_range.join(batch.select(column).distinct(), column, "left_semi"))
+        low, high = batch.agg(F.min(columns[0]), F.max(columns[0])).first()
+        in_range = self.all_versions().where(F.col(columns[0]).between(low, high))
+        return self._current(in_range.join(batch.select(*columns).distinct(), list(columns), "left_semi"))
 
     def all_versions(self) -> DataFrame:
         """The current rows and up to ``merge_every`` that each replaced, with their ``batch_no``. Takes no shuffle."""
