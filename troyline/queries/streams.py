@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from troyline.models.problem import PER_DATASET
 from troyline.queries.inputs import LOG_END, datasets, history_if_any, store_at
 from troyline.sources.tables import Tables
-from troyline.streaming import estimates, responses, series
+from troyline.streaming import estimates, responses, series, summaries
 from troyline.streaming.backlog import stream_in_batches
 
 _REFRESH_BATCHES = 3
@@ -23,13 +23,13 @@ def incremental_refresh(spark: SparkSession, folder: str, root: str | None = Non
 def stream_current_value(spark: SparkSession, folder: str, root: str | None = None, as_of: date = LOG_END) -> DataFrame:
     """Each series' most recent value, and whether it has gone stale."""
     tables, store = Tables(spark, folder), store_at(spark, root, "current_value")
-    return series.run_current_values(store, tables.stream("observations"), tables.read("series_manifest"), as_of)
+    return summaries.run_current_values(store, tables.stream("observations"), tables.read("series_manifest"), as_of)
 
 
 def stream_ewma_range(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Each series' 30-day exponential mean and value range, kept current under late and revised deliveries."""
     tables, store = Tables(spark, folder), store_at(spark, root, "ewma_range")
-    return series.run_averages_and_ranges(store, tables.stream("observations"))
+    return summaries.run_averages_and_ranges(store, tables.stream("observations"))
 
 
 def stream_payload_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

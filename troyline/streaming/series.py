@@ -1,116 +1,73 @@
-"""Keeping series current from a stream of typed deliveries."""
+"""Keeping the filled daily series current from a stream of typed deliveries."""
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from troyline.domain import EMA_SPAN, POINT, SERIES
-from troyline.functions.dates import month_start
+from troyline.domain import POINT, SERIES
 from troyline.operators.calendars import repeat_daily
 from troyline.operators.dedupe import keep_last
 from troyline.operators.windows import forward_fill
-from troyline.plans.deliveries import RECENCY, dated, valued
+from troyline.plans.deliveries import DELIVERY_SCHEMA, RECENCY, dated
 from troyline.runtime import cached, side_by_side
 from troyline.sources.history import VALUES_SCHEMA
 from troyline.sources.store import Store
 from troyline.streaming.sinks import UpsertTable, consume
 
-_DELIVERY_SCHEMA = f"{VALUES_SCHEMA}, fetched_at timestamp_ntz, obs_id bigint"
+# Writes outside the stream only add days, and take negative numbers so that any batch may replace their rows.
 _SEED_BATCH = -1
 
-# A stretch of a series. In its sum, the day i days before the last weighs (1 - decay) * decay ** i.
-_STRETCH_SCHEMA = (
-    "series_id bigint, first_date date, last_date date, last_value double, weighted_sum double, "
-    "min_range double, max_range double"
-)
-
 
 def run_incremental_refresh(store: Store, deliveries: DataFrame, seed: DataFrame, as_of: date) -> DataFrame:
     """Maintain one row per series and day, from its first date through its last but not after ``as_of``.
 
     The table starts as the filled ``seed``. The newest delivery of a date replaces its value even when null, and
     ``is_filled`` marks a value carried from an earlier date. A batch rewrites each of its series only from the
-    earliest date that it touches.
+    earliest date that it touches. Values for later dates wait until a run's ``as_of`` has reached them.
     """
-    delivered = UpsertTable(store, "delivered_values", _DELIVERY_SCHEMA, POINT, RECENCY)
+    delivered = UpsertTable(store, "delivered_values", DELIVERY_SCHEMA, POINT, RECENCY)
     daily = UpsertTable(store, "daily_values", f"{VALUES_SCHEMA}, is_filled boolean", POINT)
-    # Seed rows after the as-of date wait among the deliveries, older than any of them.
-    never_fetched = {"fetched_at": F.lit(None).cast("timestamp_ntz"), "obs_id": F.lit(None).cast("bigint")}
-    side_by_side(
-        store.spark,
-        partial(daily.upsert, _filled_days(seed.withColumn("is_filled", F.lit(False)), as_of), _SEED_BATCH),
-        partial(delivered.upsert, seed.where(F.col("obs_date") > as_of).withColumns(never_fetched), _SEED_BATCH),
-    )
+
+    def rebuild_after(anchors: DataFrame, batch_no: int) -> None:
+        with cached(anchors):
+            rows = _reopened(daily.all_versions(), delivered.all_versions(), anchors)
+            daily.upsert(_filled_days(rows, as_of), batch_no)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         arrived = delivered.upsert(keep_last(batch, POINT, RECENCY), batch_no)
-        days = daily.all_versions()
-        with cached(_anchors(arrived, days)) as anchors:
-            daily.upsert(_filled_days(_reopened(days, delivered.all_versions(), anchors), as_of), batch_no)
+        rebuild_after(_anchors(arrived, daily.all_versions()), batch_no)
 
+    if daily.holds(_SEED_BATCH) and delivered.holds(_SEED_BATCH):
+        days = daily.all_versions()
+        rebuild_after(_anchors(_waiting(delivered.all_versions(), days), days), _SEED_BATCH - as_of.toordinal())
+    else:
+        # Seed rows that have to wait do so among the deliveries, as older than any of them.
+        never_fetched = {"fetched_at": F.lit(None).cast("timestamp_ntz"), "obs_id": F.lit(None).cast("bigint")}
+        side_by_side(
+            store.spark,
+            partial(daily.upsert, _filled_days(seed.withColumn("is_filled", F.lit(False)), as_of), _SEED_BATCH),
+            partial(delivered.upsert, seed.where(F.col("obs_date") > as_of).withColumns(never_fetched), _SEED_BATCH),
+        )
     consume(dated(deliveries), store, apply)
-    return daily.read().select(*POINT, "obs_value", "is_filled")
+    return daily.read()
 
 
-def run_current_values(store: Store, deliveries: DataFrame, manifest: DataFrame, as_of: date) -> DataFrame:
-    """Maintain each series' latest value up to ``as_of``, flagged as stale when older than the series' lookback.
+def _with_last_stored(rows: DataFrame, days: DataFrame) -> DataFrame:
+    return rows.join(days.groupBy("series_id").agg(F.max("obs_date").alias("last_stored")), "series_id", "left")
 
-    The state is one delivery per series, so it lives in a streaming aggregation.
-    """
-    current = UpsertTable(store, "current_values", _DELIVERY_SCHEMA, SERIES)
-    latest = keep_last(valued(deliveries).where(F.col("obs_date") <= as_of), SERIES, ["obs_date", *RECENCY])
-
-    def apply(changed: DataFrame, batch_no: int) -> None:
-        if current.holds(batch_no):
-            # The state advances only if the batch is computed, even one that was stored just before a stop.
-            changed.write.format("noop").mode("append").save()
-        current.upsert(changed, batch_no)
-
-    consume(latest, store, apply, mode="update")
-    return (
-        current.read()
-        .join(manifest, "series_id", "left")
-        .withColumn("age_days", F.datediff(F.lit(as_of), "obs_date"))
-        .withColumn("is_stale", F.col("age_days") > F.col("lookback_rows"))
-        .select(*POINT, "obs_value", "fetched_at", "age_days", "is_stale")
-    )
 
+def _waiting(deliveries: DataFrame, days: DataFrame) -> DataFrame:
+    """The delivered points that lie beyond their series' stored days."""
+    return _with_last_stored(deliveries, days).where("last_stored IS NULL OR obs_date > last_stored").select(*POINT)
 
-def run_averages_and_ranges(store: Store, deliveries: DataFrame, span: int = EMA_SPAN) -> DataFrame:
-    """Maintain each series' exponential mean over its filled days, and the range of its current values.
 
-    A revision can take back an extreme, so nothing is kept as a running total. A batch summarizes the months that
-    it touches anew from their values, and then its series from their months.
-    """
-    decay, month = (span - 1) / (span + 1), ["month_start", "series_id"]
-    values = UpsertTable(store, "values", f"{_DELIVERY_SCHEMA}, month_start date", POINT, RECENCY)
-    months = UpsertTable(store, "months", f"{_STRETCH_SCHEMA}, month_start date", month)
-    summaries = UpsertTable(store, "summaries", _STRETCH_SCHEMA, SERIES)
-
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        newest = keep_last(batch, POINT, RECENCY).withColumn("month_start", month_start("obs_date"))
-        days = _one_day_stretches(values.read_matching(values.upsert(newest, batch_no), *month), decay)
-        changed = months.upsert(_join_stretches(days, month, decay), batch_no)
-        summaries.upsert(_join_stretches(months.read_matching(changed, "series_id"), SERIES, decay), batch_no)
-
-    consume(valued(deliveries), store, apply)
-    mean = F.col("weighted_sum") / (1 - F.pow(decay, F.datediff("last_date", "first_date") + 1))
-    columns = ["series_id", "first_date", "last_date", mean.alias(f"ema_{span}"), "min_range", "max_range"]
-    return summaries.read().select(*columns)
-
-
-def _anchors(arrived: DataFrame, stored_days: DataFrame) -> DataFrame:
-    """For each series of a batch, the last stored day that the batch leaves as it is."""
-    last_days = stored_days.groupBy("series_id").agg(F.max("obs_date").alias("last_stored"))
-    return (
-        arrived.groupBy("series_id")
-        .agg(F.date_sub(F.min("obs_date"), 1).alias("last_untouched"))
-        .join(last_days, "series_id", "left")
-        .select("series_id", F.least("last_untouched", "last_stored").alias("anchor"))
-    )
+def _anchors(points: DataFrame, days: DataFrame) -> DataFrame:
+    """For each series, the last stored day that changes to ``points`` leave as it is."""
+    untouched = points.groupBy("series_id").agg(F.date_sub(F.min("obs_date"), 1).alias("last_untouched"))
+    anchor = F.least("last_untouched", "last_stored")
+    return _with_last_stored(untouched, days).select("series_id", anchor.alias("anchor"))
 
 
 def _reopened(days: DataFrame, deliveries: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -135,35 +92,3 @@ def _filled_days(rows: DataFrame, as_of: date) -> DataFrame:
     days = repeat_daily(forward_fill(marked, SERIES, ["obs_value"]), SERIES, as_of, extend_last=False)
     is_filled = F.col("obs_value").isNotNull() & ~F.col("own_date").eqNullSafe(F.col("obs_date"))
     return days.select(*POINT, "obs_value", is_filled.alias("is_filled"))
-
-
-def _one_day_stretches(values: DataFrame, decay: float) -> DataFrame:
-    day, value = F.col("obs_date"), F.col("obs_value")
-    return values.withColumns(
-        dict.fromkeys(["first_date", "last_date"], day)
-        | dict.fromkeys(["last_value", "min_range", "max_range"], value)
-        | {"weighted_sum": (1 - decay) * value}
-    )
-
-
-def _join_stretches(stretches: DataFrame, keys: Sequence[str], decay: float) -> DataFrame:
-    """Each group's stretches as one, with the days between two of them filled by the earlier one's last value.
-
-    The weights of those days are a geometric series, so the days themselves are never made.
-    """
-    end = F.max("last_date").over(Window.partitionBy(*keys))
-    next_start = F.lead("first_date").over(Window.partitionBy(*keys).orderBy("first_date"))
-    aging = F.pow(decay, F.datediff(end, "last_date"))
-    gap_weight = F.coalesce(F.pow(decay, F.datediff(end, next_start) + 1) - aging, F.lit(0.0))
-    return (
-        stretches.withColumn("share", aging * F.col("weighted_sum") + gap_weight * F.col("last_value"))
-        .groupBy(*keys)
-        .agg(
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-            F.max_by("last_value", "last_date").alias("last_value"),
-            F.sum("share").alias("weighted_sum"),
-            F.min("min_range").alias("min_range"),
-            F.max("max_range").alias("max_range"),
-        )
-    )
