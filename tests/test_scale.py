@@ -6,10 +6,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, tuples
+from tests.support import april, frame, tuples
+from troyline.domain import SERIES
+from troyline.operators.merge import upsert_cells
 from troyline.operators.skew import join_shared, value_changes, with_group_summary
 from troyline.queries import deliveries, evaluation, extraction, features, history, panels
 from troyline.runtime import session_setting
+from troyline.sources.history import VALUES_SCHEMA
 
 
 @pytest.fixture(autouse=True)
@@ -91,6 +94,13 @@ def test_a_window_comes_after_an_aggregation_that_combines_before_the_shuffle(sp
     ]
 
 
+def test_a_merge_takes_one_shuffle_and_leaves_each_series_in_one_partition(spark, capsys):
+    rows = frame(spark, VALUES_SCHEMA, [(key, april(day), 1.0) for key in range(5) for day in range(40)])
+    merged = upsert_cells(rows, rows, SERIES)
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(merged, capsys), re.MULTILINE)) == 1
+    assert merged.select("series_id", F.spark_partition_id()).distinct().count() == 5
+
+
 def test_scans_read_only_what_is_needed(spark, small_tables, capsys):
     def plan(query):
         return plan_of(query(spark, small_tables), capsys)

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -52,11 +53,12 @@ def test_only_an_absent_input_table_counts_as_empty(spark, tmp_path):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = Mock(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         fresh_root(SimpleNamespace(conf={}, sparkContext=context))
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
     assert fresh_root(configured).startswith("hdfs:///shared/troyline/")
+    context.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
 
 
 def test_publishing_keeps_every_digit_and_replaces_the_rows(spark, store):

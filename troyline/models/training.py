@@ -22,7 +22,7 @@ from troyline.models.problem import Problem
 from troyline.models.settings import SETTING_NAMES, Settings
 from troyline.models.trees import LEAF, Nodes
 from troyline.models.vectors import matrix
-from troyline.runtime import task_count
+from troyline.runtime import spread
 
 # A task boosts fits side by side up to about this many rows and histogram bins.
 _LOT_SIZE = 80_000
@@ -84,9 +84,8 @@ def apply_models(examples: DataFrame, models: DataFrame, problem: Problem) -> Da
             rows, predicted = rows.slice(0, 0), np.zeros(0)
         return rows.drop_columns("features").append_column("predicted", pa.array(predicted))
 
-    tasks = task_count(examples.sparkSession)
-    forests = models.withColumnRenamed(problem.key, "_owner").repartition(tasks, "_owner").groupBy("_owner")
-    return examples.repartition(tasks, problem.key).groupBy(problem.key).cogroup(forests).applyInArrow(predict, schema)
+    forests = spread(models.withColumnRenamed(problem.key, "_owner"), "_owner").groupBy("_owner")
+    return spread(examples, problem.key).groupBy(problem.key).cogroup(forests).applyInArrow(predict, schema)
 
 
 def node_table(models: DataFrame, problem: Problem) -> DataFrame:
@@ -126,21 +125,23 @@ def split_counts(models: DataFrame, problem: Problem) -> DataFrame:
 
 def _fits(examples: DataFrame, problem: Problem, settings: Settings | DataFrame, folds: Sequence[int]) -> DataFrame:
     """One row per dataset, setting and fold, holding its rows as arrays. In a partition, like fits are adjacent."""
-    key, fold, tasks = problem.key, F.col("fold"), task_count(examples.sparkSession)
+    key, fold = problem.key, F.col("fold")
     in_date_order = F.sort_array(F.collect_list(F.struct("obs_date", "fold", "label", "features")))
     datasets = examples.where(fold <= max(folds)).groupBy(key).agg(in_date_order.alias("rows"))
     if isinstance(settings, Settings):
         datasets = datasets.withColumns({name: F.lit(value) for name, value in asdict(settings).items()})
     else:
         # A dataset may have thousands of settings, which are spread out before the folds multiply them.
-        datasets = datasets.join(settings.select(key, *SETTING_NAMES), key).repartition(tasks, key, *SETTING_NAMES)
-    feature_share = F.col("settings.colsample_bytree") * F.col("settings.colsample_bylevel")
-    held_out = F.filter("rows", lambda row: row["fold"] == fold)
-    return (
+        datasets = spread(datasets.join(settings.select(key, *SETTING_NAMES), key), key, *SETTING_NAMES)
+    fits = (
         datasets.select(key, F.struct(*SETTING_NAMES).alias("settings"), "rows")
         .withColumn("fold", F.explode(F.lit(list(folds))))
         .withColumn("rows", F.filter("rows", lambda row: row["fold"] <= fold))
-        .repartition(tasks, key, "settings", fold)
+    )
+    feature_share = F.col("settings.colsample_bytree") * F.col("settings.colsample_bylevel")
+    held_out = F.filter("rows", lambda row: row["fold"] == fold)
+    return (
+        spread(fits, key, "settings", "fold")
         .sortWithinPartitions("settings.n_estimators", "settings.max_depth", feature_share, F.size("rows"))
         .select(
             key,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from troyline.functions.dates import days_through
 from troyline.operators.windows import by_date
+from troyline.runtime import spread
 
 
 def join_calendar(rows: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,7 +19,7 @@ def join_calendar(rows: DataFrame, spans: DataFrame, keys: Sequence[str]) -> Dat
     """
     days = spans.select(*keys, F.explode(days_through(F.col("start_date"), F.col("end_date"))).alias("obs_date"))
     values = [F.max(name).alias(name) for name in rows.columns if name not in days.columns]
-    return rows.unionByName(days, allowMissingColumns=True).repartition(*keys).groupBy(*days.columns).agg(*values)
+    return spread(rows.unionByName(days, allowMissingColumns=True), *keys).groupBy(*days.columns).agg(*values)
 
 
 def repeat_daily(

@@ -14,6 +14,7 @@ from troyline.functions.dates import is_weekend
 from troyline.functions.metrics import outside
 from troyline.operators.skew import with_group_summary
 from troyline.operators.windows import by_date, forward_fill, last_rows, with_previous, with_prior_range
+from troyline.runtime import spread
 from troyline.sources.history import History
 
 # The share of the price by which a stored spread may be off through rounding alone.
@@ -159,7 +160,8 @@ def span_errors(values: DataFrame, spans: Sequence[int] = (5, 10, 30, 60, 120))
     start = F.expr("struct(double(NULL) AS mean, 0D AS weight, 0D AS squares, 0L AS scored_rows)")
     days = F.collect_list(F.struct("obs_date", is_weekend("obs_date").alias("is_weekend"), "obs_value"))
     return (
-        values.groupBy("series_id")
+        spread(values, "series_id")
+        .groupBy("series_id")
         .agg(F.sort_array(days).alias("days"))
         .withColumn("span", F.explode(F.lit(list(spans))))
         .select("series_id", "span", F.inline(F.array(F.aggregate("days", start, step))))

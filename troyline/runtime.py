@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
+    """The folder that ``spark.checkpoint.dir`` names, made ready for checkpoints. Only a local session may lack it."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not _is_local(spark):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and not _is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="troyline-"))
-    return context.getCheckpointDir()
+    folder = folder or tempfile.mkdtemp(prefix="troyline-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def fresh_root(spark: SparkSession) -> str:
@@ -28,12 +28,16 @@ def fresh_root(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/troyline/{uuid.uuid4().hex}"
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage whose cost lies in computing or opening files rather than in bytes.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` for a stage whose cost lies in computing or opening files rather than in bytes.
 
-    Adaptive execution sizes tasks by bytes and would pack such a stage into too few of them. One machine has no
-    use for more tasks than cores, while a cluster may grow and has to redo the tasks of a lost executor.
+    Adaptive execution sizes tasks by bytes, and would pack such a stage into too few of them.
     """
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to keep every core busy. A cluster gets more, since it may grow or lose executors."""
     cores = spark.sparkContext.defaultParallelism
     return cores if _is_local(spark) else max(cores, shuffle_partitions(spark))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from troyline.domain import BAR_COLUMNS
 from troyline.operators.windows import by_date
-from troyline.runtime import batched_listing, task_count
+from troyline.runtime import batched_listing, spread
 from troyline.sources.csv_scan import BAR_SUFFIXES
 from troyline.sources.store import StoredTable
 
@@ -32,7 +32,7 @@ def export_bars(bars: DataFrame, manifest: DataFrame, table: StoredTable) -> str
     )
     with_header = F.when(F.col("row_no") == 1, F.array(header, line)).otherwise(F.array(line))
     lines = (
-        bars.repartition(task_count(table.spark), "series_id")
+        spread(bars, "series_id")
         .join(manifest.select("series_id", name, folder_name.alias("name")), "series_id")
         .withColumn("row_no", F.row_number().over(by_date(["series_id"])))
         .select(*_LOCATION, "row_no", F.posexplode(with_header).alias("position", "cells"))

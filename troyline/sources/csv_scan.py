@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from troyline.domain import BAR_COLUMNS
 from troyline.functions.parsing import is_integer, parse_date, parse_number
 from troyline.operators.dedupe import keep_last
-from troyline.runtime import batched_listing, task_count
+from troyline.runtime import batched_listing, spread
 from troyline.sources.store import StoredTable
 
 # How a file's header names each bar column, after the series' name and a space.
@@ -33,7 +33,7 @@ def read_files(spark: SparkSession, *paths: str) -> DataFrame:
 
 def lay_out(files: DataFrame, table: StoredTable) -> str:
     """Write each text as a file of its own, and return their folder. Paths may repeat, so ids locate the files."""
-    texts = files.repartition(task_count(table.spark), "file_id").select("file_id", "csv_text")
+    texts = spread(files, "file_id").select("file_id", "csv_text")
     return table.write_with(lambda folder: texts.write.partitionBy("file_id").text(folder, lineSep="\r\n")).folder
 
 
