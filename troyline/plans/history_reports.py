@@ -105,25 +105,24 @@ def repaired_bars(bars: DataFrame) -> DataFrame:
     return filled.withColumn("filled_cells", known_cells - F.col("own_cells")).drop("own_cells")
 
 
-def bar_contradictions(bars: DataFrame) -> DataFrame:
-    """Per series and ``fault``, how many bars contradict themselves that way, and when.
+def bar_faults(bars: DataFrame) -> DataFrame:
+    """Per series, how many bars lack a number or contradict themselves in each way, and the latest of them.
 
     Filling carries each column on its own, so a filled bar may mix the numbers of different days.
     """
     high, low = F.col("high_price"), F.col("low_price")
     faults = {
+        "incomplete": F.greatest(*[F.isnull(name) for name in BAR_COLUMNS]),
         "high_below_low": high < low,
         "open_outside_range": ~F.col("open_price").between(low, high),
         "close_outside_range": ~F.col("close_price").between(low, high),
         "spread_differs": F.abs(high - low - F.col("high_low")) > _SPREAD_TOLERANCE * F.abs(high),
         "negative_volume": F.col("volume") < 0,
     }
-    found = F.array(*[F.when(applies, fault) for fault, applies in faults.items()])
-    return (
-        bars.select(*POINT, F.explode(found).alias("fault"))
-        .where(F.col("fault").isNotNull())
-        .groupBy("series_id", "fault")
-        .agg(F.count("*").alias("bars"), F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date"))
+    return bars.groupBy("series_id").agg(
+        F.count("*").alias("bars"),
+        *[F.count_if(applies).alias(fault) for fault, applies in faults.items()],
+        F.max(F.when(F.greatest(*faults.values()), F.col("obs_date"))).alias("last_fault_date"),
     )
 
 

@@ -22,8 +22,8 @@ def audit_history(spark: SparkSession, folder: str, as_of: date = STAGED_THROUGH
 
 
 def audit_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """The ways in which each series' stored bars contradict themselves, such as an open above the day's high."""
-    return history_reports.bar_contradictions(stored_history(spark, folder).bars)
+    """How many of each series' bars are incomplete or contradict themselves, as with an open above the high."""
+    return history_reports.bar_faults(stored_history(spark, folder).bars)
 
 
 def history_gaps(spark: SparkSession, folder: str) -> DataFrame:

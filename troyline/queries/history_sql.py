@@ -26,17 +26,19 @@ audited AS (
 SELECT *, stored_rows > 0 AND surplus_rows + missing_days + null_dates = 0 AND days_behind <= 0 AS is_sound FROM audited
 """
 
-BAR_CONTRADICTIONS = f"""
+BAR_FAULTS = f"""
 WITH checked AS (
-    SELECT series_id, obs_date, high_price < low_price AS high_below_low,
+    SELECT series_id, obs_date, list_count([{", ".join(BAR_COLUMNS)}]) < 6 AS incomplete,
+           high_price < low_price AS high_below_low,
            open_price < low_price OR open_price > high_price AS open_outside_range,
            close_price < low_price OR close_price > high_price AS close_outside_range,
            abs(high_price - low_price - high_low) > 1e-9 * abs(high_price) AS spread_differs,
            volume < 0 AS negative_volume
     FROM {STORED_BARS})
-SELECT series_id, fault, count(*) AS bars, min(obs_date) AS first_date, max(obs_date) AS last_date
-FROM (UNPIVOT checked ON COLUMNS(* EXCLUDE (series_id, obs_date)) INTO NAME fault VALUE applies)
-WHERE applies GROUP BY ALL
+SELECT series_id, count(*) AS bars, count(nullif(COLUMNS(* EXCLUDE (series_id, obs_date)), false)),
+       max(obs_date) FILTER (incomplete OR high_below_low OR open_outside_range OR close_outside_range
+                             OR spread_differs OR negative_volume) AS last_fault_date
+FROM checked GROUP BY series_id
 """
 
 HISTORY_GAPS = f"""
