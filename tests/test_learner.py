@@ -1,15 +1,16 @@
 """The tree learner against a plain search over all splits, and the pooled learner against it in turn."""
 
 from dataclasses import replace
+from itertools import permutations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import frame
-from troyline.models.boosting import Booster, Fit, to_bins
-from troyline.models.pooled import CUTS, fit_pooled, pooled_estimate
+from troyline.models.boosting import Booster, Fit
+from troyline.models.pooled import fit_pooled, pooled_estimate
 from troyline.models.settings import DEPLOYED, Settings
+from troyline.models.shapley import contributions
 from troyline.models.trees import LEAF
 
 
@@ -100,7 +101,7 @@ def test_a_tree_keeps_to_its_share_of_the_features():
 def test_a_tree_learns_from_its_share_of_the_rows():
     features, labels = np.arange(400.0)[:, None], np.random.default_rng(4).normal(size=400)
     memorizing = Settings(max_depth=99, learning_rate=1, n_estimators=1, subsample=0.7, reg_lambda=0)
-    _, [forest] = boosted(Fit(features, labels, 400, memorizing), bins=None)
+    _, [forest] = boosted(Fit(features, labels, 400, memorizing))
     assert np.isclose(forest.estimate(features), labels).mean() == pytest.approx(0.7, abs=0.07)
 
 
@@ -114,18 +115,46 @@ def pooled(spark, features, labels, settings, partitions):
     rows = [(i, [None if np.isnan(x) else x for x in row], y) for i, (row, y) in enumerate(zip(features, labels))]
     examples = frame(spark, "id int, features array<double>, label double", rows).repartition(partitions)
     trees = fit_pooled(examples, ["id"], features.shape[1], settings)
-    return examples.select("id", pooled_estimate(trees, F.col("features"))).toArrow().sort_by("id")[1].to_numpy()
+    return examples.select("id", pooled_estimate(trees, "features")).toArrow().sort_by("id")[1].to_numpy()
 
 
 def test_training_across_partitions_equals_training_in_one_place(spark):
     features, labels = sample(5, rows=500)
     labels -= labels.mean()
     settings = Settings(max_depth=3, n_estimators=12, min_child_weight=8, reg_alpha=1.0, reg_lambda=2.0, gamma=4.0)
-    bins = to_bins(features, [CUTS] * 4)
-    _, [forest] = boosted(Fit(bins, labels, len(labels), settings))
-    np.testing.assert_allclose(pooled(spark, features, labels, settings, 3), forest.estimate(bins), atol=1e-4)
+    _, [forest] = boosted(Fit(features, labels, len(labels), settings))
+    np.testing.assert_allclose(pooled(spark, features, labels, settings, 3), forest.estimate(features), atol=1e-4)
 
 
 def test_sampled_pooled_training_does_not_depend_on_the_partitioning(spark):
-    inputs = (spark, *sample(6, rows=300), replace(DEPLOYED, n_estimators=3))
+    features, labels = sample(6, rows=3000)
+    inputs = (spark, features + np.random.default_rng(6).random(features.shape), labels, replace(DEPLOYED, n_estimators=3))
     np.testing.assert_array_equal(pooled(*inputs, 1), pooled(*inputs, 7))
+
+
+def test_both_learners_follow_a_skewed_feature_far_from_its_mean(spark):
+    x = np.append(np.random.default_rng(7).lognormal(0, 0.75, 2000) - 1.3, [2.3, 8.0])
+    settings = Settings(max_depth=3, n_estimators=8, learning_rate=0.7)
+    _, [forest] = boosted(Fit(x[:, None], x, len(x), settings))
+    np.testing.assert_allclose(forest.estimate(x[-2:, None]), [2.3, 8.0], atol=0.2)
+    np.testing.assert_allclose(pooled(spark, x[:, None], x, settings, 2)[-2:], [2.3, 8.0], rtol=0.15)
+
+
+def test_max_bin_restricts_splits_to_quantiles():
+    x = np.arange(100.0)
+    _, [forest] = boosted(Fit(x[:, None], x, 100, Settings(n_estimators=5)), max_bin=4)
+    assert set(forest.threshold[forest.feature != LEAF]) == {24, 49, 74}
+
+
+def test_contributions_are_shapley_values_over_all_orders_of_the_features():
+    features, labels = sample(8, rows=46)
+    features[:, 3] = 1.0
+    _, [forest] = boosted(Fit(features, labels, 40, Settings(max_depth=3, n_estimators=6)))
+    shares, orders = contributions(forest, features, np.arange(46) < 40), list(permutations(range(4)))
+    for row, own in zip(features[40:], shares):
+        expected = np.zeros(4)
+        for order in orders:
+            mixed = [np.where(np.isin(range(4), order[:known]), row, features[:40]) for known in range(5)]
+            expected[list(order)] += np.diff([forest.estimate(rows).mean() for rows in mixed]) / len(orders)
+        np.testing.assert_allclose(own, expected, atol=1e-12)
+    assert not shares[:, 3].any()

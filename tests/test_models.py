@@ -115,6 +115,16 @@ def test_the_node_table_reproduces_the_estimates_and_the_feature_ranking(spark,
     assert ranking.groupby("feature").split_count.sum().idxmax() == "silver_open"
 
 
+def test_contributions_add_up_to_each_holdout_estimate(spark, tables, predicted, holdout):
+    explained = indexed(learning.explain_valuations(spark, tables), [*DAY, "feature"])
+    np.testing.assert_array_equal(explained.feature_value.unstack()[list(FEATURES)], holdout[list(FEATURES)])
+    days = explained.groupby(DAY).agg({"contribution": "sum", "base_value": "first", "gold_open_pred": "first"})
+    np.testing.assert_array_equal(days.gold_open_pred, predicted.gold_open_pred[holdout.index])
+    np.testing.assert_allclose(days.base_value + days.contribution, days.gold_open_pred, atol=1e-9)
+    means = predicted[predicted.split == "train"].gold_open_pred.groupby("dataset_id").mean()
+    np.testing.assert_allclose(days.base_value.groupby("dataset_id").first(), means)
+
+
 def test_the_deployed_job_guards_scales_validates_and_records(spark, tables, store, predicted, rows, holdout):
     results = indexed(scoring.run_train_and_score(store, datasets(spark, tables), PER_DATASET))
     pd.testing.assert_frame_equal(results[[*FEATURES, "gold_open"]], holdout[[*FEATURES, "gold_open"]])

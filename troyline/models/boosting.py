@@ -6,10 +6,7 @@ from typing import NamedTuple
 import numpy as np
 
 from troyline.models.settings import Settings
-from troyline.models.trees import LEAF, Nodes, Penalties, draw_features, grow
-
-# Splits are sought at up to this many quantiles of each feature.
-BINS = 64
+from troyline.models.trees import LeftSides, Nodes, Penalties, draw_features, grow
 
 
 class Fit(NamedTuple):
@@ -20,29 +17,25 @@ class Fit(NamedTuple):
     train_rows: int
     settings: Settings
 
-    def keeps_step_with(self, other: "Fit") -> bool:
-        """Whether both grow as many trees of the same depth."""
-        ours, theirs = self.settings, other.settings
-        return (ours.n_estimators, ours.max_depth) == (theirs.n_estimators, theirs.max_depth)
+    @property
+    def pace(self) -> tuple[int, int]:
+        """How many trees it grows, and how deep."""
+        return self.settings.n_estimators, self.settings.max_depth
 
 
 class Booster:
-    """Fits that keep step with each other, boosted together so that they share the cost of each array operation.
+    """Fits of one pace, boosted together so that they share the cost of each array operation.
 
     A model depends neither on its held-out rows nor on the models beside it.
     """
 
-    def __init__(self, fits: Sequence[Fit], bins: int | None = BINS) -> None:
-        """With ``bins=None``, every training value is tried as a split."""
-        # Freeing one large block makes the C allocator keep its pages, rather than return them after every level.
-        np.empty(30 * 2**20, np.uint8)
+    def __init__(self, fits: Sequence[Fit], max_bin: int | None = None) -> None:
+        """Every training value is tried as a split, or with ``max_bin`` that many quantiles of each feature."""
         sizes = [len(fit.labels) for fit in fits]
         self._settings, self._trees_grown = [fit.settings for fit in fits], 0
         self._penalties = Penalties.of(self._settings)
         self._rates = np.array([fit.settings.learning_rate for fit in fits])
         self._means = np.array([fit.labels[: fit.train_rows].mean() for fit in fits])
-        self._cuts = [_cuts(fit.features[: fit.train_rows], bins or fit.train_rows) for fit in fits]
-        self._width = 1 + max(1, *(len(column) for cuts in self._cuts for column in cuts))
 
         # One entry per model and row.
         self._model = np.repeat(np.arange(len(fits)), sizes)
@@ -51,26 +44,34 @@ class Booster:
         self._subsample = np.repeat([fit.settings.subsample for fit in fits], sizes)
         self._labels = np.concatenate([fit.labels for fit in fits])
         self._estimates = self._means[self._model]
-        self._bins = np.vstack([to_bins(fit.features, cuts) for fit, cuts in zip(fits, self._cuts)])
-        self._cells = np.nan_to_num(self._bins, nan=self._width - 1).astype(np.min_scalar_type(self._width)).ravel()
+        self._features = np.vstack([_binned(fit, max_bin) if max_bin else fit.features for fit in fits])
+
+        # One row per feature: each model's training rows by rising value, sorted here once for all trees.
+        spans = zip(np.cumsum(sizes) - sizes, [fit.train_rows for fit in fits])
+        self._order = np.hstack([at + self._features[at : at + size].T.copy().argsort() for at, size in spans])
+        self._sorted = np.take_along_axis(self._features.T, self._order, axis=1)
+        self._is_null = np.isnan(self._features.T).copy()
 
     def add_tree(self) -> Nodes:
         """Grow one more tree for every model, rooted at the model's number."""
         self._trees_grown += 1
         random = np.random.default_rng(self._trees_grown)
-        levels = draw_features(self._bins.shape[1], self._settings, random)
-        is_drawn = random.random(self._position.max() + 1)[self._position] < self._subsample
-        sample, reached = np.flatnonzero(is_drawn & ~self._held_out), self._model
-
-        def histograms(nodes: Nodes, first_open: int, features: np.ndarray) -> np.ndarray:
+        levels = draw_features(self._features.shape[1], self._settings, random)
+        is_drawn = (random.random(self._position.max() + 1)[self._position] < self._subsample) & ~self._held_out
+        residuals, reached = np.where(is_drawn, self._labels - self._estimates, 0), self._model
+        # As whole multiples of a tiny unit, residuals add up exactly, whatever lies before them in a running sum.
+        units = np.ldexp(1.0, np.frexp(np.bincount(self._model, np.abs(residuals)))[1].clip(-900) - 61)
+        multiples = np.rint(residuals / units[self._model]).astype(np.int64)
+
+        def sides_of(nodes: Nodes, first_open: int, features: np.ndarray) -> LeftSides:
             nonlocal reached
-            reached = nodes.descend(self._bins, reached)
-            rows = sample[reached[sample] >= first_open]
-            return self._histograms(rows, reached[rows] - first_open, len(nodes.value) - first_open, features)
+            reached, count = nodes.descend(self._features, reached), len(nodes.value) - first_open
+            slots = np.where(is_drawn & (reached >= first_open), reached - first_open, count)
+            return self._left_sides(slots, multiples, units[nodes.root[first_open:]], features)
 
-        nodes = grow(histograms, levels, self._penalties)
+        nodes = grow(sides_of, levels, self._penalties)
         nodes.value[:] *= self._rates[nodes.root]
-        self._estimates += nodes.value[nodes.descend(self._bins, reached)]
+        self._estimates += nodes.value[nodes.descend(self._features, reached)]
         return nodes
 
     def held_out_estimates(self) -> list[np.ndarray]:
@@ -86,47 +87,44 @@ class Booster:
         return np.sqrt(squares / np.where(rows, rows, np.nan)).reshape(-1, 2)
 
     def forests(self, trees: Sequence[Nodes]) -> list[Nodes]:
-        """Each model's own nodes out of the results of ``add_tree``, with thresholds in the features' units.
-
-        Its first tree is a single leaf with the mean label.
-        """
+        """Each model's own nodes out of the results of ``add_tree``. Its first tree is one leaf, the mean label."""
         trees = [Nodes.roots(self._means), *trees]
         sizes = [len(tree.value) for tree in trees]
         nodes, offsets = Nodes.joined(*trees), np.repeat(np.cumsum(sizes) - sizes, sizes)
-        by_model = np.split(np.argsort(nodes.root, kind="stable"), np.cumsum(np.bincount(nodes.root))[:-1])
         forests = []
-        for own, cuts in zip(by_model, self._cuts):
+        for own in np.split(np.argsort(nodes.root, kind="stable"), np.cumsum(np.bincount(nodes.root))[:-1]):
             forest = Nodes(*[field[own] for field in nodes])
             for pointers in (forest.root, forest.left_child):
                 pointers[:] = np.searchsorted(own, pointers + offsets[own])
-            splits = forest.feature != LEAF
-            first_cut = np.cumsum([0, *map(len, cuts)])[forest.feature[splits]]
-            forest.threshold[splits] = np.concatenate(cuts)[first_cut + forest.threshold[splits].astype(int)]
             forests.append(forest)
         return forests
 
-    def _histograms(self, rows: np.ndarray, node: np.ndarray, node_count: int, features: np.ndarray) -> np.ndarray:
-        residuals, row_starts = self._labels[rows] - self._estimates[rows], rows * self._bins.shape[1]
-        rows_per_model = np.bincount(self._model[rows], minlength=len(features))
-        cells = np.empty((self._width, 2, features.shape[1], node_count))
-        for i, feature in enumerate(features.T):
-            cell = self._cells[row_starts + feature.repeat(rows_per_model)] * np.intp(node_count) + node
-            for statistic, weights in enumerate((residuals, None)):
-                cells[:, statistic, i] = np.bincount(cell, weights, self._width * node_count).reshape(self._width, -1)
-        return cells
-
-
-def to_bins(features: np.ndarray, cuts: Sequence[np.ndarray]) -> np.ndarray:
-    """For each value the number of the first of its feature's ``cuts`` that it doesn't exceed. NaN stays."""
-    bins = np.column_stack([own.searchsorted(column) for own, column in zip(cuts, features.T)])
-    return np.where(np.isnan(features), np.nan, bins)
-
-
-def _cuts(features: np.ndarray, bins: int) -> list[np.ndarray]:
-    """For each feature the upper ends of its bins: all distinct values if they fit, else evenly ranked ones."""
-    cuts = []
-    for column in np.sort(features.T):
-        values = column[~np.isnan(column)]
-        distinct = np.unique(values)
-        cuts.append(distinct if len(distinct) <= bins else values[np.arange(1, bins + 1) * len(values) // bins - 1])
-    return cuts
+    def _left_sides(self, slots: np.ndarray, multiples: np.ndarray, units: np.ndarray, used: np.ndarray) -> LeftSides:
+        """``slots`` has each row's open node, or the number after the last if the row takes no part."""
+        count = len(units)
+        sizes = np.bincount(slots, minlength=count + 1)[:count]
+        keys = slots.astype(np.min_scalar_type(count)).take(self._order[used])
+        cells = keys.argsort(kind="stable")[:, : sizes.sum()] + used[:, None] * self._order.shape[1]
+        values, running = self._sorted.take(cells), multiples.take(self._order.take(cells)).cumsum(axis=1)
+        starts = (np.cumsum(sizes) - sizes).repeat(sizes)
+        running -= np.append(0, running[0])[starts]
+        is_end = np.zeros(values.shape, bool)
+        is_end[:, :-1] = (values[:, :-1] < values[:, 1:]) & (starts[:-1] == starts[1:])
+
+        feature, row = np.divmod(np.flatnonzero(self._is_null[used]), len(slots))
+        cell, shape = feature * (count + 1) + slots[row], (2, len(used), count + 1)
+        weights = multiples[row] * np.append(units, 0)[slots[row]], None
+        nulls = np.reshape([np.bincount(cell, weight, shape[1] * shape[2]) for weight in weights], shape)
+        rows = np.arange(1.0, len(starts) + 1) - starts
+        return LeftSides(sizes, values, running * units.repeat(sizes), rows, is_end, nulls)
+
+
+def _binned(fit: Fit, max_bin: int) -> np.ndarray:
+    """The features with each training value raised to the next of at most ``max_bin`` evenly ranked ones."""
+    features = fit.features.copy()
+    for column in features[: fit.train_rows].T:
+        values = np.sort(column[is_known := ~np.isnan(column)])
+        if len(np.unique(values)) > max_bin:
+            cuts = values[np.arange(1, max_bin + 1) * len(values) // max_bin - 1]
+            column[is_known] = cuts[cuts.searchsorted(column[is_known])]
+    return features

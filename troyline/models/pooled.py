@@ -1,203 +1,121 @@
 """One boosted-tree model over the rows of all datasets, trained across the cluster.
 
-The rows stay where they are, binned into cached blocks. In each pass every task sums its residuals into
-histograms, Spark adds these up in a tree, and the sum, whose size doesn't depend on the data, decides the splits.
-The loop runs on an RDD, because a hundred passes over NumPy blocks have no use for query planning.
+Features are binned at their quantiles. Each level of a tree is then one aggregation of the residuals by node, feature
+and bin, whose size doesn't depend on the data, and from which the splits are chosen. Trees are SQL expressions, so
+no row ever leaves the JVM.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import combinations_with_replacement
-from operator import add
-from typing import NamedTuple
+from itertools import batched
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from troyline.models.boosting import to_bins
 from troyline.models.settings import Settings
-from troyline.models.trees import LEAF, Nodes, Penalties, draw_features, grow
-from troyline.models.vectors import matrix
+from troyline.models.trees import LEAF, LeftSides, Nodes, Penalties, draw_features, grow
 from troyline.runtime import shared_folder
 
-# Standardized features share one grid of split points, which thus needs no pass over the data.
-CUTS = np.linspace(-2.25, 2.25, 31)
-_MISSING = len(CUTS) + 1
-_WIDTH = _MISSING + 1
+DEFAULT_MAX_BIN = 256
+
+# Quantiles are read off counts in cells of this width, which is relative for large values. Unlike a sketch's, such
+# counts don't depend on how the rows are partitioned.
+_CELL_WIDTH = 2.0**-10
 
 # Residuals are rounded to this step. Their sums are then exact, whatever the order in which tasks finish.
 _STEP = 2.0**-16
 
-# How often the blocks absorb the latest trees, and how often their lineage is cut.
-_TREES_PER_UPDATE = 10
-_TREES_PER_CHECKPOINT = 50
-
-_MIN_ROWS_PER_TASK = 10_000
-_MAX_ROWS_PER_TASK = 20_000_000
-_SUMS_PER_MERGE = 64
-
-
-class _Block(NamedTuple):
-    """Some rows: their bins by feature, their residuals and a hash of their identity. Cached as a plain tuple."""
-
-    bins: np.ndarray
-    residuals: np.ndarray
-    row_hashes: np.ndarray
-
-    def features(self) -> np.ndarray:
-        """The bins by row, in the form that trees descend."""
-        return np.where(self.bins == _MISSING, np.float32("nan"), self.bins).T.copy()
-
-    def after(self, trees: Sequence[Nodes]) -> "_Block":
-        """The block with what ``trees`` explain taken off its residuals."""
-        return self._replace(residuals=self.residuals - _estimate(trees, self.features())) if trees else self
-
-    def take(self, rows: np.ndarray) -> "_Block":
-        """The rows at the positions ``rows``."""
-        return _Block(*[values.take(rows, axis=-1) for values in self])
-
-    def sample(self, share: float, tree_no: int) -> "_Block":
-        """The rows that a tree draws. It depends on their identity only, so a recomputed block agrees."""
-        odd_multiplier = np.random.default_rng(tree_no).integers(2**64, dtype=np.uint64) | np.uint64(1)
-        return self.take(np.flatnonzero(self.row_hashes * odd_multiplier <= share * 2.0**64))
+_TREES_PER_CHECKPOINT = 10
 
 
-def fit_pooled(examples: DataFrame, identity: Sequence[str], feature_count: int, settings: Settings) -> list[Nodes]:
+def fit_pooled(
+    examples: DataFrame, identity: Sequence[str], feature_count: int, settings: Settings, max_bin: int | None = None
+) -> list[Nodes]:
     """Trees for the standardized ``features`` and ``label`` of ``examples``, whose rows differ in ``identity``."""
-    spark, row_count = examples.sparkSession, examples.count()
-    if not row_count:
+    shared_folder(examples.sparkSession)
+    if examples.isEmpty():
         return []
-    # Fails now, rather than at the first checkpoint, if the cluster names no folder for it.
-    shared_folder(spark)
-    rows = examples.select("features", "label", F.xxhash64(*identity).alias("row_hash"))
-    blocks = _to_blocks(rows.repartition(_partition_count(spark, row_count), "row_hash"), feature_count)
-    in_cache, trees, absorbed = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], [], 0
-    try:
-        for tree_no in range(settings.n_estimators):
-            if tree_no - absorbed == _TREES_PER_UPDATE:
-                blocks, absorbed = _absorb(blocks, trees[absorbed:]), tree_no
-                in_cache.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
-                if tree_no % _TREES_PER_CHECKPOINT == 0:
-                    blocks.checkpoint()
+    cuts = quantile_cuts(examples, feature_count, max_bin or DEFAULT_MAX_BIN)
+    rows, trees = _binned(examples, identity, cuts).hint("rebalance"), []
+    for numbers in batched(range(settings.n_estimators), _TREES_PER_CHECKPOINT):
+        rows, residual = rows.checkpoint(), "residual"
+        for tree_no in numbers:
+            drawn = rows.where(f"pmod(xxhash64(row_hash, {tree_no}), {2**32}) < {round(settings.subsample * 2**32)}")
             levels = draw_features(feature_count, [settings], np.random.default_rng(tree_no))
-            histograms = _PairHistograms(_drawn(blocks, settings.subsample, tree_no, trees[absorbed:]), levels)
-            tree = grow(histograms, levels, Penalties.of([settings]))
-            trees.append(tree._replace(value=tree.value * settings.learning_rate))
-            while len(in_cache) > 1:
-                in_cache.pop(0).unpersist()
-    finally:
-        for cached_blocks in in_cache:
-            cached_blocks.unpersist()
+            tree = grow(partial(_left_sides, drawn, residual), levels, Penalties.of([settings]))
+            tree.value[:] *= settings.learning_rate
+            residual += f" - {_descent(tree, _bin, tree.value)}"
+            for node in np.flatnonzero(tree.feature != LEAF):
+                tree.threshold[node] = cuts[tree.feature[node]][int(tree.threshold[node])]
+            trees.append(tree)
+        rows = rows.withColumn("residual", F.expr(residual))
     return trees
 
 
-def pooled_estimate(trees: Sequence[Nodes], features: Column) -> Column:
-    """The standardized label that ``trees`` estimate from a vector of standardized ``features``."""
-
-    @F.arrow_udf("double")
-    def estimate(vectors: pa.Array) -> pa.Array:
-        return pa.array(_estimate(trees, _binned(vectors)))
-
-    return estimate(features)
-
-
-def _binned(vectors: pa.Array) -> np.ndarray:
-    features = matrix(vectors)
-    return to_bins(features, [CUTS] * features.shape[1])
-
-
-def _estimate(trees: Sequence[Nodes], bins: np.ndarray) -> np.ndarray:
-    return sum((tree.estimate(bins) for tree in trees), np.zeros(len(bins)))
-
-
-def _partition_count(spark: SparkSession, rows: int) -> int:
-    """One partition per core if their size allows, since each task's start is paid for in every pass."""
-    most, fewest = math.ceil(rows / _MIN_ROWS_PER_TASK), math.ceil(rows / _MAX_ROWS_PER_TASK)
-    return max(1, fewest, min(most, spark.sparkContext.defaultParallelism))
-
-
-def _to_blocks(rows: DataFrame, feature_count: int) -> RDD:
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bins = np.nan_to_num(_binned(batch["features"]), nan=_MISSING).astype(np.uint8).T
-            arrays = [bins, batch["label"].to_numpy(), batch["row_hash"].to_numpy()]
-            yield pa.record_batch([[array.tobytes()] for array in arrays], names=_Block._fields)
-
-    def unpack(row: Sequence[bytes]) -> tuple:
-        bins, residuals, row_hashes = map(np.frombuffer, row, (np.uint8, np.float64, np.uint64))
-        return bins.reshape(feature_count, -1), residuals, row_hashes
-
-    return rows.mapInArrow(pack, "bins binary, residuals binary, row_hashes binary").rdd.map(unpack)
-
-
-def _absorb(blocks: RDD, trees: Sequence[Nodes]) -> RDD:
-    return blocks.map(lambda block: tuple(_Block(*block).after(trees)))
-
-
-def _drawn(blocks: RDD, share: float, tree_no: int, unabsorbed: Sequence[Nodes]) -> RDD:
-    """The rows that one tree learns from, with their residuals up to date."""
-    return blocks.map(lambda block: _Block(*block).sample(share, tree_no).after(unabsorbed))
-
-
-class _PairHistograms:
-    """The histograms of one tree, at one pass over the blocks for every two levels.
-
-    A pass sums by pairs of features. Whichever feature a node then splits on, its children's histograms follow
-    from the pairs with that feature. A pair's cells have the shape (first bins, second bins, 2, open nodes).
-    """
-
-    def __init__(self, blocks: RDD, levels: Sequence[np.ndarray]) -> None:
-        self._blocks = blocks
-        self._pairs = list(combinations_with_replacement(np.unique(levels), 2))
-        self._cells: dict[tuple[int, int], np.ndarray] = {}
-        self._first_parent = 0
-
-    def __call__(self, nodes: Nodes, first_open: int, features: np.ndarray) -> np.ndarray:
-        if self._cells:
-            by_feature = [self._of_children(nodes, feature) for feature in features[0]]
-            self._cells = {}
-        else:
-            self._sum_pairs(nodes, first_open)
-            by_feature = [self._cells[feature, feature].sum(axis=0) for feature in features[0]]
-        return np.stack(by_feature, axis=2)
-
-    def _sum_pairs(self, nodes: Nodes, first_open: int) -> None:
-        partial_sums = self._blocks.mapPartitions(partial(_pair_sums, self._pairs, nodes, first_open))
-        merge_levels = max(1, math.ceil(math.log(partial_sums.getNumPartitions(), _SUMS_PER_MERGE)))
-        for (first, second), cells in zip(self._pairs, partial_sums.treeReduce(add, merge_levels)):
-            self._cells[first, second], self._cells[second, first] = cells, cells.swapaxes(0, 1)
-        self._first_parent = first_open
-
-    def _of_children(self, nodes: Nodes, feature: int) -> np.ndarray:
-        sides = []
-        for slot in np.flatnonzero(nodes.feature[self._first_parent :] != LEAF):
-            parent = self._first_parent + slot
-            goes_right = np.append(np.arange(_MISSING) > nodes.threshold[parent], nodes.missing_right[parent])
-            cells = self._cells[nodes.feature[parent], feature][..., slot]
-            sides += [cells[~goes_right].sum(axis=0), cells[goes_right].sum(axis=0)]
-        return np.stack(sides, axis=-1)
-
-
-def _pair_sums(
-    pairs: Sequence[tuple[int, int]], nodes: Nodes, first_open: int, blocks: Iterator[_Block]
-) -> Iterator[np.ndarray]:
-    """One partition's cells for each pair of features."""
-    shape = (_WIDTH, _WIDTH, len(nodes.value) - first_open)
-    sums = np.zeros((len(pairs), 2, math.prod(shape)))
-    for block in blocks:
-        slots = np.zeros(len(block.residuals), np.intp)
-        if first_open:
-            slots = nodes.descend(block.features(), slots) - first_open
-            block, slots = block.take(np.flatnonzero(slots >= 0)), slots[slots >= 0]
-        residuals = np.round(block.residuals / _STEP) * _STEP
-        as_second = block.bins * np.intp(shape[2])
-        as_first = as_second * _WIDTH + slots
-        for (totals, counts), (first, second) in zip(sums, pairs):
-            cell = as_first[first] + as_second[second]
-            totals += np.bincount(cell, residuals, len(totals))
-            counts += np.bincount(cell, minlength=len(counts))
-    yield np.moveaxis(sums.reshape(len(pairs), 2, *shape), 1, 3)
+def pooled_estimate(trees: Sequence[Nodes], features: str) -> Column:
+    """The standardized label that ``trees`` estimate from the column of standardized ``features``."""
+    leaves = [F.expr(_descent(tree, lambda feature: f"`{features}`[{feature}]", tree.value)) for tree in trees]
+    return F.aggregate(F.array(*leaves).cast("array<double>"), F.lit(0.0), lambda total, leaf: total + leaf)
+
+
+def quantile_cuts(examples: DataFrame, feature_count: int, max_bin: int) -> list[np.ndarray]:
+    """For each feature, the values that end up to ``max_bin`` bins of about equally many rows."""
+    values = examples.select(F.posexplode("features").alias("feature", "value")).dropna()
+    cells = values.groupBy("feature", F.floor(F.asinh("value") / _CELL_WIDTH)).agg(F.max("value"), F.count("*"))
+    feature, cell, highest, rows = [column.to_numpy() for column in cells.toArrow().columns]
+    cuts = []
+    for own in (np.flatnonzero(feature == number) for number in range(feature_count)):
+        own = own[np.argsort(cell[own])]
+        if len(own) > max_bin:
+            own = own[np.unique(np.cumsum(rows[own]).searchsorted(np.linspace(0, rows[own].sum(), max_bin + 1)[1:]))]
+        cuts.append(highest[own])
+    return cuts
+
+
+def _bin(feature: int) -> str:
+    return f"bin_{feature}"
+
+
+def _binned(examples: DataFrame, identity: Sequence[str], cuts: Sequence[np.ndarray]) -> DataFrame:
+    values = {f"value_{feature}": F.col("features")[feature] for feature in range(len(cuts))}
+    bins = [_bin(feature) for feature in range(len(cuts))]
+    # A bucket leaves out its upper end, and there must be two even for a feature without values.
+    splits = [[-np.inf, *(np.nextafter(own, np.inf).tolist() or [0.0]), np.inf] for own in cuts]
+    rows = examples.select("features", F.col("label").alias("residual"), F.xxhash64(*identity).alias("row_hash"))
+    rows = Bucketizer(splitsArray=splits, inputCols=list(values), outputCols=bins, handleInvalid="keep").transform(
+        rows.withColumns(values)
+    )
+    return rows.select("residual", "row_hash", *[F.col(name).cast("int").alias(name, metadata={}) for name in bins])
+
+
+def _descent(tree: Nodes, column: Callable[[int], str], results: np.ndarray, node: int = 0) -> str:
+    """An SQL expression for the entry of ``results`` at the leaf that a row reaches."""
+    if tree.feature[node] == LEAF:
+        return f"double('{results[node]}')"
+    left, right = (_descent(tree, column, results, tree.left_child[node] + side) for side in (0, 1))
+    value, threshold = column(tree.feature[node]), f"double('{tree.threshold[node]}')"
+    if tree.missing_right[node]:
+        return f"if({value} <= {threshold}, {left}, {right})"
+    return f"if({value} > {threshold}, {right}, {left})"
+
+
+def _left_sides(rows: DataFrame, residual: str, nodes: Nodes, first_open: int, features: np.ndarray) -> LeftSides:
+    count = len(nodes.value) - first_open
+    slot = _descent(nodes, _bin, np.arange(len(nodes.value)) - first_open)
+    sums = (
+        rows.selectExpr(f"int({slot}) AS slot", f"rint(({residual}) / {_STEP}) AS steps", *map(_bin, features))
+        .selectExpr("slot", "steps", f"posexplode(array({', '.join(map(_bin, features))}))")
+        .where("slot >= 0")
+        .groupBy("pos", "slot", "col")
+        .agg(F.sum("steps"), F.count("*"))
+    )
+    feature, slot, bin_no, steps, counts = [column.fill_null(-1).to_numpy() for column in sums.toArrow().columns]
+    width = bin_no.max(initial=0) + 2
+    cells = np.zeros((2, len(features), count, width))
+    cells[:, feature, slot, bin_no] = steps * _STEP, counts
+    running = cells.cumsum(axis=3)
+    is_end = (cells[1] > 0) & (running[1] < running[1, ..., -2:-1])
+    by_feature = [part.reshape(len(features), -1) for part in (np.indices(is_end.shape)[2], *running, is_end)]
+    return LeftSides(np.full(count, width), *by_feature, cells[..., -1])

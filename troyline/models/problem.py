@@ -12,7 +12,11 @@ from troyline.operators.splits import assign_folds, split_holdout
 
 @dataclass(frozen=True)
 class Problem:
-    """Estimate ``label`` from ``features`` for each ``key``, taking ``fallback`` outside the training range."""
+    """Estimate ``label`` from ``features`` for each ``key``, taking ``fallback`` outside the training range.
+
+    A dataset's trees try every training value as a split. ``max_bin`` restricts them to that many quantiles of each
+    feature. The pooled model always splits at quantiles, by default 256.
+    """
 
     key: str
     features: tuple[str, ...] = FEATURES
@@ -20,6 +24,7 @@ class Problem:
     fallback: str = LABEL_AVERAGE
     holdout_rows: int = HOLDOUT_ROWS
     folds: int = FOLDS
+    max_bin: int | None = None
 
     @property
     def validation_folds(self) -> range:

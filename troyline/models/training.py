@@ -1,14 +1,15 @@
 """Fitting and applying one model per dataset.
 
-``examples`` are folded rows that went through ``Problem.examples``. Spark turns them into one row per fit, that
-is per dataset, setting and fold, and spreads the fits over the cluster. A dataset has one row per date, so the
-calendar bounds the size of a fit, and the work grows by their number.
+``examples`` are folded rows that went through ``Problem.examples``. Spark deals each dataset's settings into lots,
+joins the dataset once to each lot, and spreads the lots over the cluster; the folds are cut inside the task. A
+dataset has one row per date, so the calendar bounds the size of a fit, and the work grows by their number.
 
 ``settings`` is one ``Settings`` for all datasets, or a table with the key and a column per setting.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,21 +18,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from troyline.models.boosting import BINS, Booster, Fit
+from troyline.models.boosting import Booster, Fit
 from troyline.models.problem import Problem
 from troyline.models.settings import SETTING_NAMES, Settings
 from troyline.models.trees import LEAF, Nodes
 from troyline.models.vectors import matrix
+from troyline.operators.splits import is_train
 from troyline.runtime import spread
 
-# A task boosts fits side by side up to about this many rows and histogram bins.
-_LOT_SIZE = 80_000
+# A task boosts fits side by side up to about this many rows, at which their arrays still fit the processor's cache.
+_ROWS_AT_ONCE = 12_000
 
 _FOREST_SCHEMA = (
     "root array<int>, feature array<int>, threshold array<double>, missing_right array<boolean>, "
     "left_child array<int>, value array<double>"
 )
-_FOLD_SCHEMA = "train_curve array<double>, held_out_curve array<double>, estimates array<double>"
+_FOLD_SCHEMA = "train_curve array<double>, held_out_curve array<double>, predicted array<double>"
+_FIT_SCHEMA = "fold int, train_rows int, obs_date array<date>, label array<double>"
 
 # Given a booster and the number of trees to grow: for each result column, one array per model.
 _Outcome = Callable[[Booster, int], Mapping[str, Sequence[np.ndarray]]]
@@ -46,12 +49,11 @@ def fit_models(examples: DataFrame, problem: Problem, settings: Settings | DataF
     def forests(booster: Booster, trees: int) -> Mapping[str, Sequence[np.ndarray]]:
         return dict(zip(Nodes._fields, zip(*booster.forests([booster.add_tree() for _ in range(trees)]))))
 
-    return _boost(_fits(examples, problem, settings, [problem.holdout_fold]), [problem.key], forests, _FOREST_SCHEMA)
+    fitted = _boost(examples.where(is_train()), problem, settings, [problem.holdout_fold], forests, _FOREST_SCHEMA)
+    return fitted.select(problem.key, *Nodes._fields)
 
 
-def fit_folds(
-    examples: DataFrame, problem: Problem, settings: Settings | DataFrame, folds: Sequence[int], bins: int | None = BINS
-) -> DataFrame:
+def fit_folds(examples: DataFrame, problem: Problem, settings: Settings | DataFrame, folds: Sequence[int]) -> DataFrame:
     """Fit each of ``folds`` and try it on the rows that it holds out. One row per dataset, ``settings`` and ``fold``.
 
     ``train_curve`` and ``held_out_curve`` hold the errors by number of trees, starting with those of guessing the
@@ -64,28 +66,40 @@ def fit_folds(
             booster.add_tree()
             errors.append(booster.rmse())
         train, held_out = np.transpose(errors)
-        return {"train_curve": train, "held_out_curve": held_out, "estimates": booster.held_out_estimates()}
+        return {"train_curve": train, "held_out_curve": held_out, "predicted": booster.held_out_estimates()}
 
-    fits = _fits(examples, problem, settings, folds)
-    fitted = _boost(fits, [problem.key, "settings", "fold", "train_rows", "held_out"], validate, _FOLD_SCHEMA, bins)
-    with_estimates = F.zip_with("held_out", "estimates", lambda row, estimate: row.withField("predicted", estimate))
-    return fitted.withColumn("held_out", with_estimates).drop("estimates")
+    fitted = _boost(examples, problem, settings, folds, validate, _FOLD_SCHEMA)
+    held_out = ["obs_date", "label", "predicted"]
+    return fitted.withColumn("held_out", F.arrays_zip(*held_out)).drop(*held_out)
 
 
 def apply_models(examples: DataFrame, models: DataFrame, problem: Problem) -> DataFrame:
     """Replace ``features`` by the estimate ``predicted``. Rows of a dataset without a model are left out."""
+
+    def predict(rows: pa.Table, forest: Nodes) -> pa.Table:
+        return rows.drop_columns("features").append_column("predicted", [forest.estimate(matrix(rows["features"]))])
+
     schema = StructType([*examples.drop("features").schema]).add("predicted", "double")
+    return with_each_model(examples, models, problem, predict, schema)
 
-    def predict(rows: pa.Table, model: pa.Table) -> pa.Table:
-        if rows.num_rows and model.num_rows:
-            forest = Nodes(*[matrix(model[name])[0] for name in Nodes._fields])
-            predicted = forest.estimate(matrix(rows["features"]))
-        else:
-            rows, predicted = rows.slice(0, 0), np.zeros(0)
-        return rows.drop_columns("features").append_column("predicted", pa.array(predicted))
+
+def with_each_model(
+    examples: DataFrame,
+    models: DataFrame,
+    problem: Problem,
+    function: Callable[[pa.Table, Nodes], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """What ``function`` makes of the rows and the model of each dataset that has both."""
+    nothing = to_arrow_schema(schema).empty_table()
+
+    def apply(rows: pa.Table, model: pa.Table) -> pa.Table:
+        if not rows.num_rows or not model.num_rows:
+            return nothing
+        return function(rows, Nodes(*[matrix(model[name])[0] for name in Nodes._fields]))
 
     forests = spread(models.withColumnRenamed(problem.key, "_owner"), "_owner").groupBy("_owner")
-    return spread(examples, problem.key).groupBy(problem.key).cogroup(forests).applyInArrow(predict, schema)
+    return spread(examples, problem.key).groupBy(problem.key).cogroup(forests).applyInArrow(apply, schema)
 
 
 def node_table(models: DataFrame, problem: Problem) -> DataFrame:
@@ -123,67 +137,70 @@ def split_counts(models: DataFrame, problem: Problem) -> DataFrame:
     )
 
 
-def _fits(examples: DataFrame, problem: Problem, settings: Settings | DataFrame, folds: Sequence[int]) -> DataFrame:
-    """One row per dataset, setting and fold, holding its rows as arrays. In a partition, like fits are adjacent."""
-    key, fold = problem.key, F.col("fold")
+def lots_of(examples: DataFrame, key: str, settings: Settings | DataFrame) -> DataFrame:
+    """One row per dataset and lot, with the lot's ``settings`` and the dataset's columns as arrays in date order."""
     in_date_order = F.sort_array(F.collect_list(F.struct("obs_date", "fold", "label", "features")))
-    datasets = examples.where(fold <= max(folds)).groupBy(key).agg(in_date_order.alias("rows"))
+    datasets = examples.groupBy(key).agg(in_date_order.alias("rows"))
     if isinstance(settings, Settings):
-        datasets = datasets.withColumns({name: F.lit(value) for name, value in asdict(settings).items()})
+        only = F.struct(*[F.lit(value).alias(name) for name, value in asdict(settings).items()])
+        lots = datasets.withColumns({"lot": F.lit(0), "settings": F.array(only)})
     else:
-        # A dataset may have thousands of settings, which are spread out before the folds multiply them.
-        datasets = spread(datasets.join(settings.select(key, *SETTING_NAMES), key), key, *SETTING_NAMES)
-    fits = (
-        datasets.select(key, F.struct(*SETTING_NAMES).alias("settings"), "rows")
-        .withColumn("fold", F.explode(F.lit(list(folds))))
-        .withColumn("rows", F.filter("rows", lambda row: row["fold"] <= fold))
-    )
-    feature_share = F.col("settings.colsample_bytree") * F.col("settings.colsample_bylevel")
-    held_out = F.filter("rows", lambda row: row["fold"] == fold)
-    return (
-        spread(fits, key, "settings", "fold")
-        .sortWithinPartitions("settings.n_estimators", "settings.max_depth", feature_share, F.size("rows"))
-        .select(
-            key,
-            "settings",
-            fold,
-            F.size(F.array_remove("rows.fold", fold)).alias("train_rows"),
-            F.transform(held_out, lambda row: row.dropFields("fold", "features")).alias("held_out"),
-            F.col("rows.label").alias("labels"),
-            F.col("rows.features").alias("features"),
-        )
-    )
-
-
-def _boost(fits: DataFrame, keep: Sequence[str], outcome: _Outcome, schema: str, bins: int | None = BINS) -> DataFrame:
-    """The columns ``keep`` of each fit, followed by those of ``schema`` that ``outcome`` gives. NaN becomes null."""
-    added = StructType.fromDDL(schema)
-    added_types = to_arrow_schema(added)
+        # Both the number of lots and their size grow with the root of a grid. Dealing by cost makes them even.
+        by_cost = Window.partitionBy(key).orderBy(F.col("n_estimators") * F.col("max_depth"), *SETTING_NAMES)
+        lot = F.row_number().over(by_cost) % F.ceil(F.sqrt(2 * F.count("*").over(Window.partitionBy(key))))
+        dealt = settings.select(key, F.struct(*SETTING_NAMES).alias("settings"), lot.alias("lot"))
+        lots = datasets.join(dealt.groupBy(key, "lot").agg(F.collect_list("settings").alias("settings")), key)
+    return spread(lots, key, "lot").select(key, "settings", "rows.obs_date", "rows.fold", "rows.label", "rows.features")
+
+
+def _boost(
+    examples: DataFrame,
+    problem: Problem,
+    settings: Settings | DataFrame,
+    folds: Sequence[int],
+    outcome: _Outcome,
+    schema: str,
+) -> DataFrame:
+    """One row per fit: key, ``settings``, ``fold``, ``train_rows``, the dates and labels that it holds out, and the
+    columns of ``schema`` that ``outcome`` gives. NaN becomes null.
+    """
+    key, max_bin = problem.key, problem.max_bin
+    lots = lots_of(examples.where(F.col("fold") <= max(folds)), key, settings)
+    identity = lots.select(key, F.get("settings", 0).alias("settings")).schema
+    result = StructType([*identity, *StructType.fromDDL(f"{_FIT_SCHEMA}, {schema}")])
+    types = to_arrow_schema(result)
 
     def boost_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, lot in _lots(batch, bins):
-                result = batch.select(keep).slice(start, len(lot))
-                arrays = outcome(Booster(lot, bins), lot[0].settings.n_estimators)
-                for field in added_types:
-                    column = pa.array(list(arrays[field.name]), field.type, from_pandas=True)
-                    result = result.append_column(field, column)
-                yield result
-
-    inputs = fits.select(*dict.fromkeys([*keep, "settings", "train_rows", "labels", "features"]))
-    return inputs.mapInArrow(boost_lots, StructType([*fits.select(*keep).schema, *added]))
-
-
-def _lots(batch: pa.RecordBatch, bins: int | None) -> Iterator[tuple[int, list[Fit]]]:
-    """Runs of adjacent fits that can be boosted together, each with the position of its first."""
-    start, lot = 0, []
-    for row in batch.to_struct_array():
-        labels, settings = row["labels"].values.to_numpy(), Settings(**row["settings"].as_py())
-        fit = Fit(matrix(row["features"].values), labels, row["train_rows"].as_py(), settings)
-        size = len(labels) + min(2**settings.max_depth, len(labels)) * (bins or len(labels))
-        if lot and (size * len(lot) >= _LOT_SIZE or not fit.keeps_step_with(lot[0])):
-            yield start, lot
-            start, lot = start + len(lot), []
-        lot.append(fit)
-    if lot:
-        yield start, lot
+            for fits, records in _in_step([fit for lot in batch.to_struct_array() for fit in _fits(lot, key, folds)]):
+                columns = dict(zip(types.names, zip(*records)))
+                columns |= outcome(Booster(fits, max_bin), fits[0].settings.n_estimators)
+                yield pa.record_batch([pa.array(list(columns[f.name]), f.type, from_pandas=True) for f in types], types)
+
+    return lots.mapInArrow(boost_lots, result)
+
+
+def _fits(lot: pa.StructScalar, key: str, folds: Sequence[int]) -> Iterator[tuple[Fit, tuple]]:
+    """A lot's fits, which are views of one copy of its dataset, each with the first columns of its result."""
+    features = matrix(lot["features"].values)
+    labels, fold_of = lot["label"].values.to_numpy(), lot["fold"].values.to_numpy()
+    days = lot["obs_date"].values.view(pa.int32()).to_pylist()
+    for chosen in lot["settings"].as_py():
+        settings = Settings(**chosen)
+        for fold in folds:
+            cut, end = fold_of.searchsorted([fold, fold + 1]).tolist()
+            record = lot[key].as_py(), chosen, fold, cut, days[cut:end], labels[cut:end]
+            yield Fit(features[:end], labels[:end], cut, settings), record
+
+
+def _in_step(fits: Sequence[tuple[Fit, tuple]]) -> Iterator[Iterator[tuple]]:
+    """The fits in groups that can be boosted together, each as its fits and their records."""
+    for _, alike in groupby(sorted(fits, key=lambda entry: entry[0].pace), lambda entry: entry[0].pace):
+        group, rows = [], 0
+        for fit, record in alike:
+            if group and rows + fit.train_rows > _ROWS_AT_ONCE:
+                yield zip(*group)
+                group, rows = [], 0
+            group.append((fit, record))
+            rows += fit.train_rows
+        yield zip(*group)

@@ -1,11 +1,11 @@
-"""Growing regression trees from histograms of residuals, with penalized leaves and learned directions for nulls.
+"""Growing regression trees from running sums of residuals, with penalized leaves and learned directions for nulls.
 
-Growing needs only histograms, and these add up. So the same code serves one task's rows and rows spread over
-a cluster. The split rule is that of Chen and Guestrin (KDD 2016) for squared error.
+The sums may come from one task's sorted rows or from histograms that a cluster has added up. The split rule is
+that of Chen and Guestrin (KDD 2016) for squared error.
 """
 
 from collections.abc import Callable, Sequence
-from itertools import batched, pairwise
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -14,9 +14,8 @@ from troyline.models.settings import Settings
 
 LEAF = -1
 
-# Sizes at which intermediate arrays still fit the processor's cache.
+# With this many, intermediate arrays still fit the processor's cache.
 _TREES_AT_ONCE = 32
-_CELLS_AT_ONCE = 12_000
 
 # Features whose scores are this close count as tied, so that the order of summation never picks one.
 _TIE = 1e-12
@@ -89,48 +88,78 @@ class Penalties(NamedTuple):
         """The best value for a leaf with ``rows`` residuals that sum to ``total``."""
         return self._after_l1(total) / (rows + self.reg_lambda)
 
-    def score(self, total: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """By how much that value lowers the penalized squared error."""
-        return np.square(self._after_l1(total)) / (rows + self.reg_lambda)
+    def score(self, total: np.ndarray, rows: np.ndarray, counts: np.ndarray | bool = True) -> np.ndarray:
+        """By how much that value lowers the penalized squared error, or 0 unless it ``counts``."""
+        scores = np.square(self._after_l1(total))
+        scores *= counts / (rows + self.reg_lambda)
+        return scores
+
+    def split_score(self, total: np.ndarray, rows: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        """The scores of a left side and the rest of the ``whole`` together, or 0 if either is too small."""
+        other_rows = np.maximum(whole[1] - rows, 0)
+        counts = np.minimum(rows, other_rows) >= self.min_child_weight
+        scores = self.score(total, rows, counts)
+        scores += self.score(whole[0] - total, other_rows, counts)
+        return scores
 
     def _after_l1(self, total: np.ndarray) -> np.ndarray:
-        alpha = self.reg_alpha
-        return total - np.minimum(np.maximum(total, -alpha), alpha) if np.count_nonzero(alpha) else total
+        if not self.reg_alpha.any():
+            return total
+        absorbed = np.maximum(total, -self.reg_alpha)
+        return np.subtract(total, np.minimum(absorbed, self.reg_alpha, out=absorbed), out=absorbed)
+
 
+class LeftSides(NamedTuple):
+    """The ways to split the open nodes: a row per feature, and ``sizes`` columns per node by rising ``value``.
 
-# Given the nodes so far, the first one that is still open and some features for each tree: the sums of residuals and
-# the counts of rows, in the shape (bins, 2, features, open nodes). The last bin holds the rows whose feature is null.
-Histograms = Callable[[Nodes, int, np.ndarray], np.ndarray]
+    ``total`` and ``rows`` sum and count the node's residuals up to a column, and nulls come last. A column ``is_end``
+    of a left side if it has rows and a larger value follows. ``nulls`` has their sums and counts by feature and node.
+    """
+
+    sizes: np.ndarray
+    value: np.ndarray
+    total: np.ndarray
+    rows: np.ndarray
+    is_end: np.ndarray
+    nulls: np.ndarray
+
+
+# Given the nodes so far, the first one that is still open and some features.
+SidesOf = Callable[[Nodes, int, np.ndarray], LeftSides]
 
 
 def draw_features(count: int, settings: Sequence[Settings], random: np.random.Generator) -> list[np.ndarray]:
-    """For each level, a row per tree of the features that it may split on. Short rows repeat a feature."""
-    by_tree, by_level = np.array([[[one.colsample_bytree], [one.colsample_bylevel]] for one in settings]).swapaxes(0, 1)
+    """For each level, whether a feature (row) may be split on by a tree (column)."""
+    by_tree, by_level = np.array([[one.colsample_bytree, one.colsample_bylevel] for one in settings]).T
     per_tree = np.maximum(count * by_tree, 1).astype(int)
     per_level = np.maximum(per_tree * by_level, 1).astype(int)
-    is_left_out = random.permutation(count) >= per_tree
-    places = np.arange(len(settings))[:, None], np.minimum(np.arange(per_level.max()), per_level - 1)
-    return [np.sort((random.random(count) + is_left_out).argsort()[places]) for _ in range(settings[0].max_depth)]
+    is_left_out = random.permutation(count)[:, None] >= per_tree
+    lots = [random.random((count, 1)) + is_left_out for _ in range(settings[0].max_depth)]
+    return [drawn.argsort(axis=0).argsort(axis=0) < per_level for drawn in lots]
 
 
-def grow(histograms: Histograms, levels: Sequence[np.ndarray], penalties: Penalties) -> Nodes:
+def grow(sides_of: SidesOf, levels: Sequence[np.ndarray], penalties: Penalties) -> Nodes:
     """Grow a tree for each entry of ``penalties``, level by level. The first nodes are their roots.
 
-    Ties go to the earlier feature, then the lower bin. Thresholds are bin numbers, and values are not yet shrunk
-    by the learning rate.
+    Ties go to the earlier feature, then the lower value. Leaf values are not yet shrunk by the learning rate.
     """
     nodes, first_open = Nodes.roots(np.zeros(len(penalties.gamma))), 0
-    for features in levels:
-        own = penalties.take(nodes.root[first_open:])
-        split = _best_splits(histograms(nodes, first_open, features), own)
+    for allowed in levels:
+        features = np.flatnonzero(allowed.any(axis=1))
+        sides = sides_of(nodes, first_open, features)
+        if not len(occupied := np.flatnonzero(sides.sizes)):
+            break
+        sides = sides._replace(sizes=sides.sizes[occupied], nulls=sides.nulls[:, :, occupied])
+        trees = nodes.root[first_open + occupied]
+        own = penalties.take(trees)
+        split = _best_splits(sides, allowed[features][:, trees], own)
         values = own.leaf_value(*np.stack([split.whole, split.left, split.whole - split.left], axis=1))
-        nodes.value[first_open:] = values[0]
-        made = np.flatnonzero(split.gain >= own.gamma)
-        if not len(made):
+        nodes.value[first_open + occupied] = values[0]
+        if not len(made := np.flatnonzero(split.gain >= own.gamma)):
             break
-        parents, first_open = first_open + made, len(nodes.value)
-        nodes.feature[parents] = features[nodes.root[parents], split.feature[made]]
-        nodes.threshold[parents] = split.last_left_bin[made]
+        parents, first_open = first_open + occupied[made], len(nodes.value)
+        nodes.feature[parents] = features[split.feature[made]]
+        nodes.threshold[parents] = split.threshold[made]
         nodes.missing_right[parents] = split.missing_right[made]
         nodes.left_child[parents] = first_open + 2 * np.arange(len(made))
         nodes = Nodes.joined(nodes, Nodes.leaves(first_open, nodes.root[parents].repeat(2), values[1:, made].T.ravel()))
@@ -142,49 +171,36 @@ class _Splits(NamedTuple):
 
     gain: np.ndarray
     feature: np.ndarray
-    last_left_bin: np.ndarray
+    threshold: np.ndarray
     missing_right: np.ndarray
     whole: np.ndarray
     left: np.ndarray
 
 
-def _best_splits(cells: np.ndarray, penalties: Penalties) -> _Splits:
-    """Score every bin of every feature and node as the end of a left side. Overwrites ``cells``."""
-    node_count = cells.shape[3]
-    cells = cells.reshape(len(cells), 2, -1)
-    below, missing = cells[:-1], cells[-1]
-    # Many times faster than cumsum along this axis.
-    for lower, upper in pairwise(below):
-        upper += lower
-    whole, node = below[-1] + missing, np.arange(cells.shape[2]) % node_count
+def _best_splits(sides: LeftSides, allowed: np.ndarray, penalties: Penalties) -> _Splits:
+    sizes, total, rows = sides.sizes, sides.total, np.broadcast_to(sides.rows, sides.total.shape)
+    each, ends = np.arange(len(sizes)), np.cumsum(sizes)
+    node, starts = each.repeat(sizes), ends - sizes
+    whole = np.array([total[0, ends - 1], rows[0, ends - 1]])
+    scores = penalties.take(node).split_score(total, sides.rows, whole.take(node, axis=1))
 
     # Nulls go right, unless there are some and they score better on the left.
-    scores = _scores(below, 0, whole, penalties.take(node))
-    top, nulls_left = scores.max(axis=0), np.zeros(len(node), bool)
-    if len(gaps := np.flatnonzero(missing[1])):
-        with_nulls = below.take(gaps, axis=2) + missing[:, gaps]
-        mirrored = _scores(with_nulls, missing[1, gaps], whole[:, gaps], penalties.take(node[gaps]))
-        is_better = (mirrored_top := mirrored.max(axis=0)) > top[gaps]
-        better = gaps[is_better]
-        scores[:, better], top[better], nulls_left[better] = mirrored[:, is_better], mirrored_top[is_better], True
-
-    by_feature = top.reshape(-1, node_count)
-    feature = (by_feature >= by_feature.max(axis=0) * (1 - _TIE)).argmax(axis=0)
-    best = feature * node_count + np.arange(node_count)
-    last_left_bin = scores[:, best].argmax(axis=0)
-    left, whole = below[last_left_bin, :, best].T + missing[:, best] * nulls_left[best], whole[:, best]
+    gap_feature, gap_node = np.nonzero(sides.nulls[1])
+    gap = np.arange(len(gap_node)).repeat(sizes[gap_node])
+    column = np.arange(len(gap)) + (ends[gap_node] - np.cumsum(sizes[gap_node]))[gap]
+    cell, nulls = gap_feature[gap] * len(node) + column, sides.nulls[:, gap_feature, gap_node].take(gap, axis=1)
+    with_nulls = total.take(cell) + nulls[0], sides.rows.take(cell if sides.rows.ndim > 1 else column) + nulls[1]
+    mirrored = penalties.take(node[column]).split_score(*with_nulls, whole.take(node[column], axis=1))
+    nulls_left, is_better = np.zeros(scores.shape, bool), np.flatnonzero(mirrored > scores.take(cell))
+    scores.put(cell[is_better], mirrored[is_better])
+    nulls_left.put(cell[is_better], True)
+
+    scores *= sides.is_end
+    top = np.maximum.reduceat(scores, starts, axis=1) * allowed
+    feature = (top >= top.max(axis=0) * (1 - _TIE)).argmax(axis=0)
+    peaks = np.flatnonzero(~(scores[feature[node], np.arange(len(node))] < top[feature, each][node]))
+    best, nulls = (feature, peaks[peaks.searchsorted(starts)]), sides.nulls[:, feature, each]
+    left = np.array([total[best], rows[best]]) + nulls * nulls_left[best]
     # Where training saw no null, those that come later join the larger side.
-    missing_right = np.where(missing[1, best], ~nulls_left[best], 2 * left[1] < whole[1])
-    return _Splits(top[best] - penalties.score(*whole), feature, last_left_bin, missing_right, whole, left)
-
-
-def _scores(left: np.ndarray, left_nulls: np.ndarray | int, whole: np.ndarray, penalties: Penalties) -> np.ndarray:
-    """The score of each candidate ``left`` side, 0 unless both sides are large enough and have more than nulls."""
-    fewest = np.maximum(penalties.min_child_weight, left_nulls + 1)
-    most = np.minimum(whole[1] - penalties.min_child_weight, left[-1, 1] - 1)
-    scores, step = np.empty((len(left), len(most))), 1 + _CELLS_AT_ONCE // len(most)
-    for start in range(0, len(left), step):
-        total, rows = left[start : start + step].swapaxes(0, 1)
-        both = penalties.score(total, rows) + penalties.score(whole[0] - total, whole[1] - rows)
-        np.multiply(both, (rows >= fewest) & (rows <= most), out=scores[start : start + step])
-    return scores
+    missing_right = np.where(nulls[1], ~nulls_left[best], 2 * left[1] < whole[1])
+    return _Splits(top[feature, each] - penalties.score(*whole), feature, sides.value[best], missing_right, whole, left)

@@ -19,6 +19,7 @@ from troyline.models.hybrid import with_lag_corrected_average
 from troyline.models.pooled import fit_pooled, pooled_estimate
 from troyline.models.problem import Problem
 from troyline.models.settings import DEPLOYED, Settings
+from troyline.models.shapley import explain_holdout
 from troyline.models.training import apply_models, fit_folds, fit_models
 from troyline.operators.guard import guard, with_training_range
 from troyline.operators.scaling import fit_moments, standardize
@@ -141,15 +142,24 @@ def fit_and_predict(folded: DataFrame, rows: DataFrame, problem: Problem, settin
     return apply_models(problem.examples(rows), fit_models(problem.examples(folded), problem, settings), problem)
 
 
+def feature_contributions(folded: DataFrame, problem: Problem, settings: Settings = DEPLOYED) -> DataFrame:
+    """One row per holdout row and ``feature``, with its share in the estimate of ``fit_and_predict``."""
+    examples = problem.examples(folded)
+    explained = explain_holdout(examples, fit_models(examples, problem, settings), problem)
+    cells = F.arrays_zip(F.lit(list(problem.features)), "features", "contributions")
+    by_feature = F.inline(cells).alias("feature", "feature_value", "contribution")
+    return explained.select(problem.key, "obs_date", by_feature, "base_value", "predicted")
+
+
 def stump_loss_curve(folded: DataFrame, problem: Problem, learning_rate: float = 0.1, trees: int = 100) -> DataFrame:
     """Training and holdout error at the start and after each of a series of unpenalized one-split trees.
 
-    Only rows with all their features count, and every training value is tried as a split.
+    Only rows with all their features count.
     """
     stumps = Settings(max_depth=1, learning_rate=learning_rate, n_estimators=trees, reg_lambda=0.0)
     examples = problem.examples(complete_rows(folded, problem))
     return (
-        fit_folds(examples, problem, stumps, [problem.holdout_fold], bins=None)
+        fit_folds(examples, problem, stumps, [problem.holdout_fold])
         .select("*", F.posexplode("train_curve").alias("round_no", "train_rmse"))
         .select(problem.key, "round_no", "train_rmse", F.get("held_out_curve", "round_no").alias("test_rmse"))
     )
@@ -181,8 +191,9 @@ def run_pooled(store: Store, rows: DataFrame, problem: Problem, settings: Settin
     with cached(problem.folded(rows)) as folded:
         moments = store.save("pooled_scaler", fit_moments(folded.where(is_train()), key, columns))
         examples = problem.examples(standardize(folded.withColumn("actual", F.col(label)), moments, key, columns))
-        trees = fit_pooled(examples.where(is_train()), [key, "obs_date"], len(problem.features), settings)
-        estimate = pooled_estimate(trees, F.col("features")) * F.col("divisor") + F.col("mean_value")
+        training = examples.where(is_train())
+        trees = fit_pooled(training, [key, "obs_date"], len(problem.features), settings, problem.max_bin)
+        estimate = pooled_estimate(trees, "features") * F.col("divisor") + F.col("mean_value")
         holdout = examples.where(~is_train()).join(moments.where(F.col("feature") == label), key)
         results = holdout.select(key, "obs_date", F.col("actual").alias(label), estimate.alias(f"{label}_pred"))
         return store.save("pooled_results", results)
