@@ -40,16 +40,23 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def small_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytest.ExitCode.USAGE_ERROR)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def tables(tmp_path_factory):
+def small_tables(data_folder):
+    return str(data_folder / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def tables(tmp_path_factory, data_folder):
     """A folder in which each input table has one file of regular rows and one of awkward rows."""
     folder = tmp_path_factory.mktemp("tables")
     for name, rows in awkward.tables(seed=1).items():
-        regular = pq.read_table(Path(os.environ["TEST_DATA_DIR"], "sf0.01", f"{name}.parquet"))
+        regular = pq.read_table(data_folder / "sf0.01" / f"{name}.parquet")
         for position, column in enumerate(regular.column_names):
             if column.endswith("_id") and column != "batch_id":
                 regular = regular.set_column(position, column, pc.add(regular[column], REGULAR_IDS_FROM))

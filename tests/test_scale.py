@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 
 from tests.support import april, frame, tuples
 from troyline.domain import SERIES
+from troyline.models.problem import PER_DATASET
+from troyline.models.search import tree_candidates
+from troyline.models.training import lots_of
 from troyline.operators.merge import upsert_cells
 from troyline.operators.skew import join_shared, value_changes, with_group_summary
+from troyline.plans.deliveries import DELIVERY_SCHEMA
 from troyline.queries import deliveries, evaluation, extraction, features, history, panels
+from troyline.queries.inputs import datasets
 from troyline.runtime import session_setting
 from troyline.sources.history import VALUES_SCHEMA
+from troyline.streaming.series import reopened_days
 
 
 @pytest.fixture(autouse=True)
@@ -114,3 +120,33 @@ def test_scans_read_only_what_is_needed(spark, small_tables, capsys):
 def test_a_body_is_parsed_in_one_place(spark, small_tables, capsys):
     steps = plan_of(extraction.bar_restatements(spark, small_tables), capsys).split("\n\n")
     assert sum("from_json" in step for step in steps) == 1
+
+
+def exchanges(rows, capsys):
+    return [step for step in plan_of(rows, capsys).split("\n\n") if re.match(r"\s*\(\d+\) Exchange", step)]
+
+
+@pytest.mark.parametrize("query", [extraction.parse_daily_bars, extraction.parse_records, extraction.refresh_status])
+def test_bodies_cross_one_salted_shuffle(spark, small_tables, capsys, query):
+    [exchange] = [step for step in exchanges(query(spark, small_tables), capsys) if "body#" in step]
+    assert re.search(r"hashpartitioning\(series_id#\w+, _salt#", exchange)
+
+
+def test_trimming_shuffles_blocks_and_no_daily_row(spark, small_tables, capsys):
+    steps = exchanges(panels.trim_common_start(spark, small_tables), capsys)
+    assert steps and not any("obs_date#" in step for step in steps)
+
+
+def test_a_stream_reopens_days_through_a_filter_in_the_scans(spark, store, capsys):
+    days = store.save("days", frame(spark, f"{VALUES_SCHEMA}, is_filled boolean, batch_no bigint", []))
+    delivered = store.save("delivered", frame(spark, f"{DELIVERY_SCHEMA}, batch_no bigint", []))
+    anchors = frame(spark, "series_id bigint, anchor date", [(1, april(9)), (2, april(4))])
+    pushed = re.findall("PushedFilters: .*", plan_of(reopened_days(days, delivered, anchors), capsys))
+    assert len(pushed) == 2 and all("GreaterThanOrEqual(obs_date,2002-04-04)" in filters for filters in pushed)
+
+
+def test_a_search_copies_a_dataset_once_per_lot_and_not_per_fit(spark, small_tables):
+    grid = (1, [1, 2, 3, 4], [rate / 100 for rate in range(1, 51)], [10], *[[1]] * 7)
+    candidates = tree_candidates(frame(spark, "search_grids", [grid]), "dataset_id")
+    lots = lots_of(PER_DATASET.examples(PER_DATASET.folded(datasets(spark, small_tables))), "dataset_id", candidates)
+    assert [len(lot.settings) for lot in lots.select("settings").collect()] == [10] * 20

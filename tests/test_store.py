@@ -11,7 +11,8 @@ from troyline.plans.deliveries import run_upsert
 from troyline.runtime import fresh_root
 from troyline.sources.catalog import PublishError, publish_csv
 from troyline.sources.history import VALUES_SCHEMA
-from troyline.sources.store import Store
+from troyline.sources.periods import Snapshot
+from troyline.sources.store import Store, fingerprint
 from troyline.sources.tables import Tables
 
 
@@ -77,13 +78,24 @@ def test_publishing_never_takes_over_another_table(spark, store):
     assert spark.table("someone_elses").count() == 3
 
 
-def test_an_upsert_survives_a_stop_and_a_second_merge(spark, store):
-    seed = frame(spark, VALUES_SCHEMA, [(1, april(1), 1.0), (1, april(2), 2.0)])
+def test_an_upsert_survives_a_stop_and_a_second_merge_and_leaves_other_periods_alone(spark, store):
+    seed = frame(spark, VALUES_SCHEMA, [(1, april(-400), 9.0), (1, april(1), 1.0), (1, april(2), 2.0)])
     deliveries = frame(spark, "observations", [(1, 1, 1, at(9), april(2), None), (2, 1, 1, at(9), april(3), 3.0)])
-    store.table("history").append(seed, "seed")
+    table = store.table("history", VALUES_SCHEMA)
+    run_upsert(store, seed, deliveries.limit(0))
     with stopped_during_write("history"):
         run_upsert(store, seed, deliveries)
-    assert tuples(store.table("history").read()) == tuples(seed)
-    for changes in (["kept", "updated", "inserted"], ["kept", "confirmed", "confirmed"]):
+    seeded = Snapshot.of(table, table.latest())
+    assert tuples(seeded.read()) == tuples(seed)
+    for changes in (["kept", "kept", "updated", "inserted"], ["kept", "kept", "confirmed", "confirmed"]):
         merged = tuples(run_upsert(store, seed, deliveries), "obs_date", "obs_value", "change_type")
-        assert merged == list(zip(map(april, (1, 2, 3)), (1.0, None, 3.0), changes))
+        assert merged == list(zip(map(april, (-400, 1, 2, 3)), (9.0, 1.0, None, 3.0), changes))
+    assert Snapshot.of(table, table.latest()).only([2001]) == seeded.only([2001])
+
+
+def test_a_fingerprint_follows_the_rows_but_not_their_order(spark):
+    def of(*rows):
+        return fingerprint(frame(spark, "a string, b string", rows))
+
+    assert of(("x", None), ("y", "z")) == of(("y", "z"), ("x", None))
+    assert len({of(), of(("x", None)), of((None, "x")), of(("x", None), ("x", None))}) == 4

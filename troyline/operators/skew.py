@@ -37,16 +37,23 @@ def with_group_summary(
 
 
 def join_shared(
-    users: DataFrame, shared: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    users: DataFrame,
+    shared: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Join the rows of ``shared`` to all ``users`` of their key, where most users may want the same key.
 
     Such a join is skewed in its output, which adaptive execution doesn't see. Users are salted by
     ``spread_by``, and a shared row is copied once per salt that asks for it, so a rare key is not multiplied.
+    ``drop_copies`` keeps one user per key and ``spread_by``, which takes no further shuffle.
     """
     salted = users.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(users.sparkSession))))
     copies = shared.join(salted.select(*keys, "_salt").distinct(), list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    joined = salted.join(copies, [*keys, "_salt"], how)
+    return (joined.dropDuplicates([*keys, "_salt", spread_by]) if drop_copies else joined).drop("_salt")
 
 
 def value_changes(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:

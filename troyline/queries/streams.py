@@ -8,15 +8,13 @@ from troyline.models.problem import PER_DATASET
 from troyline.queries.inputs import LOG_END, datasets, history_if_any, store_at
 from troyline.sources.tables import Tables
 from troyline.streaming import estimates, responses, series, summaries
-from troyline.streaming.backlog import stream_in_batches
-
-_REFRESH_BATCHES = 3
+from troyline.streaming.backlog import spooled_stream
 
 
 def incremental_refresh(spark: SparkSession, folder: str, root: str | None = None, as_of: date = LOG_END) -> DataFrame:
     """The stored daily series after all deliveries have streamed in, revisions of any age included."""
     tables, store = Tables(spark, folder), store_at(spark, root, "daily_series")
-    deliveries = stream_in_batches(tables, "observations", _REFRESH_BATCHES, "obs_id", store.table("spool"))
+    deliveries = spooled_stream(tables, "observations", store)
     return series.run_incremental_refresh(store, deliveries, history_if_any(spark, folder).values, as_of)
 
 

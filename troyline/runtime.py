@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_SIZE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, made ready for checkpoints. Only a local session may lack it."""
@@ -69,7 +71,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     The cache is partitioned by size and filled at once, so that the plans in the block know what they read.
     """
-    with session_setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True):
+    with session_setting(rows.sparkSession, _SIZE_CACHES, True):
         rows.persist()
     try:
         rows.count()
@@ -80,10 +82,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, wait for all of them and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    # Set here once, so that an action which caches changes nothing under the others.
+    with session_setting(spark, _SIZE_CACHES, True), ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -6,9 +6,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from troyline.domain import BARS, INDICATOR, KINDS, OBSERVATIONS, POINT, TARGET
+from troyline.domain import BARS, INDICATOR, KINDS, OBSERVATIONS, POINT, SERIES, TARGET
 from troyline.functions.parsing import is_blank, is_json, json_field, parse_date, parse_number
 from troyline.operators.dedupe import keep_last
+from troyline.operators.skew import join_shared
+from troyline.sources.tables import SCHEMAS
 
 # The providers' formats: the collection that holds each kind's entries, the fields of a price bar, and the
 # text that declares a gap.
@@ -24,6 +26,8 @@ _ENTRY_FIELDS = ("value", "high", "low", "close", "volume")
 # Of two payloads, the one that sorts later by these columns is newer.
 RECENCY = ["fetched_at", "payload_id"]
 
+REJECTED_SCHEMA = f"{SCHEMAS['payloads']}, verdict string"
+
 
 def is_usable() -> Column:
     """Whether a response may touch stored history."""
@@ -36,12 +40,12 @@ def check_payloads(payloads: DataFrame, manifest: DataFrame) -> DataFrame:
     A usable payload has the verdict ``ok`` and its entries sorted by date, of a repeated date the last; its
     ``body`` is dropped. Any other keeps its body, has no entries, and its verdict names the first fault.
     """
-    return _checked(payloads.join(manifest, "series_id", "left"))
+    return _checked(payloads, manifest, "left")
 
 
 def check_payloads_of(payloads: DataFrame, manifest: DataFrame) -> DataFrame:
     """Like ``check_payloads``, for a part of the manifest: payloads of other series are left alone."""
-    return _checked(payloads.join(manifest, "series_id"))
+    return _checked(payloads, manifest, "inner")
 
 
 def rejected(responses: DataFrame) -> DataFrame:
@@ -82,7 +86,7 @@ def newest_entries(responses: DataFrame, *columns: str) -> DataFrame:
     return keep_last(typed_entries(responses).select(*POINT, *RECENCY, *columns), POINT, RECENCY)
 
 
-def _checked(payloads: DataFrame) -> DataFrame:
+def _checked(payloads: DataFrame, manifest: DataFrame, how: str) -> DataFrame:
     body, entries = F.col("body"), F.col("entries")
     # Passing the parse through a generator stops the optimizer from repeating it inside later filters.
     parsed_once = F.inline(F.array(F.struct(is_json(body).alias("is_json"), _sorted_entries(body).alias("entries"))))
@@ -99,9 +103,8 @@ def _checked(payloads: DataFrame) -> DataFrame:
     )
     last_per_date = F.filter(entries, lambda entry, i: ~entry["obs_date"].eqNullSafe(F.get(entries, i + 1)["obs_date"]))
     return (
-        payloads.drop("series_name", "symbol")
-        # Besides removing copies, this spreads the bodies of a much-fetched series over all tasks.
-        .dropDuplicates(["payload_id"])
+        # One shuffle joins, removes copies and spreads the bodies of a much-fetched series over all tasks.
+        join_shared(payloads, manifest.drop("series_name", "symbol"), SERIES, "payload_id", how, drop_copies=True)
         .select("*", parsed_once)
         .withColumn("verdict", verdict)
         .withColumns({"entries": F.when(is_usable(), last_per_date), "body": F.when(~is_usable(), body)})

@@ -6,22 +6,37 @@ writer at a time. A write may carry a label, such as its run's date; a restarted
 gets the finished folder back instead of writing again.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import closing
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
+from functools import partial, reduce
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from troyline.runtime import side_by_side
 from troyline.sources.tables import empty
 
 _MARKER = "_FINISHED"
+_NOTE = "_note.json"
 _UNLABELLED = "unlabelled"
 
 
+def fingerprint(*tables: DataFrame) -> str:
+    """A part for a label that changes with the rows of a job's inputs, but not with their order or files."""
+    hashes = [
+        # A hash passes over nulls, so which columns hold them is hashed too.
+        rows.select(F.xxhash64(F.lit(number), *rows.columns, *map(F.isnull, rows.columns)).alias("hash"))
+        for number, rows in enumerate(tables)
+    ]
+    total = reduce(DataFrame.union, hashes).agg(F.sum(F.col("hash").cast("decimal(38, 0)"))).first()[0]
+    return f"{int(total or 0) % 2**64:016x}"
+
+
 class Version(NamedTuple):
     """One finished write."""
 
@@ -101,6 +116,23 @@ class StoredTable:
             return self.spark.read.parquet(*folders)
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else empty(self.spark, self.schema)
 
+    def subfolders(self, folder: str) -> list[str]:
+        """The names of the folders inside one of the table's folders."""
+        files, location = self._locate(folder)
+        return [entry.getPath().getName() for entry in files.listStatus(location) if entry.isDirectory()]
+
+    def write_note(self, folder: str, content: Any) -> None:
+        """Leave a small JSON value in a folder that is being written."""
+        files, note = self._locate(f"{folder}/{_NOTE}")
+        with closing(files.create(note, False)) as stream:
+            stream.write(json.dumps(content).encode())
+
+    def read_note(self, version: Version) -> Any:
+        """What ``write_note`` left in a finished write."""
+        files, note = self._locate(f"{version.folder}/{_NOTE}")
+        with closing(files.open(note)) as stream:
+            return json.loads(stream.readAllBytes())
+
     def _locate(self, path: str) -> tuple:
         """The Hadoop file system and path object of ``path``, so that any URI that Spark reads will do."""
         location = self.spark._jvm.org.apache.hadoop.fs.Path(path)

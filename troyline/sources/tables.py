@@ -16,6 +16,12 @@ def doubles(*names: str) -> str:
     return ", ".join(f"{name} double" for name in names)
 
 
+_GRID = (
+    "max_depth array<int>, learning_rate array<double>, n_estimators array<int>, "
+    "min_child_weight array<int>, subsample array<double>, colsample_bytree array<double>, "
+    "colsample_bylevel array<double>, reg_alpha array<double>, reg_lambda array<double>, gamma array<double>"
+)
+
 SCHEMAS = {
     "series_manifest": (
         "series_id bigint, series_name string, provider string, symbol string, kind string, "
@@ -34,11 +40,8 @@ SCHEMAS = {
     "staged_files": "file_id bigint, file_path string, csv_text string",
     "panel_members": "panel_id bigint, slot string, series_id bigint",
     "dataset_rows": f"dataset_id bigint, line_no bigint, obs_date date, {doubles(*FEATURES, LABEL)}",
-    "search_grids": (
-        "dataset_id bigint, max_depth array<int>, learning_rate array<double>, n_estimators array<int>, "
-        "min_child_weight array<int>, subsample array<double>, colsample_bytree array<double>, "
-        "colsample_bylevel array<double>, reg_alpha array<double>, reg_lambda array<double>, gamma array<double>"
-    ),
+    "search_grids": f"dataset_id bigint, {_GRID}",
+    "panel_grids": f"panel_id bigint, {_GRID}",
     "fold_predictions": (
         "search_id bigint, candidate_no bigint, fold bigint, obs_date date, actual double, predicted double"
     ),
@@ -49,7 +52,7 @@ SCHEMAS = {
 }
 
 # A backlog is worked off in micro-batches of this size, so that a stop loses little.
-_BYTES_PER_BATCH = 64 * 2**30
+BYTES_PER_BATCH = 64 * 2**30
 
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:
@@ -89,7 +92,7 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table ``name`` as a stream of its present and future files."""
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
         # A file stream accepts a single file only when it is named by a pattern.
         pattern = f"{self.folder}/{{{name}.parquet}}"
         return without_non_finite(self.spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(pattern))

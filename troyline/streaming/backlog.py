@@ -1,24 +1,46 @@
-"""Working off a table's backlog in several micro-batches, so that a stop loses only part of the work."""
+"""Streaming a table whose files may be too large for one micro-batch, or be rewritten in place."""
 
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from troyline.sources.store import StoredTable
-from troyline.sources.tables import Tables
+from troyline.sources.store import Store
+from troyline.sources.tables import BYTES_PER_BATCH, SCHEMAS, Tables, without_non_finite
 
+# Even a small backlog takes a few batches, so that a stop loses only part of the work.
+_MOST_PER_BATCH = 0.45
+_FEWEST_PIECES = 12
+_FILE = ["file_path", "file_size", "file_modification_time"]
+_FILE_SCHEMA = "file_path string, file_size bigint, file_modification_time timestamp"
 
-def stream_in_batches(tables: Tables, name: str, batches: int, order: str, spool: StoredTable) -> DataFrame:
-    """The input table ``name`` as a stream that takes its present files in about ``batches`` steps.
 
-    A stream can't divide a file. A table that is a single file is therefore first copied to ``spool``, once, in
-    pieces by ranges of ``order``.
+def spooled_stream(tables: Tables, name: str, store: Store, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """The input table ``name`` as a stream of batches of at most ``bytes_per_batch``.
+
+    A file stream neither divides a file nor looks at one twice. So each file that is new or has changed is first
+    copied, in pieces, to the table ``spool``, and that is streamed. A changed file's rows all come again, which the
+    consumer must take as repeats.
     """
-    rows = tables.read(name)
-    files = rows.inputFiles()
-    if len(files) != 1 or not files[0].endswith(f"/{name}.parquet"):
-        return tables.stream(name, math.ceil(len(files) / batches))
-    files_per_batch = tables.spark.sparkContext.defaultParallelism
-    pieces = rows.repartitionByRange(batches * files_per_batch, order)
-    copy = spool.write_with(lambda folder: pieces.write.parquet(Tables(tables.spark, folder).path(name)), name)
-    return Tables(tables.spark, copy.folder).stream(name, files_per_batch)
+    spark, spool = tables.spark, store.table("spool", _FILE_SCHEMA)
+    present = spark.read.format("binaryFile").load(tables.path(name)).select("_metadata.*").select(*_FILE)
+    unseen = present.join(spool.read_all(), _FILE, "left_anti")
+
+    def copy(folder: str) -> None:
+        unseen.write.parquet(folder)
+        files = spark.read.schema(_FILE_SCHEMA).parquet(f"{folder}/*.parquet")
+        size, oldest = files.agg(F.sum("file_size"), F.unix_micros(F.min("file_modification_time"))).first()
+        rows = spark.read.schema(SCHEMAS[name]).parquet(tables.path(name))
+        recent = rows.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest)))
+        arrived = recent.select("*", "_metadata.*").join(files, _FILE, "left_semi").select(*rows.columns)
+        pieces = _FEWEST_PIECES * math.ceil(size / bytes_per_batch)
+        arrived.write.option("maxRecordsPerFile", arrived.count() // pieces + 1).parquet(f"{folder}/pieces")
+        copied = spark.read.format("binaryFile").load(f"{folder}/pieces").agg(F.sum("length")).first()[0]
+        spool.write_note(folder, copied)
+
+    if not unseen.isEmpty():
+        spool.write_with(copy)
+    if latest := spool.latest():
+        bytes_per_batch = min(bytes_per_batch, math.ceil(_MOST_PER_BATCH * spool.read_note(latest)))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+    return without_non_finite(reader.parquet(f"{spool.path}/*/pieces"))

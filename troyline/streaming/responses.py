@@ -11,9 +11,8 @@ from troyline.operators.skew import join_shared
 from troyline.plans.panel_dataset import known_members
 from troyline.runtime import cached, side_by_side
 from troyline.sources.history import VALUES_SCHEMA
-from troyline.sources.payloads import RECENCY, check_payloads, is_usable, newest_entries, rejected
+from troyline.sources.payloads import RECENCY, REJECTED_SCHEMA, check_payloads, is_usable, newest_entries, rejected
 from troyline.sources.store import Store
-from troyline.sources.tables import SCHEMAS
 from troyline.streaming.sinks import UpsertTable, consume
 
 _VERDICT_SCHEMA = (
@@ -34,7 +33,7 @@ def run_payload_ingest(store: Store, payloads: DataFrame, manifest: DataFrame) -
     """Maintain the newest usable entry of each series and date, and quarantine each unusable payload once."""
     schema = f"{VALUES_SCHEMA}, payload_id bigint, fetched_at timestamp_ntz"
     values = UpsertTable(store, "parsed_values", schema, POINT, RECENCY)
-    quarantine = UpsertTable(store, "quarantine", f"{SCHEMAS['payloads']}, verdict string", ["payload_id"])
+    quarantine = UpsertTable(store, "quarantine", REJECTED_SCHEMA, ["payload_id"])
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         with cached(check_payloads(batch, manifest)) as responses:

@@ -29,53 +29,57 @@ def run_incremental_refresh(store: Store, deliveries: DataFrame, seed: DataFrame
     """
     delivered = UpsertTable(store, "delivered_values", DELIVERY_SCHEMA, POINT, RECENCY)
     daily = UpsertTable(store, "daily_values", f"{VALUES_SCHEMA}, is_filled boolean", POINT)
+    last_days = UpsertTable(store, "last_days", "series_id bigint, last_stored date", SERIES, ["last_stored"])
 
-    def rebuild_after(anchors: DataFrame, batch_no: int) -> None:
-        with cached(anchors):
-            rows = _reopened(daily.all_versions(), delivered.all_versions(), anchors)
-            daily.upsert(_filled_days(rows, as_of), batch_no)
+    def store_days(rows: DataFrame, batch_no: int) -> None:
+        days = daily.upsert(_filled_days(rows, as_of), batch_no)
+        last_days.upsert(days.groupBy("series_id").agg(F.max("obs_date").alias("last_stored")), batch_no)
+
+    def rebuild(points: DataFrame, batch_no: int) -> None:
+        with cached(_anchors(points, last_days.read())) as anchors:
+            store_days(reopened_days(daily.all_versions(), delivered.all_versions(), anchors), batch_no)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        arrived = delivered.upsert(keep_last(batch, POINT, RECENCY), batch_no)
-        rebuild_after(_anchors(arrived, daily.all_versions()), batch_no)
+        rebuild(delivered.upsert(keep_last(batch, POINT, RECENCY), batch_no), batch_no)
 
-    if daily.holds(_SEED_BATCH) and delivered.holds(_SEED_BATCH):
-        days = daily.all_versions()
-        rebuild_after(_anchors(_waiting(delivered.all_versions(), days), days), _SEED_BATCH - as_of.toordinal())
+    if last_days.holds(_SEED_BATCH) and delivered.holds(_SEED_BATCH):
+        rebuild(_waiting(delivered.all_versions(), last_days.read()), _SEED_BATCH - as_of.toordinal())
     else:
         # Seed rows that have to wait do so among the deliveries, as older than any of them.
         never_fetched = {"fetched_at": F.lit(None).cast("timestamp_ntz"), "obs_id": F.lit(None).cast("bigint")}
         side_by_side(
             store.spark,
-            partial(daily.upsert, _filled_days(seed.withColumn("is_filled", F.lit(False)), as_of), _SEED_BATCH),
+            partial(store_days, seed.withColumn("is_filled", F.lit(False)), _SEED_BATCH),
             partial(delivered.upsert, seed.where(F.col("obs_date") > as_of).withColumns(never_fetched), _SEED_BATCH),
         )
     consume(dated(deliveries), store, apply)
     return daily.read()
 
 
-def _with_last_stored(rows: DataFrame, days: DataFrame) -> DataFrame:
-    return rows.join(days.groupBy("series_id").agg(F.max("obs_date").alias("last_stored")), "series_id", "left")
-
-
-def _waiting(deliveries: DataFrame, days: DataFrame) -> DataFrame:
+def _waiting(deliveries: DataFrame, last_days: DataFrame) -> DataFrame:
     """The delivered points that lie beyond their series' stored days."""
-    return _with_last_stored(deliveries, days).where("last_stored IS NULL OR obs_date > last_stored").select(*POINT)
+    beside_last = deliveries.join(last_days, "series_id", "left")
+    return beside_last.where("last_stored IS NULL OR obs_date > last_stored").select(*POINT)
 
 
-def _anchors(points: DataFrame, days: DataFrame) -> DataFrame:
+def _anchors(points: DataFrame, last_days: DataFrame) -> DataFrame:
     """For each series, the last stored day that changes to ``points`` leave as it is."""
     untouched = points.groupBy("series_id").agg(F.date_sub(F.min("obs_date"), 1).alias("last_untouched"))
     anchor = F.least("last_untouched", "last_stored")
-    return _with_last_stored(untouched, days).select("series_id", anchor.alias("anchor"))
+    return untouched.join(last_days, "series_id", "left").select("series_id", anchor.alias("anchor"))
 
 
-def _reopened(days: DataFrame, deliveries: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Each anchor day as it is, to fill from. After it, the days' own values with the deliveries on top."""
+def reopened_days(days: DataFrame, deliveries: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Each anchor day as it is, to fill from. After it, the days' own values with the deliveries on top.
+
+    The lowest anchor becomes a filter that reaches the scans, which then skip the older periods and batches.
+    """
+    lowest = anchors.agg(F.unix_date(F.min("anchor"))).first()[0]
     is_anchor = F.col("obs_date") == F.col("anchor")
     on_top = deliveries.withColumns({"is_filled": F.lit(False), "is_delivery": F.lit(True)})
     versions = (
         on_top.unionByName(days.withColumn("is_delivery", F.lit(False)), allowMissingColumns=True)
+        .where(F.col("obs_date") >= F.date_from_unix_date(F.lit(lowest)))
         .join(anchors, "series_id")
         .where((F.col("obs_date") > F.col("anchor")) | (is_anchor & ~F.col("is_delivery")))
         # A day has only a few versions, so one shuffle by series can serve both picking and filling.

@@ -1,16 +1,16 @@
 """Driving a stream, and storing its micro-batches exactly once."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troyline.operators.dedupe import keep_last
 from troyline.runtime import session_setting, task_count
+from troyline.sources.periods import Snapshot, period_of, periods_in
 from troyline.sources.store import Store, Version
 
-_MERGED = "merged"
-
 
 def consume(stream: DataFrame, store: Store, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Pass each micro-batch that has arrived to ``handle``, recording progress under the storage root.
@@ -31,7 +31,8 @@ class UpsertTable:
     """A table with one row per key, to which a micro-batch writes only its own rows.
 
     Reading picks each key's last row by ``order``, by default that of the latest batch. Every ``merge_every``
-    batches the result is written out whole, so that reads don't slow down. A batch that comes again is ignored.
+    batches are merged into the table ``<name>_merged``, so that reads don't slow down. Where the key includes
+    ``obs_date``, only the periods that they touch are rewritten. A batch that comes again is ignored.
     """
 
     def __init__(
@@ -44,13 +45,15 @@ class UpsertTable:
         merge_every: int = 16,
     ) -> None:
         self.name, self._log = name, store.table(name, f"{schema}, batch_no bigint")
+        self._merged = store.table(f"{name}_merged", self._log.schema)
+        self._period = period_of("obs_date") if "obs_date" in keys else F.lit(0)
         self._keys, self._order, self._merge_every = list(keys), order, merge_every
 
     def upsert(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store a batch with one row per key, and return it as stored."""
-        live = self._live_versions()
-        if len(live) > self._merge_every:
-            self._log.append(self._resolved(self._log.read_versions(live)), f"{_MERGED}-{live[-1].number}")
+        merged, batches = self._parts()
+        if len(batches) >= self._merge_every:
+            self._merge(merged, batches)
         version = self._log.append(rows.withColumn("batch_no", F.lit(batch_no).cast("bigint")), f"batch-{batch_no}")
         return self._log.read_versions([version]).drop("batch_no")
 
@@ -60,7 +63,7 @@ class UpsertTable:
 
     def insert_new(self, rows: DataFrame, batch_no: int) -> None:
         """Store only the rows whose key is new, so that each key is written once."""
-        self.upsert(rows.join(self.all_versions(), self._keys, "left_anti"), batch_no)
+        self.upsert(rows.join(self._in_range_of(rows, self._keys[0]), self._keys, "left_anti"), batch_no)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -71,21 +74,29 @@ class UpsertTable:
 
         Only those are resolved. The batch's range in the first column lets the scan skip other days' or runs' files.
         """
-        low, high = batch.agg(F.min(columns[0]), F.max(columns[0])).first()
-        in_range = self.all_versions().where(F.col(columns[0]).between(low, high))
+        in_range = self._in_range_of(batch, columns[0])
         return self._current(in_range.join(batch.select(*columns).distinct(), list(columns), "left_semi"))
 
     def all_versions(self) -> DataFrame:
         """The current rows and up to ``merge_every`` that each replaced, with their ``batch_no``. Takes no shuffle."""
-        return self._log.read_versions(self._live_versions())
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return (self._resolved(rows) if len(self._live_versions()) > 1 else rows).drop("batch_no")
+        merged, batches = self._parts()
+        return merged.read().union(self._log.read_versions(batches))
 
-    def _resolved(self, rows: DataFrame) -> DataFrame:
-        return keep_last(rows, self._keys, self._order)
+    def _in_range_of(self, rows: DataFrame, column: str) -> DataFrame:
+        return self.all_versions().where(F.col(column).between(*rows.agg(F.min(column), F.max(column)).first()))
 
-    def _live_versions(self) -> list[Version]:
-        versions = self._log.versions()
-        merges = [position for position, version in enumerate(versions) if version.label.startswith(_MERGED)]
-        return versions[max(merges, default=0) :]
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return (keep_last(rows, self._keys, self._order) if len(self._log.versions()) > 1 else rows).drop("batch_no")
+
+    def _parts(self) -> tuple[Snapshot, list[Version]]:
+        """What has been merged, and the batches since. A merge is labelled with the number of its last batch's write."""
+        merge = self._merged.latest()
+        later = [version for version in self._log.versions() if not merge or version.number > int(merge.label)]
+        return Snapshot.of(self._merged, merge), later
+
+    def _merge(self, merged: Snapshot, batches: Sequence[Version]) -> None:
+        arrived = self._log.read_versions(batches)
+        touched = merged.only(periods_in(arrived, self._period))
+        rows = keep_last(touched.read().union(arrived), self._keys, self._order)
+        write = partial(merged.without(touched).write_next, rows=rows, period=self._period, order=self._keys)
+        self._merged.write_with(write, str(batches[-1].number))
