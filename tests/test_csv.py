@@ -6,9 +6,9 @@ import pytest
 
 from tests.support import april, frame, tuples
 from troyline.plans.file_import import history_from_files, run_scan
-from troyline.sources.csv_export import export_bars
+from troyline.sources.csv_export import export_bars, export_values
 from troyline.sources.csv_scan import lay_out, read_files, read_listed
-from troyline.sources.history import BARS_SCHEMA
+from troyline.sources.history import BARS_SCHEMA, VALUES_SCHEMA
 
 MANIFEST = [(1, "café oil+", "feed", "S", "bars", 10, True), (2, "gold", "feed", "S", "target", 10, True)]
 
@@ -26,6 +26,22 @@ def test_an_export_has_one_sorted_headed_file_per_series_and_replaces_the_last(s
     ]
 
 
+def test_value_series_are_headed_by_name_and_kind(spark, store):
+    names = {"indicator": ' "rate", café', "target": "gold", "observations": " CPI ", "bars": "oil"}
+    manifest = [(i, name, "feed", "S", kind, 10, True) for i, (kind, name) in enumerate(names.items())]
+    values = [(i, april(1), 0.1 + 0.2) for i in range(5)] + [(0, april(-20_000), None)]
+    table = store.table("csv")
+    exported = export_values(frame(spark, VALUES_SCHEMA, values), frame(spark, "series_manifest", manifest), table)
+    assert tuples(exported) == [
+        (0, 0, ' "rate", café_%', "1947-06-28", None),
+        (0, 1, ' "rate", café_%', "2002-04-01", 0.1 + 0.2),
+        (1, 0, "gold open", "2002-04-01", 0.1 + 0.2),
+        (2, 0, " CPI ", "2002-04-01", 0.1 + 0.2),
+    ]
+    [file] = Path(table.latest().folder, "series_id=1").rglob("*.csv")
+    assert file.read_text() == "date,gold open\n2002-04-01,0.30000000000000004\n"
+
+
 def test_what_cannot_be_read_is_quarantined(spark, store):
     texts = ["date,a\n2002-04-01,1\n\n2002-04-31,2\r\n2002-04-02\n", "2002-04-01,1", ""]
     files = frame(spark, "staged_files", [(i, "same/name.csv", text) for i, text in enumerate(texts)])

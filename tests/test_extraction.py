@@ -2,13 +2,15 @@
 
 import json
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
 from tests import awkward
 from tests.support import april, at, frame, run_sql, stopped_during_write, tuples, write_tables
 from troyline.domain import HISTORY_FLOOR
 from troyline.plans.extraction import completed_extractions, run_extraction, run_refresh, staged_points
 from troyline.plans.replay import run_replay
+from troyline.queries import extraction
 from troyline.queries.inputs_sql import CHECKED_PAYLOADS, STORED_VALUES
 from troyline.sources.history import BARS_SCHEMA, VALUES_SCHEMA, History
 from troyline.sources.tables import Tables
@@ -50,7 +52,7 @@ def test_a_full_load_a_stop_and_the_next_days_refresh(spark, store):
     assert not completed_extractions(store)
 
     run_extraction(store, january(3), manifest(spark, KINDS), first)
-    assert completed_extractions(store) == [january(3)]
+    assert [run.as_of for run in completed_extractions(store)] == [january(3)]
     assert len(store.table("staging/bars").versions()) == 1
     assert staged(store) == {
         0: {1: 1, 2: 2, 3: 2},
@@ -73,6 +75,118 @@ def test_a_full_load_a_stop_and_the_next_days_refresh(spark, store):
     assert tuples(store.table("completed/extraction").read_all()) == [(january(3), 4, 0, 0), (january(5), 3, 1, 1)]
 
 
+def seed_lines(kinds, values):
+    """The staged tables in which every series has ``values`` by day."""
+    lines = [(i, day, january(day), value) for i in range(len(kinds)) for day, value in values.items()]
+    bars = [(*line, *[None] * 5) for line in lines if kinds[line[0]] == "bars"]
+    return {"staged_bars": bars, "staged_values": [line for line in lines if kinds[line[0]] != "bars"]}
+
+
+def seeded(spark, kinds, values):
+    return History(*[frame(spark, name, rows) for name, rows in seed_lines(kinds, values).items()])
+
+
+def files_under(store):
+    return set(Path(store.root).rglob("*"))
+
+
+def test_new_payloads_for_the_same_date_are_merged_and_an_unchanged_rerun_writes_nothing(spark, store):
+    listed, seed = manifest(spark, KINDS * 2), seeded(spark, KINDS * 2, {1: 1.0, 2: 2.0})
+    good = [body(kind, {1: "1", 2: "2", 3: "3"}) for kind in KINDS]
+    run_extraction(store, january(7), listed, payloads(spark, *good, *["<html>"] * 4), seed)
+    assert [staged(store)[i] for i in (0, 4)] == [{1: 1, 2: 2, 3: 3, 4: 3, 5: 3, 6: 3, 7: 3}, {1: 1, 2: 2}]
+
+    # The correction must reach every day that the first attempt filled, not only those within the lookback.
+    retried = payloads(spark, *[body(kind, {1: "1", 2: "2", 3: "4"}) for kind in KINDS * 2])
+    status = tuples(run_extraction(store, january(7), listed, retried, seed), "status", "last_date", "last_value")
+    assert status == [("refreshed", january(7), 4)] * 8
+    assert staged(store) == dict.fromkeys(range(8), {1: 1, 2: 2, 3: 4, 4: 4, 5: 4, 6: 4, 7: 4})
+
+    written = files_under(store)
+    run_extraction(store, january(7), listed, retried.repartition(3), seed)
+    assert files_under(store) == written
+
+
+def test_series_that_join_leave_and_return_keep_their_history(spark, store):
+    everyone, seed = manifest(spark, KINDS * 2), seeded(spark, KINDS * 2, {1: 1.0, 2: 2.0})
+    fetched = payloads(spark, *[body(kind, {1: "1", 2: "2", 3: "3"}) for kind in KINDS])
+    run_extraction(store, january(3), everyone.where("series_id < 4"), fetched, seed)
+    run_extraction(store, january(4), everyone.where("series_id >= 4"), payloads(spark), seed)
+    joined = dict.fromkeys(range(4, 8), {1: 1, 2: 2})
+    assert staged(store) == joined
+    run_extraction(store, january(5), everyone, payloads(spark))
+    assert staged(store) == joined | dict.fromkeys(range(4), {1: 1, 2: 2, 3: 3})
+
+
+def test_a_refresh_rewrites_only_the_periods_that_it_changes(spark, store):
+    listed = frame(spark, "series_manifest", [(i, "name", "feed", "S", "bars", 2, True) for i in range(3)])
+    values = {1: None, 2: 2.0, 400: 4.0, 800: 8.0, 801: 8.0}
+
+    def refresh(day, *bodies, seed=None):
+        rows = run_refresh(store, january(day), "bars", listed, payloads(spark, *bodies), seed)
+        written = spark.read.parquet(f"{store.table('staging/bars').latest().folder}/rows")
+        return rows, set(tuples(written, "series_id", "period"))
+
+    first, _ = refresh(802, body("bars", {802: "9"}), seed=seeded(spark, ["bars"] * 2, values))
+    before = tuples(first)
+    with stopped_during_write("staging/bars"):
+        refresh(803, body("bars", {803: "10"}))
+    assert tuples(first) == before and len(store.table("staging/bars").versions()) == 1
+
+    # A new series' past is added beside the stored periods.
+    _, written = refresh(803, body("bars", {803: "10"}), None, body("bars", {700: "7"}))
+    assert written == {(0, 2002), (1, 2002), (2, 2001), (2, 2002)}
+    # Series 1 is refreshed for the first time, and so loses its old day without a price.
+    rows, written = refresh(803, None, body("bars", {803: "11"}))
+    assert {period for _, period in written} == {2000, 2002}
+    kept = [(january(day), value) for day, value in {**values, 803: 11}.items() if value]
+    assert tuples(rows.where("series_id = 1"), "obs_date", "open_price") == kept
+
+
+def recorded(tmp_path, kinds, answers):
+    """Input tables with a payload for each (series, day, body), whose day is also its batch."""
+    fetched = [(i, series_id, day, datetime(2000, 1, day, 9), text, None) for i, (series_id, day, text) in enumerate(answers)]
+    listed = [(i, "name", "feed", "S", kind, 2, False) for i, kind in enumerate(kinds)]
+    lines = seed_lines(kinds, {1: None, 2: 2.0})
+    return write_tables(tmp_path / "tables", series_manifest=listed, payloads=fetched + fetched[:2], **lines)
+
+
+def test_failed_sources_are_asked_again_until_they_deliver_or_fall_silent(spark, store, tmp_path):
+    answers = [(1, 1, "<html>"), (1, 2, "{}"), (1, 3, body("target", {3: "3"})), (1, 4, body("target", {3: "99"}))]
+    answers += [(0, 1, body("bars", {3: "5"})), (0, 2, body("bars", {3: "99"})), (2, 1, "")]
+    folder, desk = recorded(tmp_path, KINDS, answers), store.area("desk")
+    expected = [
+        (0, "first_try", 1, 4, 4, january(1), january(4), 5),
+        (1, "recovered", 3, 2, 4, january(1), january(4), 3),
+        (2, "failed", 1, None, 2, january(1), january(2), 2),
+        (3, "no_answer", 0, None, 2, january(1), january(2), 2),
+    ]
+    for _ in range(2):
+        assert tuples(extraction.retry_failed_sources(spark, folder, store.root, january(4))) == expected
+    assert tuples(desk.table("completed/extraction").read_all()) == [(january(4), 1, 2, 1), (january(4), 2, 1, 1)]
+    verdicts = [(0, "not_json"), (1, "no_entries"), (6, "empty_body")]
+    assert tuples(desk.table("quarantine").read_all(), "payload_id", "verdict") == verdicts
+    asked = tuples(desk.table("landing/2000-01-04").read_all(), "series_id", "attempt")
+    assert asked == [(0, 1), (1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (3, 1)]
+
+
+def test_a_stopped_catch_up_advances_the_staged_series_and_accounts_for_each_run(spark, store, tmp_path):
+    answers = [(i, 3, body(kind, {1: "1", 3: "3"})) for i, kind in enumerate(KINDS)]
+    answers += [(0, 9, "<html>"), (2, 9, body("observations", {3: "3", 4: "4"})), (3, 9, body("indicator", {2: "1"}))]
+    folder = recorded(tmp_path, KINDS, answers)
+    with stopped_during_write("completed/catch_up", "batch-9"):
+        extraction.catch_up_staging(spark, folder, store.root, january(5))
+    account = tuples(extraction.catch_up_staging(spark, folder, store.root, january(5)))
+    assert account[::2] == [(i, 3, january(3), True, 3, 1, 2, january(3), 3) for i in range(4)]
+    assert account[1::2] == [
+        (0, 9, january(5), False, 3, 0, 0, january(3), 3),
+        (1, 9, january(5), False, 3, 0, 0, january(3), 3),
+        (2, 9, january(5), True, 5, 2, 0, january(5), 4),
+        (3, 9, january(5), True, 5, 2, 2, january(5), 1),
+    ]
+    assert staged(store.area("desk"))[2] == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4}
+
+
 def test_the_spread_is_carried_rather_than_recomputed(spark, store):
     bars = {"2000-01-01": {"2. high": "12", "3. low": "9"}, "2000-01-02": {"2. high": "n/a", "3. low": "10.5"}}
     fetched = payloads(spark, json.dumps({"Time Series (Daily)": bars}))

@@ -7,11 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from troyline.models.problem import PER_PANEL
 from troyline.plans.file_import import history_from_files, run_scan
-from troyline.plans.tuning import run_tuning
+from troyline.plans.valuation import published_report
 from troyline.queries import deliveries, evaluation, extraction, features, files, history, learning, panels, streams
-from troyline.queries.inputs import read, store_at
+from troyline.queries.inputs import DESK, read, store_at
 from troyline.session import create_session
 from troyline.sources.csv_scan import read_files
 from troyline.sources.fetch import HttpTransport
@@ -31,11 +30,9 @@ def init(spark: SparkSession, folder: str, root: str | None = None, csv: Sequenc
     return read(spark, folder, "series_manifest")
 
 
-def tune_panels(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """The tuning run on the panels' own datasets, each with the search grid that has its id."""
-    grids = read(spark, folder, "search_grids").withColumnRenamed("dataset_id", PER_PANEL.key)
-    dataset = panels.model_dataset(spark, folder, root)
-    return run_tuning(store_at(spark, root, "panel_tuning"), dataset, grids, PER_PANEL)
+def report(spark: SparkSession, root: str) -> DataFrame:
+    """The latest published dataset beside its results, from the storage root alone."""
+    return published_report(store_at(spark, root, DESK))
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -62,17 +59,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="troyline", description="Market and economic time series on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, function in {"init": init, **named_queries(), "tune_panels": tune_panels}.items():
-        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+    for name, function in {"init": init, **named_queries(), "report": report}.items():
+        command = commands.add_parser(name, help=function.__doc__.splitlines()[0], description=function.__doc__)
         command.set_defaults(command=function)
         _add_options(command, inspect.signature(function).parameters)
     return parser
 
 
 def _add_options(command: argparse.ArgumentParser, parameters: Sequence[str]) -> None:
-    command.add_argument("--tables", dest="folder", required=True, help="folder of the input tables")
+    if "folder" in parameters:
+        command.add_argument("--tables", dest="folder", required=True, help="folder of the input tables")
     if "root" in parameters:
-        command.add_argument("--root", help="storage root to keep between runs (default: a new one)")
+        command.add_argument("--root", required=True, help="storage root, to be kept between runs")
     if "start" in parameters:
         command.add_argument("--start", type=date.fromisoformat, required=True, help="first day of the delivery log")
     if "as_of" in parameters:

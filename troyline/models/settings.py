@@ -39,6 +39,7 @@ class Settings:
 
 
 SETTING_NAMES = tuple(field.name for field in fields(Settings))
+SETTINGS_SCHEMA = ", ".join(f"{field.name} {'int' if field.type is int else 'double'}" for field in fields(Settings))
 
 # The tuned settings of the daily valuation.
 DEPLOYED = Settings(

@@ -3,32 +3,67 @@
 Under the storage root they keep
 
 - ``landing/<date>``: the providers' answers as they came,
-- ``staging/<kind>``: the daily series of each kind in the manifest,
-- ``quarantine``: the unusable payloads of each run, with their verdicts,
+- ``staging/<kind>``: the daily series of each kind, including those that have since left the manifest,
+- ``quarantine``: the unusable payloads, with their verdicts,
 - ``extraction_status``: what each run did to each series,
 - ``completed/extraction``: one record per run, written after everything else.
 
-Writes are labelled with the as-of date. A restarted run skips the tables it has finished, and so never applies
-a refresh to its own output.
+Writes are labelled with the run and a fingerprint of its manifest and payloads. A restart skips the tables it has
+finished, and an unchanged rerun writes nothing. A rerun with other input merges that in, resuming each series from
+where it stood before the run's first attempt.
 """
 
 from collections.abc import Mapping
 from datetime import date
 from functools import partial, reduce
+from itertools import count, islice, takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from troyline.domain import BARS, INDICATOR, KINDS, OBSERVATIONS, POINT, TARGET
-from troyline.plans.refresh import merge_bars, merge_values, rebuild_indicators
+from troyline.domain import BARS, KINDS, POINT
+from troyline.plans.refresh import RULES
 from troyline.plans.requests import plan_requests
+from troyline.plans.staging import StagedSeries
 from troyline.runtime import cached, side_by_side
-from troyline.sources.fetch import Transport, as_payloads, land_responses
+from troyline.sources.fetch import Transport, as_payloads, land_answers, land_responses, landing
 from troyline.sources.history import BARS_SCHEMA, VALUES_SCHEMA, History
-from troyline.sources.payloads import check_payloads, check_payloads_of, is_usable, rejected
-from troyline.sources.store import Store, StoredTable
+from troyline.sources.payloads import REJECTED_SCHEMA, check_payloads, check_payloads_of, is_usable, rejected
+from troyline.sources.periods import Snapshot
+from troyline.sources.store import Store, StoredTable, Version, fingerprint
 
-_RULES = {BARS: merge_bars, TARGET: merge_values, OBSERVATIONS: merge_values, INDICATOR: rebuild_indicators}
+_STATUS_SCHEMA = (
+    "series_id bigint, kind string, status string, payloads bigint, unusable bigint, "
+    "stored_rows bigint, first_date date, last_date date, last_value double"
+)
+
+
+class Run(NamedTuple):
+    """One attempt at a run. Its ``name`` begins with the as-of date, and ``inputs`` is a fingerprint."""
+
+    name: str
+    inputs: str
+
+    @classmethod
+    def of(cls, name: date | str, manifest: DataFrame, payloads: DataFrame) -> "Run":
+        """The attempt with these inputs."""
+        return cls(str(name), fingerprint(manifest, payloads))
+
+    @classmethod
+    def behind(cls, version: Version) -> "Run":
+        """The attempt that wrote ``version``."""
+        return cls(*version.label.split("_"))
+
+    @property
+    def as_of(self) -> date:
+        """The last day that the run fills."""
+        return date.fromisoformat(self.name[:10])
+
+    @property
+    def label(self) -> str:
+        """The label of all its writes."""
+        return f"{self.name}_{self.inputs}"
 
 
 def run_fetch(
@@ -39,105 +74,165 @@ def run_fetch(
     credentials: Mapping[str, str],
     seed: History | None = None,
 ) -> DataFrame:
-    """Ask the providers for what the staged series lack, and return the landed answers as payloads."""
-    history = _as_history({kind: _starting_rows(store, kind, manifest, seed) for kind in KINDS})
-    requests = plan_requests(manifest, history, as_of)
+    """Ask the providers for what the staged series lack, and return the day's landed answers as payloads."""
+    requests = _requests(store, as_of, manifest, seed)
     return as_payloads(land_responses(store, as_of, requests, transport, credentials), as_of)
 
 
+def run_retry(
+    store: Store,
+    as_of: date,
+    manifest: DataFrame,
+    transport: Transport,
+    credentials: Mapping[str, str],
+    seed: History | None = None,
+    tries: int | None = None,
+) -> DataFrame:
+    """Ask again for each series whose last landed answer of the day is unusable, then extract all the day's answers.
+
+    A series is asked until it gets a usable answer or none, but at most ``tries`` times. Returns the day's status.
+    """
+    landed = landing(store, as_of)
+    answers = landed.read_all()
+    latest = answers.join(answers.groupBy("series_id").agg(F.max("attempt").alias("attempt")), ["series_id", "attempt"])
+    with cached(_requests(store, as_of, manifest, seed)) as requests:
+        for _ in islice(count(), tries):
+            checked = check_payloads_of(latest.where(F.col("outcome") != "no_answer"), manifest)
+            failed = checked.where(~is_usable()).select("series_id", (F.col("attempt") + 1).alias("attempt"))
+            with cached(requests.join(failed, "series_id")) as again:
+                if again.isEmpty():
+                    break
+                latest = land_answers(landed, again, transport, credentials)
+    return run_extraction(store, as_of, manifest, as_payloads(landed.read_all(), as_of), seed)
+
+
 def run_extraction(
     store: Store, as_of: date, manifest: DataFrame, payloads: DataFrame, seed: History | None = None
 ) -> DataFrame:
     """Refresh every series of the manifest, and return the stored status of each.
 
-    A failing source is reported and keeps its history while the others go on. ``seed`` is the history to start
-    from while the root holds none; without it, the first run is a full load.
+    A failing source is reported and keeps its history while the others go on. ``seed`` has the history of the
+    series of which the root holds nothing; without any, a series is loaded in full.
     """
-    run = as_of.isoformat()
+    return extract(store, Run.of(as_of, manifest, payloads), manifest, payloads, seed)
+
+
+def extract(store: Store, run: Run, manifest: DataFrame, payloads: DataFrame, seed: History | None) -> DataFrame:
+    """``run_extraction`` for a job that needs to know the ``run``."""
+    completed = store.table("completed/extraction")
+    if completed.latest(run.label):
+        return _status_table(store).read(run.label)
     with cached(check_payloads(payloads, manifest)) as responses:
-        side_by_side(
+        _, *refreshed = side_by_side(
             store.spark,
-            partial(store.table("quarantine").append, rejected(responses), run),
-            *[partial(_refresh, store, as_of, kind, manifest, responses, seed) for kind in KINDS],
+            partial(_quarantine, store, run, responses),
+            *[partial(_refresh, store, run, kind, manifest, responses, seed) for kind in KINDS],
         )
-        status = store.save("extraction_status", _status(manifest, responses, staged_points(store, as_of)), run)
+        status = _status_table(store).replace(_status(manifest, responses, dict(zip(KINDS, refreshed))), run.label)
     counts = [F.count_if(F.col("status") == name).alias(name) for name in ("refreshed", "failed", "not_fetched")]
-    store.table("completed/extraction").append(status.agg(F.lit(as_of).alias("as_of"), *counts), run)
+    completed.append(status.agg(F.lit(run.as_of).alias("as_of"), *counts), run.label)
     return status
 
 
 def run_refresh(
     store: Store, as_of: date, kind: str, manifest: DataFrame, payloads: DataFrame, seed: History | None = None
 ) -> DataFrame:
-    """Refresh only the series of one ``kind``, and return their rows as stored."""
+    """Refresh only the series of one ``kind``, and return the stored rows of those in the manifest."""
     series = manifest.where(F.col("kind") == kind)
+    run = Run.of(as_of, series, payloads)
     with cached(check_payloads_of(payloads, series)) as responses:
-        _, stored = side_by_side(
+        _, refreshed = side_by_side(
             store.spark,
-            partial(store.table("quarantine").append, rejected(responses), f"{as_of}-{kind}"),
-            partial(_refresh, store, as_of, kind, series, responses, seed),
+            partial(_quarantine, store, run, responses),
+            partial(_refresh, store, run, kind, series, responses, seed),
         )
-    return stored
+    return refreshed.snapshot.read().join(series, "series_id", "left_semi")
 
 
-def completed_extractions(store: Store) -> list[date]:
-    """The as-of dates of the runs that have left their completion record, in the order in which they did."""
-    return [date.fromisoformat(version.label) for version in store.table("completed/extraction").versions()]
+def completed_extractions(store: Store) -> list[Run]:
+    """The runs that have left their completion record, in the order in which they did."""
+    return [Run.behind(version) for version in store.table("completed/extraction").versions()]
 
 
-def staged_history(store: Store, as_of: date) -> History:
-    """The staged series as the run for ``as_of`` left them."""
-    return _as_history(_staged(store, as_of))
+def staged_history(store: Store, run: Run) -> History:
+    """The series of a run's manifest as it left them."""
+    by_kind = _staged_rows(store, run)
+    return History(by_kind.pop(BARS), reduce(DataFrame.union, by_kind.values()))
 
 
-def staged_points(store: Store, as_of: date) -> DataFrame:
+def staged_points(store: Store, run: Run) -> DataFrame:
     """A run's staged rows with their series' ``kind`` and one ``obs_value``, which for bars is the opening price."""
-    points = [
-        rows.select(*POINT, F.lit(kind).alias("kind"), F.col("open_price" if kind == BARS else "obs_value"))
-        for kind, rows in _staged(store, as_of).items()
-    ]
+    points = [rows.select(*POINT, F.lit(kind), _value(kind)) for kind, rows in _staged_rows(store, run).items()]
     return reduce(DataFrame.union, points).toDF(*POINT, "kind", "obs_value")
 
 
+def staged_before(store: Store, run_name: str, kind: str, manifest: DataFrame, seed: History | None) -> StagedSeries:
+    """The series of one kind as they stood before the first attempt at a run."""
+    earlier = takewhile(lambda version: Run.behind(version).name != run_name, _staging_table(store, kind).versions())
+    return _staged(store, max(earlier, default=None), kind, manifest, seed)
+
+
+def _value(kind: str) -> str:
+    return "open_price" if kind == BARS else "obs_value"
+
+
+def _status_table(store: Store) -> StoredTable:
+    return store.table("extraction_status", _STATUS_SCHEMA)
+
+
 def _staging_table(store: Store, kind: str) -> StoredTable:
     return store.table(f"staging/{kind}", BARS_SCHEMA if kind == BARS else VALUES_SCHEMA)
 
 
-def _staged(store: Store, as_of: date) -> Mapping[str, DataFrame]:
-    return {kind: _staging_table(store, kind).read(as_of.isoformat()) for kind in KINDS}
+def _staged(store: Store, version: Version | None, kind: str, manifest: DataFrame, seed: History | None) -> StagedSeries:
+    seed, listed = seed or History.empty(store.spark), manifest.where(F.col("kind") == kind)
+    lines = seed.bar_lines if kind == BARS else seed.value_lines
+    return StagedSeries(_staging_table(store, kind), version, _value(kind), listed, lines)
 
 
-def _as_history(by_kind: Mapping[str, DataFrame]) -> History:
-    return History(by_kind[BARS], reduce(DataFrame.unionByName, [by_kind[kind] for kind in KINDS if kind != BARS]))
+def _staged_rows(store: Store, run: Run) -> dict[str, DataFrame]:
+    status, rows = _status_table(store).read(run.label), {}
+    for kind in KINDS:
+        table, listed = _staging_table(store, kind), status.where(F.col("kind") == kind)
+        rows[kind] = Snapshot.of(table, table.latest(run.label)).read().join(listed, "series_id", "left_semi")
+    return rows
 
 
-def _of_kind(rows: DataFrame, kind: str, manifest: DataFrame) -> DataFrame:
-    return rows.join(manifest.where(F.col("kind") == kind), "series_id", "left_semi")
+def _requests(store: Store, as_of: date, manifest: DataFrame, seed: History | None) -> DataFrame:
+    by_kind = [staged_before(store, str(as_of), kind, manifest, seed) for kind in KINDS]
+    return reduce(DataFrame.union, [plan_requests(staged.listed, staged.held_days(), as_of) for staged in by_kind])
 
 
-def _starting_rows(store: Store, kind: str, manifest: DataFrame, seed: History | None) -> DataFrame:
-    seed = seed or History.empty(store.spark)
-    return _staging_table(store, kind).read_or(_of_kind(seed.bars if kind == BARS else seed.values, kind, manifest))
+def _refresh(
+    store: Store, run: Run, kind: str, manifest: DataFrame, responses: DataFrame, seed: History | None
+) -> StagedSeries:
+    current = _staged(store, _staging_table(store, kind).latest(), kind, manifest, seed)
+    resume_from = staged_before(store, run.name, kind, manifest, seed).held_days()
+    version = current.refresh(RULES[kind], responses.where(F.col("kind") == kind), resume_from, run.as_of, run.label)
+    return _staged(store, version, kind, manifest, seed)
 
 
-def _refresh(
-    store: Store, as_of: date, kind: str, manifest: DataFrame, responses: DataFrame, seed: History | None
-) -> DataFrame:
-    refreshed = _RULES[kind](_starting_rows(store, kind, manifest, seed), responses.where(F.col("kind") == kind), as_of)
-    # A series that has left the manifest lives on only in earlier writes.
-    listed = _of_kind(refreshed, kind, manifest).sortWithinPartitions(POINT)
-    return _staging_table(store, kind).replace(listed, as_of.isoformat())
+def _quarantine(store: Store, run: Run, responses: DataFrame) -> None:
+    table = store.table("quarantine", REJECTED_SCHEMA)
+    reported = table.read_versions([version for version in table.versions() if Run.behind(version).name == run.name])
+    same_answer = ["payload_id", "series_id", "fetched_at", "verdict"]
+    table.append(rejected(responses).join(reported, same_answer, "left_anti"), run.label)
 
 
-def _status(manifest: DataFrame, responses: DataFrame, points: DataFrame) -> DataFrame:
+def _status(manifest: DataFrame, responses: DataFrame, staged: Mapping[str, StagedSeries]) -> DataFrame:
     fetched = responses.groupBy("series_id").agg(
         F.count("*").alias("payloads"), F.count_if(~is_usable()).alias("unusable")
     )
-    stored = points.groupBy("series_id").agg(
-        F.count("*").alias("stored_rows"),
-        F.min("obs_date").alias("first_date"),
-        F.max("obs_date").alias("last_date"),
-        F.max_by("obs_value", "obs_date").alias("last_value"),
+    calendars = [series.calendar.withColumn("kind", F.lit(kind)) for kind, series in staged.items()]
+    stored = (
+        reduce(DataFrame.union, calendars)
+        .groupBy("series_id", "kind")
+        .agg(
+            F.sum(F.bit_count("days")).alias("stored_rows"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.max_by("last_value", "last_date").alias("last_value"),
+        )
     )
     status = (
         F.when(F.col("payloads").isNull(), "not_fetched")
@@ -147,6 +242,6 @@ def _status(manifest: DataFrame, responses: DataFrame, points: DataFrame) -> Dat
     counts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("payloads", "unusable", "stored_rows")]
     return (
         manifest.join(fetched, "series_id", "left")
-        .join(stored, "series_id", "left")
-        .select("series_id", status.alias("status"), *counts, "first_date", "last_date", "last_value")
+        .join(stored, ["series_id", "kind"], "left")
+        .select("series_id", "kind", status.alias("status"), *counts, "first_date", "last_date", "last_value")
     )

@@ -1,72 +1,96 @@
 """The rules by which checked responses bring each kind of stored series up to date.
 
-Every rule takes the ``stored`` rows and the ``responses`` of its kind, and returns the new stored rows.
 A series without a usable response passes through unchanged.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from troyline.domain import BAR_COLUMNS, HISTORY_FLOOR, SERIES, TARGET
+from troyline.domain import BAR_COLUMNS, BARS, HISTORY_FLOOR, INDICATOR, OBSERVATIONS, SERIES, TARGET
 from troyline.operators.calendars import join_calendar
 from troyline.operators.dedupe import keep_last
 from troyline.operators.merge import upsert_cells
 from troyline.operators.windows import forward_fill
-from troyline.plans.requests import with_fetch_span
 from troyline.sources.payloads import RECENCY, is_usable, newest_entries, typed_entries
 
 
-def merge_bars(stored: DataFrame, responses: DataFrame, as_of: date) -> DataFrame:
-    """Fill fetched bars to a daily calendar and merge them in.
+class Rule(NamedTuple):
+    """``batch`` makes daily rows of responses and their series' spans; ``merge`` adds them to stored rows.
 
-    The spread is taken first and then carried like any other column. The floor is applied last, so that an
-    earlier bar can still fill the first days after it.
+    ``merge`` also takes the ``delivered`` series.
     """
-    delivered = _delivered(responses)
-    batch = _filled(newest_entries(responses, *BAR_COLUMNS), with_fetch_span(delivered, stored, as_of), BAR_COLUMNS)
+
+    batch: Callable[[DataFrame, DataFrame], DataFrame]
+    merge: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+
+
+def delivered(responses: DataFrame) -> DataFrame:
+    """The series that have a usable response, with their settings and the date of their ``first_entry``."""
+    series = responses.where(is_usable()).groupBy("series_id", "kind", "lookback_rows", "drop_leading_nulls")
+    return series.agg(F.min(F.get("entries", 0)["obs_date"]).alias("first_entry"))
+
+
+def may_change(last_date: Column, has_null: Column) -> Column:
+    """Whether a rule may change a stretch of a delivered series' stored days, beside its span and settings."""
+    is_cleaned = (F.col("kind") == BARS) & ((last_date < HISTORY_FLOOR) | (F.col("drop_leading_nulls") & has_null))
+    return (last_date >= F.least("first_entry", "start_date")) | is_cleaned | (F.col("kind") == INDICATOR)
+
+
+def _bar_batch(responses: DataFrame, spans: DataFrame) -> DataFrame:
+    """The spread is taken first and then carried like any other column."""
+    return _filled(newest_entries(responses, *BAR_COLUMNS), spans, BAR_COLUMNS)
+
+
+def _merge_bars(stored: DataFrame, batch: DataFrame, series: DataFrame) -> DataFrame:
+    """The floor is applied last, so that an earlier bar can still fill the first days after it."""
     drops_unlisted_days = F.col("drop_leading_nulls")
     is_dropped = (F.col("obs_date") < HISTORY_FLOOR) | (drops_unlisted_days & F.col("open_price").isNull())
     return (
         upsert_cells(stored, batch, SERIES)
-        .join(delivered.select("series_id", drops_unlisted_days), "series_id", "left")
+        .join(series.select("series_id", drops_unlisted_days), "series_id", "left")
         .where(drops_unlisted_days.isNull() | ~is_dropped)
         .drop("drop_leading_nulls")
     )
 
 
-def value_batch(stored: DataFrame, responses: DataFrame, as_of: date) -> DataFrame:
-    """The daily rows that responses give to observation and target series, in any mix.
+def _value_batch(responses: DataFrame, spans: DataFrame) -> DataFrame:
+    """The daily rows of observation and target series, in any mix.
 
     Observations before the floor are dropped and fill nothing. A target keeps its whole past, but has no rows
     before its first price.
     """
     is_target = F.col("kind") == TARGET
     entries = newest_entries(responses, "kind", "obs_value").where(is_target | (F.col("obs_date") >= HISTORY_FLOOR))
-    spans = with_fetch_span(_delivered(responses), stored, as_of)
     batch = _filled(entries, spans, ["obs_value"], keys=["series_id", "kind"])
     return batch.where(~is_target | F.col("obs_value").isNotNull()).drop("kind")
 
 
-def merge_values(stored: DataFrame, responses: DataFrame, as_of: date) -> DataFrame:
-    """Merge in ``value_batch``. A fetch may open on a closed day, so its nulls never erase stored values."""
-    return upsert_cells(stored, value_batch(stored, responses, as_of), SERIES)
+def _merge_values(stored: DataFrame, batch: DataFrame, series: DataFrame) -> DataFrame:
+    """A fetch may open on a closed day, so its nulls never erase stored values."""
+    return upsert_cells(stored, batch, SERIES)
 
 
-def rebuild_indicators(stored: DataFrame, responses: DataFrame, as_of: date) -> DataFrame:
-    """Replace each indicator whole by its newest usable response, filled from the floor on."""
+def _indicator_batch(responses: DataFrame, spans: DataFrame) -> DataFrame:
+    """Only an indicator's newest usable response counts, filled from the floor on."""
     usable = responses.where(is_usable()).select("series_id", *RECENCY, "kind", "entries")
     entries = typed_entries(keep_last(usable, ["series_id"], RECENCY)).where(F.col("obs_date") >= HISTORY_FLOOR)
-    delivered = _delivered(responses)
-    spans = delivered.withColumns({"start_date": F.lit(HISTORY_FLOOR), "end_date": F.lit(as_of)})
-    return stored.join(delivered, "series_id", "left_anti").unionByName(_filled(entries, spans, ["obs_value"]))
+    return _filled(entries, spans, ["obs_value"])
+
+
+def _replace_whole(stored: DataFrame, batch: DataFrame, series: DataFrame) -> DataFrame:
+    return stored.join(series, "series_id", "left_anti").unionByName(batch)
 
 
-def _delivered(responses: DataFrame) -> DataFrame:
-    """The series that have a usable response, with their settings."""
-    return responses.where(is_usable()).select("series_id", "kind", "lookback_rows", "drop_leading_nulls").distinct()
+RULES = {
+    BARS: Rule(_bar_batch, _merge_bars),
+    TARGET: Rule(_value_batch, _merge_values),
+    OBSERVATIONS: Rule(_value_batch, _merge_values),
+    INDICATOR: Rule(_indicator_batch, _replace_whole),
+}
 
 
 def _filled(entries: DataFrame, spans: DataFrame, columns: Sequence[str], keys: Sequence[str] = SERIES) -> DataFrame:

@@ -1,47 +1,93 @@
-"""Catching up on weekday runs that were fetched but never applied."""
+"""Catching up on weekday runs that were fetched but never applied.
+
+Batches are applied in ascending order. Each runs as of the day it was last fetched, at most ``as_of``, and resumes
+from what the one before stored. A restart knows the finished ones by their labels.
+"""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from troyline.domain import OBSERVATIONS, POINT, SERIES, TARGET
-from troyline.operators.merge import upsert_cells
-from troyline.plans.refresh import value_batch
+from troyline.domain import KINDS, OBSERVATIONS, POINT, SERIES, TARGET
+from troyline.operators.merge import upsert_rows
+from troyline.plans.extraction import Run, extract, staged_before
+from troyline.plans.refresh import RULES, Rule
+from troyline.plans.staging import StagedSeries
 from troyline.runtime import cached
-from troyline.sources.history import VALUES_SCHEMA
+from troyline.sources.history import VALUES_SCHEMA, History, one_per_date
 from troyline.sources.payloads import check_payloads_of
-from troyline.sources.store import Store
+from troyline.sources.periods import Snapshot
+from troyline.sources.store import Store, StoredTable
+
+_ACCOUNT_SCHEMA = (
+    "series_id bigint, batch_id bigint, as_of_date date, is_refreshed boolean, "
+    "stored_rows bigint, added_rows bigint, changed_rows bigint, last_date date, last_value double"
+)
+
+
+def run_catch_up(
+    store: Store, as_of: date, manifest: DataFrame, payloads: DataFrame, seed: History | None = None
+) -> DataFrame:
+    """Advance the staged series by one whole extraction per batch, and account for each in ``completed/catch_up``.
+
+    The account tells, per batch and series, how many dates were added and on how many others the value changed.
+    """
+    accounts = store.table("completed/catch_up", _ACCOUNT_SCHEMA)
+    for batch_id, day in _pending(payloads, as_of, accounts):
+        batch = payloads.where(F.col("batch_id") == batch_id)
+        run = Run.of(f"{day}-{_label(batch_id)}", manifest, batch)
+        status = extract(store, run, manifest, batch, seed).where(F.col("kind").isin(*KINDS))
+        changes = [_changes(staged_before(store, run.name, kind, manifest, seed), run, kind) for kind in KINDS]
+        about_run = {"batch_id": F.lit(batch_id).cast("bigint"), "as_of_date": F.lit(day)}
+        account = (
+            status.join(reduce(DataFrame.union, changes), ["series_id", "kind"], "left")
+            .fillna(0, ["added_rows", "changed_rows"])
+            .withColumns({**about_run, "is_refreshed": F.col("status") == "refreshed"})
+        )
+        accounts.append(account, _label(batch_id))
+    return accounts.read_all()
 
 
 def run_replay(store: Store, as_of: date, manifest: DataFrame, payloads: DataFrame, values: DataFrame) -> DataFrame:
-    """Apply each batch of ``payloads`` to the target and observation series in turn, starting from ``values``.
+    """Apply each batch to a copy of the target and observation series, which starts as ``values``.
 
-    A batch runs as of the day it was last fetched, at most ``as_of``, and resumes from what the one before
-    stored. The table is written after each batch under that batch's label, which is how a restart knows what
-    to skip. ``last_batch_id`` is the last batch that gave a row its value.
+    ``last_batch_id`` is the last batch that gave a row its value.
     """
     table = store.table("replayed_values", f"{VALUES_SCHEMA}, last_batch_id bigint")
     series = manifest.where(F.col("kind").isin(TARGET, OBSERVATIONS))
-    seed = values.join(series, "series_id", "left_semi").withColumn("last_batch_id", F.lit(None).cast("bigint"))
-    stored = table.read_or(seed)
-    finished = {version.label for version in table.versions()}
-    pending = [run for run in _runs(payloads) if _label(run[0]) not in finished]
-    if not pending:
-        return stored
-    with cached(check_payloads_of(payloads.where(F.col("batch_id") >= pending[0][0]), series)) as responses:
-        for batch_id, fetched_on in pending:
-            batch = value_batch(stored, responses.where(F.col("batch_id") == batch_id), min(fetched_on, as_of))
-            given_by = F.when(F.col("obs_value").isNotNull(), F.lit(batch_id).cast("bigint"))
-            merged = upsert_cells(stored, batch.withColumn("last_batch_id", given_by), SERIES)
-            stored = table.replace(merged.sortWithinPartitions(POINT), _label(batch_id))
-    return stored
-
-
-def _runs(payloads: DataFrame) -> list[tuple[int, date]]:
-    """Each batch and the day of its last fetch, in order. There is one per weekday, whatever the number of series."""
-    return sorted(payloads.groupBy("batch_id").agg(F.to_date(F.max("fetched_at"))).collect())
+    staged = StagedSeries(table, table.latest(), "obs_value", series, values)
+    for batch_id, day in _pending(payloads, as_of, table):
+        with cached(check_payloads_of(payloads.where(F.col("batch_id") == batch_id), series)) as responses:
+            version = staged.refresh(_noting(batch_id), responses, staged.held_days(), day, _label(batch_id))
+        staged = StagedSeries(table, version, "obs_value", series, values)
+    stored = staged.snapshot.read().join(series, "series_id", "left_semi")
+    return stored.unionByName(one_per_date(staged.seeded_lines), allowMissingColumns=True)
+
+
+def _pending(payloads: DataFrame, as_of: date, progress: StoredTable) -> list[tuple[int, date]]:
+    """Each unfinished batch and its as-of date. There is one per weekday, whatever the number of series."""
+    finished = {version.label for version in progress.versions()}
+    runs = sorted(payloads.groupBy("batch_id").agg(F.to_date(F.max("fetched_at"))).collect())
+    return [(batch_id, min(day, as_of)) for batch_id, day in runs if _label(batch_id) not in finished]
 
 
 def _label(batch_id: int) -> str:
     return f"batch-{batch_id}"
+
+
+def _noting(batch_id: int) -> Rule:
+    rule, given_by = RULES[OBSERVATIONS], F.when(F.col("obs_value").isNotNull(), F.lit(batch_id).cast("bigint"))
+    return Rule(lambda responses, spans: rule.batch(responses, spans).withColumn("last_batch_id", given_by), rule.merge)
+
+
+def _changes(before: StagedSeries, run: Run, kind: str) -> DataFrame:
+    """Per series, the dates that ``run`` added and changed. Only the folders that it replaced are compared."""
+    after, columns = Snapshot.of(before.table, before.table.latest(run.label)), [*POINT, before.value]
+    old = before.snapshot.without(after).read().unionByName(one_per_date(before.seeded_lines))
+    compared = upsert_rows(old.select(*columns), after.without(before.snapshot).read().select(*columns), SERIES)
+    return compared.groupBy("series_id", F.lit(kind).alias("kind")).agg(
+        F.count_if(F.col("change_type") == "inserted").alias("added_rows"),
+        F.count_if(F.col("change_type") == "updated").alias("changed_rows"),
+    )

@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from troyline.domain import BARS, HISTORY_FLOOR, INDICATOR, OBSERVATIONS, TARGET
 from troyline.functions.daysets import DayBlocks
 from troyline.operators.windows import so_far
-from troyline.sources.history import History
 
 
-def with_fetch_span(series: DataFrame, stored: DataFrame, as_of: date) -> DataFrame:
-    """Add to manifest rows the days that a refresh covers, ``start_date`` through ``end_date``.
+def held_days(stored: DataFrame) -> DataFrame:
+    """Which days each series holds, as a mask ``days`` per ``block``."""
+    calendar = DayBlocks()
+    blocks = stored.groupBy("series_id", calendar.number("obs_date").alias("block"))
+    return blocks.agg(calendar.collect_mask("obs_date").alias("days"))
+
+
+def with_fetch_span(series: DataFrame, held: DataFrame, as_of: date) -> DataFrame:
+    """Add to manifest rows the days that a refresh covers, ``start_date`` through ``end_date``, given ``held_days``.
 
     Providers revise recent values, so a refresh starts at the ``resume_date``, the ``lookback_rows``-th newest
     of the ``stored_dates``. Without such a date, and for indicators, it starts at the floor.
@@ -26,9 +32,7 @@ def with_fetch_span(series: DataFrame, stored: DataFrame, as_of: date) -> DataFr
     offset = F.get(calendar.offsets_in(F.max_by("days", resume_block)), position)
     start_date = F.coalesce(F.when(F.col("kind") != INDICATOR, F.col("resume_date")), F.lit(HISTORY_FLOOR))
     return (
-        stored.groupBy("series_id", calendar.number("obs_date").alias("block"))
-        .agg(calendar.collect_mask("obs_date").alias("days"))
-        .withColumn("dates_from_here", F.sum(F.bit_count("days")).over(so_far(newest_first)))
+        held.withColumn("dates_from_here", F.sum(F.bit_count("days")).over(so_far(newest_first)))
         .join(series, "series_id", "right")
         .groupBy(*series.columns)
         .agg(
@@ -39,18 +43,15 @@ def with_fetch_span(series: DataFrame, stored: DataFrame, as_of: date) -> DataFr
     )
 
 
-def plan_requests(manifest: DataFrame, history: History, as_of: date) -> DataFrame:
+def plan_requests(series: DataFrame, held: DataFrame, as_of: date) -> DataFrame:
     """One request per series, whose ``fetch_mode`` asks for as little as its provider allows."""
     kind = F.col("kind")
-    spans = with_fetch_span(manifest.where(kind == BARS), history.bar_lines, as_of).unionByName(
-        with_fetch_span(manifest.where(kind != BARS), history.value_lines, as_of)
-    )
     mode = (
         F.when(kind == OBSERVATIONS, "range")
         .when(~kind.isin(BARS, TARGET), "all")
         .when(F.col("resume_date").isNotNull(), "compact")
         .otherwise("full")
     )
-    return spans.select(
+    return with_fetch_span(series, held, as_of).select(
         "series_id", "provider", "symbol", "stored_dates", "start_date", "end_date", mode.alias("fetch_mode")
     )

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from troyline.domain import BAR_COLUMNS, BARS, HISTORY_FLOOR, INDICATOR, OBSERVATIONS, TARGET
 from troyline.operators.windows import by_date
-from troyline.plans.extraction import run_extraction, run_refresh, staged_points
-from troyline.plans.payload_reports import restatements, run_validation, status_by_run
-from troyline.plans.replay import run_replay
-from troyline.plans.requests import plan_requests
+from troyline.plans.extraction import Run, extract, run_extraction, run_refresh, run_retry, staged_points
+from troyline.plans.payload_reports import restatements, retry_report, run_validation, status_by_run
+from troyline.plans.replay import run_catch_up, run_replay
+from troyline.plans.requests import held_days, plan_requests
 from troyline.queries.inputs import (
     DESK,
     FETCHED_THROUGH,
@@ -20,14 +20,21 @@ from troyline.queries.inputs import (
     store_at,
     stored_history,
 )
-from troyline.sources.fetch import RecordedTransport, Transport, land_responses
+from troyline.runtime import fresh_root
+from troyline.sources.fetch import RecordedTransport, SequencedTransport, Transport, land_responses, landing
 from troyline.sources.payloads import check_payloads, check_payloads_of, typed_entries
 from troyline.sources.starter import credentials_from_environment
 
+# How often one call asks a live provider again.
+_LIVE_TRIES = 3
+
 
 def source_requests(spark: SparkSession, folder: str, as_of: date = FETCHED_THROUGH) -> DataFrame:
     """The next fetch of every series: where it resumes, and whether it asks for recent data or everything."""
-    return plan_requests(read(spark, folder, "series_manifest"), history_if_any(spark, folder), as_of)
+    manifest, history = read(spark, folder, "series_manifest"), history_if_any(spark, folder)
+    is_bars = F.col("kind") == BARS
+    for_bars = plan_requests(manifest.where(is_bars), held_days(history.bar_lines), as_of)
+    return for_bars.union(plan_requests(manifest.where(~is_bars), held_days(history.value_lines), as_of))
 
 
 def fetch_payloads(
@@ -37,7 +44,8 @@ def fetch_payloads(
     manifest, payloads = _feeds(spark, folder)
     store, credentials = store_at(spark, root, "recorded"), credentials_from_environment()
     landed = land_responses(store, as_of, manifest, RecordedTransport(payloads), credentials)
-    return landed.drop("fetched_at").withColumn("body_bytes", F.octet_length("body").cast("bigint"))
+    size = F.octet_length("body").cast("bigint")
+    return landed.select("series_id", "outcome", "fetch_error", "body", size.alias("body_bytes"))
 
 
 def validate_payloads(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -112,14 +120,42 @@ def extraction_run(
     """The status of every series after a whole weekday extraction, from live providers if given a ``transport``."""
     store, manifest = store_at(spark, root, DESK), read(spark, folder, "series_manifest")
     payloads = payloads_of_run(store, folder, as_of, transport)
-    return run_extraction(store, as_of, manifest, payloads, history_if_any(spark, folder))
+    return run_extraction(store, as_of, manifest, payloads, history_if_any(spark, folder)).drop("kind")
+
+
+def retry_failed_sources(
+    spark: SparkSession,
+    folder: str,
+    root: str | None = None,
+    as_of: date = FETCHED_THROUGH,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """How each series fared once the day's run is finished and its failed sources have been asked again.
+
+    Without a ``transport``, a stand-in answers with each series' recorded payloads in turn until they run out.
+    """
+    root = root or fresh_root(spark)
+    store, (manifest, recorded) = store_at(spark, root, DESK), _feeds(spark, folder)
+    transport, tries = (transport, _LIVE_TRIES) if transport else (SequencedTransport(recorded), None)
+    extraction_run(spark, folder, root, as_of, transport)
+    seed, credentials = history_if_any(spark, folder), credentials_from_environment()
+    status = run_retry(store, as_of, manifest, transport, credentials, seed, tries)
+    return retry_report(status, landing(store, as_of).read_all())
 
 
 def initial_load(spark: SparkSession, folder: str, root: str | None = None, as_of: date = FETCHED_THROUGH) -> DataFrame:
     """All rows that an extraction stages when no series has any history."""
-    store = store_at(spark, root, DESK)
-    run_extraction(store, as_of, *_feeds(spark, folder))
-    return staged_points(store, as_of)
+    store, feeds = store_at(spark, root, DESK), _feeds(spark, folder)
+    run = Run.of(as_of, *feeds)
+    extract(store, run, *feeds, seed=None)
+    return staged_points(store, run)
+
+
+def catch_up_staging(
+    spark: SparkSession, folder: str, root: str | None = None, as_of: date = FETCHED_THROUGH
+) -> DataFrame:
+    """What each missed weekday run added and changed, as the staged series are advanced through them in turn."""
+    return run_catch_up(store_at(spark, root, DESK), as_of, *_feeds(spark, folder), history_if_any(spark, folder))
 
 
 def replay_weekday_runs(

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from troyline.plans.file_import import run_scan
-from troyline.queries.inputs import read, store_at, stored_history
-from troyline.sources.csv_export import export_bars, read_export
+from troyline.queries.inputs import DESK, current_history, read, store_at
+from troyline.sources.csv_export import export_bars, export_values
 from troyline.sources.csv_scan import column_catalog, lay_out, long_values, read_listed, split_lines, staged_rows
 
 
@@ -27,5 +27,12 @@ def import_staged_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_staged_csv(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """What the files hold after writing each price series as a sorted, headed CSV of its own."""
-    bars, manifest = stored_history(spark, folder).bars, read(spark, folder, "series_manifest")
-    return read_export(spark, export_bars(bars, manifest, store_at(spark, root, "files").table("export")))
+    bars = current_history(store_at(spark, root, DESK), folder).bars
+    return export_bars(bars, read(spark, folder, "series_manifest"), store_at(spark, root, "files").table("export"))
+
+
+def export_value_csv(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """What the files hold after writing each rate, observation and target series as a sorted, headed CSV of its own."""
+    values = current_history(store_at(spark, root, DESK), folder).values
+    table = store_at(spark, root, "files").table("value_export")
+    return export_values(values, read(spark, folder, "series_manifest"), table)

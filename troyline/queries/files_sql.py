@@ -1,7 +1,7 @@
 """The results of ``files``, stated in DuckDB's SQL."""
 
 from troyline.domain import BAR_COLUMNS
-from troyline.queries.inputs_sql import STORED_BARS, day, number
+from troyline.queries.inputs_sql import STORED_BARS, STORED_VALUES, day, number
 
 _CELLS = f"""
 files AS (
@@ -57,3 +57,10 @@ SELECT series_id, row_number() OVER (PARTITION BY series_id ORDER BY obs_date) -
        strftime(obs_date, '%Y-%m-%d') AS date_text, {", ".join(BAR_COLUMNS)}
 FROM {STORED_BARS} JOIN series_manifest USING (series_id)
 """
+
+EXPORTED_VALUES = f"""
+SELECT series_id, row_number() OVER (PARTITION BY series_id ORDER BY obs_date) - 1 AS row_no,
+       series_name || CASE kind WHEN 'indicator' THEN '_%' WHEN 'target' THEN ' open' ELSE '' END AS column_name,
+       strftime(obs_date, '%Y-%m-%d') AS date_text, obs_value
+FROM {STORED_VALUES} JOIN series_manifest USING (series_id) WHERE kind IN ('indicator', 'observations', 'target')
+"""

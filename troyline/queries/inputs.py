@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from troyline.operators.dedupe import last_line_per_date
-from troyline.plans.extraction import run_fetch
+from troyline.plans.extraction import completed_extractions, run_fetch, staged_history
 from troyline.runtime import fresh_root
 from troyline.sources.fetch import Transport
 from troyline.sources.history import History
@@ -38,6 +38,12 @@ def history_if_any(spark: SparkSession, folder: str) -> History:
     return History.load(Tables(spark, folder).read_or_empty)
 
 
+def current_history(desk: Store, folder: str) -> History:
+    """What the desk's last complete extraction staged, or without one the staged input tables."""
+    completed = completed_extractions(desk)
+    return staged_history(desk, completed[-1]) if completed else stored_history(desk.spark, folder)
+
+
 def payloads_of_run(store: Store, folder: str, as_of: date, transport: Transport | None) -> DataFrame:
     """What a run refreshes from: the answers that ``transport`` fetches, or without one the table ``payloads``."""
     if transport is None:

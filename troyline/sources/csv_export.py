@@ -1,39 +1,53 @@
-"""Writing each price series as a headed CSV file of its own, for tools that take one series at a time."""
+"""Writing each series as a headed CSV file of its own, for tools that take one series at a time.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+A series lies in ``series_id=<id>/name=<its name, made safe for a path>/``. Its first column is ``date``, and its
+lines ascend by date.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from troyline.domain import BAR_COLUMNS
+from troyline.domain import BAR_COLUMNS, INDICATOR, OBSERVATIONS, TARGET
 from troyline.operators.windows import by_date
 from troyline.runtime import batched_listing, spread
 from troyline.sources.csv_scan import BAR_SUFFIXES
 from troyline.sources.store import StoredTable
 
+# What follows a series' name in the header of its one value column.
+_VALUE_SUFFIXES = {INDICATOR: "_%", TARGET: " open", OBSERVATIONS: ""}
+
 _LOCATION = ["series_id", "name"]
 _MAX_FOLDER_NAME = 200
-_DIALECT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False}
+_DIALECT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def export_bars(bars: DataFrame, manifest: DataFrame, table: StoredTable) -> str:
-    """Replace ``table`` by one date-sorted file per manifest series, and return the export's folder.
+def export_bars(bars: DataFrame, manifest: DataFrame, table: StoredTable) -> DataFrame:
+    """Replace ``table`` by the manifest series' bars, headed by name and field, and return what the files hold."""
+    headers = {column: F.concat("series_name", F.lit(f" {suffix}")) for column, suffix in BAR_SUFFIXES.items()}
+    lines = _read(table.spark, _write(bars, manifest, headers, table), BAR_COLUMNS)
+    name = F.regexp_replace("header.volume", rf" {BAR_SUFFIXES['volume']}\z", "").alias("series_name")
+    return lines.select("series_id", "row_no", name, "date_text", *BAR_COLUMNS)
 
-    A series lies in ``series_id=<id>/name=<its name, made safe for a path>/``. Its header starts with ``date``
-    and prefixes the other columns with the name. Spark writes one header for all files, so these go in as rows.
-    """
-    name = F.col("series_name")
-    folder_name = F.substring(F.regexp_replace(name, r"[^\w.-]", "_"), 1, _MAX_FOLDER_NAME)
-    header = F.struct(
-        F.lit("date").alias("date"),
-        *[F.concat(name, F.lit(f" {suffix}")).alias(column) for column, suffix in BAR_SUFFIXES.items()],
-    )
-    line = F.struct(
-        F.col("obs_date").cast("string").alias("date"),
-        *[F.col(column).cast("string").alias(column) for column in BAR_COLUMNS],
-    )
+
+def export_values(values: DataFrame, manifest: DataFrame, table: StoredTable) -> DataFrame:
+    """Replace ``table`` by the manifest's rates, observations and targets, and return what the files hold."""
+    suffix = F.coalesce(*[F.when(F.col("kind") == kind, text) for kind, text in _VALUE_SUFFIXES.items()])
+    folder = _write(values, manifest.where(suffix.isNotNull()), {"obs_value": F.concat("series_name", suffix)}, table)
+    name = F.coalesce("header.obs_value", F.lit("")).alias("column_name")
+    return _read(table.spark, folder, ["obs_value"]).select("series_id", "row_no", name, "date_text", "obs_value")
+
+
+def _write(rows: DataFrame, manifest: DataFrame, headers: Mapping[str, Column], table: StoredTable) -> str:
+    """Spark writes one header for all files, so each series' own goes in as a row."""
+    folder_name = F.substring(F.regexp_replace("series_name", r"[^\w.-]", "_"), 1, _MAX_FOLDER_NAME)
+    header = F.struct(F.lit("date").alias("obs_date"), *[text.alias(column) for column, text in headers.items()])
+    line = F.struct(*[F.col(column).cast("string").alias(column) for column in ("obs_date", *headers)])
     with_header = F.when(F.col("row_no") == 1, F.array(header, line)).otherwise(F.array(line))
     lines = (
-        spread(bars, "series_id")
-        .join(manifest.select("series_id", name, folder_name.alias("name")), "series_id")
+        spread(rows, "series_id")
+        .join(manifest.select("series_id", "series_name", "kind", folder_name.alias("name")), "series_id")
         .withColumn("row_no", F.row_number().over(by_date(["series_id"])))
         .select(*_LOCATION, "row_no", F.posexplode(with_header).alias("position", "cells"))
         .sortWithinPartitions(*_LOCATION, "row_no", "position")
@@ -43,19 +57,18 @@ def export_bars(bars: DataFrame, manifest: DataFrame, table: StoredTable) -> str
     return table.write_with(writer.csv).folder
 
 
-def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """What an export holds: one row per series and data line, with the line's position from 0 in ``row_no``."""
-    cells = ", ".join(f"{name} string" for name in ("date_text", *BAR_COLUMNS))
+def _read(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """One row per series and data line, with its position from 0 in ``row_no`` and its file's ``header``."""
+    cells = ", ".join(f"{name} string" for name in ("date_text", *columns))
     with batched_listing(spark):
         # In multi-line mode no file is split, so its lines get rising ids.
         lines = spark.read.csv(folder, f"{cells}, series_id bigint, name string", multiLine=True, **_DIALECT)
     in_file_order = Window.partitionBy("series_id").orderBy("read_order")
-    name_in_header = F.regexp_replace(F.first("volume").over(in_file_order), rf" {BAR_SUFFIXES['volume']}\z", "")
     row_no = F.row_number().over(in_file_order).cast("bigint") - 2
+    header = F.struct(*[F.first(name).over(in_file_order).alias(name) for name in columns])
     return (
         lines.withColumn("read_order", F.monotonically_increasing_id())
-        .withColumns({"row_no": row_no, "series_name": name_in_header})
+        .withColumns({"row_no": row_no, "header": header})
         .where(F.col("row_no") >= 0)
-        .withColumns({name: F.col(name).cast("double") for name in BAR_COLUMNS})
-        .select("series_id", "row_no", "series_name", "date_text", *BAR_COLUMNS)
+        .withColumns({name: F.col(name).cast("double") for name in columns})
     )

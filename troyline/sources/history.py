@@ -35,12 +35,12 @@ class History:
     @cached_property
     def bars(self) -> DataFrame:
         """The bars, one row per series and date."""
-        return _one_per_date(self.bar_lines)
+        return one_per_date(self.bar_lines)
 
     @cached_property
     def values(self) -> DataFrame:
         """The plain values, one row per series and date."""
-        return _one_per_date(self.value_lines)
+        return one_per_date(self.value_lines)
 
     def lines(self) -> DataFrame:
         """The lines of both tables, told apart by ``source``. The ``obs_value`` of a bar is its opening price."""
@@ -53,5 +53,6 @@ def as_lines(rows: DataFrame, source: str, value: str) -> DataFrame:
     return rows.select(F.lit(source).alias("source"), *POINT, line_no.alias("line_no"), F.col(value).alias("obs_value"))
 
 
-def _one_per_date(rows: DataFrame) -> DataFrame:
+def one_per_date(rows: DataFrame) -> DataFrame:
+    """One row per series and date, whether or not ``rows`` are numbered lines."""
     return last_line_per_date(rows, "series_id") if "line_no" in rows.columns else rows
