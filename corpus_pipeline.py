@@ -14,7 +14,9 @@ from troyline.llm.decontamination import drop_contaminated
 from troyline.llm.frames import WORD, read_table, stored, unused_name
 from troyline.llm.jaccard import drop_near_duplicates
 from troyline.llm.line_dedup import remove_repeated_chunks
-from troyline.llm.queries import packing_layout
+from troyline.llm.packing import pack, token_pieces
+from troyline.llm.queries import END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS
+from troyline.llm.tokenizer import tokenizer_path
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +42,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of 4,096 tokens."""
-    return packing_layout(docs)
+    """Give each piece of each document, with its ``ids`` and their checksum, a place in a sequence of 4,096 tokens."""
+    pieces = token_pieces(docs, tokenizer_path(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_ID)
+    packed = pack(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 STAGES = [
