@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from troyline.functions.binding import let
+
 # Spark's casts also accept "1d", "NaN" and "2002-4-1", so text has to match one of these first.
 _NUMBER = r"\A *+[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?+[0-9]++)?+ *+\z"
 _INTEGER = r"\A[+-]?[0-9]{1,18}\z"
@@ -48,5 +50,14 @@ def is_json(text: Column) -> Column:
 
 
 def json_field(text: Column, name: str, data_type: str) -> Column:
-    """The top-level field ``name`` of a JSON object, null if it is absent or of another shape."""
-    return F.from_json(text, f"`{name}` {data_type}", _STRICT_JSON)[name]
+    """The top-level field ``name`` of a JSON object; null if it is absent or of another shape, or unless ``is_json``.
+
+    The field is read from a list that is sealed as in ``is_json``, so a sound text is parsed only once.
+    """
+    field, seal = f"`{name}` {data_type}", F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
+    in_one_parse = let(
+        F.from_json(sealed, f"array<struct<{field}, _seal string>>", _STRICT_JSON),
+        lambda items: F.when(F.get(items, 1)["_seal"] == seal, items[0][name]),
+    )
+    return F.coalesce(in_one_parse, F.when(is_json(text), F.from_json(text, field, _STRICT_JSON)[name]))

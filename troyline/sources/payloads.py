@@ -89,7 +89,12 @@ def newest_entries(responses: DataFrame, *columns: str) -> DataFrame:
 def _checked(payloads: DataFrame, manifest: DataFrame, how: str) -> DataFrame:
     body, entries = F.col("body"), F.col("entries")
     # Passing the parse through a generator stops the optimizer from repeating it inside later filters.
-    parsed_once = F.inline(F.array(F.struct(is_json(body).alias("is_json"), _sorted_entries(body).alias("entries"))))
+    parsed_once = F.inline(
+        F.transform(
+            F.array(_sorted_entries(body)),
+            lambda found: F.struct((found.isNotNull() | is_json(body)).alias("is_json"), found.alias("entries")),
+        )
+    )
     has_bad_value = F.exists(entries, lambda entry: parse_number(entry["value"]).isNull())
     verdict = (
         F.when(F.col("kind").isNull() | ~F.col("kind").isin(*KINDS), "unknown_series")
