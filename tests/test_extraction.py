@@ -145,7 +145,7 @@ def test_a_refresh_rewrites_only_the_periods_that_it_changes(spark, store):
 
 def recorded(tmp_path, kinds, answers):
     """Input tables with a payload for each (series, day, body), whose day is also its batch."""
-    fetched = [(i, series_id, day, datetime(2000, 1, day, 9), text, None) for i, (series_id, day, text) in enumerate(answers)]
+    fetched = [(i, key, day, datetime(2000, 1, day, 9), text, None) for i, (key, day, text) in enumerate(answers)]
     listed = [(i, "name", "feed", "S", kind, 2, False) for i, kind in enumerate(kinds)]
     lines = seed_lines(kinds, {1: None, 2: 2.0})
     return write_tables(tmp_path / "tables", series_manifest=listed, payloads=fetched + fetched[:2], **lines)

@@ -128,7 +128,8 @@ def test_training_across_partitions_equals_training_in_one_place(spark):
 
 def test_sampled_pooled_training_does_not_depend_on_the_partitioning(spark):
     features, labels = sample(6, rows=3000)
-    inputs = (spark, features + np.random.default_rng(6).random(features.shape), labels, replace(DEPLOYED, n_estimators=3))
+    features += np.random.default_rng(6).random(features.shape)
+    inputs = (spark, features, labels, replace(DEPLOYED, n_estimators=3))
     np.testing.assert_array_equal(pooled(*inputs, 1), pooled(*inputs, 7))
 
 

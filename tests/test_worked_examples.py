@@ -39,7 +39,12 @@ def staged(tmp_path_factory):
     values = [(2, day, april(day), float(day)) for day in range(5, 9)]
     target = [(3, day, april(day), value) for day, value in {3: None, 4: 31.0, 5: 91.0, 6: inf, 8: 40.0}.items()]
     complete = {**dict.fromkeys(BAR_SLOTS, 1), **dict.fromkeys(VALUE_SLOTS, 2), "gold_open": 3}
-    members = {1: complete, 2: {"oil_open": 1, "gdp": 2, "cpi": 2, "other": 4}, 3: {"gdp": 4, "gold_open": 3}, 4: {"cpi": 4}}
+    members = {
+        1: complete,
+        2: {"oil_open": 1, "gdp": 2, "cpi": 2, "other": 4},
+        3: {"gdp": 4, "gold_open": 3},
+        4: {"cpi": 4},
+    }
     return write_tables(
         tmp_path_factory.mktemp("staged"),
         series_manifest=[series(1, "bars"), series(2, "observations"), series(3, "target"), series(4, "target")],
@@ -75,7 +80,8 @@ def test_panel_common_start(spark, staged):
 
 def test_trim_common_start(spark, staged):
     from_friday = [(april(5), 91.0), (april(6), None), (april(8), 40.0)]
-    expected = [(1, *row) for row in from_friday] + [(3, *row) for row in [(april(3), None), (april(4), 31.0), *from_friday]]
+    whole = [(april(3), None), (april(4), 31.0), *from_friday]
+    expected = [(1, *row) for row in from_friday] + [(3, *row) for row in whole]
     trimmed = panels.trim_common_start(spark, staged).where("slot = 'gold_open'")
     assert_rows(trimmed, expected, "panel_id", "obs_date", "obs_value")
 
@@ -184,7 +190,7 @@ def test_stream_panel_readiness(spark, fetched):
 
 
 def test_crawl_file_schemas(spark, tmp_path):
-    text = "date,cash_flow,High,note,gap\r\n2002-04-01,1,1.5,x,\n2002-04-01,,2,3,\n2002-04-31,a,b,c,d\n2002-04-02,a\n"
+    text = "date,cash_flow,High,note,gap\r\n2002-04-01,1,1.5,x,\n2002-04-01,,2,3,\n2002-04-31,a,b,c,d\n2002-04-02,a"
     folder = write_tables(tmp_path, staged_files=[(1, "a.csv", text), (2, "b.csv", "date"), (3, "c.csv", "day,a")])
     expected = [
         (1, 1, "date", "date", 2, 0, True),
@@ -257,7 +263,7 @@ def test_stream_ewma_range(spark, delivered):
 
 
 def test_incremental_refresh(spark, delivered):
-    expected = [(1, april(1), 10.0, False), (1, april(2), 10.0, True), (1, april(3), 10.0, True), (3, april(5), 7.0, False)]
+    expected = [*[(1, april(day), 10.0, day > 1) for day in (1, 2, 3)], (3, april(5), 7.0, False)]
     assert_rows(streams.incremental_refresh(spark, delivered), expected)
 
 
@@ -287,7 +293,7 @@ def test_split_bounds(spark, dataset):
 
 
 def test_fallback_backtest(spark, dataset):
-    expected = [(1, fold, 0, None, None, None) if fold in (2, 3) else (1, fold, 1, 2.0, 3.0, 1.0) for fold in range(1, 12)]
+    expected = [(1, n, 0, None, None, None) if n in (2, 3) else (1, n, 1, 2.0, 3.0, 1.0) for n in range(1, 12)]
     assert_rows(features.fallback_backtest(spark, dataset), expected)
 
 
@@ -358,7 +364,8 @@ def test_fold_rmse(spark, logged):
 
 def test_mean_fold_rmse(spark, logged):
     tied = [(1, candidate, 2, 3.03125, sqrt((1 + 49 + 1.0625**2) / 3), 5.0) for candidate in (1, 2)]
-    assert_rows(evaluation.mean_fold_rmse(spark, logged), [*tied, (1, 3, 1, 0.0, 0.0, 0.0), (2, 1, 0, None, None, None)])
+    expected = [*tied, (1, 3, 1, 0.0, 0.0, 0.0), (2, 1, 0, None, None, None)]
+    assert_rows(evaluation.mean_fold_rmse(spark, logged), expected)
 
 
 def test_best_candidate(spark, logged):

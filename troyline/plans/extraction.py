@@ -184,7 +184,9 @@ def _staging_table(store: Store, kind: str) -> StoredTable:
     return store.table(f"staging/{kind}", BARS_SCHEMA if kind == BARS else VALUES_SCHEMA)
 
 
-def _staged(store: Store, version: Version | None, kind: str, manifest: DataFrame, seed: History | None) -> StagedSeries:
+def _staged(
+    store: Store, version: Version | None, kind: str, manifest: DataFrame, seed: History | None
+) -> StagedSeries:
     seed, listed = seed or History.empty(store.spark), manifest.where(F.col("kind") == kind)
     lines = seed.bar_lines if kind == BARS else seed.value_lines
     return StagedSeries(_staging_table(store, kind), version, _value(kind), listed, lines)

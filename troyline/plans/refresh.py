@@ -4,7 +4,6 @@ A series without a usable response passes through unchanged.
 """
 
 from collections.abc import Callable, Sequence
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame

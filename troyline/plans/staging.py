@@ -76,7 +76,7 @@ class StagedSeries:
             merged = rule.merge(stored, rule.batch(responses, spans), series)
             written = self.snapshot.without(touched).write_next(folder, merged, period_of("obs_date"), POINT)
             untouched = self.calendar.where(~F.col("period").isin(periods))
-            self._calendar_of(written.read()).union(untouched).hint("rebalance").write.parquet(f"{folder}/calendar")
+            self._calendar_of(written.read()).union(untouched).write.parquet(f"{folder}/calendar")
 
         return self.table.write_with(write, label)
 

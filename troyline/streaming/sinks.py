@@ -89,7 +89,7 @@ class UpsertTable:
         return (keep_last(rows, self._keys, self._order) if len(self._log.versions()) > 1 else rows).drop("batch_no")
 
     def _parts(self) -> tuple[Snapshot, list[Version]]:
-        """What has been merged, and the batches since. A merge is labelled with the number of its last batch's write."""
+        """What has been merged, and the batches since. A merge is labelled with the number of its last write."""
         merge = self._merged.latest()
         later = [version for version in self._log.versions() if not merge or version.number > int(merge.label)]
         return Snapshot.of(self._merged, merge), later
