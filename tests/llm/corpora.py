@@ -79,4 +79,5 @@ def overlapping_rows(seed: int) -> list[tuple]:
     ]
     rows = list(zip(random.sample(range(-20, 200), len(texts)), texts))
     twice = prose(random, 70)
-    return [*rows, *rows[:2], (None, base), (None, twice), (None, None), (300, twice), (300, f"{twice} more"), (2**62, base)]
+    odd_ids = [(None, base), (None, twice), (None, None), (300, twice), (300, f"{twice} more"), (2**62, base)]
+    return [*rows, *rows[:2], *odd_ids]

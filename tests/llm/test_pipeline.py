@@ -40,7 +40,12 @@ def test_every_stage_takes_effect(spark, tmp_path):
         assert docs.dtypes == columns
         assert docs.where("NOT n_chars <=> length(text)").isEmpty()
         kept.append([doc_id for (doc_id,) in tuples(docs, "doc_id")])
-    assert kept == [[None, 1, 3, 4, 5, 6, 7, 8, 8], [None, 1, 3, 5, 6, 7, 8, 8], [None, 1, 3, 5, 7, 8], [None, 1, 3, 5, 8]]
+    assert kept == [
+        [None, 1, 3, 4, 5, 6, 7, 8, 8],
+        [None, 1, 3, 5, 6, 7, 8, 8],
+        [None, 1, 3, 5, 7, 8],
+        [None, 1, 3, 5, 8],
+    ]
     assert_clashing_columns_survive(docs.toArrow())
 
     texts = dict(tuples(docs, "doc_id", "text"))

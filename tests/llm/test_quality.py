@@ -27,8 +27,8 @@ def test_base_measures(spark):
     def repeating(others):
         return "a b c d e " * 2 + " ".join(map(str, range(others)))
 
-    texts = ["x\n \nx\n \nx \n<a> | $5\u00a0%\u2028\x1c", repeating(40), repeating(39), "a a a a a a", "1 2 3 4 5 6 7 8 9 0"]
-    rows = [*overlapping_rows(8), *enumerate(texts, 400)]
+    texts = ["x\n \nx\n \nx \n<a> | $5\u00a0%\u2028\x1c", "a a a a a a", "1 2 3 4 5 6 7 8 9 0"]
+    rows = [*overlapping_rows(8), *enumerate([*texts, repeating(40), repeating(39)], 400)]
     assessed = quality.assess(with_clashing_columns(documents(spark, rows)).withColumn("n_words", F.lit("old")))
     assert Counter(tuples(assessed, *BASE)) == Counter(measures_by_hand(*row) for row in rows)
     assert assessed.where("base_failed AND kept").isEmpty()

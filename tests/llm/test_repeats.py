@@ -94,7 +94,10 @@ def test_the_texts_are_read_and_shuffled_once(spark, small_tables, capsys):
     assert capsys.readouterr().out.split("== Initial Plan")[0].count("FileScan") == 1
 
 
-@given(st.lists(st.lists(st.text("ab\0", max_size=12), min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 14))
+shards = st.lists(st.text("ab\0", max_size=12), min_size=1, max_size=4)
+
+
+@given(st.lists(shards, min_size=1, max_size=4), st.integers(1, 14))
 def test_merged_transforms_give_the_order_and_common_prefixes_of_all_suffixes(collections, depth):
     strings = [string.encode() for collection in collections for string in collection]
     data = np.frombuffer(b"".join(strings), np.uint8)

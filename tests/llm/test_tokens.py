@@ -23,7 +23,8 @@ from troyline.llm.token_counts import count_cache, with_token_counts
 from troyline.llm.tokenizer import Tokenizer, tokenizer_path
 
 BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
-TRICKY = [*" \n\t\r.,!'1aZséΣİ🙂\0\x1c\x85\xa0\u0301\u180e\u2003\u3000\ufeff", "  ", "'ll", "<|endoftext|>", "the", "..."]
+TRICKY = [*" \n\t\r.,!'1aZséΣİ🙂\0\x1c\x85\xa0\u0301\u180e\u2003\u3000\ufeff"]
+TRICKY += ["  ", "'ll", "<|endoftext|>", "the", "..."]
 
 
 def library_encoder(name):
@@ -53,7 +54,8 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, store):
     def count(some, name=BYTES):
         result = with_token_counts(with_clashing_columns(documents(spark, some)), tokenizer_path(name), store)
         encode = library_encoder(name)
-        assert Counter(tuples(result, "doc_id", "n_tokens")) == Counter((i, len(encode(text or ""))) for i, text in some)
+        expected = Counter((doc_id, len(encode(text or ""))) for doc_id, text in some)
+        assert Counter(tuples(result, "doc_id", "n_tokens")) == expected
         return result
 
     def appended():
@@ -74,7 +76,8 @@ def test_texts_that_normalise_alike_share_an_entry(spark, store):
     docs = documents(spark, [(1, "SPARK"), (2, "Spark")]).union(spark.sql("SELECT 3, CAST(X'FF' AS STRING)"))
     counted = with_token_counts(docs, tokenizer_path(BYTES), store, F.lower)
     encode = library_encoder(BYTES)
-    assert tuples(counted, "doc_id", "n_tokens") == list(enumerate(map(len, map(encode, ["spark", "spark", "\ufffd"])), 1))
+    expected = [len(encode(text)) for text in ("spark", "spark", "\ufffd")]
+    assert tuples(counted, "doc_id", "n_tokens") == list(enumerate(expected, 1))
     assert count_cache(store).read_all().count() == 2
 
 

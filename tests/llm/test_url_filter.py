@@ -81,4 +81,5 @@ def test_a_page_is_labelled_by_its_visible_text(spark):
         "": True,
         None: None,
     }
-    assert dict(frame(spark, "html string", zip(labels)).select("html", reads_as_prose(F.col("html"))).collect()) == labels
+    pages = frame(spark, "html string", zip(labels))
+    assert dict(pages.select("html", reads_as_prose(F.col("html"))).collect()) == labels

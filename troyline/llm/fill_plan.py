@@ -49,9 +49,9 @@ class SumIndex:
         self.counts[length] -= pieces
         if self.counts[length] == 0:
             self.singles[length] = 0
-            unit = np.eye(1, len(self.counts), dtype=np.int64)[0]
-            self.pairs -= _shifted(2 * self.singles + _shifted(unit, length), length)
-            self.triples -= _shifted(3 * self.pairs + _shifted(3 * self.singles + _shifted(unit, length), length), length)
+            itself = np.arange(len(self.counts)) == length
+            self.pairs -= _shifted(2 * self.singles + itself, length)
+            self.triples -= _shifted(3 * self.pairs + _shifted(3 * self.singles + itself, length), length)
 
     def longest(self, room: int, used: Counter) -> int:
         """The greatest length up to ``room`` with a piece left beside those ``used``, or 0."""

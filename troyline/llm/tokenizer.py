@@ -117,7 +117,7 @@ def _is_wordwise(spec: dict) -> bool:
 
 
 def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut where a space or line break follows a visible character, or a mark an ASCII letter, and their bounds."""
+    """Texts cut where a space or line break follows a visible character or a mark a letter, and their bounds."""
     data, bounds = flat_bytes(texts)
     before = np.concatenate([np.zeros(2, np.uint8), data])
     spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))

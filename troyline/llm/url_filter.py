@@ -52,7 +52,7 @@ class TreeSettings:
 def judge_urls(
     pages: DataFrame, is_good: Column, rules: Sequence[Rule] = (), settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
-    """``pages`` with the ``host``, ``path``, longest fitting ``rule``, ``verdict``, ``template`` and ``purity`` of ``url``.
+    """Add the ``host``, ``path``, longest fitting ``rule``, ``verdict``, ``template`` and ``purity`` of each ``url``.
 
     ``is_good`` labels a page, and is null for those that are only to be judged. Without any label, purity is 1.
     The verdict is ``allow`` or ``block``; of equally long rules the first wins. A URL that is null or has no ``://``
