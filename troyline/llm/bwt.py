@@ -60,6 +60,7 @@ def merge(bwt: np.ndarray, longer: np.ndarray, depth: int) -> tuple[np.ndarray,
     new_symbol[run_bounds(np.sort(bwt, kind="stable"))[:-1]] = True
     new_symbol[: len(string_ends)] = True
     for _ in range(depth):
+        # On bytes, NumPy's stable sort is one counting pass. No suffixes are compared.
         dealt = np.argsort(bwt.take(interleave), kind="stable")
         interleave, block = longer.take(interleave.take(dealt)), block.take(dealt)
         interleave[: len(string_ends)] = string_ends
