@@ -1,21 +1,30 @@
 """Refreshing stored series: the rules of each kind, failing sources, stops and replays."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from tests import awkward
-from tests.support import april, at, frame, run_sql, stopped_during_write, tuples, write_tables
+from tests.support import april, assert_same_rows, at, frame, run_sql, stopped_during_write, tuples, write_tables
 from troyline.domain import HISTORY_FLOOR
 from troyline.plans.extraction import completed_extractions, run_extraction, run_refresh, staged_points
 from troyline.plans.replay import run_replay
-from troyline.queries import extraction
+from troyline.queries import extraction, extraction_sql
+from troyline.queries.inputs import current_history
 from troyline.queries.inputs_sql import CHECKED_PAYLOADS, STORED_VALUES
 from troyline.sources.history import BARS_SCHEMA, VALUES_SCHEMA, History
 from troyline.sources.tables import Tables
 
 KINDS = ["bars", "target", "observations", "indicator"]
+VALUE_REFRESHES = [
+    extraction_sql.REFRESHED_TARGETS,
+    extraction_sql.REFRESHED_OBSERVATIONS,
+    extraction_sql.REFRESHED_INDICATORS,
+]
 
 
 def january(day):
@@ -187,6 +196,37 @@ def test_a_stopped_catch_up_advances_the_staged_series_and_accounts_for_each_run
     assert staged(store.area("desk"))[2] == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4}
 
 
+def test_a_catch_up_on_awkward_rows_ends_like_whole_refreshes_in_sql(spark, store, tmp_path):
+    tables = awkward.tables(seed=4)
+    account = extraction.catch_up_staging(spark, write_tables(tmp_path / "tables", **tables), store.root)
+    folder = write_tables(tmp_path / "stepwise", **tables)
+
+    def refreshed(statement, day):
+        return run_sql(f"SELECT *, 1 AS line_no FROM ({statement.replace('2002-04-30', str(day))})", folder)
+
+    def refresh(fetched, day):
+        write_tables(Path(folder), payloads=fetched)
+        bars = refreshed(extraction_sql.REFRESHED_BARS, day)
+        values = pa.concat_tables(refreshed(statement, day) for statement in VALUE_REFRESHES)
+        pq.write_table(bars, f"{folder}/staged_bars.parquet")
+        pq.write_table(values, f"{folder}/staged_values.parquet")
+        rows = [tuple(row.values()) for table in (bars, values) for row in table.to_pylist()]
+        return bars, values, {row[:2]: row[2] for row in rows}
+
+    *_, before = refresh([], april(30))
+    for batch_id, day in tuples(account.select("batch_id", "as_of_date").distinct()):
+        bars, values, after = refresh([row for row in tables["payloads"] if row[2] == batch_id], day)
+        changed = [point for point in after.keys() & before.keys() if after[point] != before[point]]
+        counts = [Counter(key for key, _ in points) for points in (after, after.keys() - before.keys(), changed)]
+        of_batch = account.where(f"batch_id = {batch_id}")
+        found = tuples(of_batch, "series_id", "stored_rows", "added_rows", "changed_rows")
+        assert found == [(key, *[own[key] for own in counts]) for key in range(-1, 39)]
+        before = after
+    history = current_history(store.area("desk"), folder)
+    assert_same_rows(history.bars.toArrow(), bars.drop_columns("line_no"))
+    assert_same_rows(history.values.toArrow(), values.drop_columns("line_no"))
+
+
 def test_the_spread_is_carried_rather_than_recomputed(spark, store):
     bars = {"2000-01-01": {"2. high": "12", "3. low": "9"}, "2000-01-02": {"2. high": "n/a", "3. low": "10.5"}}
     fetched = payloads(spark, json.dumps({"Time Series (Daily)": bars}))
