@@ -9,7 +9,8 @@ from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import assert_clashing_columns_survive, documents, prose, with_clashing_columns, words
 from tests.support import tuples
-from troyline.llm import line_dedup
+from troyline.llm import line_dedup, queries
+from troyline.runtime import session_setting
 
 
 def chunks_by_hand(lines):
@@ -67,3 +68,11 @@ def test_colliding_hashes_remove_nothing_that_differs(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_hashed_chunks", colliding)
     _, rows = corpus()
     assert Counter(tuples(line_dedup.remove_repeated_chunks(documents(spark, rows)), "doc_id", "text")) == by_hand(rows)
+
+
+def test_both_joins_share_one_shuffle_of_the_texts(spark, small_tables, capsys):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        result = queries.deduplicated_lines(spark, small_tables)
+        assert any(row.n_removed_lines >= 2 * row.n_removed_chunks > 0 for row in result.collect())
+    result.explain()
+    assert capsys.readouterr().out.split("== Initial Plan")[0].count("FileScan parquet [doc_id") == 1

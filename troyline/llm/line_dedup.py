@@ -26,7 +26,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, removed: str = "rem
     neither loses lines nor causes a loss. No rows give no rows.
     """
     key, cuts = unused_name(docs, "key"), unused_name(docs, "cuts")
-    keyed = docs.withColumn(key, row_key())
+    # With the type that it has in stored tables, the key lets both joins below share one shuffle of the texts.
+    keyed = docs.withColumn(key, row_key().cast("struct<id_hash bigint, text_hash bigint>"))
     lines = F.split("text", "\n")
 
     hashed = let(lines, lambda all_lines: _hashed_chunks(all_lines, window))
@@ -42,10 +43,10 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, removed: str = "rem
 
     texts = keyed.join(by_document(suspects), key)
     cut_out = texts.select("doc_id", F.col(key).alias("owner"), F.inline(let(lines, with_content)))
-    placed = cut_out.withColumn("place", F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "owner", "chunk")))
+    placed = cut_out.select("content", F.struct("doc_id", "owner", "chunk").alias("place"))
     summary = [F.min("place").alias("origin"), copies]
-    compared = with_group_summary(placed, ["content"], summary, F.col("copies") > 1, "owner", "inner")
-    repeats = by_document(compared.where(F.col("place") > F.col("origin")))
+    compared = with_group_summary(placed, ["content"], summary, F.col("copies") > 1, "place", "inner")
+    repeats = by_document(compared.where(F.col("place") > F.col("origin")).select("place.*"))
 
     remaining = let(lines, lambda all_lines: F.concat_ws("\n", _outside(all_lines, F.col(cuts))))
     text = F.when(F.col(cuts).isNull(), F.col("text")).otherwise(remaining)
