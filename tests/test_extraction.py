@@ -152,6 +152,13 @@ def test_a_refresh_rewrites_only_the_periods_that_it_changes(spark, store):
     assert tuples(rows.where("series_id = 1"), "obs_date", "open_price") == kept
 
 
+def test_days_that_a_rule_dropped_do_not_come_back_from_the_seed(spark, store):
+    listed = frame(spark, "series_manifest", [(0, "name", "feed", "S", "bars", 2, True)])
+    seed = seeded(spark, ["bars"], {1: None})
+    for day, fetched in {2: payloads(spark, body("bars", {2: "n/a"})), 3: payloads(spark)}.items():
+        assert run_refresh(store, january(day), "bars", listed, fetched, seed).isEmpty()
+
+
 def recorded(tmp_path, kinds, answers):
     """Input tables with a payload for each (series, day, body), whose day is also its batch."""
     fetched = [(i, key, day, datetime(2000, 1, day, 9), text, None) for i, (key, day, text) in enumerate(answers)]

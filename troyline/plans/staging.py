@@ -2,7 +2,8 @@
 
 The table is kept by period. Each write also has a small ``calendar``: one row per series, period and block of 64
 days, with the days held there and the last value. Resume dates, the periods that a batch touches and a run's status
-all come from the calendar, so a refresh reads and rewrites only those periods.
+all come from the calendar, so a refresh reads and rewrites only those periods. A series that has been refreshed also
+has a row without period there, so that it isn't seeded again if a rule left it no days.
 """
 
 from dataclasses import dataclass
@@ -69,14 +70,16 @@ class StagedSeries:
         def write(folder: str) -> None:
             series = delivered(responses)
             spans = with_fetch_span(series, resume_from, as_of)
-            at_stake = self.calendar.join(spans, "series_id").where(may_change(F.col("last_date"), F.col("has_null")))
+            stretches, refreshed = self.calendar.where("period IS NOT NULL"), self.calendar.where("period IS NULL")
+            at_stake = stretches.join(spans, "series_id").where(may_change(F.col("last_date"), F.col("has_null")))
             periods = periods_in(at_stake, "period") if self.version else set()
             touched = self.snapshot.only(periods)
             stored = touched.read().unionByName(one_per_date(self.seeded_lines), allowMissingColumns=True)
             merged = rule.merge(stored, rule.batch(responses, spans), series)
             written = self.snapshot.without(touched).write_next(folder, merged, period_of("obs_date"), POINT)
-            untouched = self.calendar.where(~F.col("period").isin(periods))
-            self._calendar_of(written.read()).union(untouched).write.parquet(f"{folder}/calendar")
+            stretches = self._calendar_of(written.read()).union(stretches.where(~F.col("period").isin(periods)))
+            refreshed = refreshed.select("series_id").union(series.select("series_id")).distinct()
+            stretches.unionByName(refreshed, allowMissingColumns=True).write.parquet(f"{folder}/calendar")
 
         return self.table.write_with(write, label)
 

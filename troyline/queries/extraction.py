@@ -135,8 +135,9 @@ def retry_failed_sources(
     Without a ``transport``, a stand-in answers with each series' recorded payloads in turn until they run out.
     """
     root = root or fresh_root(spark)
-    store, (manifest, recorded) = store_at(spark, root, DESK), _feeds(spark, folder)
-    transport, tries = (transport, _LIVE_TRIES) if transport else (SequencedTransport(recorded), None)
+    store, manifest = store_at(spark, root, DESK), read(spark, folder, "series_manifest")
+    tries = _LIVE_TRIES if transport else None
+    transport = transport or SequencedTransport(read(spark, folder, "payloads"))
     extraction_run(spark, folder, root, as_of, transport)
     seed, credentials = history_if_any(spark, folder), credentials_from_environment()
     status = run_retry(store, as_of, manifest, transport, credentials, seed, tries)
