@@ -22,7 +22,7 @@ SHARD_BYTES = 2**21
 
 _SHARDS_PER_BUCKET = 4
 _IF_UNIQUE = {"totals": 1, "origins": -1}
-_COUNTS = "shard int, bucket int, codes array<int>, counts array<int>, places array<int>"
+_COUNTS = "shard int, bucket int, codes array<int>, counts array<int>, places array<smallint>"
 _ANSWERS = "shard int, bucket int, codes array<int>, totals array<bigint>, origins array<bigint>"
 
 
@@ -45,7 +45,10 @@ class Census:
     def repeated_keys(
         self, rows: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
     ) -> DataFrame:
-        """The answers for each ``shard`` of ``rows``. ``keys_of`` gives a shard's key hashes and a place for each."""
+        """The answers for each ``shard`` of ``rows``.
+
+        ``keys_of`` gives a shard's key hashes and a place for each, of which the lowest 16 bits are kept.
+        """
 
         def count_shard(shard: tuple, table: pa.Table) -> pa.Table:
             return self._counts(shard[0], *keys_of(table))
@@ -77,7 +80,7 @@ class Census:
                 "bucket": (distinct[buckets[:-1]] >> 32).astype(np.int32),
                 "codes": list_array(distinct.astype(np.int32), buckets),
                 "counts": list_array(np.diff(runs).astype(np.int32), buckets),
-                "places": list_array(np.minimum.reduceat(places[order], runs[:-1]).astype(np.int32), buckets),
+                "places": list_array(np.minimum.reduceat(places[order], runs[:-1]).astype(np.int16), buckets),
             }
         )
 
@@ -85,7 +88,8 @@ class Census:
 def _answer_bucket(counts: pa.Table) -> pa.Table:
     codes, lengths = flat_values(counts["codes"])
     sender = owners(lengths)
-    places = counts["shard"].to_numpy().astype(np.int64)[sender] << 32 | flat_values(counts["places"])[0]
+    shards = counts["shard"].to_numpy().astype(np.int64)
+    places = shards[sender] << 16 | flat_values(counts["places"])[0].view(np.uint16)
     order = np.argsort(codes)
     runs = run_bounds(codes[order])
     totals = np.add.reduceat(flat_values(counts["counts"])[0][order], runs[:-1], dtype=np.int64)
