@@ -16,7 +16,6 @@ from troyline.llm.arrays import binary_array, bounds_of, flat_bytes, list_array,
 from troyline.llm.bwt import last_to_first, locate, merge, transforms
 from troyline.llm.census import SHARD_BYTES
 from troyline.llm.stretches import CROWD, SPANS, Removal, Windowing, later_windows, remove_repeated_windows
-from troyline.runtime import spread
 
 # A copied passage travels in stretches of about this many bytes, so that their overlaps add little.
 _BLOCK = 256
@@ -53,7 +52,7 @@ def remove_repeated_bytes(
     def find(stretches: DataFrame) -> DataFrame:
         by_bucket = stretches.withColumnRenamed("content", "text").sortWithinPartitions("bucket")
         transformed = by_bucket.mapInArrow(_transform_shard, _TRANSFORMS)
-        return spread(transformed, "bucket").groupBy("bucket").applyInArrow(repeated_intervals, SPANS)
+        return transformed.groupBy("bucket").applyInArrow(repeated_intervals, SPANS)
 
     windowing = Windowing(flat_bytes, _packed, length, anchor, _BLOCK, crowd)
     return remove_repeated_windows(docs, windowing, shard_bytes, find, _without_removed, _RESULT)
