@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from troyline.llm.frames import WORD, indexes, let, row_key, stored, unused_name
+from troyline.functions.binding import let
+from troyline.llm.frames import WORD, indexes, row_key, stored, unused_name
 from troyline.operators.skew import with_group_summary
 
 

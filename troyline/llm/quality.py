@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from troyline.llm.frames import WORD, boxed, indexes, let, text_or_empty, unboxed
+from troyline.functions.binding import let
+from troyline.llm.frames import WORD, boxed, indexes, text_or_empty, unboxed
 
 FAULTS = ("navigation", "boilerplate", "punctuation")
 

@@ -50,15 +50,11 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_bytes(_documents(spark, folder)).select("doc_id", "n_bytes", "n_removed", spans, kept)
 
 
-def packing_layout(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """The place of each piece of ``docs`` in sequences of 4,096 tokens, with a checksum in place of its ids."""
-    pieces = token_pieces(docs, tokenizer_path(PACKING_TOKENIZER, tokenizers), SEQUENCE_TOKENS, END_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
-
-
 def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """The packing layout of all documents."""
-    return packing_layout(_documents(spark, folder), tokenizers)
+    """The place of each piece of each document in sequences of 4,096 tokens, with a checksum in place of its ids."""
+    tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizers)
+    pieces = token_pieces(_documents(spark, folder), tokenizer, SEQUENCE_TOKENS, END_ID)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from troyline.llm.frames import boxed, let, row_key, unboxed, with_rank
+from troyline.functions.binding import let
+from troyline.llm.frames import boxed, row_key, unboxed, with_rank
 
 # The multiplier of the algorithm's 64-bit linear congruential generator.
 _MULTIPLIER = 2862933555777941757

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from troyline.llm.frames import boxed, let, stored, unboxed
+from troyline.functions.binding import let
+from troyline.llm.frames import boxed, stored, unboxed
 from troyline.llm.quality import is_noisy
 from troyline.operators.skew import with_group_summary
 
