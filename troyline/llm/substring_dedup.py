@@ -22,7 +22,6 @@ from troyline.llm.arrays import (
 )
 from troyline.llm.census import SHARD_BYTES
 from troyline.llm.stretches import CROWD, SPANS, Removal, Windowing, later_windows, remove_repeated_windows
-from troyline.runtime import spread
 
 _RESULT = "doc_id bigint, text string, n_words bigint, n_removed bigint, spans array<struct<start bigint, end bigint>>"
 
@@ -53,7 +52,7 @@ def remove_repeated_passages(
         return later_windows(bucket, owners(counts)[order], ranges(0, counts)[order], classes, window)
 
     def find(super_kmers: DataFrame) -> DataFrame:
-        return spread(super_kmers, "bucket").groupBy("bucket").applyInArrow(sort_windows, SPANS)
+        return super_kmers.groupBy("bucket").applyInArrow(sort_windows, SPANS)
 
     windowing = Windowing(_hashed, _packed, window, minimiser, 1, crowd)
     return remove_repeated_windows(docs, windowing, shard_bytes, find, _without_removed, _RESULT)
