@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from troyline.models.settings import Settings
 from troyline.models.trees import LEAF, LeftSides, Nodes, Penalties, draw_features, grow
-from troyline.runtime import shared_folder
+from troyline.runtime import cached, shared_folder
 
 DEFAULT_MAX_BIN = 256
 
@@ -40,17 +40,15 @@ def fit_pooled(
     cuts = quantile_cuts(examples, feature_count, max_bin or DEFAULT_MAX_BIN)
     rows, trees = _binned(examples, identity, cuts).hint("rebalance"), []
     for numbers in batched(range(settings.n_estimators), _TREES_PER_CHECKPOINT):
-        rows, residual = rows.checkpoint(), "residual"
-        for tree_no in numbers:
-            drawn = rows.where(f"pmod(xxhash64(row_hash, {tree_no}), {2**32}) < {round(settings.subsample * 2**32)}")
-            levels = draw_features(feature_count, [settings], np.random.default_rng(tree_no))
-            tree = grow(partial(_left_sides, drawn, residual), levels, Penalties.of([settings]))
-            tree.value[:] *= settings.learning_rate
-            residual += f" - {_descent(tree, _bin, tree.value)}"
-            for node in np.flatnonzero(tree.feature != LEAF):
-                tree.threshold[node] = cuts[tree.feature[node]][int(tree.threshold[node])]
-            trees.append(tree)
+        residual = "residual"
+        with cached(rows.checkpoint()) as rows:
+            for tree_no in numbers:
+                trees.append(_next_tree(rows, residual, tree_no, feature_count, settings))
+                residual += f" - {_descent(trees[-1], _bin, trees[-1].value)}"
         rows = rows.withColumn("residual", F.expr(residual))
+    for tree in trees:
+        for node in np.flatnonzero(tree.feature != LEAF):
+            tree.threshold[node] = cuts[tree.feature[node]][int(tree.threshold[node])]
     return trees
 
 
@@ -90,6 +88,14 @@ def _binned(examples: DataFrame, identity: Sequence[str], cuts: Sequence[np.ndar
     return rows.select("residual", "row_hash", *[F.col(name).cast("int").alias(name, metadata={}) for name in bins])
 
 
+def _next_tree(rows: DataFrame, residual: str, tree_no: int, feature_count: int, settings: Settings) -> Nodes:
+    """A tree on bin numbers. Which rows it draws depends on their identity only, so a recomputed task agrees."""
+    drawn = rows.where(f"pmod(xxhash64(row_hash, {tree_no}), {2**32}) < {round(settings.subsample * 2**32)}")
+    levels = draw_features(feature_count, [settings], np.random.default_rng(tree_no))
+    tree = grow(partial(_left_sides, drawn, residual), levels, Penalties.of([settings]))
+    return tree._replace(value=tree.value * settings.learning_rate)
+
+
 def _descent(tree: Nodes, column: Callable[[int], str], results: np.ndarray, node: int = 0) -> str:
     """An SQL expression for the entry of ``results`` at the leaf that a row reaches."""
     if tree.feature[node] == LEAF:

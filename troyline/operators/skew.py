@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from troyline.runtime import shuffle_partitions
+from troyline.runtime import shuffle_partitions, spread
 
 # The salts that occur in a group are recorded in one bigint.
 _GROUP_SALTS = 64
@@ -37,23 +37,27 @@ def with_group_summary(
 
 
 def join_shared(
-    users: DataFrame,
-    shared: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    how: str = "inner",
-    drop_copies: bool = False,
+    users: DataFrame, shared: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join the rows of ``shared`` to all ``users`` of their key, where most users may want the same key.
 
     Such a join is skewed in its output, which adaptive execution doesn't see. Users are salted by
     ``spread_by``, and a shared row is copied once per salt that asks for it, so a rare key is not multiplied.
-    ``drop_copies`` keeps one user per key and ``spread_by``, which takes no further shuffle.
     """
+    salted, copies = _salted(users, shared, keys, spread_by)
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_distinct(users: DataFrame, shared: DataFrame, keys: Sequence[str], user_id: str, how: str) -> DataFrame:
+    """``join_shared`` for one row per ``user_id``. A single shuffle joins, drops copies and fills every core."""
+    salted, copies = _salted(users, shared, keys, user_id)
+    joined = spread(salted, *keys, "_salt").join(copies, [*keys, "_salt"], how)
+    return joined.dropDuplicates([*keys, "_salt", user_id]).drop("_salt")
+
+
+def _salted(users: DataFrame, shared: DataFrame, keys: Sequence[str], spread_by: str) -> tuple[DataFrame, DataFrame]:
     salted = users.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(users.sparkSession))))
-    copies = shared.join(salted.select(*keys, "_salt").distinct(), list(keys))
-    joined = salted.join(copies, [*keys, "_salt"], how)
-    return (joined.dropDuplicates([*keys, "_salt", spread_by]) if drop_copies else joined).drop("_salt")
+    return salted, shared.join(salted.select(*keys, "_salt").distinct(), list(keys))
 
 
 def value_changes(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from troyline.domain import POINT
+from troyline.domain import POINT, SERIES
 from troyline.functions.daysets import DayBlocks
 from troyline.plans.refresh import Rule, delivered, may_change
 from troyline.plans.requests import held_days, with_fetch_span
@@ -70,19 +70,22 @@ class StagedSeries:
         def write(folder: str) -> None:
             series = delivered(responses)
             spans = with_fetch_span(series, resume_from, as_of)
-            stretches, refreshed = self.calendar.where("period IS NOT NULL"), self.calendar.where("period IS NULL")
-            at_stake = stretches.join(spans, "series_id").where(may_change(F.col("last_date"), F.col("has_null")))
-            periods = periods_in(at_stake, "period") if self.version else set()
+            periods = self._periods_at_stake(spans) if self.version else set()
             touched = self.snapshot.only(periods)
             stored = touched.read().unionByName(one_per_date(self.seeded_lines), allowMissingColumns=True)
             merged = rule.merge(stored, rule.batch(responses, spans), series)
             written = self.snapshot.without(touched).write_next(folder, merged, period_of("obs_date"), POINT)
-            stretches = self._calendar_of(written.read()).union(stretches.where(~F.col("period").isin(periods)))
-            refreshed = refreshed.select("series_id").union(series.select("series_id")).distinct()
+            untouched = self.calendar.where(F.col("period").isNotNull() & ~F.col("period").isin(periods))
+            stretches = self._calendar_of(written.read()).union(untouched)
+            refreshed = self.calendar.where("period IS NULL").select(SERIES).union(series.select(SERIES)).distinct()
             stretches.unionByName(refreshed, allowMissingColumns=True).write.parquet(f"{folder}/calendar")
 
         return self.table.write_with(write, label)
 
+    def _periods_at_stake(self, spans: DataFrame) -> set[int]:
+        stretches = self.calendar.where("period IS NOT NULL").join(spans, "series_id")
+        return periods_in(stretches.where(may_change(F.col("last_date"), F.col("has_null"))), "period")
+
     def _calendar_of(self, rows: DataFrame) -> DataFrame:
         blocks = DayBlocks()
         stretch = ["series_id", period_of("obs_date").alias("period"), blocks.number("obs_date").alias("block")]

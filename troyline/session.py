@@ -19,6 +19,9 @@ _DEFAULTS = {
     # A job repeats the same plans for each kind, batch and stage. Keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # NumPy in a task frees and allocates megabytes at a time. Let a Python worker keep that much memory mapped.
+    "spark.executorEnv.MALLOC_TOP_PAD_": str(2**26),
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(2**25),
     # Recording the Python line behind every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from troyline.domain import BARS, INDICATOR, KINDS, OBSERVATIONS, POINT, SERIES, TARGET
 from troyline.functions.parsing import is_blank, is_json, json_field, parse_date, parse_number
 from troyline.operators.dedupe import keep_last
-from troyline.operators.skew import join_shared
+from troyline.operators.skew import join_distinct
 from troyline.sources.tables import SCHEMAS
 
 # The providers' formats: the collection that holds each kind's entries, the fields of a price bar, and the
@@ -108,8 +108,8 @@ def _checked(payloads: DataFrame, manifest: DataFrame, how: str) -> DataFrame:
     )
     last_per_date = F.filter(entries, lambda entry, i: ~entry["obs_date"].eqNullSafe(F.get(entries, i + 1)["obs_date"]))
     return (
-        # One shuffle joins, removes copies and spreads the bodies of a much-fetched series over all tasks.
-        join_shared(payloads, manifest.drop("series_name", "symbol"), SERIES, "payload_id", how, drop_copies=True)
+        # Besides removing copies, this spreads the bodies of a much-fetched series over all tasks.
+        join_distinct(payloads, manifest.drop("series_name", "symbol"), SERIES, "payload_id", how)
         .select("*", parsed_once)
         .withColumn("verdict", verdict)
         .withColumns({"entries": F.when(is_usable(), last_per_date), "body": F.when(~is_usable(), body)})
