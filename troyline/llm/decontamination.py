@@ -24,7 +24,7 @@ from troyline.llm.arrays import (
     window_starts,
     word_hashes,
 )
-from troyline.llm.frames import boxed, row_key, stored, text_or_empty, unboxed
+from troyline.llm.frames import ROW_KEY_TYPE, boxed, row_key, stored, text_or_empty, unboxed
 from troyline.llm.tiling import Tile, greedy_tiles
 
 _TOKEN_BYTES = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
@@ -35,7 +35,7 @@ _BIT_SHIFTS = (40, 46, 52, 58)
 # A seed in more items than this belongs to a template, such as the instruction that all questions begin with.
 _TEMPLATE_ITEMS = 16
 
-_KEY = "key struct<id_hash bigint, text_hash bigint>"
+_KEY = f"key {ROW_KEY_TYPE}"
 _TILE = pa.struct([(name, pa.int32()) for name in Tile._fields])
 _TILED = f"{_KEY}, item_id bigint, n_tokens bigint, tiles array<struct<item_start int, doc_start int, length int>>"
 

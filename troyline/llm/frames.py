@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from troyline.runtime import fresh_root, shuffle_partitions
 
 WORD = r"[^\x20\x09-\x0D]+"
+ROW_KEY_TYPE = "struct<id_hash bigint, text_hash bigint>"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,8 +29,11 @@ def text_or_empty() -> Column:
 
 
 def row_key() -> Column:
-    """Identifies a row by id and text, so that results find their row even where ids are null or repeated."""
-    return F.struct(F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash"))
+    """Identifies a row by id and text, so that results find their row even where ids are null or repeated.
+
+    It has the type that it would have in a stored table, since a join that must cast it can reuse no shuffle.
+    """
+    return F.struct(F.xxhash64("doc_id"), F.xxhash64("text")).cast(ROW_KEY_TYPE)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
