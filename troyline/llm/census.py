@@ -69,6 +69,7 @@ class Census:
         return (hashes >> 32) % (self.shards // _SHARDS_PER_BUCKET + 1) << 32 | hashes & 0xFFFFFFFF
 
     def _counts(self, shard: pa.Scalar, hashes: np.ndarray, places: np.ndarray) -> pa.Table:
+        """A row per bucket with the shard's distinct codes, how often each occurs, and its lowest place."""
         addresses = self._addresses(hashes)
         order = np.argsort(addresses)
         runs = run_bounds(addresses[order])
@@ -86,6 +87,7 @@ class Census:
 
 
 def _answer_bucket(counts: pa.Table) -> pa.Table:
+    """Add up a bucket's counts by code, and give each shard's row back with only the codes that repeat."""
     codes, lengths = flat_values(counts["codes"])
     sender = owners(lengths)
     shards = counts["shard"].to_numpy().astype(np.int64)

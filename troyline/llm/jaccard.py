@@ -76,6 +76,7 @@ def similar_pairs(
 
 
 def _classified(docs: DataFrame, width: int, percent: int, shard_bytes: int) -> DataFrame:
+    """Join in two steps. Pairs with a leader connect most near copies; then every pair across components is tried."""
     rows, sets = _token_sets(docs, width, percent, shard_bytes)
     tried = stored(_candidates(_with_leaders(sets, percent), percent))
     roots = connected_components(_verified(tried, sets, percent).select("low", "high"))
@@ -101,6 +102,7 @@ def _token_sets(docs: DataFrame, width: int, percent: int, shard_bytes: int) ->
     rows = stored(texts.withColumn("n_bytes", F.octet_length("text")).drop("text"))
     census = Census.sized_for(rows, F.col("n_bytes"), shard_bytes)
 
+    # One row stands for each text. Its shard gets the list of such rows, so that the texts are shuffled only once.
     chosen = rows.groupBy("digest").agg(F.min("key").alias("key"))
     chosen = chosen.groupBy(census.shard_of("key")).agg(F.collect_list(F.xxhash64("key")).alias("chosen"))
     shards = texts.select(census.shard_of("key"), "key", "digest", "text").join(chosen, "shard")

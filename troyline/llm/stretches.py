@@ -96,6 +96,7 @@ def remove_repeated_windows(
 
     answers = census.repeated_keys(shards, minimisers)
     stretches = shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(cut, _STRETCHES)
+    # A row without content is already known to be a copy.
     earliest = F.min(F.when(F.col("content").isNotNull(), F.col("doc_id")))
     stretches = stretches.withColumn(
         "is_first", earliest.over(Window.partitionBy("destination", "content")).eqNullSafe(F.col("doc_id"))
@@ -138,6 +139,7 @@ def _minimiser_runs(symbols: np.ndarray, bounds: np.ndarray, windowing: Windowin
     lowest, covered = rolling_hash(symbols, windowing.anchor), 1
     while step := min(covered, windowing.width - windowing.anchor + 1 - covered):
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+    # Minimisers are made odd, so that 0 can mark the windows that reach into the next text.
     lowest |= 1
     across_texts = ranges(bounds[1:] - windowing.width + 1, np.full(len(bounds) - 1, windowing.width - 1))
     lowest[across_texts[(across_texts >= 0) & (across_texts < len(lowest))]] = 0
@@ -149,14 +151,18 @@ def _minimiser_runs(symbols: np.ndarray, bounds: np.ndarray, windowing: Windowin
 def _stretches(
     shard: pa.Scalar, rows: pa.RecordBatch, windowing: Windowing, census: Census, answers: pa.Table
 ) -> pa.Table:
+    """A shard's distinct stretches, given the census's answers about its minimisers."""
     symbols, bounds = windowing.symbols(rows["text"])
     hashes, starts, stops = _minimiser_runs(symbols, bounds, windowing)
     totals, origins = census.look_up(hashes, answers, "totals", "origins")
     destinations = np.where(totals > windowing.crowd, _SINGLY, origins)
+
+    # Within a text, adjacent runs with one destination are joined, from the first of them to the last.
     joined = run_bounds(destinations, np.searchsorted(bounds, starts, "right"))
     repeated = totals[joined[:-1]] > 1
     first, last = joined[:-1][repeated], joined[1:][repeated] - 1
 
+    # Each is then cut into pieces of one window or of many, which overlap by all but one unit of a window.
     step = np.where(destinations[first] == _SINGLY, 1, _MOST_WINDOWS)
     pieces = (stops[last] - starts[first] + step - 1) // step
     run = owners(pieces)
@@ -164,6 +170,7 @@ def _stretches(
     ends = np.minimum(begins + step[run], stops[last][run]) + windowing.width - 1
     doc_ids = rows["doc_id"].to_numpy()[np.searchsorted(bounds, begins, "right") - 1]
 
+    # Pieces are numbered by their content, in order of first appearance and thus of doc_id.
     data, unit_bounds = windowing.packed(rows["text"])
     contents: dict[bytes, int] = {}
     cuts = zip(unit_bounds[begins].data, unit_bounds[ends].data)

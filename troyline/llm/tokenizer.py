@@ -69,10 +69,12 @@ class Tokenizer:
         return ids, bounds_of(lengths)[bounds]
 
     def _recall(self, fragments: pa.Array) -> pa.Array:
+        """The ids of distinct fragments. New ones join the worker's memo, which starts afresh when it is full."""
         state = self._state.value
         if "memo" not in state or state["memo"].nbytes > _MEMO_BYTES:
             state["memo"] = pa.record_batch({"fragment": fragments[:0], "ids": self._ask_library(fragments[:0])})
         memo = state["memo"]
+        # The memo is probed against the batch, whose hash table is the smaller. Its other entries land in a spare slot.
         row = np.full(len(fragments) + 1, -1)
         row[pc.index_in(memo["fragment"], value_set=fragments).fill_null(-1).to_numpy()] = np.arange(len(memo))
         unknown = np.flatnonzero(row[:-1] < 0)
