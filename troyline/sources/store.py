@@ -101,10 +101,6 @@ class StoredTable:
             raise FileNotFoundError(f"{self.path} has no finished write" + (f" labelled {label}" if label else ""))
         return self.read_versions([version])
 
-    def read_or(self, default: DataFrame) -> DataFrame:
-        """The table's content, or ``default`` if it was never written."""
-        return self.read() if self.latest() else default
-
     def read_all(self) -> DataFrame:
         """The rows of all writes together."""
         return self.read_versions(self.versions())
