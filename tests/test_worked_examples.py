@@ -190,7 +190,7 @@ def test_stream_panel_readiness(spark, fetched):
 
 
 def test_crawl_file_schemas(spark, tmp_path):
-    text = "date,cash_flow,High,note,gap\r\n2002-04-01,1,1.5,x,\n2002-04-01,,2,3,\n2002-04-31,a,b,c,d\n2002-04-02,a"
+    text = "date,cash_flow,High,note,gap\r\n2002-04-01,1,1.5,x,\n2002-04-01,,2,3,\n2002-04-31,a,b,c,d\n2002-04-02"
     folder = write_tables(tmp_path, staged_files=[(1, "a.csv", text), (2, "b.csv", "date"), (3, "c.csv", "day,a")])
     expected = [
         (1, 1, "date", "date", 2, 0, True),
