@@ -70,9 +70,8 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(statement: str, folder: str) -> pa.Table:
     """DuckDB's result of ``statement`` over the input tables in ``folder``."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            if (path := Path(folder, f"{name}.parquet")).exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
