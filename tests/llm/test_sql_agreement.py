@@ -1,9 +1,8 @@
 """The deduplicating entry points give the results that plain SQL states."""
 
-import duckdb
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 from troyline.llm import queries, queries_sql
 
 STATEMENTS = {
@@ -15,8 +14,5 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_agrees_with_sql(spark, data_folder, query):
-    folder = data_folder / "sf0.01"
-    with duckdb.connect() as database:
-        database.read_parquet(str(folder / "documents.parquet")).create_view("documents")
-        expected = database.sql(STATEMENTS[query]).to_arrow_table()
-    assert_same_rows(query(spark, str(folder)).toArrow(), expected)
+    folder = str(data_folder / "sf0.01")
+    assert_same_rows(query(spark, folder).toArrow(), run_sql(STATEMENTS[query], folder))
