@@ -27,7 +27,8 @@ from troyline.llm.arrays import (
 from troyline.llm.census import SHARD_BYTES, Census
 from troyline.llm.components import connected_components
 from troyline.llm.frames import boxed, row_key, stored, text_or_empty, unboxed
-from troyline.operators.skew import with_group_summary
+from troyline.llm.hot_keys import HotKeys
+from troyline.operators.skew import join_shared, with_group_summary
 
 # The suffix filter cuts two suffixes into this many ranges of tokens.
 _SUFFIX_PARTS = 16
@@ -72,7 +73,8 @@ def similar_pairs(
     rows, sets = _token_sets(docs, width, percent, shard_bytes)
     postings = _postings(sets, percent)
     met = postings.join(postings.withColumnRenamed("entry", "partner"), "token").where("entry.node < partner.node")
-    return _verified(_candidates(met, percent), sets, percent), rows.join(sets, "digest").select("doc_id", "node")
+    members = join_shared(rows, sets, ["digest"], "key").select("doc_id", "node")
+    return _verified(stored(_candidates(met, percent)), sets, percent), members
 
 
 def _classified(docs: DataFrame, width: int, percent: int, shard_bytes: int) -> DataFrame:
@@ -84,7 +86,7 @@ def _classified(docs: DataFrame, width: int, percent: int, shard_bytes: int) ->
     roots = connected_components(_verified(stored(remaining), sets, percent).select("low", "high").union(roots))
 
     texts = sets.drop("tokens").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    members = stored(rows.join(texts, "digest").select("key", "doc_id", "size", "root"))
+    members = stored(join_shared(rows, texts, ["digest"], "key").select("key", "doc_id", "size", "root"))
     named = with_group_summary(members, ["root"], [F.min("doc_id").alias("first_id")], F.lit(True), "key", "inner")
     component = F.when(F.col("size") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
     return named.select("key", "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"))
@@ -192,8 +194,8 @@ def _across_components(sets: DataFrame, roots: DataFrame, percent: int) -> DataF
 
     Only those outside the token's largest component look for partners, so pairs inside it are never formed.
     """
-    centres = roots.groupBy("root").agg((F.count("*") + 1).alias("weight"))
-    weighted = roots.join(centres, "root").unionByName(centres.withColumn("node", F.col("root")))
+    linked = roots.unionByName(roots.withColumn("node", F.col("root")).distinct())
+    weighted = with_group_summary(linked, ["root"], [F.count("*").alias("weight")], F.lit(True), "node", "inner")
     labelled = sets.join(stored(weighted), "node", "left").withColumn("root", F.coalesce("root", "node"))
     summary = [
         F.max(F.struct("entry.weight", "entry.root"))["root"].alias("largest"),
@@ -205,12 +207,13 @@ def _across_components(sets: DataFrame, roots: DataFrame, percent: int) -> DataF
     hopeful = mixed.where(_can_reach(F.col("entry.rest"), F.col("entry.size") + F.col("shortest"), percent))
     hopeful = stored(hopeful.select("token", "entry", (F.col("entry.root") == F.col("largest")).alias("in_largest")))
     seekers = hopeful.where(~F.col("in_largest")).drop("in_largest")
-    met = seekers.join(hopeful.withColumnRenamed("entry", "partner"), "token")
+    common = HotKeys.of(hopeful.groupBy("token").count(), ["token"])
+    met = common.join(hopeful.withColumnRenamed("entry", "partner"), seekers, ["token"], "partner")
     return met.where(F.col("in_largest") | (F.col("entry.root") < F.col("partner.root")))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` that link."""
+    """The ``pairs`` that link. The leader of a large group is in a pair with every member, so its pairs are salted."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,8 +225,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield pa.record_batch(links).filter(shared >= needed)
 
     listed = sets.where(F.size("tokens") > 0).select("node", "size", "tokens")
-    for end in ("low", "high"):
-        pairs = pairs.join(listed.toDF(end, f"{end}_size", f"{end}_tokens"), end)
+    ends = pairs.select(F.explode(F.array("low", "high")).alias("node"))
+    leaders = HotKeys.of(ends.groupBy("node").count(), ["node"])
+    for end, other_end in (("low", "high"), ("high", "low")):
+        pairs = leaders.join(pairs, listed.toDF(end, f"{end}_size", f"{end}_tokens"), [end], other_end)
     return pairs.mapInArrow(verify, _LINKS)
 
 
