@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from troyline.llm.arrays import small_batches
 from troyline.llm.frames import boxed, stored, text_or_empty, unboxed
+from troyline.llm.hot_keys import HotKeys
 from troyline.llm.tokenizer import Tokenizer
 from troyline.sources.store import Store, StoredTable
 
@@ -29,8 +30,8 @@ def with_token_counts(
     and counted, so runs that normalise differently can share a cache. So can tokenizers: their digest covers the
     file and the library's version. A stopped run leaves the cache as it was.
 
-    Long texts are counted whole. Ids don't matter, and repeated rows each get their count. ``n_tokens`` replaces a
-    column of that name, and no rows give no rows.
+    Long texts are counted whole. Ids only spread a text's copies over tasks, and may be null or repeated. Repeated rows
+    each get their count. ``n_tokens`` replaces a column of that name, and no rows give no rows.
     """
     tokenizer, cache = Tokenizer(docs.sparkSession, tokenizer_file), count_cache(store)
     text = normalise(text_or_empty()) if normalise else text_or_empty()
@@ -43,10 +44,12 @@ def with_token_counts(
         for batch in small_batches(batches, 2**22):
             yield pa.record_batch({"digest": batch["digest"], "n_tokens": np.diff(tokenizer.encode(batch["text"])[1])})
 
+    copies = stored(docs.groupBy(digest).count())
     # Once stored, few misses are seen to be few, and Spark picks their texts out before it shuffles any.
-    misses = stored(docs.select(digest).distinct().join(known(), "digest", "left_anti"))
+    misses = stored(copies.select("digest").join(known(), "digest", "left_anti"))
     if not misses.isEmpty():
         texts = docs.select(digest, text.alias("text")).dropDuplicates(["digest"]).join(misses, "digest", "left_semi")
         counted = texts.mapInArrow(count, "digest binary, n_tokens bigint")
         cache.append(counted.select(F.lit(tokenizer.digest).alias("tokenizer"), "*"))
-    return unboxed(boxed(docs, digest).join(known(), "digest", "left"), n_tokens=F.col("n_tokens"))
+    found = HotKeys.of(copies, ["digest"]).join(boxed(docs, "doc_id", digest), known(), ["digest"], "doc_id", "left")
+    return unboxed(found, n_tokens=F.col("n_tokens"))
