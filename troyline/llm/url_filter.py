@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from troyline.functions.binding import let
 from troyline.llm.frames import boxed, stored, unboxed
+from troyline.llm.hot_keys import HotKeys
 from troyline.llm.quality import is_noisy
 from troyline.operators.skew import with_group_summary
 
@@ -58,16 +59,19 @@ def judge_urls(
     ``is_good`` labels a page, and is null for those that are only to be judged. Without any label, purity is 1.
     The verdict is ``allow`` or ``block``; of equally long rules the first wins. A URL that is null or has no ``://``
     has an empty host and path, and long ones are read whole. Repeated rows each count as a label and each get a
-    verdict. These columns replace any of the same name, and no rows give no rows.
+    verdict; a ``page_id``, if there is one, spreads the copies of a URL over tasks. These columns replace any of the
+    same name, and no rows give no rows.
     """
     host, path = (F.coalesce(F.regexp_extract("url", _HOST_AND_PATH, part), F.lit("")) for part in (1, 2))
     host = F.translate(host, _UPPER, _UPPER.lower())
-    urls = boxed(pages, host.alias("host"), path.alias("path"), is_good.alias("is_good"))
+    page = F.xxhash64("url", *{"page_id"}.intersection(pages.columns)).alias("page")
+    urls = boxed(pages, page, host.alias("host"), path.alias("path"), is_good.alias("is_good"))
     urls = urls.withColumn("shape", _shape(F.col("path"), settings.depth))
-    labels = [F.count("is_good").alias("labelled"), F.count_if("is_good").alias("good")]
-    templates = _with_purity(_with_templates(urls.groupBy("host", "shape").agg(*labels), settings), settings)
+    leaf = ["host", "shape"]
+    counts = [F.count("*").alias("count"), F.count("is_good").alias("labelled"), F.count_if("is_good").alias("good")]
+    templates = stored(_with_purity(_with_templates(urls.groupBy(*leaf).agg(*counts), settings), settings))
 
-    judged = urls.join(stored(templates), ["host", "shape"]).withColumn("fit", _longest_fit(rules))
+    judged = HotKeys.of(templates, leaf).join(urls, templates, leaf, "page").withColumn("fit", _longest_fit(rules))
     learned = F.when(F.col("purity") < settings.min_purity, "block").otherwise("allow")
     return unboxed(
         judged,
@@ -145,10 +149,10 @@ def _merged_names(branches: DataFrame, settings: TreeSettings) -> DataFrame:
 
 
 def _with_purity(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Each shape's ``template`` and its ``purity``, the smoothed share of good labels."""
+    """Each shape's ``count`` of pages, ``template`` and ``purity``, the smoothed share of good labels."""
     purity = F.lit(shapes.agg(F.coalesce(F.try_divide(F.sum("good"), F.sum("labelled")), F.lit(1.0))).first()[0])
     for name, keys in (("host", ["host"]), ("template", ["host", "template"])):
         shapes = _with_totals(shapes, keys, name, "shape")
         labels = F.col(f"{name}_labelled") + settings.smoothing
         purity = F.coalesce(F.try_divide(F.col(f"{name}_good") + settings.smoothing * purity, labels), purity)
-    return shapes.select("host", "shape", "template", purity.alias("purity"))
+    return shapes.select("host", "shape", "count", "template", purity.alias("purity"))
