@@ -71,7 +71,8 @@ def judge_urls(
     counts = [F.count("*").alias("count"), F.count("is_good").alias("labelled"), F.count_if("is_good").alias("good")]
     templates = stored(_with_purity(_with_templates(urls.groupBy(*leaf).agg(*counts), settings), settings))
 
-    judged = HotKeys.of(templates, leaf).join(urls, templates, leaf, "page").withColumn("fit", _longest_fit(rules))
+    # Fitting the rules after the join would keep Spark from pruning a page's unused columns before the shuffle.
+    judged = HotKeys.of(templates, leaf).join(urls.withColumn("fit", _longest_fit(rules)), templates, leaf, "page")
     learned = F.when(F.col("purity") < settings.min_purity, "block").otherwise("allow")
     return unboxed(
         judged,
