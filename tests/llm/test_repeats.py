@@ -6,13 +6,14 @@ from itertools import groupby
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, overlapping_rows, with_clashing_columns, words
 from tests.support import tuples
-from troyline.llm import bwt, queries
+from troyline.llm import bwt, queries, suffix_dedup
 from troyline.llm.arrays import bounds_of
 from troyline.llm.frames import read_table
 from troyline.llm.substring_dedup import remove_repeated_passages
@@ -110,3 +111,17 @@ def test_merged_transforms_give_the_order_and_common_prefixes_of_all_suffixes(co
     merged = [strings[string[row]][offset[row] :][:depth] for row in interleave]
     assert merged == sorted(own[start:][:depth] for own in strings for start in range(len(own) + 1))
     assert list(common[1:]) == [len(commonprefix(pair)) for pair in zip(merged, merged[1:])]
+
+
+@pytest.mark.parametrize("batch_rows", [1, 2, 7])
+def test_only_stretches_with_a_window_in_common_are_transformed(batch_rows):
+    texts = {1: [b"abcdefg", b"xxcdexx", b"yycdefy"], 2: [b"zzzzzzz"], 3: [b"hijkl", b"mijkn"]}
+    rows = [(destination, text) for destination, own in texts.items() for text in own]
+    stretches = pa.Table.from_pylist(
+        [
+            {"bucket": 0, "destination": destination, "text": text, "shard": 0, "doc_id": doc_id, "spans": [[0, 5]]}
+            for doc_id, (destination, text) in enumerate(rows)
+        ]
+    )
+    transformed = suffix_dedup._transform_shard(stretches.to_batches(batch_rows), 4)
+    assert [doc_id for batch in transformed for doc_id in batch["doc_id"].flatten().to_pylist()] == [0, 2]

@@ -23,19 +23,36 @@ def transforms(data: np.ndarray, bounds: np.ndarray, collections: np.ndarray) ->
 
 def _suffix_array(symbols: np.ndarray, collection: np.ndarray) -> np.ndarray:
     """The suffixes in order within each collection, by prefix doubling. A step sorts only those still tied."""
-    size = len(symbols)
-    order, rank, tied = np.arange(size), np.empty(size, np.int64), np.arange(size)
-    keys, depth = collection << 32 | np.where(symbols == 0, order, symbols + np.int64(size)), 1
+    order, runs, depth = _by_first_symbols(symbols, collection)
+    rank, tied = np.empty(len(symbols), np.int64), np.arange(len(symbols))
     while len(tied):
-        by_key = np.argsort(keys)
-        suffixes, runs = order[tied[by_key]], run_bounds(keys[by_key])
         sizes = np.diff(runs)
-        order[tied], rank[suffixes] = suffixes, np.repeat(tied[runs[:-1]], sizes)
-        tied = tied[np.repeat(sizes > 1, sizes)]
-        keys, depth = rank[order[tied]] << 32 | rank[order[tied] + depth], 2 * depth
+        rank[order[tied]] = np.repeat(tied[runs[:-1]], sizes)
+        tied = tied.compress(np.repeat(sizes > 1, sizes))
+        suffixes = order[tied]
+        keys, depth = rank[suffixes] << 32 | rank[suffixes + depth], 2 * depth
+        # Only short runs are out of order, which suits the stable sort.
+        by_key = np.argsort(keys, kind="stable")
+        order[tied], runs = suffixes[by_key], run_bounds(keys[by_key])
     return order
 
 
+def _by_first_symbols(symbols: np.ndarray, collection: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """The suffixes sorted by as many symbols as fit into one number, the bounds of those that tie, and how many fit."""
+    size, bits = len(symbols), len(symbols).bit_length()
+    depth = (63 - bits - int(collection.max(initial=0)).bit_length()) // 8
+    keys, padded, goes_on = collection.copy(), np.pad(symbols, (0, depth)), np.ones(size, bool)
+    for skipped in range(depth):
+        symbol = padded[skipped : skipped + size] * goes_on
+        goes_on = symbol != 0
+        keys <<= 8
+        keys |= symbol
+    keys = np.sort(keys << bits | np.arange(size))
+    order = keys & 2**bits - 1
+    # A suffix that has reached its end ties with no other.
+    return order, run_bounds(keys >> bits, np.where(goes_on[order], -1, order)), depth
+
+
 def last_to_first(bwt: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each row, the row of its own transform whose suffix is one symbol longer."""
     by_symbol = np.argsort(bwt, kind="stable")

@@ -21,7 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from troyline.llm.arrays import flat_values, list_array, owners, ranges, rolling_hash, run_bounds
+from troyline.llm.arrays import (
+    flat_bytes,
+    flat_values,
+    list_array,
+    mix,
+    owners,
+    ranges,
+    rolling_hash,
+    run_bounds,
+    window_starts,
+)
 from troyline.llm.census import Census
 from troyline.llm.frames import text_or_empty
 
@@ -32,6 +42,8 @@ CROWD = 4096
 
 _BUCKETS_PER_SHARD = 4
 _MOST_WINDOWS = 512
+# The hashes of this many windows still fit the processor's cache.
+_WINDOWS_AT_ONCE = 15_000
 _SINGLY = -2
 _STRETCHES = "shard int, doc_id bigint, destination bigint, content binary, spans array<array<bigint>>"
 
@@ -76,8 +88,9 @@ def remove_repeated_windows(
 ) -> DataFrame:
     """Let ``find`` turn distinct stretches into the ``SPANS`` to remove, and ``rewrite`` each shard into ``schema``.
 
-    ``find`` gets rows of ``bucket``, ``content``, and the ``shard``, ``doc_id`` and ``spans`` of the content's
-    earliest document. Equal windows are in the same bucket. The texts are shuffled once, into their shards.
+    ``find`` gets rows of ``bucket``, ``destination``, ``content``, and the ``shard``, ``doc_id`` and ``spans`` of the
+    content's earliest document. Equal windows have the same destination, whose rows share a partition and a bucket.
+    The texts are shuffled once, into their shards.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
     census = Census.sized_for(texts, F.octet_length("text"), shard_bytes)
@@ -96,19 +109,42 @@ def remove_repeated_windows(
 
     answers = census.repeated_keys(shards, minimisers)
     stretches = shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(cut, _STRETCHES)
+    address = F.when(F.col("destination") == _SINGLY, F.xxhash64("content")).otherwise(F.col("destination"))
+    stretches = stretches.withColumn("destination", address).repartition("destination")
     # A row without content is already known to be a copy.
     earliest = F.min(F.when(F.col("content").isNotNull(), F.col("doc_id")))
     stretches = stretches.withColumn(
         "is_first", earliest.over(Window.partitionBy("destination", "content")).eqNullSafe(F.col("doc_id"))
     )
-    address = F.when(F.col("destination") == _SINGLY, F.xxhash64("content")).otherwise(F.xxhash64("destination"))
-    bucket = F.pmod(address, F.lit(census.shards * _BUCKETS_PER_SHARD)).alias("bucket")
-    found = find(stretches.where("is_first").select(bucket, "content", "shard", "doc_id", "spans"))
+    bucket = F.pmod(F.xxhash64("destination"), F.lit(census.shards * _BUCKETS_PER_SHARD)).alias("bucket")
+    found = find(stretches.where("is_first").select(bucket, "destination", "content", "shard", "doc_id", "spans"))
     copies = stretches.where(~F.col("is_first")).select("shard", F.explode_outer("spans").alias("span"))
     spans = found.union(copies.select("shard", F.col("span")[0], F.col("span")[1]))
     return shards.groupBy("shard").cogroup(spans.groupBy("shard")).applyInArrow(remove, schema)
 
 
+def sharing_a_window(stretches: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """The stretches whose ``text`` may have ``width`` bytes in common with another. No match is lost.
+
+    Each ``destination`` must be there whole, in adjacent rows. The larger a corpus, the more of its minimisers repeat
+    by chance while the windows around them don't.
+    """
+    sizes = np.diff(run_bounds(stretches["destination"].to_numpy()))
+    stretches = stretches.filter(np.repeat(sizes > 1, sizes))
+    if not len(stretches):
+        return stretches
+    data, bounds = flat_bytes(stretches["text"])
+    starts, counts = window_starts(bounds, width)
+    # A key is the upper part of a window's hash, followed by the number of its stretch.
+    bits = len(stretches).bit_length()
+    keys = np.sort(mix(rolling_hash(data, width)[starts]) >> bits << bits | owners(counts).view(np.uint64))
+    hashes, stretch = keys >> bits, (keys & 2**bits - 1).view(np.int64)
+    pairs = np.flatnonzero((hashes[1:] == hashes[:-1]) & (stretch[1:] != stretch[:-1]))
+    is_shared = np.zeros(len(stretches), bool)
+    is_shared[stretch[pairs]] = is_shared[stretch[pairs + 1]] = True
+    return stretches.filter(is_shared)
+
+
 def later_windows(
     stretches: pa.Table, stretch: np.ndarray, offset: np.ndarray, classes: np.ndarray, width: int
 ) -> pa.Table:
@@ -134,11 +170,17 @@ def _in_order(rows: pa.Table) -> pa.RecordBatch:
     return ordered.combine_chunks().to_batches()[0]
 
 
-def _minimiser_runs(symbols: np.ndarray, bounds: np.ndarray, windowing: Windowing) -> tuple[np.ndarray, ...]:
-    """For each maximal run of windows with one minimiser: that, its first window, and the window after its last."""
+def _minimisers(symbols: np.ndarray, windowing: Windowing) -> np.ndarray:
     lowest, covered = rolling_hash(symbols, windowing.anchor), 1
     while step := min(covered, windowing.width - windowing.anchor + 1 - covered):
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+    return lowest
+
+
+def _minimiser_runs(symbols: np.ndarray, bounds: np.ndarray, windowing: Windowing) -> tuple[np.ndarray, ...]:
+    """For each maximal run of windows with one minimiser: that, its first window, and the window after its last."""
+    reach, firsts = _WINDOWS_AT_ONCE + windowing.width - 1, range(0, len(symbols) + 1, _WINDOWS_AT_ONCE)
+    lowest = np.concatenate([_minimisers(symbols[first : first + reach], windowing) for first in firsts])
     # Minimisers are made odd, so that 0 can mark the windows that reach into the next text.
     lowest |= 1
     across_texts = ranges(bounds[1:] - windowing.width + 1, np.full(len(bounds) - 1, windowing.width - 1))

@@ -52,7 +52,7 @@ def remove_repeated_passages(
         return later_windows(bucket, owners(counts)[order], ranges(0, counts)[order], classes, window)
 
     def find(super_kmers: DataFrame) -> DataFrame:
-        return super_kmers.groupBy("bucket").applyInArrow(sort_windows, SPANS)
+        return super_kmers.drop("destination").groupBy("bucket").applyInArrow(sort_windows, SPANS)
 
     windowing = Windowing(_hashed, _packed, window, minimiser, 1, crowd)
     return remove_repeated_windows(docs, windowing, shard_bytes, find, _without_removed, _RESULT)

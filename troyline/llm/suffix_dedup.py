@@ -15,10 +15,19 @@ from pyspark.sql import DataFrame
 from troyline.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, run_bounds, small_batches
 from troyline.llm.bwt import last_to_first, locate, merge, transforms
 from troyline.llm.census import SHARD_BYTES
-from troyline.llm.stretches import CROWD, SPANS, Removal, Windowing, later_windows, remove_repeated_windows
+from troyline.llm.stretches import (
+    CROWD,
+    SPANS,
+    Removal,
+    Windowing,
+    later_windows,
+    remove_repeated_windows,
+    sharing_a_window,
+)
 
 # A copied passage travels in stretches of about this many bytes, so that their overlaps add little.
 _BLOCK = 256
+_BATCH_BYTES = 2**17
 _SOURCE = ("shard", "doc_id", "spans")
 _TRANSFORMS = "bucket bigint, bwt binary, shard array<int>, doc_id array<bigint>, spans array<array<array<bigint>>>"
 _RESULT = "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, spans array<struct<start bigint, end bigint>>"
@@ -50,8 +59,8 @@ def remove_repeated_bytes(
         return later_windows(sources, stretch, offset, intervals, length)
 
     def find(stretches: DataFrame) -> DataFrame:
-        by_bucket = stretches.withColumnRenamed("content", "text").sortWithinPartitions("bucket")
-        transformed = by_bucket.mapInArrow(_transform_shard, _TRANSFORMS)
+        by_bucket = stretches.withColumnRenamed("content", "text").sortWithinPartitions("bucket", "destination")
+        transformed = by_bucket.mapInArrow(lambda batches: _transform_shard(batches, length), _TRANSFORMS)
         return transformed.groupBy("bucket").applyInArrow(repeated_intervals, SPANS)
 
     windowing = Windowing(flat_bytes, _packed, length, anchor, _BLOCK, crowd)
@@ -63,8 +72,21 @@ def _packed(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return data.tobytes(), np.arange(len(data) + 1)
 
 
-def _transform_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, 2**17):
+def _whole_destinations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted stretches in small batches that are cut only between destinations."""
+    held = []
+    for batch in small_batches(batches, _BATCH_BYTES):
+        if last := run_bounds(batch["destination"].to_numpy())[-2]:
+            yield pa.concat_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _transform_shard(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    candidates = (sharing_a_window(batch, length) for batch in _whole_destinations(batches))
+    for batch in small_batches(candidates, _BATCH_BYTES):
         buckets = run_bounds(batch["bucket"].to_numpy())
         bwt = binary_array(*transforms(*flat_bytes(batch["text"]), buckets))
         sources = {name: list_array(batch[name], buckets) for name in _SOURCE}
