@@ -1,5 +1,6 @@
 """The tree learner against a plain search over all splits, and the pooled learner against it in turn."""
 
+import tracemalloc
 from dataclasses import replace
 from itertools import permutations
 
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.support import frame
+from troyline.models import training
 from troyline.models.boosting import Booster, Fit
 from troyline.models.pooled import fit_pooled, pooled_estimate
 from troyline.models.settings import DEPLOYED, Settings
@@ -159,3 +161,16 @@ def test_contributions_are_shapley_values_over_all_orders_of_the_features():
             expected[list(order)] += np.diff([forest.estimate(rows).mean() for rows in mixed]) / len(orders)
         np.testing.assert_allclose(own, expected, atol=1e-12)
     assert not shares[:, 3].any()
+
+
+def test_a_tree_takes_few_working_arrays():
+    random = np.random.default_rng(9)
+    features = np.where(random.random((4000, 12)) < 0.01, np.nan, random.normal(size=(4000, 12)))
+    booster = Booster([Fit(features, random.normal(size=4000), 4000, Settings(max_depth=2))])
+    tracemalloc.start()
+    try:
+        booster.add_tree()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 14 * features.nbytes

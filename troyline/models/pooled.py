@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from troyline.models.settings import Settings
-from troyline.models.trees import LEAF, LeftSides, Nodes, Penalties, draw_features, grow
+from troyline.models.trees import LEAF, LeftSides, Nodes, Penalties, draw_features, feature_quotas, grow
 from troyline.runtime import cached, shared_folder
 
 DEFAULT_MAX_BIN = 256
@@ -91,7 +91,8 @@ def _binned(examples: DataFrame, identity: Sequence[str], cuts: Sequence[np.ndar
 def _next_tree(rows: DataFrame, residual: str, tree_no: int, feature_count: int, settings: Settings) -> Nodes:
     """A tree on bin numbers. Which rows it draws depends on their identity only, so a recomputed task agrees."""
     drawn = rows.where(f"pmod(xxhash64(row_hash, {tree_no}), {2**32}) < {round(settings.subsample * 2**32)}")
-    levels = draw_features(feature_count, [settings], np.random.default_rng(tree_no))
+    quotas = feature_quotas(feature_count, [settings])
+    levels = draw_features(feature_count, quotas, settings.max_depth, np.random.default_rng(tree_no))
     tree = grow(partial(_left_sides, drawn, residual), levels, Penalties.of([settings]))
     return tree._replace(value=tree.value * settings.learning_rate)
 
@@ -123,5 +124,5 @@ def _left_sides(rows: DataFrame, residual: str, nodes: Nodes, first_open: int, f
     cells[:, feature, slot, bin_no] = steps * _STEP, counts
     running = cells.cumsum(axis=3)
     is_end = (cells[1] > 0) & (running[1] < running[1, ..., -2:-1])
-    by_feature = [part.reshape(len(features), -1) for part in (np.indices(is_end.shape)[2], *running, is_end)]
-    return LeftSides(np.full(count, width), *by_feature, cells[..., -1])
+    by_feature = [part.reshape(len(features), -1) for part in (*running, is_end)]
+    return LeftSides(np.full(count, width), lambda _, column: column % width, *by_feature, cells[..., -1])
