@@ -174,3 +174,10 @@ def test_a_tree_takes_few_working_arrays():
     finally:
         tracemalloc.stop()
     assert peak < 14 * features.nbytes
+
+
+def test_fits_that_draw_the_same_features_are_boosted_together():
+    rows = training._ROWS_AT_ONCE // 2
+    fits = [(Fit(*sample(0, rows), rows, Settings(colsample_bytree=share)), ()) for share in (0.4, 0.9, 0.4, 0.9)]
+    groups = [[fit.settings.colsample_bytree for fit in group] for group, _ in training._in_step(fits)]
+    assert groups == [[0.4, 0.4], [0.9, 0.9]]
