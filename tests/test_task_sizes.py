@@ -45,3 +45,7 @@ def test_the_last_line_counts_whatever_the_line_numbers(spark):
 
 def test_gaps_are_found_in_tasks_of_one_size(spark, store):
     assert_tasks_do_not_grow(spark, store, lambda lines: gaps(last_line_per_date(lines, "series_id")))
+
+
+def test_ranges_are_found_in_tasks_of_one_size(spark, store):
+    assert_tasks_do_not_grow(spark, store, lambda lines: range_breaks(last_line_per_date(lines, "series_id")))
