@@ -49,3 +49,15 @@ def test_gaps_are_found_in_tasks_of_one_size(spark, store):
 
 def test_ranges_are_found_in_tasks_of_one_size(spark, store):
     assert_tasks_do_not_grow(spark, store, lambda lines: range_breaks(last_line_per_date(lines, "series_id")))
+
+
+def test_duplicates_are_flagged_in_tasks_of_one_size(spark, store):
+    assert_tasks_do_not_grow(spark, store, duplicate_flags)
+
+
+def test_duplicates_are_flagged_alike_in_short_and_very_long_series(spark):
+    rows = [(1, april(1), 1.0), (2, april(2), 1.0), (3, april(3), 2.0), (4, april(3), 2.0)]
+    flags = [(True, False, True), (False, True, False), (True, False, False), (True, True, False), (True, True, True)]
+    lines = [(key, *row) for key, last in ((1, 5), (2, 10**9)) for row in (*rows, (last, april(1), None))]
+    expected = [(*line, *own) for line, own in zip(lines, flags * 2)]
+    assert tuples(duplicate_flags(frame(spark, "staged_values", lines))) == expected

@@ -3,18 +3,19 @@
 ``lines`` are rows as they were staged, with repeated dates. All other input has one row per series and date.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from troyline.domain import BAR_COLUMNS, BARS, HISTORY_FLOOR, HOLDOUT_ROWS, POINT, SERIES
 from troyline.functions.dates import is_weekend
 from troyline.functions.metrics import outside
+from troyline.operators.dedupe import is_early_line
 from troyline.operators.skew import with_group_summary
 from troyline.operators.windows import by_date, forward_fill, last_rows, with_previous, with_prior_range
-from troyline.runtime import spread
+from troyline.runtime import by_size, spread
 from troyline.sources.history import History
 
 # The share of the price by which a stored spread may be off through rounding alone.
@@ -22,16 +23,31 @@ _SPREAD_TOLERANCE = 1e-9
 
 
 def duplicate_flags(lines: DataFrame) -> DataFrame:
-    """Every line, with whether its date is repeated, whether it is the one kept, and whether the copies disagree."""
+    """Every line, with whether its date is repeated, whether it is the one kept, and whether the copies disagree.
+
+    A series is sorted in one task, unless it is very long. Then its dates are summarized apart and joined back.
+    """
     value = F.col("obs_value")
-    disagree = (F.count(value) > 0) & ((F.count(value) < F.count("*")) | (F.min(value) != F.max(value)))
-    summary = [F.count("*").alias("copies"), F.max("line_no").alias("last_line"), disagree.alias("disagree")]
-    return with_group_summary(lines, POINT, summary, F.col("copies") > 1, "line_no", "left").select(
+
+    def summary(of_date: Callable[[Column], Column]) -> list[Column]:
+        copies, known = of_date(F.count("*")), of_date(F.count(value))
+        disagree = (known > 0) & ((known < copies) | (of_date(F.min(value)) != of_date(F.max(value))))
+        parts = {"copies": copies, "last_line": of_date(F.max("line_no")), "disagree": disagree}
+        is_repeated = (copies > 1) & F.col("series_id").isNotNull() & F.col("obs_date").isNotNull()
+        return [F.when(is_repeated, part).alias(name) for name, part in parts.items()]
+
+    long_series = lines.where(~is_early_line()).select(F.col("series_id").alias("long_id")).distinct()
+    is_long = F.col("series_id") == F.col("long_id")
+    short = by_size(lines.where(is_early_line() | F.isnull("series_id")), *SERIES).join(long_series, is_long, "anti")
+    sorted_whole = short.select("*", *summary(lambda total: total.over(Window.partitionBy(*POINT))))
+    long, has_copies = lines.join(long_series, is_long, "semi"), F.col("copies").isNotNull()
+    joined_back = with_group_summary(long, POINT, summary(lambda total: total), has_copies, "line_no", "left")
+    return sorted_whole.unionByName(joined_back).select(
         "series_id",
         "line_no",
         "obs_date",
         value,
-        F.col("copies").isNotNull().alias("is_duplicate"),
+        has_copies.alias("is_duplicate"),
         (F.coalesce("last_line", "line_no") == F.col("line_no")).alias("is_kept"),
         F.coalesce("disagree", F.lit(False)).alias("is_conflict"),
     )
