@@ -61,3 +61,25 @@ def test_duplicates_are_flagged_alike_in_short_and_very_long_series(spark):
     lines = [(key, *row) for key, last in ((1, 5), (2, 10**9)) for row in (*rows, (last, april(1), None))]
     expected = [(*line, *own) for line, own in zip(lines, flags * 2)]
     assert tuples(duplicate_flags(frame(spark, "staged_values", lines))) == expected
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        deliveries.upsert_history,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_job_writes_series_in_small_tasks_and_leaves_the_session_as_it_was(spark, small_tables, monkeypatch, job):
+    def settings():
+        return [spark.conf.get(key) for key in SIZING]
+
+    def stop(*args, **kwargs):
+        raise InterruptedError(settings())
+
+    before = settings()
+    monkeypatch.setattr(Snapshot, "write_next", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        job(spark, small_tables)
+    assert stopped.value.args[0][:2] == [str(2**22), str(2**23)]
+    assert settings() == before
