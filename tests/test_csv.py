@@ -9,6 +9,7 @@ from troyline.plans.file_import import history_from_files, run_scan
 from troyline.sources.csv_export import export_bars, export_values
 from troyline.sources.csv_scan import lay_out, read_files, read_listed
 from troyline.sources.history import BARS_SCHEMA, VALUES_SCHEMA
+from troyline.sources.store import StoredTable
 
 MANIFEST = [(1, "café oil+", "feed", "S", "bars", 10, True), (2, "gold", "feed", "S", "target", 10, True)]
 
@@ -75,3 +76,19 @@ def test_files_become_the_history_of_the_series_they_are_named_after(spark, stor
     history = history_from_files(values, frame(spark, "series_manifest", manifest))
     assert tuples(history.bars) == [(1, april(1), 10.0, None, 9.0, None, None, 3.0)]
     assert tuples(history.values) == [(2, april(1), 8.0)]
+
+
+def test_an_export_is_the_same_on_a_mounted_disk_and_through_hadoop(spark, store, monkeypatch):
+    names = ["plain", ' "a",\nb ', "back\\slash é", ""]
+    manifest = [(i, name, "feed", "S", "observations", 10, True) for i, name in enumerate(names)]
+    values = [(i, april(day), value) for i in range(len(names)) for day, value in ((2, 1e-9), (1, None))]
+
+    def exported_files(table):
+        rows = export_values(frame(spark, VALUES_SCHEMA, values), frame(spark, "series_manifest", manifest), table)
+        lines = [(0, "2002-04-01", None), (1, "2002-04-02", 1e-9)]
+        assert tuples(rows) == [(i, row_no, name, *cells) for i, name in enumerate(names) for row_no, *cells in lines]
+        return {file.parts[-3:-1]: file.read_bytes() for file in Path(table.latest().folder).rglob("*.csv")}
+
+    mounted = exported_files(store.table("mounted"))
+    monkeypatch.setattr(StoredTable, "mounted_path", lambda table, folder: None)
+    assert len(mounted) == len(names) and exported_files(store.table("remote")) == mounted

@@ -4,15 +4,17 @@ A series lies in ``series_id=<id>/name=<its name, made safe for a path>/``. Its
 lines ascend by date.
 """
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from troyline.domain import BAR_COLUMNS, INDICATOR, OBSERVATIONS, TARGET
-from troyline.operators.windows import by_date
-from troyline.runtime import batched_listing, spread
-from troyline.sources.csv_scan import BAR_SUFFIXES
+from troyline.runtime import by_size
+from troyline.sources.csv_scan import BAR_SUFFIXES, read_files
 from troyline.sources.store import StoredTable
 
 # What follows a series' name in the header of its one value column.
@@ -20,55 +22,85 @@ _VALUE_SUFFIXES = {INDICATOR: "_%", TARGET: " open", OBSERVATIONS: ""}
 
 _LOCATION = ["series_id", "name"]
 _MAX_FOLDER_NAME = 200
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 _DIALECT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# A header ends at the first line break outside quotes.
+_HEADER = r'\A(?:[^"\n]++|"[^"]*+")*+'
 
 
 def export_bars(bars: DataFrame, manifest: DataFrame, table: StoredTable) -> DataFrame:
     """Replace ``table`` by the manifest series' bars, headed by name and field, and return what the files hold."""
     headers = {column: F.concat("series_name", F.lit(f" {suffix}")) for column, suffix in BAR_SUFFIXES.items()}
-    lines = _read(table.spark, _write(bars, manifest, headers, table), BAR_COLUMNS)
-    name = F.regexp_replace("header.volume", rf" {BAR_SUFFIXES['volume']}\z", "").alias("series_name")
-    return lines.select("series_id", "row_no", name, "date_text", *BAR_COLUMNS)
+    name = F.regexp_replace("header.volume", rf" {BAR_SUFFIXES['volume']}\z", "")
+    return _read(table.spark, _write(bars, manifest, headers, table), BAR_COLUMNS, series_name=name)
 
 
 def export_values(values: DataFrame, manifest: DataFrame, table: StoredTable) -> DataFrame:
     """Replace ``table`` by the manifest's rates, observations and targets, and return what the files hold."""
     suffix = F.coalesce(*[F.when(F.col("kind") == kind, text) for kind, text in _VALUE_SUFFIXES.items()])
     folder = _write(values, manifest.where(suffix.isNotNull()), {"obs_value": F.concat("series_name", suffix)}, table)
-    name = F.coalesce("header.obs_value", F.lit("")).alias("column_name")
-    return _read(table.spark, folder, ["obs_value"]).select("series_id", "row_no", name, "date_text", "obs_value")
+    return _read(table.spark, folder, ["obs_value"], column_name=F.coalesce("header.obs_value", F.lit("")))
 
 
 def _write(rows: DataFrame, manifest: DataFrame, headers: Mapping[str, Column], table: StoredTable) -> str:
-    """Spark writes one header for all files, so each series' own goes in as a row."""
+    """Spark writes one header for all files, so each series' text is put together here, under its own."""
     folder_name = F.substring(F.regexp_replace("series_name", r"[^\w.-]", "_"), 1, _MAX_FOLDER_NAME)
     header = F.struct(F.lit("date").alias("obs_date"), *[text.alias(column) for column, text in headers.items()])
-    line = F.struct(*[F.col(column).cast("string").alias(column) for column in ("obs_date", *headers)])
-    with_header = F.when(F.col("row_no") == 1, F.array(header, line)).otherwise(F.array(line))
-    lines = (
-        spread(rows, "series_id")
-        .join(manifest.select("series_id", "series_name", "kind", folder_name.alias("name")), "series_id")
-        .withColumn("row_no", F.row_number().over(by_date(["series_id"])))
-        .select(*_LOCATION, "row_no", F.posexplode(with_header).alias("position", "cells"))
-        .sortWithinPartitions(*_LOCATION, "row_no", "position")
-        .select(*_LOCATION, "cells.*")
+    heads = manifest.select("series_id", folder_name.alias("name"), F.to_csv(header, _DIALECT).alias("header"))
+    line = F.concat_ws(",", *[F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("obs_date", *headers)])
+    in_date_order = F.sort_array(F.collect_list(F.struct("obs_date", line.alias("line"))))
+    texts = (
+        by_size(rows, "series_id")
+        .groupBy("series_id")
+        .agg(F.array_join(in_date_order["line"], "\n").alias("lines"))
+        .join(heads, "series_id")
+        .select(*_LOCATION, F.concat_ws("\n", "header", "lines").alias("text"))
     )
-    writer = lines.write.partitionBy(*_LOCATION).options(**_DIALECT, maxRecordsPerFile=0)
-    return table.write_with(writer.csv).folder
-
-
-def _read(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """One row per series and data line, with its position from 0 in ``row_no`` and its file's ``header``."""
-    cells = ", ".join(f"{name} string" for name in ("date_text", *columns))
-    with batched_listing(spark):
-        # In multi-line mode no file is split, so its lines get rising ids.
-        lines = spark.read.csv(folder, f"{cells}, series_id bigint, name string", multiLine=True, **_DIALECT)
-    in_file_order = Window.partitionBy("series_id").orderBy("read_order")
-    row_no = F.row_number().over(in_file_order).cast("bigint") - 2
-    header = F.struct(*[F.first(name).over(in_file_order).alias(name) for name in columns])
+
+    def write(folder: str) -> None:
+        if mounted := table.mounted_path(folder):
+            _write_mounted(texts, mounted)
+        else:
+            texts.write.partitionBy(*_LOCATION).text(folder)
+
+    return table.write_with(write).folder
+
+
+def _write_mounted(texts: DataFrame, folder: str) -> None:
+    """Let each task create its own files. Hadoop, short of its native library, starts four processes for each."""
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for series_id, name, text in zip(*batch.columns):
+                place = Path(folder, f"series_id={series_id}", f"name={name.as_py() or _NO_NAME}")
+                place.mkdir(parents=True, exist_ok=True)
+                # Readers skip the hidden draft, so a task that fails or runs twice leaves one whole file.
+                draft = place / f".{uuid.uuid4().hex}"
+                draft.write_bytes(f"{text}\n".encode())
+                draft.replace(place / "series.csv")
+            yield batch.select(["series_id"])
+
+    texts.mapInArrow(write_files, texts.select("series_id").schema).write.format("noop").mode("append").save()
+
+
+def _read(spark: SparkSession, folder: str, columns: Sequence[str], **names: Column) -> DataFrame:
+    """One row per series and data line: its position from 0 in ``row_no``, ``names`` from the ``header``, its cells.
+
+    A file holds one line per day, so it is read as one text, which numbers its lines without a shuffle. They hold only
+    dates and numbers, and so no quotes.
+    """
+    cell_names = ["date_text", *columns]
+    header = F.from_csv("header_text", ", ".join(f"{name} string" for name in cell_names), _DIALECT)
+    series_id = F.regexp_extract("file_path", r"/series_id=(-?\d+)/[^/]+/[^/]+$", 1).cast("bigint")
+    lines = F.array_remove(F.split(F.substr("csv_text", F.length("header_text") + 1), "\n"), "")
+    date_text, *numbers = [F.nullif(F.get("cells", i), F.lit("")) for i in range(len(cell_names))]
     return (
-        lines.withColumn("read_order", F.monotonically_increasing_id())
-        .withColumns({"row_no": row_no, "header": header})
-        .where(F.col("row_no") >= 0)
-        .withColumns({name: F.col(name).cast("double") for name in columns})
+        read_files(spark, folder)
+        .withColumn("header_text", F.regexp_extract("csv_text", _HEADER, 0))
+        .withColumn("header", header)
+        .withColumns({"series_id": series_id, **names})
+        .select("series_id", *names, F.posexplode(lines).alias("row_no", "line"))
+        .withColumn("cells", F.split("line", ","))
+        .withColumns({name: cell.cast("double") for name, cell in zip(columns, numbers)})
+        .select("series_id", F.col("row_no").cast("bigint"), *names, date_text.alias("date_text"), *columns)
     )
