@@ -78,6 +78,13 @@ def test_files_become_the_history_of_the_series_they_are_named_after(spark, stor
     assert tuples(history.values) == [(2, april(1), 8.0)]
 
 
+def test_an_export_creates_one_file_per_series_and_is_read_back_without_a_shuffle(spark, store, capsys):
+    bars, table = frame(spark, BARS_SCHEMA, [(1, april(day), *[1.0] * 6) for day in (2, 1)]), store.table("csv")
+    export_bars(bars, frame(spark, "series_manifest", MANIFEST), table).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sum(path.is_file() for path in Path(table.latest().folder, "series_id=1").rglob("*")) == 1
+
+
 def test_an_export_is_the_same_on_a_mounted_disk_and_through_hadoop(spark, store, monkeypatch):
     names = ["plain", ' "a",\nb ', "back\\slash é", ""]
     manifest = [(i, name, "feed", "S", "observations", 10, True) for i, name in enumerate(names)]
