@@ -83,3 +83,12 @@ def test_a_job_writes_series_in_small_tasks_and_leaves_the_session_as_it_was(spa
         job(spark, small_tables)
     assert stopped.value.args[0][:2] == [str(2**22), str(2**23)]
     assert settings() == before
+
+
+def test_the_versions_of_daily_rows_are_shuffled_by_series(spark, store, capsys):
+    table = UpsertTable(store, "days", VALUES_SCHEMA, POINT)
+    for batch_no in range(2):
+        table.upsert(frame(spark, VALUES_SCHEMA, [(1, april(1), float(batch_no))]), batch_no)
+    table.read().explain()
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, \d+\)", capsys.readouterr().out) == ["series_id"]
+    assert tuples(table.read()) == [(1, april(1), 1.0)]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troyline.operators.dedupe import keep_last
-from troyline.runtime import session_setting, task_count
+from troyline.runtime import by_size, session_setting, task_count
 from troyline.sources.periods import Snapshot, period_of, periods_in
 from troyline.sources.store import Store, Version
 
@@ -67,7 +67,11 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(self.all_versions())
+        versions, series = self.all_versions(), [key for key in self._keys if key != "obs_date"]
+        if series and series != self._keys and len(self._log.versions()) > 1:
+            # A day has only a few versions, and the days of a series compress far better if they travel together.
+            versions = by_size(versions, *series)
+        return self._current(versions)
 
     def read_matching(self, batch: DataFrame, *columns: str) -> DataFrame:
         """The current rows whose ``columns``, which must not change within a key, occur in ``batch``.
