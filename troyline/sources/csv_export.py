@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from troyline.domain import BAR_COLUMNS, INDICATOR, OBSERVATIONS, TARGET
+from troyline.operators.windows import by_date
 from troyline.runtime import by_size
 from troyline.sources.csv_scan import BAR_SUFFIXES, read_files
 from troyline.sources.store import StoredTable
@@ -43,29 +44,47 @@ def export_values(values: DataFrame, manifest: DataFrame, table: StoredTable) ->
 
 
 def _write(rows: DataFrame, manifest: DataFrame, headers: Mapping[str, Column], table: StoredTable) -> str:
-    """Spark writes one header for all files, so each series' text is put together here, under its own."""
     folder_name = F.substring(F.regexp_replace("series_name", r"[^\w.-]", "_"), 1, _MAX_FOLDER_NAME)
     header = F.struct(F.lit("date").alias("obs_date"), *[text.alias(column) for column, text in headers.items()])
-    heads = manifest.select("series_id", folder_name.alias("name"), F.to_csv(header, _DIALECT).alias("header"))
-    line = F.concat_ws(",", *[F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("obs_date", *headers)])
-    in_date_order = F.sort_array(F.collect_list(F.struct("obs_date", line.alias("line"))))
-    texts = (
-        by_size(rows, "series_id")
-        .groupBy("series_id")
-        .agg(F.array_join(in_date_order["line"], "\n").alias("lines"))
-        .join(heads, "series_id")
-        .select(*_LOCATION, F.concat_ws("\n", "header", "lines").alias("text"))
-    )
+    heads = manifest.select("series_id", folder_name.alias("name"), header.alias("header"))
+    cells = [F.col(column).cast("string").alias(column) for column in ("obs_date", *headers)]
+    rows = by_size(rows, "series_id")
 
     def write(folder: str) -> None:
         if mounted := table.mounted_path(folder):
-            _write_mounted(texts, mounted)
+            _write_mounted(_texts(rows, heads, cells), mounted)
         else:
-            texts.write.partitionBy(*_LOCATION).text(folder)
+            writer = _lines(rows, heads, cells).write.partitionBy(*_LOCATION)
+            writer.options(**_DIALECT, maxRecordsPerFile=0).csv(folder)
 
     return table.write_with(write).folder
 
 
+def _lines(rows: DataFrame, heads: DataFrame, cells: Sequence[Column]) -> DataFrame:
+    """Spark writes one header for all files, so each series' own goes in as a row."""
+    line = F.struct(*cells)
+    with_header = F.when(F.col("row_no") == 1, F.array("header", line)).otherwise(F.array(line))
+    return (
+        rows.join(heads, "series_id")
+        .withColumn("row_no", F.row_number().over(by_date(["series_id"])))
+        .select(*_LOCATION, "row_no", F.posexplode(with_header).alias("position", "cells"))
+        .sortWithinPartitions(*_LOCATION, "row_no", "position")
+        .select(*_LOCATION, "cells.*")
+    )
+
+
+def _texts(rows: DataFrame, heads: DataFrame, cells: Sequence[Column]) -> DataFrame:
+    """Each series' whole file, short of its last line break."""
+    line = F.array_join(F.array(*cells), ",", "")
+    in_date_order = F.sort_array(F.collect_list(F.struct("obs_date", line.alias("line"))))
+    return (
+        rows.groupBy("series_id")
+        .agg(F.array_join(in_date_order["line"], "\n").alias("lines"))
+        .join(heads, "series_id")
+        .select(*_LOCATION, F.concat_ws("\n", F.to_csv("header", _DIALECT), "lines").alias("text"))
+    )
+
+
 def _write_mounted(texts: DataFrame, folder: str) -> None:
     """Let each task create its own files. Hadoop, short of its native library, starts four processes for each."""
 
