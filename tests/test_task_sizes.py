@@ -67,6 +67,7 @@ def test_duplicates_are_flagged_alike_in_short_and_very_long_series(spark):
     "job",
     [
         deliveries.upsert_history,
+        extraction.replay_weekday_runs,
         extraction.initial_load,
     ],
     ids=lambda job: job.__name__,

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from troyline.domain import KINDS, OBSERVATIONS, POINT, SERIES, TARGET
 from troyline.operators.merge import upsert_rows
-from troyline.plans.extraction import Run, extract, staged_before
+from troyline.plans.extraction import Run, extract, sized_for, staged_before
 from troyline.plans.refresh import RULES, Rule
 from troyline.plans.staging import StagedSeries
-from troyline.runtime import cached
+from troyline.runtime import cached, small_tasks
 from troyline.sources.history import VALUES_SCHEMA, History, one_per_date
 from troyline.sources.payloads import check_payloads_of
 from troyline.sources.periods import Snapshot
@@ -46,7 +46,8 @@ def run_catch_up(
             .fillna(0, ["added_rows", "changed_rows"])
             .withColumns({**about_run, "is_refreshed": F.col("status") == "refreshed"})
         )
-        accounts.append(account, _label(batch_id))
+        with sized_for(payloads, seed):
+            accounts.append(account, _label(batch_id))
     return accounts.read_all()
 
 
@@ -59,7 +60,8 @@ def run_replay(store: Store, as_of: date, manifest: DataFrame, payloads: DataFra
     series = manifest.where(F.col("kind").isin(TARGET, OBSERVATIONS))
     staged = StagedSeries(table, table.latest(), "obs_value", series, values)
     for batch_id, day in _pending(payloads, as_of, table):
-        with cached(check_payloads_of(payloads.where(F.col("batch_id") == batch_id), series)) as responses:
+        checked = check_payloads_of(payloads.where(F.col("batch_id") == batch_id), series)
+        with small_tasks(payloads, values), cached(checked) as responses:
             version = staged.refresh(_noting(batch_id), responses, staged.held_days(), day, _label(batch_id))
         staged = StagedSeries(table, version, "obs_value", series, values)
     stored = staged.snapshot.read().join(series, "series_id", "left_semi")
