@@ -70,6 +70,7 @@ def test_duplicates_are_flagged_alike_in_short_and_very_long_series(spark):
         extraction.replay_weekday_runs,
         extraction.initial_load,
         extraction.refresh_bars,
+        extraction.refresh_observations,
     ],
     ids=lambda job: job.__name__,
 )
