@@ -72,6 +72,7 @@ def test_duplicates_are_flagged_alike_in_short_and_very_long_series(spark):
         extraction.retry_failed_sources,
         extraction.refresh_bars,
         extraction.refresh_observations,
+        extraction.extraction_run,
     ],
     ids=lambda job: job.__name__,
 )
