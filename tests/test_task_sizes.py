@@ -69,6 +69,7 @@ def test_duplicates_are_flagged_alike_in_short_and_very_long_series(spark):
         deliveries.upsert_history,
         extraction.replay_weekday_runs,
         extraction.initial_load,
+        extraction.catch_up_staging,
         extraction.retry_failed_sources,
         extraction.refresh_bars,
         extraction.refresh_observations,
