@@ -9,6 +9,7 @@ from troyline.domain import TARGET
 from troyline.operators.windows import with_ewma
 from troyline.plans import history_reports
 from troyline.queries.inputs import STAGED_THROUGH, read, store_at, stored_history
+from troyline.sources.history import one_per_date
 
 
 def mark_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,4 +61,5 @@ def prior_range(spark: SparkSession, folder: str) -> DataFrame:
 def ema_span_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """How well exponential means of five spans foretell each target's next weekday price."""
     targets = read(spark, folder, "series_manifest").where(F.col("kind") == TARGET)
-    return history_reports.span_errors(stored_history(spark, folder).values.join(targets, "series_id", "left_semi"))
+    lines = stored_history(spark, folder).value_lines.join(targets, "series_id", "left_semi")
+    return history_reports.span_errors(one_per_date(lines))
