@@ -4,15 +4,15 @@ Batches are applied in ascending order. Each runs as of the day it was last fetc
 from what the one before stored. A restart knows the finished ones by their labels.
 """
 
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from troyline.domain import KINDS, OBSERVATIONS, POINT, SERIES, TARGET
-from troyline.operators.merge import upsert_rows
-from troyline.plans.extraction import Run, extract, sized_for, staged_before
+from troyline.domain import KINDS, OBSERVATIONS, TARGET
+from troyline.plans.extraction import Run, extract, main_value, sized_for, staged_before
 from troyline.plans.refresh import RULES, Rule
 from troyline.plans.staging import StagedSeries
 from troyline.runtime import cached, small_tasks
@@ -25,6 +25,7 @@ _ACCOUNT_SCHEMA = (
     "series_id bigint, batch_id bigint, as_of_date date, is_refreshed boolean, "
     "stored_rows bigint, added_rows bigint, changed_rows bigint, last_date date, last_value double"
 )
+_MARKS_SCHEMA = "series_id bigint, is_added boolean, is_changed boolean"
 
 
 def run_catch_up(
@@ -35,10 +36,11 @@ def run_catch_up(
     The account tells, per batch and series, how many dates were added and on how many others the value changed.
     """
     accounts = store.table("completed/catch_up", _ACCOUNT_SCHEMA)
+    rules = {kind: _marking_changes(kind) for kind in KINDS}
     for batch_id, day in _pending(payloads, as_of, accounts):
         batch = payloads.where(F.col("batch_id") == batch_id)
         run = Run.of(f"{day}-{_label(batch_id)}", manifest, batch)
-        status = extract(store, run, manifest, batch, seed).where(F.col("kind").isin(*KINDS))
+        status = extract(store, run, manifest, batch, seed, rules).where(F.col("kind").isin(*KINDS))
         changes = [_changes(staged_before(store, run.name, kind, manifest, seed), run, kind) for kind in KINDS]
         about_run = {"batch_id": F.lit(batch_id).cast("bigint"), "as_of_date": F.lit(day)}
         account = (
@@ -84,12 +86,22 @@ def _noting(batch_id: int) -> Rule:
     return Rule(lambda responses, spans: rule.batch(responses, spans).withColumn("last_batch_id", given_by), rule.merge)
 
 
+def _marking_changes(kind: str) -> Rule:
+    """The kind's rule, which also marks the rows that it adds and changes while it has the old ones at hand."""
+    rule, value, is_added = RULES[kind], F.col(main_value(kind)), F.isnull("_was_stored")
+
+    def merge(stored: DataFrame, batch: DataFrame, series: DataFrame) -> DataFrame:
+        before = {"_was_stored": F.lit(True), "_old_value": value}
+        marks = {"is_added": is_added, "is_changed": ~is_added & ~value.eqNullSafe(F.col("_old_value"))}
+        return rule.merge(stored.withColumns(before), batch, series).withColumns(marks).drop(*before)
+
+    return Rule(rule.batch, merge)
+
+
 def _changes(before: StagedSeries, run: Run, kind: str) -> DataFrame:
-    """Per series, the dates that ``run`` added and changed. Only the folders that it replaced are compared."""
-    after, columns = Snapshot.of(before.table, before.table.latest(run.label)), [*POINT, before.value]
-    old = before.snapshot.without(after).read().unionByName(one_per_date(before.seeded_lines))
-    compared = upsert_rows(old.select(*columns), after.without(before.snapshot).read().select(*columns), SERIES)
-    return compared.groupBy("series_id", F.lit(kind).alias("kind")).agg(
-        F.count_if(F.col("change_type") == "inserted").alias("added_rows"),
-        F.count_if(F.col("change_type") == "updated").alias("changed_rows"),
+    """Per series, the dates that ``run`` added and changed, by the marks in the folders that it wrote."""
+    table = replace(before.table, schema=_MARKS_SCHEMA)
+    marks = Snapshot.of(table, table.latest(run.label)).without(before.snapshot).read()
+    return marks.groupBy("series_id", F.lit(kind).alias("kind")).agg(
+        F.count_if("is_added").alias("added_rows"), F.count_if("is_changed").alias("changed_rows")
     )
