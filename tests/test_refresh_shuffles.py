@@ -1,5 +1,7 @@
 """A refresh sends daily rows through a shuffle only where it has to."""
 
+import pytest
+
 from tests.support import tuples
 from tests.test_extraction import body, january, manifest, payloads, seeded
 from troyline.plans import extraction
@@ -28,3 +30,13 @@ def test_years_that_only_other_series_reach_are_copied_past_the_merge(spark, sto
     rows = extraction.run_refresh(store, january(402), "target", listed, fetched, seed)
     assert merged == [(0,)]
     assert [value for *_, value in tuples(rows)] == [7, 7, 7, 5, 1, 4, 4, 5, 1, 4, 4, 5]
+
+
+@pytest.mark.parametrize("kind", ["bars"])
+def test_refreshed_rows_are_joined_to_the_manifest_only_if_a_series_has_left(spark, store, capsys, kind):
+    listed, seed = manifest(spark, [kind] * 2), seeded(spark, [kind] * 2, {1: 1.0})
+    rows = extraction.run_refresh(store, january(1), kind, listed, payloads(spark), seed)
+    assert "Exchange" not in plan_of(rows, capsys)
+    assert tuples(rows, "series_id") == [(0,), (1,)]
+    one_twice = listed.union(listed).where("series_id = 1")
+    assert tuples(extraction.run_refresh(store, january(2), kind, one_twice, payloads(spark))) == tuples(rows)[1:]
