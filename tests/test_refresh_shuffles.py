@@ -32,7 +32,7 @@ def test_years_that_only_other_series_reach_are_copied_past_the_merge(spark, sto
     assert [value for *_, value in tuples(rows)] == [7, 7, 7, 5, 1, 4, 4, 5, 1, 4, 4, 5]
 
 
-@pytest.mark.parametrize("kind", ["bars"])
+@pytest.mark.parametrize("kind", ["bars", "observations"])
 def test_refreshed_rows_are_joined_to_the_manifest_only_if_a_series_has_left(spark, store, capsys, kind):
     listed, seed = manifest(spark, [kind] * 2), seeded(spark, [kind] * 2, {1: 1.0})
     rows = extraction.run_refresh(store, january(1), kind, listed, payloads(spark), seed)
