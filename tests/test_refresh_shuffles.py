@@ -1,9 +1,11 @@
 """A refresh sends daily rows through a shuffle only where it has to."""
 
+import re
+
 import pytest
 
 from tests.support import tuples
-from tests.test_extraction import body, january, manifest, payloads, seeded
+from tests.test_extraction import KINDS, body, january, manifest, payloads, seeded
 from troyline.plans import extraction
 from troyline.plans.refresh import RULES, Rule
 from troyline.runtime import session_setting
@@ -40,3 +42,11 @@ def test_refreshed_rows_are_joined_to_the_manifest_only_if_a_series_has_left(spa
     assert tuples(rows, "series_id") == [(0,), (1,)]
     one_twice = listed.union(listed).where("series_id = 1")
     assert tuples(extraction.run_refresh(store, january(2), kind, one_twice, payloads(spark))) == tuples(rows)[1:]
+
+
+def test_resume_dates_are_found_without_shuffling_daily_rows(spark, store, capsys):
+    listed, seed = manifest(spark, KINDS), seeded(spark, KINDS, {1: 1.0, 2: 2.0})
+    held = extraction.staged_before(store, str(january(3)), "target", listed, seed).held_days()
+    steps = [step for step in plan_of(held, capsys).split("\n\n") if re.match(r"\s*\(\d+\) Exchange", step)]
+    assert steps and not any("obs_date#" in step for step in steps)
+    assert tuples(held.selectExpr("series_id", "bit_count(days)")) == [(1, 2)]
