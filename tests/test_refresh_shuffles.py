@@ -50,3 +50,11 @@ def test_resume_dates_are_found_without_shuffling_daily_rows(spark, store, capsy
     steps = [step for step in plan_of(held, capsys).split("\n\n") if re.match(r"\s*\(\d+\) Exchange", step)]
     assert steps and not any("obs_date#" in step for step in steps)
     assert tuples(held.selectExpr("series_id", "bit_count(days)")) == [(1, 2)]
+
+
+def test_the_models_read_the_staged_series_without_a_shuffle(spark, store, capsys):
+    listed, seed = manifest(spark, KINDS), seeded(spark, KINDS, {1: 1.0})
+    extraction.run_extraction(store, january(1), listed, payloads(spark), seed)
+    lines = extraction.staged_history(store, extraction.completed_extractions(store)[-1]).lines()
+    assert "Exchange" not in plan_of(lines, capsys)
+    assert tuples(lines, "series_id", "obs_value") == [(i, 1) for i in range(4)]
