@@ -99,3 +99,12 @@ def test_the_versions_of_daily_rows_are_shuffled_by_series(spark, store, capsys)
     table.read().explain()
     assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, \d+\)", capsys.readouterr().out) == ["series_id"]
     assert tuples(table.read()) == [(1, april(1), 1.0)]
+
+
+def test_recorded_answers_are_ranked_in_small_tasks(spark, small_tables, monkeypatch):
+    def stop(*args):
+        raise InterruptedError(spark.conf.get(SPLIT))
+
+    monkeypatch.setattr(extraction.SequencedTransport, "prepare", stop)
+    with pytest.raises(InterruptedError, match=f"^{2**22}$"):
+        extraction.retry_failed_sources(spark, small_tables)
