@@ -48,3 +48,25 @@ def test_only_a_few_splits_of_a_node_are_scored(monkeypatch, settings):
     monkeypatch.setattr(trees, "_best_splits", counting)
     boosted(Fit(*sample(0, 2000), 2000, replace(settings, n_estimators=10)))
     assert np.mean(scored) < 10
+
+
+def test_only_the_features_that_may_win_are_added_up_exactly(monkeypatch):
+    best_splits, contenders = trees._best_splits, []
+
+    def counting(sides, *rest):
+        contenders.append(sides.is_end.any(axis=1).sum())
+        return best_splits(sides, *rest)
+
+    monkeypatch.setattr(trees, "_best_splits", counting)
+    values = np.random.default_rng(0).normal(size=(2000, 13))
+    boosted(Fit(values[:, 1:], values[:, 0], 2000, Settings(max_depth=1, n_estimators=10)))
+    assert np.mean(contenders) < 2
+
+
+@pytest.mark.parametrize("winner", [0, 1])
+def test_splits_too_close_for_32_bits_are_told_apart(winner):
+    labels, features = np.zeros(101), np.ones((101, 2))
+    labels[:2], features[0, 0], features[1, 1] = 1, 0, 0
+    labels[winner] += 1e-11
+    _, [forest] = boosted(Fit(features, labels, 101, Settings(max_depth=1, n_estimators=1)))
+    assert forest.feature[forest.feature != trees.LEAF].tolist() == [winner]
