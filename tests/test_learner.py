@@ -181,3 +181,8 @@ def test_fits_that_draw_the_same_features_are_boosted_together():
     fits = [(Fit(*sample(0, rows), rows, Settings(colsample_bytree=share)), ()) for share in (0.4, 0.9, 0.4, 0.9)]
     groups = [[fit.settings.colsample_bytree for fit in group] for group, _ in training._in_step(fits)]
     assert groups == [[0.4, 0.4], [0.9, 0.9]]
+
+
+def test_hundreds_of_short_fits_share_each_array_operation():
+    fits = [(Fit(*sample(0, 200), 200, Settings()), ())] * 1500
+    assert len(list(training._in_step(fits))) == 2

@@ -27,7 +27,7 @@ from troyline.operators.splits import is_train
 from troyline.runtime import spread
 
 # A task boosts fits side by side up to about this many rows, beside which the cost of a NumPy call is small.
-_ROWS_AT_ONCE = 64_000
+_ROWS_AT_ONCE = 160_000
 
 _FOREST_SCHEMA = (
     "root array<int>, feature array<int>, threshold array<double>, missing_right array<boolean>, "
