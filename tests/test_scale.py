@@ -12,6 +12,7 @@ from troyline.models.problem import PER_DATASET
 from troyline.models.search import tree_candidates
 from troyline.models.training import lots_of
 from troyline.operators.merge import upsert_cells
+from troyline.operators.panels import align
 from troyline.operators.skew import join_shared, value_changes, with_group_summary
 from troyline.plans.deliveries import DELIVERY_SCHEMA
 from troyline.queries import deliveries, evaluation, extraction, features, history, panels
@@ -137,6 +138,17 @@ def test_trimming_shuffles_blocks_and_no_daily_row(spark, small_tables, capsys):
     assert steps and not any("obs_date#" in step for step in steps)
 
 
+def test_packing_is_not_fused_with_a_broadcast_of_the_members(spark, capsys):
+    members = frame(spark, "panel_id int, slot string, source string, series_id int", [(1, "gold_open", "values", 7)])
+    columns = "source string, series_id int, obs_date date, line_no int, obs_value double"
+    aligned = align(F.broadcast(members), frame(spark, columns, [("values", 7, april(1), 1, 2.0)]))
+    assert aligned.collect() == [(1, april(1), [2.0])]
+    aligned.explain()
+    plan = capsys.readouterr().out
+    packing, joining = [set(re.findall(rf"\*\((\d+)\) {step}", plan)) for step in (".*max_by", "BroadcastHashJoin")]
+    assert packing and joining and not packing & joining
+
+
 def test_a_stream_reopens_days_through_a_filter_in_the_scans(spark, store, capsys):
     days = store.save("days", frame(spark, f"{VALUES_SCHEMA}, is_filled boolean, batch_no bigint", []))
     delivered = store.save("delivered", frame(spark, f"{DELIVERY_SCHEMA}, batch_no bigint", []))

@@ -9,10 +9,11 @@ from tests.support import april, frame, tuples
 from troyline.domain import POINT
 from troyline.operators.dedupe import keep_last, last_line_per_date
 from troyline.plans.history_reports import duplicate_flags, gaps, range_breaks
-from troyline.queries import deliveries, extraction
+from troyline.queries import deliveries, extraction, panels
 from troyline.runtime import session_setting
 from troyline.sources.history import VALUES_SCHEMA
 from troyline.sources.periods import Snapshot
+from troyline.sources.store import Store
 from troyline.streaming.sinks import UpsertTable
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -108,3 +109,17 @@ def test_recorded_answers_are_ranked_in_small_tasks(spark, small_tables, monkeyp
     monkeypatch.setattr(extraction.SequencedTransport, "prepare", stop)
     with pytest.raises(InterruptedError, match=f"^{2**22}$"):
         extraction.retry_failed_sources(spark, small_tables)
+
+
+@pytest.mark.parametrize(
+    "job", [panels.dashboard_refresh, panels.model_dataset, panels.tune_panels], ids=lambda job: job.__name__
+)
+def test_panels_are_aligned_in_small_tasks(spark, small_tables, monkeypatch, job):
+    def stop(store, name, rows):
+        raise InterruptedError(f"{name} {spark.conf.get(SPLIT)}")
+
+    before = spark.conf.get(SPLIT)
+    monkeypatch.setattr(Store, "save", stop)
+    with pytest.raises(InterruptedError, match=f"^model_dataset {2**22}$"):
+        job(spark, small_tables)
+    assert spark.conf.get(SPLIT) == before
