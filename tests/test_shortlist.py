@@ -50,6 +50,20 @@ def test_only_a_few_splits_of_a_node_are_scored(monkeypatch, settings):
     assert np.mean(scored) < 10
 
 
+@pytest.mark.parametrize("missing", [0, 0.1])
+def test_the_shortlist_stays_short_when_residuals_are_small_beside_the_l1_penalty(monkeypatch, missing):
+    best_splits, scored = trees._best_splits, []
+
+    def counting(sides, *rest):
+        scored.extend(sides.sizes)
+        return best_splits(sides, *rest)
+
+    monkeypatch.setattr(trees, "_best_splits", counting)
+    features, labels = sample(0, 300, missing)
+    boosted(Fit(features, labels / 100, 300, DEPLOYED))
+    assert np.mean(scored) < 5
+
+
 def test_only_the_features_that_may_win_are_added_up_exactly(monkeypatch):
     best_splits, contenders = trees._best_splits, []
 

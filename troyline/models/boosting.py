@@ -248,8 +248,8 @@ def _scan(
     last = sizes.cumsum() - 1
     first, width = last + 1 - sizes, last[-1] + 1
     lead, is_end = np.empty((len(allowed), width), np.int32), np.empty((len(allowed), width), bool)
-    reach, spare, opening = np.zeros(width, np.int32), np.zeros(width + 2, np.int32), None
-    alternate, paired = spare[2:], width // 2 * 2
+    reach, spare, opening = np.zeros((2, width), np.int32), np.zeros(width + 2, np.int32), None
+    (lowest, highest), alternate, paired = reach, spare[2:], width // 2 * 2
     is_end[:, -1] = False
     places, is_free = [], allowed.all(axis=1)
     for feature, (place, rough, ranks) in enumerate(features):
@@ -266,10 +266,11 @@ def _scan(
         rough[:paired].view(np.int64).cumsum(out=alternate[:paired].view(np.int64))
         np.add(alternate, spare[1:-1], out=running)
         running *= ends_side
-        np.maximum(reach, np.abs(running, out=alternate), out=reach)
+        np.minimum(lowest, running, out=lowest)
+        np.maximum(highest, running, out=highest)
         places.append(place)
     is_end[:, last] = False
-    return places, lead, reach, is_end
+    return places, lead, reach.T, is_end
 
 
 def _grouped(keys: np.ndarray, count: int) -> np.ndarray:

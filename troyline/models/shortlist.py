@@ -1,8 +1,10 @@
 """Ruling out the splits that can't be a node's best, so that only a few have to be added up exactly and scored.
 
 Let each side weigh its rows plus the L2 penalty, ``l`` and ``r``. A left side's ``lead`` is by how much its residuals
-exceed its share of the node's ``total``. The split then scores ``total**2 / (l + r) + lead**2 * (l + r) / (l * r)``, or
-less under an L1 penalty. Passing over those whose lead is too small to match a known split leaves the tree the same.
+exceed its share of the node's ``total``. A split's ``merit`` is the root of its score, both penalties included. It is
+convex in the lead, so of the splits with equally many rows on the left, the best has the lowest or the highest lead.
+An error in the lead moves it by at most ``sqrt(1 / l + 1 / r)`` times as much. Passing over the splits that can't
+match another one even so leaves the tree the same.
 """
 
 from typing import NamedTuple
@@ -11,9 +13,8 @@ import numpy as np
 
 from troyline.models.trees import Penalties
 
-# Far more than rounding errors and the distance between tied scores: as a share of a score, and of a 32-bit number.
-_MARGIN = 1e-9
-_NARROW_MARGIN = 1e-5
+# As a share of a 32-bit number, far more than rounding errors and the distance between tied scores.
+_MARGIN = 1e-5
 
 # No lead has this many units.
 _OUT_OF_REACH = 2.0**36
@@ -26,7 +27,7 @@ class Leads(NamedTuple):
     """A row per feature and ``sizes`` columns per node, one for each of its rows by rising value.
 
     ``lead`` counts in its node's ``units``, may be off by its node's ``error``, and is 0 between equal values.
-    ``reach`` is the largest magnitude in each column. ``total`` sums each node's residuals, and ``nulls`` and
+    ``reach`` pairs each column's lowest and highest one. ``total`` sums each node's residuals, and ``nulls`` and
     ``is_end`` are as in ``LeftSides``.
     """
 
@@ -40,47 +41,56 @@ class Leads(NamedTuple):
     is_end: np.ndarray
 
 
+class _Cuts(NamedTuple):
+    """For each column, what its two sides weigh, and in units its node's total per weight and its L1 penalty."""
+
+    left: np.ndarray
+    right: np.ndarray
+    mean: np.ndarray
+    l1: np.ndarray
+
+    def take(self, columns: np.ndarray) -> "_Cuts":
+        return _Cuts(*[values.take(columns, mode="wrap") for values in self])
+
+    def merit(self, lead: np.ndarray) -> np.ndarray:
+        """That of the splits with ``lead``, which has one or more entries per column."""
+        lead = lead.astype(np.float32)
+        sides = lead + self.mean * self.left, np.subtract(lead, self.mean * self.right, out=lead)
+        for side, weight in zip(sides, (self.left, self.right)):
+            np.maximum(np.abs(side, out=side), self.l1, out=side)
+            side -= self.l1
+            side *= side
+            side /= weight
+        return np.sqrt(np.add(*sides, out=lead), out=lead)
+
+
 def promising_columns(leads: Leads, penalties: Penalties) -> np.ndarray:
     """The columns that may hold a node's best split or tie with it, and each node's last column.
 
     ``is_end`` is cleared in all cells that can do neither.
     """
     sizes, l2, width = leads.sizes, np.minimum(penalties.reg_lambda, _LARGEST_L2), len(leads.reach)
-    ends, weight = sizes.cumsum(), sizes + 2 * penalties.reg_lambda
+    ends, weight = sizes.cumsum(), sizes + 2 * l2
     starts, fewest = ends - sizes, np.minimum(np.maximum(np.ceil(penalties.min_child_weight), 1), sizes).astype(int)
-    place, penalty = np.arange(1, width + 1, dtype=np.int32).astype(np.float32), _repeat(l2, sizes)
-    left, rest = place - _repeat(starts, sizes) + penalty, _repeat(ends, sizes) - place
-    reach, bar = leads.reach.astype(np.float32), (rest + penalty) * left
     with np.errstate(over="ignore"):
-        needed = _needed_merit(leads, penalties, fewest, reach**2 / bar) * (weight / (sizes + 2 * l2))
-        needed = _repeat(np.fmin(needed * (1 - _NARROW_MARGIN), _OUT_OF_REACH) ** 2, sizes)
-        bar *= needed
-
-    [columns] = ((_repeat(leads.error, sizes) + reach) ** 2 >= bar).nonzero()
-    node = ends.searchsorted(columns, "right")
-    is_legal = np.minimum(rest[columns], sizes[node] - rest[columns]) >= fewest[node]
-    columns, error = columns[is_legal], leads.error[node[is_legal]]
-    feature, at = ((np.abs(leads.lead.take(columns, axis=1), dtype=float) + error) ** 2 >= bar[columns]).nonzero()
-    nulls_right = feature * width + columns[at]
-
-    # Nulls on the left add to a side's lead and rows. A whole column is first judged by the most that any of them add.
-    null_total, null_rows = leads.nulls
-    null_lead = (null_total - null_rows * (leads.total / weight)) / leads.units
-    reach += _repeat(np.abs(null_lead).max(axis=0) + leads.error, sizes)
-    with np.errstate(over="ignore"):
-        [near] = (reach**2 >= (rest - _repeat(null_rows.max(axis=0), sizes) + penalty) * left * needed).nonzero()
+        worthwhile = (penalties.score(leads.total, sizes) + penalties.gamma) * (penalties.reg_lambda / l2)
+        worthwhile, l1 = np.fmin([np.sqrt(worthwhile), penalties.reg_alpha] / leads.units, _OUT_OF_REACH)
 
-    # With the nulls, a side weighs as much as the one some columns further on.
-    feature, node = null_rows.nonzero()
-    moved = null_rows[feature, node].astype(int)
-    first = near.searchsorted(starts[node] + np.maximum(fewest[node] - moved - 1, 0))
-    counts = np.maximum(near.searchsorted((ends - fewest)[node] - moved) - first, 0)
-    columns = near.take(ranges(first, counts))
-    cells = (feature * width).repeat(counts) + columns
-    lead = np.abs(leads.lead.take(cells).astype(np.float32) + _repeat(null_lead[feature, node], counts))
-    nulls_left = cells[(_repeat(leads.error[node], counts) + lead) ** 2 >= bar.take(moved.repeat(counts) + columns)]
-
-    cells = np.concatenate([nulls_right, nulls_left])
+    place, penalty = np.arange(1, width + 1, dtype=np.int32).astype(np.float32), _repeat(l2, sizes)
+    left, right = place - _repeat(starts, sizes) + penalty, _repeat(ends, sizes) - place + penalty
+    # A node's last column is no split, and without a penalty nothing would weigh on its right.
+    right[ends - 1] = 1
+    cuts = _Cuts(left, right, _repeat(leads.total / leads.units / weight, sizes), _repeat(l1, sizes))
+    merit, doubt = np.maximum(*map(cuts.merit, leads.reach.T)), np.sqrt(1 / left + 1 / right)
+    doubt *= _repeat(leads.error, sizes)
+    merit[ranges(starts, fewest - 1)] = merit[ranges(ends - fewest, fewest)] = -np.inf
+    needed = np.maximum(np.maximum.reduceat(merit - doubt, starts), worthwhile) * (1 - _MARGIN)
+    nulls_left, needed = _with_nulls_left(leads, cuts, doubt, weight, fewest, needed)
+
+    bar = np.subtract(_repeat(needed, sizes), doubt, out=doubt)
+    [columns] = (merit >= bar).nonzero()
+    feature, at = (cuts.take(columns).merit(leads.lead.take(columns, axis=1)) >= bar[columns]).nonzero()
+    cells = np.concatenate([feature * width + columns[at], nulls_left])
     cells = cells[leads.is_end.take(cells)]
     leads.is_end.fill(False)
     leads.is_end.put(cells, True)
@@ -100,22 +110,38 @@ def _repeat(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return values.astype(np.float32).repeat(counts)
 
 
-def _needed_merit(leads: Leads, penalties: Penalties, fewest: np.ndarray, merit: np.ndarray) -> np.ndarray:
-    """For each node, the ``lead / sqrt(l * r)`` below which a split loses to another one or isn't worth making.
+def _with_nulls_left(
+    leads: Leads, cuts: _Cuts, doubt: np.ndarray, weight: np.ndarray, fewest: np.ndarray, needed: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cells that may win once the nulls join their left side, and the merit ``needed`` to match those too.
 
-    ``merit`` ranks the columns by that figure, and a side may have no fewer rows than its node's ``fewest``.
+    A column's merits may be off by its ``doubt``. A node's sides have a joint ``weight``, and each its ``fewest`` rows.
     """
-    sizes, units, l2 = leads.sizes, leads.units, penalties.reg_lambda
-    ends, weight = sizes.cumsum(), sizes + 2 * l2
-    starts, mean = ends - sizes, leads.total / weight
-    merit[ranges(starts, fewest - 1)] = merit[ranges(ends - fewest, fewest)] = 0
-
-    # Any split will do as the one to match. But for nulls and the L1 penalty, this one is about the best.
-    [peaks] = (merit == np.maximum.reduceat(merit, starts).repeat(sizes)).nonzero()
-    guess = peaks[peaks.searchsorted(starts)]
-    rivals, rows = leads.lead.take(guess, axis=1), guess + 1 - starts
-    total = rivals[np.abs(rivals).argmax(axis=0), np.arange(len(sizes))] * units + (rows + l2) * mean
-    sides = np.maximum(np.abs([total, leads.total - total]) - leads.error * units, 0)
-    known = penalties.score(sides, np.array([rows, sizes - rows])).sum(axis=0) * (merit[guess] > 0)
-    to_match = np.maximum(known, penalties.score(leads.total, sizes) + penalties.gamma) * (1 - _MARGIN)
-    return np.sqrt(np.maximum(to_match - leads.total * mean, 0) / weight) / units
+    if not leads.nulls[1].any():
+        return np.empty(0, int), needed
+    sizes, (null_total, null_rows), (lowest, highest) = leads.sizes, leads.nulls, leads.reach.T
+    ends, null_lead = sizes.cumsum(), null_total / leads.units - null_rows * (leads.total / leads.units / weight)
+
+    # A split scores at most total**2 / (l + r) + lead**2 * (l + r) / (l * r), with the L1 penalty taken off the lead.
+    # Nulls add to a side's lead and rows. A whole column is first judged by the most that any of them add.
+    reach = np.maximum(-lowest, highest).astype(np.float32)
+    reach += _repeat(np.abs(null_lead).max(axis=0) + leads.error, sizes)
+    reach -= np.minimum(reach, cuts.l1)
+    surplus = _repeat(np.maximum(needed**2 - (leads.total / leads.units) ** 2 / weight, 0) / weight, sizes)
+    with np.errstate(over="ignore"):
+        [near] = (reach**2 >= (cuts.right - _repeat(null_rows.max(axis=0), sizes)) * cuts.left * surplus).nonzero()
+
+    # With the nulls, a side weighs as much as the one some columns further on.
+    feature, node = null_rows.nonzero()
+    moved = null_rows[feature, node].astype(int)
+    first = near.searchsorted((ends - sizes)[node] + np.maximum(fewest[node] - moved - 1, 0))
+    counts = np.maximum(near.searchsorted((ends - fewest)[node] - moved) - first, 0)
+    columns = near.take(ranges(first, counts))
+    cells = (feature * len(doubt)).repeat(counts) + columns
+    columns += moved.repeat(counts)
+    lead = leads.lead.take(cells).astype(np.float32) + _repeat(null_lead[feature, node], counts)
+    merit, doubt, needed = cuts.take(columns).merit(lead), doubt.take(columns), needed.copy()
+    [kept] = ((merit + doubt >= _repeat(needed[node], counts)) & leads.is_end.take(cells)).nonzero()
+    merit, doubt, node = merit[kept], doubt[kept], ends.searchsorted(columns[kept], "right")
+    np.maximum.at(needed, node, (merit - doubt).astype(float) * (1 - _MARGIN))
+    return cells[kept[merit + doubt >= needed[node]]], needed
